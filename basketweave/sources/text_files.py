@@ -21,13 +21,14 @@ def read_lines(spark: SparkSession, path: str, name_prefix: str = "") -> DataFra
     ``position`` sorts the lines of a file in file order, however many splits it is read in. Files whose name
     does not start with ``name_prefix`` are never opened.
     """
+    piece = F.col("_metadata.file_name")
     if folders.matching_names(spark, f"{path}/file_name=*", last_only=True):
         lines = spark.read.schema("value string, file_name string").text(path)
         file_name = F.col("file_name")
     else:
         lines = spark.read.text(path)
-        file_name = F.col("_metadata.file_name")
-    piece = F.col("_metadata.file_name")
+        # Spark gives the name as it stands in a URI, where, unlike in a form, a plus is not a space.
+        file_name = F.url_decode(F.replace(piece, F.lit("+"), F.lit("%2B")))
     position = F.struct(
         F.length(piece).alias("piece_name_length"),
         piece.alias("piece"),

@@ -13,7 +13,7 @@ from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketweave.cluster import build_session
+from basketweave.cluster import build_session, temporary_scratch
 from basketweave.functions.items import MAX_ITEM_ID, require_valid_item
 from basketweave.functions.weights import Weighting
 from basketweave.jobs import basket_files, basket_table, result_folders
@@ -64,8 +64,9 @@ def _advise(args: Namespace) -> None:
     """Print an item's strongest pairs from both result folders."""
     require_valid_item(args.item, max_id=args.max_id)
     labelled = {"pairs": args.pairs_folder, "stripes": args.stripes_folder}
-    advice = result_folders.advise(_session(), args.item, labelled, args.report, max_id=args.max_id)
-    _print_rows(advice.orderBy("folder", "rank"))
+    with temporary_scratch(_session()):
+        advice = result_folders.advise(_session(), args.item, labelled, args.report, max_id=args.max_id)
+        _print_rows(advice.orderBy("folder", "rank"))
 
 
 def _ingest(args: Namespace) -> None:
@@ -127,7 +128,7 @@ def _run(args: Namespace) -> None:
     plan = all_plans().get(args.plan)
     if plan is None:
         raise ValueError(f"there is no plan named {args.plan!r}")
-    with folders.new_folder(_session(), args.output) as draft:
+    with folders.new_folder(_session(), args.output) as draft, temporary_scratch(_session()):
         plan(_session(), args.data_dir).write.parquet(draft)
 
 

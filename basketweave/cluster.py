@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from basketweave.sources.folders import workspace
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -19,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def build_session(
     app_name: str = "basketweave", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -49,10 +55,27 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/basketweave-{spark.sparkContext.applicationId}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used. An application's paths have one parent."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/basketweave-{application}/{label}-{uuid.uuid4().hex[:16]}"
+    """A path in the shared folder that nothing has used. An application's paths have one ancestor."""
+    return f"{_temporary_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:16]}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch data that it made. Its DataFrames are unusable after that.
+
+    Outside such a block scratch data stays, because a result may be read from it at any later time.
+    """
+    with workspace(spark, _application_folder(spark)) as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -80,7 +103,8 @@ def task_count(spark: SparkSession) -> int:
 
 def fills_cluster(rows: DataFrame) -> bool:
     """Whether ``rows`` come from enough files to give every core one without a shuffle."""
-    return len(rows.inputFiles()) >= task_count(rows.sparkSession)
+    # The JVM-side list is only measured; fetching its names one by one would take minutes on a large table.
+    return len(rows._jdf.inputFiles()) >= task_count(rows.sparkSession)
 
 
 def spread(rows: DataFrame) -> DataFrame:

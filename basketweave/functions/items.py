@@ -7,8 +7,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basketweave.functions.reuse import bind
-
 # The advisor's naming rule: this prefix, then digits worth at most this number.
 ITEM_PREFIX = "item"
 MAX_ITEM_ID = 999
@@ -39,24 +37,21 @@ def has_repeat(items: Column | str = "items") -> Column:
     return F.size(F.array_distinct(items)) < F.size(items)
 
 
-def tally(items: Column | str = "items") -> Column:
-    """The different non-null items, ascending, each with its occurrences: ``array<struct<item, n>>``."""
-
-    def run_lengths(ordered: Column) -> Column:
-        def between(edges: Column) -> Column:
-            return F.transform(
-                F.slice(edges, 2, F.size(edges)),
-                lambda end, run: F.struct(
-                    ordered[end - 1].alias("item"), (end - edges[run]).cast("long").alias("n")
-                ),
-            )
-
-        # Nulls sort first and equal the null found beyond either end, so they start no run.
-        positions = F.sequence(F.lit(0), F.size(ordered))
-        changes = F.filter(positions, lambda i: ~F.get(ordered, i).eqNullSafe(F.get(ordered, i - 1)))
-        return bind(changes, between)
-
-    return bind(F.sort_array(items), run_lengths)
+def tally(items: str = "items") -> Column:
+    """The different non-null items, ascending, each with its occurrences: ``array<struct<item, n>>``.
+
+    The sorted list is cut at the positions where it changes. Nulls sort first and equal the null found beyond
+    either end, so they start no run. The one-element arrays bind a value that is then computed only once.
+    """
+    return F.expr(f"""
+        transform(array(sort_array(`{items}`)), ordered ->
+            transform(
+                array(filter(sequence(0, size(ordered)), i -> NOT get(ordered, i) <=> get(ordered, i - 1))),
+                edges -> transform(
+                    slice(edges, 2, size(edges)),
+                    (edge, run) -> struct(ordered[edge - 1] AS item, bigint(edge - edges[run]) AS n))
+            )[0]
+        )[0]""")
 
 
 def is_valid_item(item: Column | str, prefix: str = ITEM_PREFIX, max_id: int = MAX_ITEM_ID) -> Column:

@@ -74,6 +74,6 @@ def correct_counts(
         follow_baskets(counts, baskets, weighting)
         moves = counts.last_added()
     old_cnt = F.coalesce("cnt", F.lit(0))
-    return before.join(moves.withColumnRenamed("cnt", "delta").hint("shuffle_hash"), PAIR, "right").select(
+    return before.join(moves.withColumnRenamed("cnt", "delta").hint("merge"), PAIR, "right").select(
         *PAIR, old_cnt.alias("old_cnt"), (old_cnt + F.col("delta")).alias("new_cnt"), "delta"
     )

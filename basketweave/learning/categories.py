@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.cluster import materialize, materialize_measuring
+from basketweave.functions.nulls import filled
 from basketweave.learning.reports import write_report
 from basketweave.operators.baskets import item_support
 from basketweave.operators.counts import count_together
@@ -15,7 +16,7 @@ from basketweave.operators.skew import lookup
 
 def _commonest_among_others(products: DataFrame) -> Column:
     """The commonest category once a row's own ``category`` is discounted. It is one of the two commonest."""
-    sizes = products.dropna(subset="category").groupBy("category").count()
+    sizes = products.where(filled("category")).groupBy("category").count()
     options = [
         F.struct((F.col("category").eqNullSafe(name).cast("long") - size).alias("deficit"), F.lit(name).alias("name"))
         for name, size in sizes.orderBy(F.desc("count"), "category").take(2)
@@ -32,7 +33,7 @@ def predict_categories(baskets: DataFrame, products: DataFrame, folder: str, min
     confident disagreement points to a misfiled item, and the accuracy reported in ``folder`` is a held-out one.
     """
     sold = materialize(item_support(baskets).join(products.select("item", "category"), "item"))
-    voters = sold.dropna(subset="category").toDF("neighbor", "support", "predicted")
+    voters = sold.where(filled("category")).toDF("neighbor", "support", "predicted")
     # The item's own support scales all its votes alike, so it is left out.
     weight = F.col("cnt") * (F.col("cnt") / F.col("support"))
     votes = lookup(both_ways(count_together(baskets)), voters, "neighbor").groupBy("item", "predicted").agg(F.sum(weight).alias("votes"))
@@ -50,7 +51,7 @@ def predict_categories(baskets: DataFrame, products: DataFrame, folder: str, min
         ),
         accuracy=F.avg((F.col("predicted") == F.col("category")).cast("double")),
     )
-    sizes = predictions.dropna(subset="category").groupBy("category").count()
+    sizes = predictions.where(filled("category")).groupBy("category").count()
     commonest_share = sizes.agg(F.max("count") / F.sum("count")).first()[0]
     write_report(baskets.sparkSession, folder, accuracy=seen["accuracy"], commonest_category_accuracy=commonest_share)
     return predictions

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketweave.cluster import materialize, spread
 from basketweave.functions.items import tally
+from basketweave.functions.nulls import filled
 from basketweave.operators.baskets import holdings
 from basketweave.operators.skew import lookup
 from basketweave.sources.tables import Table
@@ -35,7 +36,7 @@ def basket_missions(baskets: DataFrame, products: DataFrame, folder: str, n_miss
     ``distance`` is the squared distance to the mean profile of the mission's baskets. The table ``missions``
     in ``folder`` keeps each mission's ``n_baskets`` and that ``profile``, a map from category to share.
     """
-    filed = products.dropna(subset="category").select("item", "category")
+    filed = products.where(filled("category")).select("item", "category")
     mixes = lookup(holdings(baskets, "basket_id"), filed, "item").groupBy("basket_id").agg(F.sort_array(F.collect_list("category")).alias("categories"))
     shares = F.transform(
         tally("categories"),

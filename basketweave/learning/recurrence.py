@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.cluster import materialize
+from basketweave.functions.nulls import filled
 from basketweave.learning.logistic import area_under_roc, fit_logistic
 from basketweave.learning.reports import write_report
 from basketweave.operators.baskets import item_support
@@ -57,7 +58,7 @@ def predict_recurrence(baskets: DataFrame, cutoff: datetime, folder: str) -> Dat
     model = fit_logistic(materialize(rehearsal.select(*FEATURES, F.col("recurs").alias("label"), F.lit(1.0).alias("weight"))), FEATURES)
     folders.write_json(spark, f"{folder}/model.json", asdict(model))
 
-    history = pair_history(baskets.dropna(subset="ordered_at"), F.col("ordered_at") < cutoff)
+    history = pair_history(baskets.where(filled("ordered_at")), F.col("ordered_at") < cutoff)
     scored = materialize(history.select(*PAIR, "past_cnt", "recurs", model.probability().alias("probability")))
     write_report(
         spark,

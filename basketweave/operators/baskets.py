@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.functions.reuse import once
 from basketweave.functions.items import item_list, item_set, length_of
 from basketweave.functions.lines import after_id, basket_fields, joined
+from basketweave.functions.nulls import filled
+from basketweave.functions.reuse import once
+from basketweave.operators.skew import lookup
 
 
 def parse_baskets(lines: DataFrame, col: str = "line_text") -> DataFrame:
@@ -34,16 +36,17 @@ def to_baskets(rows: DataFrame, basket_col: str, item_col: str, entry_col: str |
         items = F.collect_list(item_col)
     else:
         items = F.collect_set(F.struct(item_col, entry_col))[item_col]
-    complete = rows.dropna(subset=[basket_col, item_col])
+    complete = rows.where(filled(basket_col, item_col))
     return complete.groupBy(F.col(basket_col).alias("basket_id")).agg(F.sort_array(items).alias("items"))
 
 
 def order_sets(entries: DataFrame) -> DataFrame:
-    """Group order entries into ``order_id, items``, the order's different items.
+    """Group order entries into ``basket_id, items``: each ``order_id`` with its different items.
 
     Sets are formed before the shuffle, so an order weighs its different items however many rows it has.
     """
-    return entries.dropna(subset=["order_id", "item"]).groupBy("order_id").agg(F.collect_set("item").alias("items"))
+    complete = entries.where(filled("order_id", "item"))
+    return complete.groupBy(F.col("order_id").alias("basket_id")).agg(F.collect_set("item").alias("items"))
 
 
 def holdings(baskets: DataFrame, *keep: str) -> DataFrame:
@@ -51,9 +54,15 @@ def holdings(baskets: DataFrame, *keep: str) -> DataFrame:
     return baskets.select(*keep, F.explode(item_set()).alias("item"))
 
 
-def item_support(baskets: DataFrame) -> DataFrame:
-    """``item, support``: the number of baskets holding each item."""
-    return holdings(baskets).groupBy("item").agg(F.count("*").alias("support"))
+def item_support(baskets: DataFrame, *per: str) -> DataFrame:
+    """``item, support``: the number of baskets holding each item, for each value of the columns ``per``."""
+    return holdings(baskets, *per).groupBy(*per, "item").agg(F.count("*").alias("support"))
+
+
+def keep_items(baskets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Cut baskets with a unique ``basket_id`` down to the sorted set of their items that are ``wanted``."""
+    kept = lookup(holdings(baskets, "basket_id"), wanted, "item", "left_semi")
+    return kept.groupBy("basket_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
 
 
 def flatten_baskets(baskets: DataFrame, *keep: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.functions.reuse import once
 from basketweave.functions.lines import RESULT_FILE_PREFIX, parse_count, tokens
+from basketweave.functions.nulls import filled
+from basketweave.functions.reuse import once
 from basketweave.functions.weights import Weighting
 
 
@@ -76,4 +77,4 @@ def reconcile_weightings(counts: DataFrame) -> DataFrame:
         .when((pairs_lines > 0) & impossible, "impossible")
         .when(half > stripes_cnt, "excess")
     )
-    return sides.select("item_a", "item_b", status.alias("status"), *sides.columns[2:]).dropna(subset="status")
+    return sides.select("item_a", "item_b", status.alias("status"), *sides.columns[2:]).where(filled("status"))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from basketweave.cluster import materialize
 from basketweave.functions.calendar import utc_month
 from basketweave.functions.items import item_set, length_of
+from basketweave.functions.nulls import filled
 from basketweave.operators.baskets import item_support
 from basketweave.operators.counts import count_together
-from basketweave.operators.pairs import both_ways
-from basketweave.operators.recommend import LIST_LENGTH, best_neighbors, recommend_batch
+from basketweave.operators.pairs import both_ways, with_each_item
+from basketweave.operators.recommend import LIST_LENGTH, best_neighbors, in_rank_order, recommend_batch
 from basketweave.operators.skew import lookup, top_k
 
 
@@ -36,58 +37,48 @@ def support_and_exposure(baskets: DataFrame, products: DataFrame, k: int = LIST_
     return facts.groupBy("item").agg((F.count("listed") > 0).alias("listed"), *totals)
 
 
-def _hit_rates(trials: DataFrame, method: str, k: int) -> DataFrame:
-    """One row per list length, from each trial's ``first_hit``: the best rank that its basket holds."""
-    lengths = range(1, k + 1)
-    hits = [F.struct(F.lit(n).cast("long"), F.count_if(F.col("first_hit") <= n)) for n in lengths]
-    totals = trials.agg(F.count("*").alias("n_trials"), F.array(*hits).alias("hits"))
-    return totals.select("n_trials", F.inline("hits").alias("k", "n_hits")).select(
-        F.lit(method).alias("method"), "k", "n_trials", "n_hits", F.try_divide("n_hits", "n_trials").alias("hit_rate")
-    )
-
-
 def holdout_hit_rate(baskets: DataFrame, cutoff: datetime, k: int = LIST_LENGTH) -> DataFrame:
     """Test lists built before ``cutoff`` (``together``) on later baskets, against best sellers (``popular``).
 
     Each item of a later basket with two or more is a trial; it hits if the basket holds an item of its list.
+    There is one row per method and list length ``k``.
     """
     train = baskets.where(F.col("ordered_at") < cutoff)
-    test = baskets.where(F.col("ordered_at") >= cutoff).select("basket_id", item_set().alias("items"))
-    test = test.where(F.size("items") >= 2)
-
-    held = test.select("basket_id", F.explode("items").alias("item"))
-    offered = lookup(held, recommend_batch(count_together(train), k=k), "item")
-    taken = offered.join(held.toDF("basket_id", "neighbor"), ["basket_id", "neighbor"], "left_semi")
-    together = (
-        held.unionByName(taken.select("basket_id", "item", "rank"), allowMissingColumns=True)
-        .groupBy("basket_id", "item")
-        .agg(F.min("rank").alias("first_hit"))
-    )
-
+    lists = recommend_batch(count_together(train), k=k).groupBy("item").agg(in_rank_order("neighbor").alias("together"))
     # One best seller more than a list holds, because an item is left off its own list.
-    leaders = top_k(item_support(train), [], [F.desc("support"), "item"], k + 1)
-    chart = leaders.agg(F.sort_array(F.collect_list(F.struct("rank", "item")))["item"]).scalar()
-    best_held = F.get(F.array_remove("charted", F.col("item")), 0)
-    popular = (
-        test.withColumn("chart", chart)
-        .withColumn("charted", F.array_intersect("chart", "items"))
-        .select("chart", "charted", F.explode("items").alias("item"))
-        .select(F.array_position(F.array_remove("chart", F.col("item")), best_held).alias("first_hit"))
+    chart = top_k(item_support(train), [], [F.desc("support"), "item"], k + 1).agg(in_rank_order("item"))
+
+    test = baskets.where(F.col("ordered_at") >= cutoff).select(item_set().alias("items"))
+    trials = lookup(with_each_item(test.where(F.size("items") >= 2)), lists, "item", "left")
+    trials = trials.withColumn("popular", F.array_remove(chart.scalar(), F.col("item")))
+
+    methods = ("together", "popular")
+    first_hits = trials.select(
+        *(F.array_position(method, F.get(F.array_intersect(method, "items"), 0)).alias(method) for method in methods)
+    )
+    hits = [
+        F.expr(f"struct('{method}', {length}L, count_if({method} <= {length}))")
+        for method in methods
+        for length in range(1, k + 1)
+    ]
+    return (
+        first_hits.agg(F.count("*").alias("n_trials"), F.array(*hits).alias("hits"))
+        .select("n_trials", F.inline("hits").alias("method", "k", "n_hits"))
+        .select("method", "k", "n_trials", "n_hits", F.try_divide("n_hits", "n_trials").alias("hit_rate"))
     )
-    return _hit_rates(together, "together", k).unionByName(_hit_rates(popular, "popular", k))
 
 
 def list_churn(baskets: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """How each item's list differs from its list of the calendar month before, where it had both."""
-    dated = baskets.dropna(subset="ordered_at").select(utc_month("ordered_at").alias("month_start"), "items")
+    dated = baskets.where(filled("ordered_at")).select(utc_month("ordered_at").alias("month_start"), "items")
     lists = (
         best_neighbors(both_ways(count_together(dated, per=["month_start"])), k=k, per=["month_start"])
         .groupBy("month_start", "item")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "neighbor")))["neighbor"].alias("later"))
+        .agg(in_rank_order("neighbor").alias("later"))
     )
     by_month = Window.partitionBy("item").orderBy("month_start")
     follows = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
-    steps = lists.withColumn("earlier", F.when(follows, F.lag("later").over(by_month))).dropna(subset="earlier")
+    steps = lists.withColumn("earlier", F.when(follows, F.lag("later").over(by_month))).where(filled("earlier"))
     n_kept = length_of(F.array_intersect("earlier", "later"))
     return steps.select(
         "item",
@@ -101,7 +92,8 @@ def list_churn(baskets: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
 def picks(requests: DataFrame) -> DataFrame:
     """Each request that ended in a pick, once: ``request_id, item, picked_item, requested_at``."""
-    return requests.select("request_id", "item", "picked_item", "requested_at").dropna().distinct()
+    needed = ["item", "picked_item", "requested_at"]
+    return requests.where(filled(*needed)).select("request_id", *needed).distinct()
 
 
 def pick_positions(requests: DataFrame, baskets: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

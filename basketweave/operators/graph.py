@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from basketweave.cluster import materialize, materialize_measuring
@@ -19,6 +19,8 @@ from basketweave.operators.skew import lookup
 
 ITERATIONS_PER_JOB = 5
 DAMPING = 0.85
+# A walk keeps at most three numbers per node, so this many make a broadcast of about 100 MB.
+MAX_BROADCAST_NODES = 1_000_000
 
 
 def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int) -> DataFrame:
@@ -29,9 +31,9 @@ def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], iteration
     return state
 
 
-def _along(edges: DataFrame, state: DataFrame) -> DataFrame:
-    """Each edge with the state of its ``item``. The state is the hashed side, so edges are never sorted."""
-    return lookup(edges, state.hint("shuffle_hash"), "item")
+def _along(edges: DataFrame, state: DataFrame, key: str) -> DataFrame:
+    """Each edge with the state of its origin. The state is the hashed side, so edges are never sorted."""
+    return lookup(edges, state.hint("shuffle_hash"), key)
 
 
 def _with_group_size(members: DataFrame, group: str) -> DataFrame:
@@ -86,7 +88,7 @@ def communities(links: DataFrame, iterations: int = 10) -> DataFrame:
     ballots = materialize(edges.unionByName(loops))
 
     def vote(labels: DataFrame) -> DataFrame:
-        votes = _along(ballots, labels).groupBy("neighbor", "community").agg(F.sum("cnt").alias("votes"))
+        votes = _along(ballots, labels, "item").groupBy("neighbor", "community").agg(F.sum("cnt").alias("votes"))
         winner = F.min(F.struct(-F.col("votes"), "community"))["community"]
         return votes.groupBy(F.col("neighbor").alias("item")).agg(winner.alias("community"))
 
@@ -94,27 +96,46 @@ def communities(links: DataFrame, iterations: int = 10) -> DataFrame:
     return _with_group_size(_iterate(start, vote, iterations), "community").select("item", "community", "community_size")
 
 
-def _transitions(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From stored ``item, neighbor, cnt``: each edge with its ``share`` of the item's weight, and the items.
+class _Walk:
+    """Weighted edges (``item, neighbor, cnt``) stored for walking; every neighbor must also be an item.
 
-    Every item gets an edge of share 0 to itself, so that it stays in the state when nothing reaches it.
+    ``items`` gives each item a ``node`` number, so that a state is a few numbers per item, however long the
+    names. Every node has an edge of share 0 to itself, which keeps it in the state when nothing reaches it.
     """
-    totals = materialize(edges.groupBy("item").agg(F.sum("cnt").alias("total")))
-    shares = lookup(edges, totals, "item").select("item", "neighbor", (F.col("cnt") / F.col("total")).alias("share"))
-    loops = totals.select("item", F.col("item").alias("neighbor"), F.lit(0.0).alias("share"))
-    return materialize(shares.unionByName(loops)), totals.select("item")
 
+    def __init__(self, edges: DataFrame) -> None:
+        totals = edges.groupBy("item").agg(F.sum("cnt").alias("total"))
+        self.items, seen = materialize_measuring(
+            totals.withColumn("node", F.monotonically_increasing_id()), n_items=F.count("*")
+        )
+        self.n_items = seen["n_items"]
+        targets = self.items.select(F.col("item").alias("neighbor"), F.col("node").alias("target"))
+        shares = lookup(lookup(edges, self.items, "item"), targets, "neighbor").select(
+            "node", "target", (F.col("cnt") / F.col("total")).alias("share")
+        )
+        loops = self.items.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
+        self._edges = materialize(shares.unionByName(loops))
 
-def pagerank(lists: DataFrame, iterations: int = 20, damping: float = DAMPING) -> DataFrame:
-    """``item, score``: the attention that items collect when shoppers keep following their lists."""
-    edges, items = _transitions(materialize(lists.select("item", "neighbor", "cnt")))
-    uniform = 1.0 / max(items.count(), 1)
+    def arrivals(self, state: DataFrame) -> GroupedData:
+        """The edges that leave the nodes of ``state``, with its columns, grouped by where they lead."""
+        if self.n_items <= MAX_BROADCAST_NODES:
+            leaving = self._edges.join(F.broadcast(state), "node")
+        else:
+            leaving = _along(self._edges, state, "node")
+        return leaving.groupBy(F.col("target").alias("node"))
+
+    def named(self, state: DataFrame) -> DataFrame:
+        """``state`` with each node's ``item`` in place of its number."""
+        return self.items.join(state, "node").drop("node", "total")
 
-    def step(scores: DataFrame) -> DataFrame:
-        score = (1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("share"))
-        return _along(edges, scores).groupBy(F.col("neighbor").alias("item")).agg(score.alias("score"))
 
-    return _iterate(items.withColumn("score", F.lit(uniform)), step, iterations)
+def pagerank(lists: DataFrame, iterations: int = 20, damping: float = DAMPING) -> DataFrame:
+    """``item, score``: the attention that items collect when shoppers keep following their lists."""
+    walk = _Walk(materialize(lists.select("item", "neighbor", "cnt")))
+    uniform = 1.0 / max(walk.n_items, 1)
+    score = ((1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
+    start = walk.items.select("node", F.lit(uniform).alias("score"))
+    return walk.named(_iterate(start, lambda state: walk.arrivals(state).agg(score), iterations))
 
 
 def random_walk(counts: DataFrame, start: str, iterations: int = 20, damping: float = DAMPING) -> DataFrame:
@@ -122,15 +143,9 @@ def random_walk(counts: DataFrame, start: str, iterations: int = 20, damping: fl
 
     Only the items that the walk reaches are returned; ``hops`` is the fewest steps to each.
     """
-    edges, items = _transitions(both_ways(materialize(counts.select(*PAIR, "cnt"))))
-
-    def step(reached: DataFrame) -> DataFrame:
-        received = _along(edges, reached).groupBy("neighbor").agg(
-            F.sum(F.col("score") * F.col("share")).alias("score"),
-            F.min(F.col("hops") + (F.col("item") != F.col("neighbor")).cast("long")).alias("hops"),
-        )
-        restart = F.when(F.col("neighbor") == start, 1 - damping).otherwise(0.0)
-        return received.select(F.col("neighbor").alias("item"), (damping * F.col("score") + restart).alias("score"), "hops")
-
-    origin = items.where(F.col("item") == start).withColumns({"score": F.lit(1.0), "hops": F.lit(0).cast("long")})
-    return _iterate(origin, step, iterations)
+    walk = _Walk(both_ways(materialize(counts.select(*PAIR, "cnt"))))
+    hops = F.min(F.col("hops") + (F.col("share") > 0).cast("long"))
+    restart = F.when(hops == 0, 1 - damping).otherwise(0.0)
+    columns = (damping * F.sum(F.col("score") * F.col("share")) + restart).alias("score"), hops.alias("hops")
+    origin = walk.items.where(F.col("item") == start).selectExpr("node", "1D AS score", "0L AS hops")
+    return walk.named(_iterate(origin, lambda state: walk.arrivals(state).agg(*columns), iterations))

@@ -35,7 +35,7 @@ def near_duplicate_baskets(baskets: DataFrame, min_jaccard: Fraction = Fraction(
     smaller = _signatures(sets, min_jaccard, as_larger=False).toDF("smaller", "n_smaller", "signature")
     n_larger, n_smaller = F.col("n_larger"), F.col("n_smaller")
     candidates = (
-        larger.join(smaller.hint("shuffle_hash"), "signature")
+        larger.join(smaller.hint("merge"), "signature")
         .where((n_smaller < n_larger) | ((n_smaller == n_larger) & (F.col("smaller") < F.col("larger"))))
         .where(_reaches(n_smaller, n_larger, min_jaccard))
         .select(F.least("larger", "smaller").alias("basket_a"), F.greatest("larger", "smaller").alias("basket_b"))

@@ -14,69 +14,61 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.cluster import fills_cluster, spread
+from basketweave.cluster import fills_cluster, materialize, spread
 from basketweave.functions.items import item_set, tally
+from basketweave.functions.nulls import filled
 from basketweave.functions.weights import POSITION_PAIR_WEIGHT
 from basketweave.operators.skew import lookup
 
 STRIP_WIDTH = 128
 
 
-def _in_strips(rows: DataFrame, items: Column, elements: Column) -> DataFrame:
-    """Repeat each row once per strip of its ``elements``, which derive from ``items``, adding ``_start``.
+def _in_strips(baskets: DataFrame, elements: Column) -> DataFrame:
+    """Repeat each basket once per strip of its ``elements``, which derive from ``items``, adding ``_start``.
 
-    The strips of long rows are dealt out to different tasks. Ordinary rows stay where they are, unless the
-    input has too few files to keep the cluster busy.
+    The strips of long baskets are dealt out to different tasks. Ordinary baskets stay where they are, unless
+    the input has too few files to keep the cluster busy.
     """
-    is_long = F.size(items) > STRIP_WIDTH
+    is_long = F.size("items") > STRIP_WIDTH
     last_start = F.greatest(F.when(is_long, F.size(elements)), F.lit(1))
     starts = F.explode(F.sequence(F.lit(1), last_start, F.lit(STRIP_WIDTH)))
-    if not fills_cluster(rows):
-        return spread(rows.withColumn("_start", starts))
-    ordinary = rows.where(~is_long).withColumn("_start", F.lit(1))
-    return ordinary.unionByName(spread(rows.where(is_long).withColumn("_start", starts)))
+    if not fills_cluster(baskets):
+        return spread(baskets.withColumn("_start", starts))
+    ordinary = baskets.where(~is_long).withColumn("_start", F.lit(1))
+    return ordinary.unionByName(spread(baskets.where(is_long).withColumn("_start", starts)))
 
 
-def with_later_elements(
-    baskets: DataFrame, arrange: Callable[[Column], Column], select_later: Callable[[Column], Column]
-) -> DataFrame:
-    """Take each ``element`` of every basket of two or more items together with the elements after it.
+def with_each_item(baskets: DataFrame) -> DataFrame:
+    """Repeat each whole basket once per ``item`` in it. A long basket's rows are made by several tasks."""
+    item = F.explode(F.slice("items", F.col("_start"), STRIP_WIDTH))
+    return _in_strips(baskets, F.col("items")).withColumn("item", item).drop("_start")
 
-    ``arrange`` turns ``items`` into an ascending list without repeats, and ``select_later`` makes the output
-    column, or generator, from the part of that list that follows the element.
-    """
-    items, rest = F.col("items"), F.col("_rest")
-    others = [name for name in baskets.columns if name != "items"]
-    elements = arrange(items)
-    return (
-        _in_strips(baskets.where(F.size(items) >= 2), items, elements)
-        .select(*others, F.slice(elements, F.col("_start"), F.size(items)).alias("_rest"))
-        .select("*", F.posexplode(F.slice(rest, 1, STRIP_WIDTH)).alias("_index", "element"))
-        .select(*others, "element", select_later(F.slice(rest, F.col("_index") + 2, F.size(rest))))
-    )
 
+def with_later_elements(baskets: DataFrame, elements: Column, select: Callable[[Column, Column], list[Column]]) -> DataFrame:
+    """Take each of the ``elements`` of every basket of two or more items together with those after it.
 
-def pairs_across(rows: DataFrame, first: str, second: str) -> DataFrame:
-    """``item, neighbor`` for each item of a row's ``first`` list and each other item of its ``second``."""
+    ``elements`` is ``items`` as an ascending list without repeats. The columns that ``select(element, later)``
+    returns, of which one may be a generator, take the place of ``items``.
+    """
+    others = [name for name in baskets.columns if name != "items"]
     return (
-        _in_strips(rows.select(first, second), F.col(first), F.col(first))
-        .select(F.explode(F.slice(first, F.col("_start"), STRIP_WIDTH)).alias("item"), second)
-        .select("item", F.explode(second).alias("neighbor"))
-        .where(F.col("item") != F.col("neighbor"))
+        _in_strips(baskets.where("size(items) >= 2"), elements)
+        .select(*others, F.slice(elements, F.col("_start"), F.size("items")).alias("_rest"))
+        .selectExpr("*", f"posexplode(slice(_rest, 1, {STRIP_WIDTH})) AS (_index, _element)")
+        .select(*others, *select(F.col("_element"), F.expr("slice(_rest, _index + 2, size(_rest))")))
     )
 
 
 def item_pairs(baskets: DataFrame) -> DataFrame:
     """One row per basket and two different items in it: ``item_a < item_b``."""
-    pairs = with_later_elements(
-        baskets, lambda items: F.sort_array(item_set(items)), lambda later: F.explode(later).alias("item_b")
+    return with_later_elements(
+        baskets, F.sort_array(item_set()), lambda item, later: [item.alias("item_a"), F.explode(later).alias("item_b")]
     )
-    return pairs.withColumnRenamed("element", "item_a")
 
 
 def tallied_pairs(baskets: DataFrame) -> DataFrame:
     """``item_pairs`` with ``m_a`` and ``m_b``, the two items' occurrences in the basket."""
-    return _pairs_of_tallies(baskets, tally)
+    return with_later_elements(baskets, tally(), _pair_tallies)
 
 
 def line_pairs(lines: DataFrame, amount: Column | None = None) -> DataFrame:
@@ -86,14 +78,13 @@ def line_pairs(lines: DataFrame, amount: Column | None = None) -> DataFrame:
     of very many lines takes only the room of its different items.
     """
     total = F.count("*") if amount is None else F.sum(amount)
-    totals = lines.dropna(subset=["basket_id", "item"]).groupBy("basket_id", "item").agg(total.alias("n"))
+    totals = lines.where(filled("basket_id", "item")).groupBy("basket_id", "item").agg(total.alias("n"))
     tallies = totals.groupBy("basket_id").agg(F.collect_list(F.struct("item", "n")).alias("items"))
-    return _pairs_of_tallies(tallies, F.sort_array)
+    return with_later_elements(tallies, F.sort_array("items"), _pair_tallies)
 
 
-def _pairs_of_tallies(baskets: DataFrame, arrange: Callable[[Column], Column]) -> DataFrame:
-    pairs = with_later_elements(baskets, arrange, lambda later: F.inline(later).alias("item_b", "m_b"))
-    return pairs.withColumns({"item_a": F.col("element.item"), "m_a": F.col("element.n")}).drop("element")
+def _pair_tallies(entry: Column, later: Column) -> list[Column]:
+    return [entry["item"].alias("item_a"), entry["n"].alias("m_a"), F.inline(later).alias("item_b", "m_b")]
 
 
 def tallied_pairs_with(baskets: DataFrame, item: str) -> DataFrame:
@@ -107,9 +98,10 @@ def line_pairs_with(lines: DataFrame, item: str, is_item: Column | None = None)
     """The ``line_pairs`` that hold ``item``, without gathering any basket.
 
     Where ``item`` is derived from other columns, ``is_item`` states the match on those, for the scan to use.
+    The baskets that hold the item are stored first: if they prove few, the lines need no shuffle.
     """
     is_item = F.col("item") == item if is_item is None else is_item
-    asked = lines.where(is_item).groupBy("basket_id").agg(F.count("*").alias("_asked"))
+    asked = materialize(lines.where(is_item).groupBy("basket_id").agg(F.count("*").alias("_asked")))
     beside = lookup(lines.select("basket_id", F.col("item").alias("_partner")), asked, "basket_id")
     return _paired_with(beside.groupBy("basket_id", "_asked", "_partner").agg(F.count("*").alias("_n")), item)
 

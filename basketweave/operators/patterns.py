@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from basketweave.cluster import materialize, materialize_measuring, spread
 from basketweave.functions.items import item_set
-from basketweave.operators.baskets import holdings, item_support
+from basketweave.functions.nulls import filled
+from basketweave.operators.baskets import holdings, item_support, keep_items
 from basketweave.operators.pairs import with_later_elements
 from basketweave.operators.skew import lookup
 
@@ -24,26 +25,18 @@ def _threshold(total: int, min_count: int, min_share: Fraction) -> int:
     return max(min_count, math.ceil(total * min_share))
 
 
-def frequent_itemsets(
-    baskets: DataFrame, basket_col: str = "basket_id", min_count: int = 5, min_share: Fraction = Fraction(1, 500)
-) -> DataFrame:
+def frequent_itemsets(baskets: DataFrame, min_count: int = 5, min_share: Fraction = Fraction(1, 500)) -> DataFrame:
     """``itemset, cnt`` for every set of items, of any size, that enough baskets hold. Sets are sorted.
 
-    ``basket_col`` must be unique. Baskets are cut down to their frequent items and equal ones merged. Each is
+    ``basket_id`` must be unique. Baskets are cut down to their frequent items and equal ones merged. Each is
     then walked as rows of a frequent ``itemset`` and the ``rest`` of the basket that could still extend it.
     """
     needed = _threshold(baskets.count(), min_count, min_share)
     singles = materialize(item_support(baskets).where(F.col("support") >= needed))
-    cores = (
-        lookup(holdings(baskets, basket_col), singles, "item", "left_semi")
-        .groupBy(basket_col)
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .where(F.size("items") >= 2)
-        .groupBy("items")
-        .agg(F.count("*").alias("weight"))
+    cores = keep_items(baskets, singles).groupBy("items").agg(F.count("*").alias("weight"))
+    walks = with_later_elements(
+        materialize(cores), F.col("items"), lambda item, later: [F.array(item).alias("itemset"), later.alias("rest")]
     )
-    walks = with_later_elements(materialize(cores), lambda items: items, lambda later: later.alias("rest"))
-    walks = walks.select(F.array("element").alias("itemset"), "rest", "weight")
 
     levels = [singles.select(F.array("item").alias("itemset"), F.col("support").alias("cnt"))]
     while True:
@@ -100,7 +93,7 @@ def purchase_sequences(baskets: DataFrame, min_count: int = 5, min_share: Fracti
     went on to c if their first b after that a precedes their last c. So one span of first and last time per
     frequent item stands for a whole history.
     """
-    dated = baskets.dropna(subset=["shopper_id", "ordered_at"]).where(F.size(item_set()) > 0)
+    dated = baskets.where(filled("shopper_id", "ordered_at")).where(F.size(item_set()) > 0)
     needed = _threshold(dated.select("shopper_id").distinct().count(), min_count, min_share)
 
     def frequent(rows: DataFrame, *sequence: str) -> DataFrame:

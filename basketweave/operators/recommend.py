@@ -64,6 +64,11 @@ def recommend_batch(counts: DataFrame, requests: DataFrame | None = None, k: int
     return best_neighbors(neighbors, k=k)
 
 
+def in_rank_order(name: str) -> Column:
+    """The aggregate that gathers a column of one ranked list into an array, best first."""
+    return F.sort_array(F.collect_list(F.struct("rank", name)))[name]
+
+
 def lists_of_valid_items(counts: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The lists that a valid request can ask for. Other items' partners are never ranked."""
     return best_neighbors(both_ways(counts.select(*PAIR, "cnt")).where(is_valid_item("item")), k=k)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.operators.counts import PAIR, all_weightings, count_together
+from basketweave.functions.nulls import filled
+from basketweave.operators.counts import PAIR, all_weightings
 from basketweave.operators.pairs import line_pairs
 from basketweave.operators.recommend import LIST_LENGTH
-from basketweave.operators.skew import lookup, top_k
+from basketweave.operators.skew import lookup
+from basketweave.operators.top_pairs import top_pairs
 
 UNKNOWN_AREA = "unknown"
 
@@ -16,7 +18,7 @@ UNKNOWN_AREA = "unknown"
 def _sales(entries: DataFrame) -> DataFrame:
     """Each entry that sells something, once: ``basket_id, item, quantity``. A null quantity is one unit."""
     quantity = F.coalesce(F.col("quantity").cast("long"), F.lit(1))
-    sold = entries.dropna(subset=["order_id", "item"]).where(quantity >= 1)
+    sold = entries.where(filled("order_id", "item")).where(quantity >= 1)
     return sold.select("entry_id", F.col("order_id").alias("basket_id"), "item", quantity.alias("quantity")).distinct()
 
 
@@ -28,7 +30,7 @@ def quantity_weighted_pairs(entries: DataFrame) -> DataFrame:
 
 def category_pairs(entries: DataFrame, products: DataFrame) -> DataFrame:
     """For two categories, the orders holding both and what those orders spent on the two."""
-    prices = products.dropna(subset="category").select("item", "category", "unit_price")
+    prices = products.where(filled("category")).select("item", "category", "unit_price")
     amount = F.col("quantity").cast("decimal(10,0)") * F.coalesce("unit_price", F.lit(0))
     lines = lookup(_sales(entries), prices, "item").select(
         "basket_id", F.col("category").alias("item"), amount.alias("amount")
@@ -54,7 +56,6 @@ def territory_top_pairs(baskets: DataFrame, stores: DataFrame, k: int = LIST_LEN
     where = ["scope", "area"]
     located = lookup(baskets.select("store_id", "items"), stores.select("store_id", "territory"), "store_id", "left")
     scoped = located.select(F.inline(places), "items")
-    leaders = top_k(count_together(scoped, per=where), where, [F.desc("cnt"), *PAIR], k)
-    return leaders.join(scoped.groupBy(*where).count(), where).select(
+    return top_pairs(scoped, where, k).join(scoped.groupBy(*where).count(), where).select(
         *where, "rank", *PAIR, "cnt", (F.col("cnt") / F.col("count")).alias("share")
     )

@@ -19,12 +19,11 @@ def basket_stripes(baskets: DataFrame) -> DataFrame:
 
     The stripe maps the basket's greater items to their occurrences, so the greatest item's is empty.
     """
-    rows = with_later_elements(
+    return with_later_elements(
         filter_baskets(baskets.select("basket_id", "items")),
-        tally,
-        lambda later: F.map_from_entries(later).alias("stripe"),
+        tally(),
+        lambda entry, later: [entry["item"].alias("item"), F.map_from_entries(later).alias("stripe")],
     )
-    return rows.select("basket_id", F.col("element.item").alias("item"), "stripe")
 
 
 def stripe_entries(stripes: DataFrame) -> DataFrame:

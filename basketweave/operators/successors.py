@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketweave.cluster import materialize_measuring
 from basketweave.functions.items import tally
+from basketweave.functions.nulls import filled
 from basketweave.functions.weights import Weighting
 from basketweave.operators.counts import sum_pairs
 from basketweave.operators.pairs import line_pairs
@@ -19,7 +20,7 @@ def final_names(products: DataFrame) -> DataFrame:
     Each iteration points an item at its target's target, so a chain of n steps takes about log2(n) of them.
     An iteration in which no further chain ends leaves only loops.
     """
-    walks = products.dropna(subset="replaced_by").select(
+    walks = products.where(filled("replaced_by")).select(
         "item", F.col("replaced_by").alias("target"), F.lit(False).alias("ended")
     )
     n_open = None

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.calendar import micros, utc_week, whole_spans
 from basketweave.functions.items import item_set
+from basketweave.functions.nulls import filled
 from basketweave.operators.counts import PAIR, count_together
-from basketweave.operators.pairs import item_pairs, pairs_across
+from basketweave.operators.pairs import with_each_item
 from basketweave.operators.recommend import LIST_LENGTH, best_neighbors
 from basketweave.operators.skew import lookup, with_next
 
@@ -28,7 +29,7 @@ def trending_pairs(
         weeks = Window.partitionBy(*per).orderBy(F.unix_date("week_start")).rangeBetween(-7 * prior_weeks, -1)
         return F.coalesce(F.sum(value).over(weeks), F.lit(0))
 
-    dated = baskets.dropna(subset="ordered_at").select(utc_week("ordered_at").alias("week_start"), "items")
+    dated = baskets.where(filled("ordered_at")).select(utc_week("ordered_at").alias("week_start"), "items")
     volumes = dated.groupBy("week_start").agg(F.count("*").alias("volume"))
     volumes = volumes.withColumn("prior_volume", sum_of_prior_weeks("volume"))
     counts = count_together(dated, per=["week_start"]).withColumn("prior_cnt", sum_of_prior_weeks("cnt", *PAIR))
@@ -42,11 +43,17 @@ def trending_pairs(
 
 def next_order_pairs(baskets: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For each item, the other items most often in the same shopper's next non-empty basket."""
-    history = baskets.dropna(subset=["shopper_id", "ordered_at"]).select(
+    history = baskets.where(filled("shopper_id", "ordered_at")).select(
         "shopper_id", "ordered_at", "basket_id", item_set().alias("items")
     )
     steps = with_next(history.where(F.size("items") > 0), "shopper_id", ["ordered_at", "basket_id"], "items", "next_items")
-    counts = pairs_across(steps, "items", "next_items").groupBy("item", "neighbor").agg(F.count("*").alias("cnt"))
+    counts = (
+        with_each_item(steps.select("items", "next_items"))
+        .select("item", F.explode("next_items").alias("neighbor"))
+        .where(F.col("item") != F.col("neighbor"))
+        .groupBy("item", "neighbor")
+        .agg(F.count("*").alias("cnt"))
+    )
     return best_neighbors(counts, k=k).withColumnRenamed("neighbor", "next_item")
 
 
@@ -58,7 +65,7 @@ def visits(requests: DataFrame, max_gap: timedelta = timedelta(minutes=30)) -> D
     """
     moment = F.unix_micros("requested_at")
     slots = (
-        requests.dropna(subset=["shopper_id", "item", "requested_at"])
+        requests.where(filled("shopper_id", "item", "requested_at"))
         .groupBy("shopper_id", whole_spans(moment, max_gap).alias("slot"))
         .agg(F.min(moment).alias("first"), F.max(moment).alias("last"), F.collect_set("item").alias("items"))
     )

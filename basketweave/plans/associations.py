@@ -147,7 +147,7 @@ SESSION_REQUEST_PAIRS_SQL = """
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of items, of any size, that at least five orders and one order in 500 hold."""
-    itemsets = patterns.mark_closed(patterns.frequent_itemsets(_orders(spark, data_dir), "order_id"))
+    itemsets = patterns.mark_closed(patterns.frequent_itemsets(_orders(spark, data_dir)))
     return itemsets.select(joined("itemset").alias("itemset"), length_of("itemset").alias("n_items"), "cnt", "closed")
 
 
@@ -172,7 +172,7 @@ FREQUENT_ITEMSETS_SQL = f"""
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules "orders with these items also hold that one" that are right at least half of the time."""
     orders = _orders(spark, data_dir)
-    rules = patterns.association_rules(patterns.frequent_itemsets(orders, "order_id"), orders.count())
+    rules = patterns.association_rules(patterns.frequent_itemsets(orders), orders.count())
     return rules.withColumn("antecedent", joined(F.col("antecedent")))
 
 

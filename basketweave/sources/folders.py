@@ -19,7 +19,7 @@ SUCCESS_MARKER = "_SUCCESS"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -89,16 +89,19 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def _hidden_sibling(spark: SparkSession, path: str, label: str) -> str:
+def parent_of(spark: SparkSession, path: str) -> str:
+    """The full path of the folder that holds ``path``."""
     file_system, location = _locate(spark, path)
-    parent = file_system.makeQualified(location).getParent().toString().rstrip("/")
-    return f"{parent}/_{label}-{uuid.uuid4().hex}"
+    return file_system.makeQualified(location).getParent().toString().rstrip("/")
 
 
 @contextmanager
-def workspace(spark: SparkSession, beside: str) -> Iterator[str]:
-    """Yield a new, hidden path next to ``beside``. Whatever the block leaves there is removed."""
-    path = _hidden_sibling(spark, beside, "draft")
+def workspace(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield a hidden path of a new, random name under ``parent``, and remove that path afterwards.
+
+    This is the only place where the library deletes anything.
+    """
+    path = f"{parent}/_work-{uuid.uuid4().hex}"
     try:
         yield path
     finally:
@@ -115,12 +118,13 @@ def new_folder(spark: SparkSession, path: str, overwrite: bool = False) -> Itera
     """
     if not overwrite:
         require_absent(spark, path)
-    with workspace(spark, beside=path) as draft:
+    parent = parent_of(spark, path)
+    with workspace(spark, parent) as draft:
         yield draft
         file_system, marker = _locate(spark, f"{draft}/{SUCCESS_MARKER}")
         file_system.createNewFile(marker)
         if overwrite and exists(spark, path):
-            move(spark, path, _hidden_sibling(spark, path, f"replaced-{PurePosixPath(path).name}"))
+            move(spark, path, f"{parent}/_replaced-{PurePosixPath(path).name}-{uuid.uuid4().hex}")
         move(spark, draft, path)
     # A rename onto a folder that another writer has just published lands inside it, where readers skip it.
     if exists(spark, f"{path}/{PurePosixPath(draft).name}"):

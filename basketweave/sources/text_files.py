@@ -57,7 +57,8 @@ def write_lines(
     spark = rows.sparkSession
     text = F.when(F.col("set_aside"), F.to_json(F.struct(*rows.columns))).otherwise(line)
     routed = rows.withColumn("set_aside", set_aside).sortWithinPartitions("set_aside", *order)
-    with folders.new_folder(spark, path, overwrite) as draft, folders.workspace(spark, draft) as work:
+    parent = folders.parent_of(spark, path)
+    with folders.new_folder(spark, path, overwrite) as draft, folders.workspace(spark, parent) as work:
         routed.select("set_aside", text.alias("value")).write.partitionBy("set_aside").text(work)
         for route, target in (("false", draft), ("true", folders.side_path(draft, side_name))):
             folders.make_folder(spark, f"{work}/set_aside={route}")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketweave.operators.counts import PAIR
 from basketweave.operators.pairs import canonical_pairs
-from basketweave.operators.recommend import LIST_LENGTH, lists_of_valid_items, request_status
+from basketweave.operators.recommend import LIST_LENGTH, in_rank_order, lists_of_valid_items, request_status
 from basketweave.streaming.batches import writer
 
 SCHEMA = "request_id bigint, status string, advice string, top_cnt bigint"
@@ -20,9 +20,8 @@ def prepared_answers(stored_counts: DataFrame, k: int = LIST_LENGTH) -> DataFram
     A pair that the files list several times, in either order, has its greatest count.
     """
     counts = canonical_pairs(stored_counts, *PAIR).groupBy(*PAIR).agg(F.max("cnt").alias("cnt"))
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "neighbor")))["neighbor"]
-    lists = lists_of_valid_items(counts, k)
-    return lists.groupBy("item").agg(F.array_join(in_order, " ").alias("advice"), F.max("cnt").alias("top_cnt"))
+    advice = F.array_join(in_rank_order("neighbor"), " ")
+    return lists_of_valid_items(counts, k).groupBy("item").agg(advice.alias("advice"), F.max("cnt").alias("top_cnt"))
 
 
 def start_answering(requests: DataFrame, prepared: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from basketweave.cluster import temporary_scratch
+
 
 def read_arrivals(
     spark: SparkSession,
@@ -33,4 +35,9 @@ def for_each_batch(
     stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], interval: str | None
 ) -> StreamingQuery:
     """Start calling ``apply(batch, step)``. After a stop, the unfinished step comes again with the same rows."""
-    return writer(stream, folder, interval).foreachBatch(apply).start()
+
+    def apply_and_tidy(batch: DataFrame, step: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            apply(batch, step)
+
+    return writer(stream, folder, interval).foreachBatch(apply_and_tidy).start()

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketweave.cluster import materialize_measuring
 from basketweave.functions.calendar import micros
+from basketweave.functions.nulls import filled
 from basketweave.operators.conversion import SUBJECT, first_purchases
 from basketweave.operators.skew import lookup
 from basketweave.sources.tables import KeyedTable, Table
@@ -38,9 +39,9 @@ def revise_outcomes(events: DataFrame, step: int, folder: str, within: timedelta
     """Take in one micro-batch of picks and purchases, and store the outcomes that it may have changed."""
     purchases = Table(events.sparkSession, f"{folder}/purchases")
     known = _outcome_table(events.sparkSession, folder)
-    purchases.append(events.select(*PURCHASE).dropna(), step=step)
+    purchases.append(events.select(*PURCHASE).where(filled(*PURCHASE)), step=step)
 
-    picks = events.select(*PICK).dropna()
+    picks = events.select(*PICK).where(filled(*PICK))
     if known.exists:
         bought = purchases.last_added().groupBy(*SUBJECT).agg(
             (F.min("ordered_at") - within).alias("from"), F.max("ordered_at").alias("until")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketweave.functions.reuse import once
 from basketweave.functions.weights import Weighting
 from basketweave.jobs.corrections import CorrectedBaskets, follow_baskets
-from basketweave.operators.baskets import parse_baskets
+from basketweave.operators.baskets import holdings, parse_baskets
 from basketweave.operators.counts import count_weighted
 from basketweave.operators.pairs import both_ways
 from basketweave.operators.recommend import LIST_LENGTH, best_neighbors
@@ -72,7 +72,7 @@ def changed_lists(lists: DataFrame, grown: DataFrame, k: int = LIST_LENGTH) -> D
     one and the grown pairs.
     """
     risen = best_neighbors(both_ways(grown), k=k).withColumn("has_grown", F.lit(True))
-    listed = lists.join(risen.select("item"), "item", "left_semi").withColumn("has_grown", F.lit(False))
+    listed = lists.withColumn("has_grown", F.lit(False))
     entries = risen.unionByName(listed).groupBy("item").agg(
         F.sort_array(F.collect_list(F.struct(-F.col("cnt"), "neighbor", "cnt", "has_grown"))).alias("entries")
     )
@@ -102,7 +102,8 @@ def start_advice_table(
         counts, lists = count_table(batch.sparkSession, folder), list_table(batch.sparkSession, folder)
         counts.add(count_weighted(batch, weighting), weighting, step=step)
         if lists.exists:
-            lists.upsert(changed_lists(lists.read(), counts.read_pairs(counts.last_added()), k), step=step)
+            touched = lists.read().join(holdings(batch).distinct(), "item", "left_semi")
+            lists.upsert(changed_lists(touched, counts.read_pairs(counts.last_added()), k), step=step)
         else:
             lists.upsert(best_neighbors(both_ways(counts.read()), k=k), step=step)
 

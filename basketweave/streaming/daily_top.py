@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketweave.functions.calendar import micros, utc_day, whole_spans
-from basketweave.operators.counts import PAIR, count_together
 from basketweave.operators.recommend import LIST_LENGTH
-from basketweave.operators.skew import top_k
+from basketweave.operators.top_pairs import top_pairs
 from basketweave.sources.tables import Table
 from basketweave.streaming.batches import for_each_batch
 
@@ -65,8 +64,7 @@ class DailyTopPairs:
         is_final = _order_day() < open_from
         if self.lists.properties.get("open_from") != open_from:
             final = baskets.where(is_final).withColumn("order_day", utc_day("ordered_at"))
-            leaders = top_k(count_together(final, per=["order_day"]), ["order_day"], [F.desc("cnt"), *PAIR], self.k)
-            self.lists.append(leaders.select("order_day", "rank", *PAIR, "cnt"), open_from=open_from)
+            self.lists.append(top_pairs(final, ["order_day"], self.k), open_from=open_from)
         self.waiting.replace(baskets.where(~is_final), open_from=open_from, **properties)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketweave.cluster import materialize
+from basketweave.functions.nulls import filled
 from basketweave.operators.skew import lookup
 from basketweave.sources.tables import Table
 from basketweave.streaming.batches import for_each_batch
@@ -50,9 +51,9 @@ class OrderAssembly:
             self.stragglers.read_or_empty(arrived).where(nearby).select("entry_id")
         )
 
-        unplaced = entries.dropna().distinct().join(placed_ids, "entry_id", "left_anti")
+        unplaced = entries.where(filled(*ENTRY)).distinct().join(placed_ids, "entry_id", "left_anti")
         deadlines = (
-            entries.dropna()
+            entries.where(filled(*ENTRY))
             .groupBy("order_id")
             .agg((F.min("received_at") + patience).alias("deadline"))
             .join(closed, "order_id", "left_anti")

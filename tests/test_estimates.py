@@ -94,7 +94,7 @@ def test_thinning_best_sellers_keeps_their_cosine(spark):
     def holds(item, share):
         return F.when(F.col("id") < share * 60_000, item)
 
-    orders = spark.range(60_000).select(F.col("id").alias("order_id"), F.array(holds("bag", 1), holds("milk", 0.25)).alias("items"))
+    orders = spark.range(60_000).select(F.col("id").alias("basket_id"), F.array(holds("bag", 1), holds("milk", 0.25)).alias("items"))
     assert rows_of(estimates.similar_pairs(orders)) == [("bag", "milk", pytest.approx(0.5, abs=0.1))]
 
 

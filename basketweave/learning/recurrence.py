@@ -63,7 +63,7 @@ def predict_recurrence(baskets: DataFrame, cutoff: datetime, folder: str) -> Dat
     write_report(
         spark,
         folder,
-        model_auc=area_under_roc(scored, F.floor(F.col("probability") * 100_000), "recurs"),
+        model_auc=area_under_roc(scored, F.floor(F.col("probability") * 10_000), "recurs"),
         count_auc=area_under_roc(scored, F.col("past_cnt"), "recurs"),
     )
     return scored

@@ -12,6 +12,8 @@ from basketweave.operators.recommend import LIST_LENGTH, in_rank_order, lists_of
 from basketweave.streaming.batches import writer
 
 SCHEMA = "request_id bigint, status string, advice string, top_cnt bigint"
+MAX_BROADCAST_BYTES = 16 * 2**20
+N_SALTS = 64
 
 
 def prepared_answers(stored_counts: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -24,14 +26,25 @@ def prepared_answers(stored_counts: DataFrame, k: int = LIST_LENGTH) -> DataFram
     return lists_of_valid_items(counts, k).groupBy("item").agg(advice.alias("advice"), F.max("cnt").alias("top_cnt"))
 
 
-def start_answering(requests: DataFrame, prepared: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def _with_answers(requests: DataFrame, prepared: DataFrame) -> DataFrame:
+    """Left-join by item. A stateful stream runs without adaptive execution, so the choice is made here."""
+    size = prepared.agg(F.sum(F.octet_length("item") + F.octet_length("advice"))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return requests.join(F.broadcast(prepared), "item", "left")
+    salted = requests.withColumn("salt", F.pmod(F.hash("request_id"), F.lit(N_SALTS)))
+    return salted.join(prepared.withColumn("salt", F.explode(F.lit(list(range(N_SALTS))))), ["item", "salt"], "left")
+
+
+def start_answering(
+    requests: DataFrame, prepared: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Append one answer per ``request_id`` to ``answers``, however late the request is delivered again.
 
-    ``prepared`` should be a stored table of ``prepared_answers``: every batch reads it, and broadcasts it if
-    its files are small enough. The ids seen stay in the state store, which wants RocksDB on a busy stream.
+    ``prepared`` should be a stored table of ``prepared_answers``, since every batch reads it. The ids seen
+    stay in the state store, for which a busy stream wants RocksDB.
     """
     first_seen = requests.select("request_id", "item").dropDuplicates(["request_id"])
-    answered = first_seen.join(prepared, "item", "left").select(
+    answered = _with_answers(first_seen, prepared).select(
         "request_id", request_status(F.col("advice").isNotNull()).alias("status"), "advice", "top_cnt"
     )
     return writer(answered, folder, interval).format("parquet").start(f"{folder}/answers")

@@ -25,6 +25,7 @@ from basketweave.plans.index import all_plans
 from basketweave.sources import folders
 from basketweave.sources.basket_files import read_baskets, write_baskets
 from basketweave.sources.count_files import read_counts
+from basketweave.sources.tables import read_parquet_or_table
 from basketweave.streaming.counts import start_pair_counts
 
 log = logging.getLogger("basketweave")
@@ -81,7 +82,7 @@ def _append(args: Namespace) -> None:
 
 def _export(args: Namespace) -> None:
     """Write a basket table (Parquet) as basket files."""
-    write_baskets(_session().read.parquet(args.table), args.output, args.overwrite)
+    write_baskets(read_parquet_or_table(_session(), args.table), args.output, args.overwrite)
 
 
 def _import_counts(args: Namespace) -> None:
@@ -150,7 +151,8 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     generate = command("generate", _generate, "output")
-    for flag, default in {"--baskets": 50_000, "--items": 1000, "--min-items": 1, "--max-items": 15, "--seed": 42}.items():
+    shape = {"--baskets": 50_000, "--items": 1000, "--min-items": 1, "--max-items": 15, "--seed": 42}
+    for flag, default in shape.items():
         generate.add_argument(flag, type=int, default=default, help="default: %(default)s")
     command("audit", _audit, "input")
     for name, run in (("pairs", _pairs), ("stripes", _stripes)):

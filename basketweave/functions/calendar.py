@@ -19,6 +19,11 @@ def whole_spans(microseconds: Column, span: timedelta) -> Column:
     return F.call_function("div", microseconds - F.pmod(microseconds, step), step)
 
 
+def later_by(instant: Column, span: timedelta) -> Column:
+    """The instant exactly ``span`` later. Adding an interval would count its days in the session's zone."""
+    return F.timestamp_micros(F.unix_micros(instant) + micros(span))
+
+
 def utc_day(instant: Column | str) -> Column:
     """The UTC date."""
     return F.date_from_unix_date(whole_spans(F.unix_micros(instant), timedelta(days=1)).cast("int"))

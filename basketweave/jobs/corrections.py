@@ -44,8 +44,9 @@ class CorrectedBaskets(KeyedTable):
         if seen["n_edits"]:
             was_loaded = F.col("old.action") != "inserted"
             edits = edits.withColumn("action", F.when(was_loaded, "updated").otherwise("inserted"))
-            rows = edits.select(*(name if name in edits.columns else F.col("old")[name].alias(name) for name in current.columns))
-            self.upsert(rows, {EDITS: edits.select("basket_id", F.col("old.items").alias("old_items"), "items")})
+            carried = {name: F.col("old")[name] for name in current.columns if name not in edits.columns}
+            rows = edits.withColumns(carried).select(current.columns)
+            self.append(rows, {EDITS: edits.select("basket_id", F.col("old.items").alias("old_items"), "items")})
         return seen["n_edits"]
 
     def surviving(self) -> DataFrame:
@@ -58,7 +59,7 @@ def follow_baskets(counts: CountTable, baskets: CorrectedBaskets, weighting: Wei
     baskets.require_exists()
     counts.require_weighting(weighting)
     if not counts.exists:
-        counts.add(count_weighted(baskets.surviving(), weighting), weighting, step=baskets.version)
+        counts.create(count_weighted(baskets.surviving(), weighting), weighting=weighting, step=baskets.version)
     for version in baskets.versions_with_side(EDITS, after=counts.properties["step"]):
         counts.add(count_differences(baskets.read_side(EDITS, version), weighting), weighting, step=version)
 

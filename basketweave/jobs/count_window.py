@@ -31,7 +31,9 @@ class DayRange(NamedTuple):
         return on_days("ordered_at", self.first, self.last)
 
 
-def start_window(baskets: DataFrame, table_path: str, days: DayRange, weighting: Weighting = Weighting.PAIRS) -> CountTable:
+def start_window(
+    baskets: DataFrame, table_path: str, days: DayRange, weighting: Weighting = Weighting.PAIRS
+) -> CountTable:
     """Store the counts of ``days`` in a new table, which remembers that range."""
     table = CountTable(baskets.sparkSession, table_path)
     counts = count_weighted(baskets.where(days.holds_order()), weighting)

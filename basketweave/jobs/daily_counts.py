@@ -25,6 +25,10 @@ class DailyCounts(Table):
     The table's properties say, for each day, which version holds it and which baskets went into it.
     """
 
+    def live_versions(self) -> list[int]:
+        """The versions that hold the current counts of some day."""
+        return sorted({entry["version"] for entry in self.properties.get("days", {}).values()})
+
     def read(self, day: date | None = None) -> DataFrame:
         """The counts of all days, or of one, for which no other day's files are opened."""
         days_of = defaultdict(list)
@@ -38,8 +42,9 @@ class DailyCounts(Table):
     def refresh(self, baskets: DataFrame, days_per_version: int = DAYS_PER_VERSION) -> list[str]:
         """Recount the days whose baskets differ from those counted, and return those days.
 
-        ``baskets`` are all that are known, with unique ids. Days are published in groups, so after a stop
-        only the unfinished groups are redone. Baskets without a time go to the side output ``undated``.
+        ``baskets`` have unique ids and are all that are known of their days; other days stay as they are. Days
+        are published in groups, so after a stop only the unfinished groups are redone. Baskets without a time
+        go to the side output ``undated``.
         """
         day = F.coalesce(utc_day("ordered_at").cast("string"), F.lit(UNDATED))
         fingerprint = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64("basket_id")))
@@ -58,4 +63,4 @@ class DailyCounts(Table):
         counts = count_pairs(chosen, per=["order_day"]).hint("rebalance", "order_day")
         sides = {UNDATED: baskets.where(F.col("ordered_at").isNull())} if UNDATED in fingerprints else {}
         entries = {name: {"version": self.version + 1, "baskets": seen} for name, seen in fingerprints.items()}
-        self._publish(counts, sides, {"days": {**self.properties.get("days", {}), **entries}}, ["order_day"])
+        self._publish(counts, sides, {"days": {**self.properties.get("days", {}), **entries}}, "order_day")

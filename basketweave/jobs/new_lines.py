@@ -24,7 +24,7 @@ LEDGER_KEY = ["file_name", "stretch"]
 class LandedCounts(CountTable):
     """Counts with ``first_landed_at`` and ``last_landed_at`` of their lines and the ``n_runs`` that added."""
 
-    def combine(self, rows: DataFrame) -> DataFrame:
+    def _add_up(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*PAIR).agg(
             exact_sum("cnt").alias("cnt"),
             F.min("first_landed_at").alias("first_landed_at"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from typing import Any
 
@@ -20,15 +21,14 @@ class PairSummary(Table):
         if self.exists and asdict(self.sketch) != self.properties["shape"]:
             raise ValueError(f"{path} has the shape {self.properties['shape']}")
 
-    def read(self) -> DataFrame:
-        """The summary of all batches."""
-        rows = super().read()
-        return rows if len(self._live_versions()) == 1 else self.sketch.merge(rows)
-
     def add(self, baskets: DataFrame, **properties: Any) -> None:
         """Summarize a batch of baskets into the table."""
-        self._append_compacting(self.sketch.summarize(baskets), None, shape=asdict(self.sketch), **properties)
+        self.append(self.sketch.summarize(baskets), shape=asdict(self.sketch), **properties)
 
     def estimate(self, pairs: DataFrame) -> DataFrame:
         """``item_a, item_b, est_cnt`` for each different pair, never below its true count."""
         return self.sketch.estimate(self.read(), pairs)
+
+    def _combined(self, versions: Sequence[int]) -> DataFrame:
+        rows = super()._combined(versions)
+        return rows if len(versions) == 1 else self.sketch.merge(rows)

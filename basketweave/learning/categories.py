@@ -36,9 +36,11 @@ def predict_categories(baskets: DataFrame, products: DataFrame, folder: str, min
     voters = sold.where(filled("category")).toDF("neighbor", "support", "predicted")
     # The item's own support scales all its votes alike, so it is left out.
     weight = F.col("cnt") * (F.col("cnt") / F.col("support"))
-    votes = lookup(both_ways(count_together(baskets)), voters, "neighbor").groupBy("item", "predicted").agg(F.sum(weight).alias("votes"))
+    ballots = lookup(both_ways(count_together(baskets)), voters, "neighbor")
+    votes = ballots.groupBy("item", "predicted").agg(F.sum(weight).alias("votes"))
     winner = F.min(F.struct(-F.round("votes", 9), "predicted"))["predicted"]
-    verdicts = votes.groupBy("item").agg(winner.alias("predicted"), (F.max("votes") / F.sum("votes")).alias("confidence"))
+    share = F.max("votes") / F.sum("votes")
+    verdicts = votes.groupBy("item").agg(winner.alias("predicted"), share.alias("confidence"))
 
     predictions, seen = materialize_measuring(
         sold.where(F.col("support") >= min_support)

@@ -42,7 +42,9 @@ def area_under_roc(rows: DataFrame, score: Column, label: str) -> float | None:
 
     Rows are reduced to one per score, so ``score`` should be a count or have few decimals.
     """
-    levels = rows.groupBy(score.alias("score")).agg(F.count_if(label).alias("yes"), F.count_if(~F.col(label)).alias("no"))
+    levels = rows.groupBy(score.alias("score")).agg(
+        F.count_if(label).alias("yes"), F.count_if(~F.col(label)).alias("no")
+    )
     beaten = F.sum("no").over(Window.orderBy("score")) - F.col("no") / 2
     wins = levels.withColumn("wins", F.col("yes") * beaten)
     return wins.agg(F.try_divide(F.sum("wins"), F.sum("yes").cast("double") * F.sum("no"))).first()[0]

@@ -27,17 +27,24 @@ def _cluster(mixes: DataFrame, n_missions: int, seed: int) -> DataFrame:
         return mixes.withColumn("mission", F.lit(0))
     counter = CountVectorizerModel.from_vocabulary(sorted(row[0] for row in found), "categories", "counts")
     profiles = Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(counter.transform(mixes))
-    return KMeans(k=n_missions, seed=seed, maxIter=30, tol=1e-3, predictionCol="mission").fit(profiles).transform(profiles)
+    model = KMeans(k=n_missions, seed=seed, maxIter=30, tol=1e-3, predictionCol="mission").fit(profiles)
+    return model.transform(profiles)
 
 
-def basket_missions(baskets: DataFrame, products: DataFrame, folder: str, n_missions: int = 8, seed: int = 42) -> DataFrame:
+def basket_missions(
+    baskets: DataFrame, products: DataFrame, folder: str, n_missions: int = 8, seed: int = 42
+) -> DataFrame:
     """``basket_id, mission, distance`` for each basket with a categorised item.
 
     ``distance`` is the squared distance to the mean profile of the mission's baskets. The table ``missions``
     in ``folder`` keeps each mission's ``n_baskets`` and that ``profile``, a map from category to share.
     """
     filed = products.where(filled("category")).select("item", "category")
-    mixes = lookup(holdings(baskets, "basket_id"), filed, "item").groupBy("basket_id").agg(F.sort_array(F.collect_list("category")).alias("categories"))
+    mixes = (
+        lookup(holdings(baskets, "basket_id"), filed, "item")
+        .groupBy("basket_id")
+        .agg(F.sort_array(F.collect_list("category")).alias("categories"))
+    )
     shares = F.transform(
         tally("categories"),
         lambda entry: F.struct(entry["item"].alias("category"), (entry["n"] / F.size("categories")).alias("share")),
@@ -46,11 +53,15 @@ def basket_missions(baskets: DataFrame, products: DataFrame, folder: str, n_miss
     assigned = materialize(clustered.select("basket_id", F.col("mission").cast("long"), shares.alias("shares")))
 
     sizes = assigned.groupBy("mission").agg(F.count("*").alias("n_baskets"))
-    totals = assigned.select("mission", F.inline("shares")).groupBy("mission", "category").agg(F.sum("share").alias("total"))
     mean = F.struct("category", F.col("total") / F.col("n_baskets"))
     missions = Table(baskets.sparkSession, f"{folder}/missions")
     missions.replace(
-        totals.join(sizes, "mission").groupBy("mission", "n_baskets").agg(F.map_from_entries(F.collect_list(mean)).alias("profile"))
+        assigned.select("mission", F.inline("shares"))
+        .groupBy("mission", "category")
+        .agg(F.sum("share").alias("total"))
+        .join(sizes, "mission")
+        .groupBy("mission", "n_baskets")
+        .agg(F.map_from_entries(F.collect_list(mean)).alias("profile"))
     )
 
     gaps = F.map_zip_with(

@@ -14,11 +14,17 @@ from basketweave.learning.logistic import area_under_roc, fit_logistic
 from basketweave.learning.reports import write_report
 from basketweave.operators.baskets import item_support
 from basketweave.operators.counts import PAIR
-from basketweave.operators.measures import cosine, with_supports
+from basketweave.operators.measures import with_supports
 from basketweave.operators.pairs import item_pairs
 from basketweave.sources import folders
 
-FEATURES = ["log_count", "log_closeness", "log_rarer_support", "log_commoner_support", "root_cosine"]
+FEATURES = {
+    "log_count": "ln(cnt)",
+    "log_closeness": "ln(closeness)",
+    "log_rarer_support": "ln(least(n_a, n_b))",
+    "log_commoner_support": "ln(greatest(n_a, n_b))",
+    "root_cosine": "sqrt(cnt / sqrt(double(n_a) * n_b))",
+}
 # The share of past baskets that gives the features for fitting; the rest gives the labels.
 FEATURE_SHARE = 2 / 3
 
@@ -35,12 +41,11 @@ def pair_history(baskets: DataFrame, is_past: Column) -> DataFrame:
         F.sum(F.when(past, 1 / F.col("size"))).alias("closeness"),
         F.bool_or(~past).alias("recurs"),
     )
-    features = [F.log("cnt"), F.log("closeness"), F.log(F.least("n_a", "n_b")), F.log(F.greatest("n_a", "n_b")), F.sqrt(cosine())]
     return with_supports(pairs.where(F.col("cnt") > 0), item_support(marked.where(past))).select(
         *PAIR,
         F.col("cnt").alias("past_cnt"),
         "recurs",
-        *(value.cast("float").alias(name) for name, value in zip(FEATURES, features, strict=True)),
+        *(F.expr(formula).cast("float").alias(name) for name, formula in FEATURES.items()),
     )
 
 
@@ -55,7 +60,8 @@ def predict_recurrence(baskets: DataFrame, cutoff: datetime, folder: str) -> Dat
     past = baskets.where(F.col("ordered_at") < cutoff)
     split = past.agg(F.percentile_approx(moment, FEATURE_SHARE)).first()[0]
     rehearsal = pair_history(past, moment <= F.lit(split))
-    model = fit_logistic(materialize(rehearsal.select(*FEATURES, F.col("recurs").alias("label"), F.lit(1.0).alias("weight"))), FEATURES)
+    examples = rehearsal.select(*FEATURES, F.col("recurs").alias("label"), F.lit(1.0).alias("weight"))
+    model = fit_logistic(materialize(examples), list(FEATURES))
     folders.write_json(spark, f"{folder}/model.json", asdict(model))
 
     history = pair_history(baskets.where(filled("ordered_at")), F.col("ordered_at") < cutoff)

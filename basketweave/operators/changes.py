@@ -19,7 +19,10 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     """
     kind = F.col("change_kind")
     outcome = F.struct(
-        "changed_at", "change_id", (kind == DELETE).alias("deleted"), F.when(kind == UPSERT, F.col("items")).alias("items")
+        "changed_at",
+        "change_id",
+        (kind == DELETE).alias("deleted"),
+        F.when(kind == UPSERT, F.col("items")).alias("items"),
     )
     return (
         changes.where(kind.isin(UPSERT, DELETE))

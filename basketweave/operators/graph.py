@@ -49,8 +49,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     item, neighbor, smallest = F.col("item"), F.col("neighbor"), F.col("smallest")
     edges = links.select(*PAIR)
     while True:
+        around = both_ways(edges).groupBy("item")
         views, seen = materialize_measuring(
-            both_ways(edges).groupBy("item").agg(F.min(F.least(item, neighbor)).alias("smallest"), F.count("*").alias("degree")),
+            around.agg(F.min(F.least(item, neighbor)).alias("smallest"), F.count("*").alias("degree")),
             n_unsettled=F.count_if((smallest < item) & (F.col("degree") > 1)),
         )
         if seen["n_unsettled"] == 0:
@@ -93,7 +94,8 @@ def communities(links: DataFrame, iterations: int = 10) -> DataFrame:
         return votes.groupBy(F.col("neighbor").alias("item")).agg(winner.alias("community"))
 
     start = ballots.where(F.col("item") == F.col("neighbor")).select("item", F.col("item").alias("community"))
-    return _with_group_size(_iterate(start, vote, iterations), "community").select("item", "community", "community_size")
+    labels = _iterate(start, vote, iterations)
+    return _with_group_size(labels, "community").select("item", "community", "community_size")
 
 
 class _Walk:

@@ -42,7 +42,8 @@ def near_duplicate_baskets(baskets: DataFrame, min_jaccard: Fraction = Fraction(
         .distinct()
     )
     for side in "ab":
-        candidates = lookup(candidates, sets.toDF(f"basket_{side}", f"copies_{side}", f"items_{side}"), f"basket_{side}")
+        contents = sets.toDF(f"basket_{side}", f"copies_{side}", f"items_{side}")
+        candidates = lookup(candidates, contents, f"basket_{side}")
     in_both = F.size(F.array_intersect("items_a", "items_b"))
     in_either = F.size("items_a") + F.size("items_b") - in_both
     return candidates.where(_reaches(in_both, in_either, min_jaccard)).select(

@@ -40,5 +40,6 @@ class PairSketch:
         return counters.groupBy(*PAIR).agg(F.min(F.coalesce("cnt", F.lit(0))).alias("est_cnt"))
 
     def _cells(self) -> Column:
-        cells = [row * self.width + F.pmod(F.xxhash64(F.lit(row), *PAIR), F.lit(self.width)) for row in range(self.depth)]
+        columns = (F.pmod(F.xxhash64(F.lit(row), *PAIR), F.lit(self.width)) for row in range(self.depth))
+        cells = [row * self.width + column for row, column in enumerate(columns)]
         return F.explode(F.array(*cells)).alias("cell")

@@ -44,7 +44,9 @@ def with_each_item(baskets: DataFrame) -> DataFrame:
     return _in_strips(baskets, F.col("items")).withColumn("item", item).drop("_start")
 
 
-def with_later_elements(baskets: DataFrame, elements: Column, select: Callable[[Column, Column], list[Column]]) -> DataFrame:
+def with_later_elements(
+    baskets: DataFrame, elements: Column, select: Callable[[Column, Column], list[Column]]
+) -> DataFrame:
     """Take each of the ``elements`` of every basket of two or more items together with those after it.
 
     ``elements`` is ``items`` as an ascending list without repeats. The columns that ``select(element, later)``

@@ -46,7 +46,8 @@ def next_order_pairs(baskets: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     history = baskets.where(filled("shopper_id", "ordered_at")).select(
         "shopper_id", "ordered_at", "basket_id", item_set().alias("items")
     )
-    steps = with_next(history.where(F.size("items") > 0), "shopper_id", ["ordered_at", "basket_id"], "items", "next_items")
+    history = history.where(F.size("items") > 0)
+    steps = with_next(history, "shopper_id", ["ordered_at", "basket_id"], "items", "next_items")
     counts = (
         with_each_item(steps.select("items", "next_items"))
         .select("item", F.explode("next_items").alias("neighbor"))

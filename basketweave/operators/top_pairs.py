@@ -38,7 +38,8 @@ def top_pairs(baskets: DataFrame, per: Sequence[str], k: int = LIST_LENGTH) -> D
     )
     among_leaders = lookup(baskets, charts, per).withColumn("items", F.array_intersect("leaders", "items"))
     drafts = ranked_pairs(among_leaders).groupBy(*per).agg(
-        F.collect_list(F.struct(*place)).alias("places"), F.max(F.when(F.col("rank") == k, F.col("cnt"))).alias("last_cnt")
+        F.collect_list(F.struct(*place)).alias("places"),
+        F.max(F.when(F.col("rank") == k, F.col("cnt"))).alias("last_cnt"),
     )
     is_final = F.col("next_support").isNull() | (F.coalesce("last_cnt", F.lit(0)) > F.col("next_support"))
     drafts, seen = materialize_measuring(charts.join(drafts, list(per), "left"), n_open=F.count_if(~is_final))

@@ -61,11 +61,13 @@ SIMILAR_ITEMS_SQL = f"""
 
 def substitute_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely substitutes: items of one category that sell with the same partners but seldom together."""
-    return measures.substitute_candidates(read_table(spark, data_dir, "baskets"), read_table(spark, data_dir, "products"))
+    baskets, products = read_table(spark, data_dir, "baskets"), read_table(spark, data_dir, "products")
+    return measures.substitute_candidates(baskets, products)
 
 
 SUBSTITUTE_CANDIDATES_SQL = f"""
-    WITH pairs AS (SELECT *, cnt >= 3 AND 20 * cnt >= n_a + n_b - cnt AS linked FROM ({sql.supported(sql.BASKET_ITEMS)})),
+    WITH pairs AS (
+        SELECT *, cnt >= 3 AND 20 * cnt >= n_a + n_b - cnt AS linked FROM ({sql.supported(sql.BASKET_ITEMS)})),
     links AS (SELECT * FROM ({sql.both_ways("SELECT * FROM pairs WHERE linked")}) JOIN products USING (item)),
     shared AS (
         SELECT a.item AS item_a, b.item AS item_b, category, count(*) AS n_common

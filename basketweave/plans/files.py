@@ -134,7 +134,8 @@ def write_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     refused = basket_files.read_refused_baskets(spark, path).select("basket_id", F.col("reason").alias("status"))
-    return written.unionByName(refused, allowMissingColumns=True).withColumn("basket_id", F.col("basket_id").cast("long"))
+    outcomes = written.unionByName(refused, allowMissingColumns=True)
+    return outcomes.withColumn("basket_id", F.col("basket_id").cast("long"))
 
 
 WRITE_BASKETS_SQL = rf"""

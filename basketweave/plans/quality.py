@@ -96,7 +96,8 @@ RECONCILE_RESULT_FOLDERS_SQL = f"""
 
 def item_support_and_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every sold or listed item: how often it sells, its partners, and how often it is recommended."""
-    return evaluation.support_and_exposure(read_table(spark, data_dir, "baskets"), read_table(spark, data_dir, "products"))
+    baskets, products = read_table(spark, data_dir, "baskets"), read_table(spark, data_dir, "products")
+    return evaluation.support_and_exposure(baskets, products)
 
 
 ITEM_SUPPORT_AND_EXPOSURE_SQL = f"""
@@ -144,7 +145,8 @@ def advice_list_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.list_churn(read_table(spark, data_dir, "baskets"))
 
 
-_MONTHLY_ITEMS = f"SELECT *, date_trunc('month', {sql.utc('ordered_at')})::DATE AS month_start FROM ({sql.BASKET_ITEMS})"
+_MONTHLY_ITEMS = f"""
+    SELECT *, date_trunc('month', {sql.utc("ordered_at")})::DATE AS month_start FROM ({sql.BASKET_ITEMS})"""
 
 ADVICE_LIST_CHURN_SQL = f"""
     WITH l AS (
@@ -157,7 +159,8 @@ ADVICE_LIST_CHURN_SQL = f"""
 
 def advice_pick_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where shoppers' picks stood on the lists that monthly rebuilds would have served."""
-    return evaluation.pick_positions(read_table(spark, data_dir, "advice_requests"), read_table(spark, data_dir, "baskets"))
+    requests, baskets = read_table(spark, data_dir, "advice_requests"), read_table(spark, data_dir, "baskets")
+    return evaluation.pick_positions(requests, baskets)
 
 
 _KNOWN_BY_MONTH = f"""

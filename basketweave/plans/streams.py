@@ -92,9 +92,11 @@ _ITEMS_IN_TIME = f"""
     SELECT *, {sql.utc("ordered_at")}::DATE AS order_day FROM ({sql.BASKET_ITEMS})
     WHERE {sql.utc("received_at")} < order_day + INTERVAL 48 HOUR"""
 
+_DAILY_COUNTS = sql.counts(_ITEMS_IN_TIME, "n_baskets", "order_day")
+
 STREAM_DAILY_TOP_PAIRS_SQL = f"""
     SELECT order_day, rank, item_a, item_b, cnt
-    FROM ({sql.top_ten(sql.counts(_ITEMS_IN_TIME, "n_baskets", "order_day"), "order_day", "cnt DESC, item_a, item_b")})"""
+    FROM ({sql.top_ten(_DAILY_COUNTS, "order_day", "cnt DESC, item_a, item_b")})"""
 
 
 def stream_advice_table(spark: SparkSession, data_dir: str) -> DataFrame:

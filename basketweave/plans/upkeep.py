@@ -53,7 +53,8 @@ APPEND_BASKETS_SQL = f"""
 
 def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the stored baskets' counts into the counts of an earlier period, whose orders are gone."""
-    lines = result_file_lines(read_table(spark, data_dir, "count_lines")).where(F.col("folder") == Weighting.PAIRS.value)
+    archive = read_table(spark, data_dir, "count_lines")
+    lines = result_file_lines(archive.where(F.col("folder") == Weighting.PAIRS.value))
     table = load_counts(lines, scratch_path(spark, "counts"), Weighting.PAIRS)
     return merge_batch(table, count_pairs(read_table(spark, data_dir, "baskets")), Weighting.PAIRS, "baskets")
 
@@ -93,7 +94,8 @@ def daily_counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-_DAILY_ITEMS = f"SELECT *, {sql.utc('ordered_at')}::DATE AS order_day FROM ({sql.BASKET_ITEMS}) WHERE ordered_at NOTNULL"
+_DAILY_ITEMS = f"""
+    SELECT *, {sql.utc("ordered_at")}::DATE AS order_day FROM ({sql.BASKET_ITEMS}) WHERE ordered_at NOTNULL"""
 
 DAILY_COUNTS_BACKFILL_SQL = sql.counts(_DAILY_ITEMS, "pairs_cnt", "order_day")
 

@@ -1,13 +1,13 @@
 """Parquet tables that change all at once or not at all.
 
 A table is a folder of ``version=N`` folders, each published whole by ``folders.new_folder``. A version either
-replaces the table or adds to it, so a small change costs a small write. Versions are never altered or
-deleted: a DataFrame read earlier stays valid, and of two writers that race for one version, one fails.
+replaces the table or adds to it, so a small change costs a small write. Versions are never altered or deleted:
+a DataFrame read earlier stays valid, and of two writers that race for one version, one fails.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,8 +20,9 @@ from basketweave.sources import folders
 
 Sides = Mapping[str, DataFrame]
 
-# A table that combines its versions on reading is rewritten as one version when it has this many.
-MAX_VERSIONS_TO_COMBINE = 16
+# This many small additions are merged into one version, as many of those again, and so on. A stream thus
+# reads few folders and never has to rewrite its whole table.
+VERSIONS_PER_MERGE = 16
 
 
 class Table:
@@ -48,20 +49,21 @@ class Table:
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self.path}")
 
-    def has_taken(self, step: int) -> bool:
-        """Whether a change with this step, or a later one, is in the table."""
-        return step <= self.properties.get("step", -1)
+    def live_versions(self) -> list[int]:
+        """The versions that make up the current rows, oldest first."""
+        self.require_exists()
+        return [version for version, _ in self.properties["live"]]
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.read_versions(self._live_versions()).drop("version")
+        return self._combined(self.live_versions())
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The current rows, or none with the columns of ``like`` if the table does not exist yet."""
         return self.read() if self.exists else like.limit(0)
 
-    def read_versions(self, versions: Iterable[int]) -> DataFrame:
-        """The rows that these versions wrote, each with its ``version``."""
+    def read_versions(self, versions: Sequence[int]) -> DataFrame:
+        """The rows just as these versions wrote them, each with its ``version``."""
         schema = StructType.fromJson(self.properties["schema"]).add("version", "long")
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))
 
@@ -70,7 +72,7 @@ class Table:
         return self.read_versions([self.version]).drop("version")
 
     def read_side(self, name: str, version: int | None = None) -> DataFrame:
-        """The side output of that name that was last stored, by default or as of ``version``."""
+        """The side output of that name that was stored last, or last as of ``version``."""
         side = (self.properties if version is None else self._properties_of(version))["sides"][name]
         path = folders.side_path(self._folder(side["version"]), name)
         return self.spark.read.schema(StructType.fromJson(side["schema"])).parquet(path)
@@ -88,37 +90,53 @@ class Table:
 
     def replace(self, rows: DataFrame, sides: Sides | None = None, **properties: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(rows, sides, {**properties, "base": self.version + 1})
+        if not self._is_repeat(properties):
+            self._publish(rows, sides, {**properties, "live": [[self.version + 1, 0]]})
 
     def append(self, rows: DataFrame, sides: Sides | None = None, **properties: Any) -> None:
         """Add ``rows``, which must have the table's columns. The first append starts the table."""
         self._require_columns_of_table(rows)
-        self._publish(rows, sides, properties)
+        if not self._is_repeat(properties):
+            self._merge_small_versions()
+            self._publish(rows, sides, {**properties, "live": [*self._live(), [self.version + 1, 1]]})
 
     def compact(self) -> None:
-        """Rewrite the current rows as one version, after which the earlier ones are no longer read."""
+        """Rewrite the current rows as one version, which any Parquet reader can use as it is."""
         self.replace(self.read())
 
+    def _combined(self, versions: Sequence[int]) -> DataFrame:
+        """What consecutive live versions amount to together."""
+        return self.read_versions(versions).drop("version")
+
+    def _live(self) -> list[list[int]]:
+        """Each live version with the number of additions that it holds."""
+        return self.properties.get("live", [])
+
+    def _merge_small_versions(self) -> None:
+        while len(self._live()) >= VERSIONS_PER_MERGE:
+            versions, sizes = zip(*self._live()[-VERSIONS_PER_MERGE:], strict=True)
+            if len(set(sizes)) > 1:
+                return
+            live = [*self._live()[:-VERSIONS_PER_MERGE], [self.version + 1, sum(sizes)]]
+            self._publish(self._combined(versions), None, {"live": live})
+
     def _publish(
-        self,
-        rows: DataFrame,
-        sides: Sides | None,
-        changed: Mapping[str, Any],
-        partition_by: Sequence[str] = (),
+        self, rows: DataFrame, sides: Sides | None, changed: Mapping[str, Any], partition_by: str | None = None
     ) -> None:
-        if self._is_repeat(changed):
-            return
         version, sides = self.version + 1, sides or {}
         stored = {name: {"version": version, "schema": side.schema.jsonValue()} for name, side in sides.items()}
-        properties = {"base": 0, **self.properties, **changed, "schema": rows.schema.jsonValue()}
+        properties = {**self.properties, **changed, "schema": rows.schema.jsonValue()}
         properties["sides"] = {**self.properties.get("sides", {}), **stored}
         with folders.new_folder(self.spark, self._folder(version)) as draft:
-            rows.write.parquet(draft, partitionBy=list(partition_by) or None)
+            rows.write.parquet(draft, partitionBy=partition_by)
             for name, side in sides.items():
                 side.write.parquet(folders.side_path(draft, name))
             folders.write_json(self.spark, f"{draft}/_properties.json", properties)
         self.version, self.properties = version, properties
 
+    def _is_repeat(self, changed: Mapping[str, Any]) -> bool:
+        return "step" in changed and changed["step"] <= self.properties.get("step", -1)
+
     def _require_columns_of_table(self, rows: DataFrame) -> None:
         if self.exists:
             fields = StructType.fromJson(self.properties["schema"]).fields
@@ -126,19 +144,6 @@ class Table:
             if dict(rows.dtypes) != stored:
                 raise ValueError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
 
-    def _live_versions(self) -> range:
-        self.require_exists()
-        return range(self.properties["base"], self.version + 1)
-
-    def _is_repeat(self, changed: Mapping[str, Any]) -> bool:
-        return "step" in changed and self.has_taken(changed["step"])
-
-    def _append_compacting(self, rows: DataFrame, sides: Sides | None, **properties: Any) -> None:
-        is_due = self.exists and len(self._live_versions()) >= MAX_VERSIONS_TO_COMBINE
-        if is_due and not self._is_repeat(properties):
-            self.compact()
-        self.append(rows, sides, **properties)
-
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version:010d}"
 
@@ -147,51 +152,50 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table in which the rows last written for a ``key`` hide all earlier rows with that key."""
+    """A table in which appending is an upsert: the rows last written for a ``key`` hide its earlier ones."""
 
     def __init__(self, spark: SparkSession, path: str, key: str) -> None:
         super().__init__(spark, path)
         self.key = key
 
-    def read(self) -> DataFrame:
-        """The current rows. Only the upserted ones are shuffled to find the newest."""
-        base, *later = self._live_versions()
-        rows = self.read_versions([base]).drop("version")
-        if not later:
-            return rows
+    def _combined(self, versions: Sequence[int]) -> DataFrame:
+        oldest = super()._combined(versions[:1])
+        if len(versions) == 1:
+            return oldest
+        # The oldest version is usually by far the largest, so it is only filtered, not ranked.
+        later = self.read_versions(versions[1:])
         age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("version")))
-        newest = self.read_versions(later).withColumn("age", age).where(F.col("age") == 1)
-        unchanged = rows.join(self.read_versions(later).select(self.key), self.key, "left_anti")
-        return unchanged.select(rows.columns).unionByName(newest.drop("version", "age"))
-
-    def upsert(self, rows: DataFrame, sides: Sides | None = None, **properties: Any) -> None:
-        """Replace or insert the rows of every key that occurs in ``rows``."""
-        self._append_compacting(rows, sides, **properties)
+        newest = later.withColumn("age", age).where(F.col("age") == 1).drop("version", "age")
+        return newest.unionByName(oldest.join(later.select(self.key), self.key, "left_anti"))
 
 
 class CountTable(Table):
-    """Pair counts of one weighting. Each version holds differences, which reading adds up."""
-
-    def read(self) -> DataFrame:
-        """The current counts. A pair whose differences add up to zero has no row."""
-        rows = super().read()
-        return rows if len(self._live_versions()) == 1 else self.combine(rows)
-
-    def read_pairs(self, pairs: DataFrame) -> DataFrame:
-        """The current counts of the given pairs only. Other pairs are dropped before any are added up."""
-        return self.combine(super().read().join(pairs.select(*PAIR), PAIR, "left_semi"))
-
-    def combine(self, rows: DataFrame) -> DataFrame:
-        """One row per pair from the rows of several versions."""
-        return merge_counts(rows).where(F.col("cnt") != 0)
+    """Pair counts of one weighting. Each version holds differences; a pair whose sum is zero has no row."""
 
     def add(self, counts: DataFrame, weighting: Weighting, sides: Sides | None = None, **properties: Any) -> None:
         """Add ``counts``, one non-zero row per pair, to the table. Refuses another weighting."""
         self.require_weighting(weighting)
-        self._append_compacting(counts, sides, weighting=weighting, **properties)
+        self.append(counts, sides, weighting=weighting, **properties)
 
     def require_weighting(self, weighting: Weighting) -> None:
         """Refuse counts that cannot be added to the stored ones."""
         stored = self.properties.get("weighting", weighting)
         if stored != weighting:
             raise ValueError(f"{self.path} holds {stored} counts, which do not add to {weighting} counts")
+
+    def read_pairs(self, pairs: DataFrame) -> DataFrame:
+        """The current counts of the given pairs only. Other pairs are dropped before any are added up."""
+        return self._add_up(self.read_versions(self.live_versions()).join(pairs.select(*PAIR), PAIR, "left_semi"))
+
+    def _combined(self, versions: Sequence[int]) -> DataFrame:
+        rows = super()._combined(versions)
+        return rows if len(versions) == 1 else self._add_up(rows)
+
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        return merge_counts(rows).where(F.col("cnt") != 0)
+
+
+def read_parquet_or_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the ``Table`` at ``path`` or, if it is not one, the Parquet files there."""
+    table = Table(spark, path)
+    return table.read() if table.exists else spark.read.parquet(path)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketweave.cluster import materialize_measuring
-from basketweave.functions.calendar import micros
+from basketweave.cluster import materialize
+from basketweave.functions.calendar import later_by, micros
 from basketweave.functions.nulls import filled
 from basketweave.operators.conversion import SUBJECT, first_purchases
 from basketweave.operators.skew import lookup
@@ -41,21 +41,20 @@ def revise_outcomes(events: DataFrame, step: int, folder: str, within: timedelta
     known = _outcome_table(events.sparkSession, folder)
     purchases.append(events.select(*PURCHASE).where(filled(*PURCHASE)), step=step)
 
+    # Only picks in this span of time can be affected, which lets the scans skip the rest of the history.
+    asked, sold, reach = F.unix_micros("requested_at"), F.unix_micros("ordered_at"), micros(within)
+    span = events.agg(F.min(F.coalesce(asked, sold - reach)), F.max(F.coalesce(asked, sold))).first()
+    start, end = (F.timestamp_micros(F.lit(edge).cast("long")) for edge in span)
+
     picks = events.select(*PICK).where(filled(*PICK))
     if known.exists:
-        bought = purchases.last_added().groupBy(*SUBJECT).agg(
-            (F.min("ordered_at") - within).alias("from"), F.max("ordered_at").alias("until")
-        )
-        touched = lookup(known.read(), bought, SUBJECT).where(F.col("requested_at").between(F.col("from"), F.col("until")))
+        earlier = known.read_versions(known.live_versions()).where(F.col("requested_at").between(start, end))
+        touched = lookup(earlier, purchases.last_added().select(*SUBJECT).distinct(), SUBJECT, "left_semi")
         picks = picks.unionByName(touched.select(*PICK))
-    moment = F.unix_micros("requested_at")
-    picks, span = materialize_measuring(picks.distinct(), start=F.min(moment), end=F.max(moment) + micros(within))
-
-    # The time range lets the scan skip the purchases that are too old to matter.
-    start, end = (F.timestamp_micros(F.lit(span[edge]).cast("long")) for edge in ("start", "end"))
-    in_span = purchases.read().where(F.col("ordered_at").between(start, end))
+    picks = materialize(picks.distinct())
+    in_span = purchases.read().where(F.col("ordered_at").between(start, later_by(end, within)))
     relevant = lookup(in_span, picks.select(*SUBJECT).distinct(), SUBJECT, "left_semi")
-    known.upsert(first_purchases(picks, relevant, within), step=step)
+    known.append(first_purchases(picks, relevant, within), step=step)
 
 
 def start_pick_conversion(

@@ -103,8 +103,8 @@ def start_advice_table(
         counts.add(count_weighted(batch, weighting), weighting, step=step)
         if lists.exists:
             touched = lists.read().join(holdings(batch).distinct(), "item", "left_semi")
-            lists.upsert(changed_lists(touched, counts.read_pairs(counts.last_added()), k), step=step)
+            lists.append(changed_lists(touched, counts.read_pairs(counts.last_added()), k), step=step)
         else:
-            lists.upsert(best_neighbors(both_ways(counts.read()), k=k), step=step)
+            lists.append(best_neighbors(both_ways(counts.read()), k=k), step=step)
 
     return for_each_batch(baskets.select("items"), folder, update, interval)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketweave.cluster import materialize
+from basketweave.functions.calendar import later_by
 from basketweave.functions.nulls import filled
 from basketweave.operators.skew import lookup
 from basketweave.sources.tables import Table
@@ -43,7 +44,8 @@ class OrderAssembly:
         """Place one micro-batch of entries and close the orders whose time is up."""
         arrived = batch.select(*ENTRY)
         entries = self.open_entries.read_or_empty(arrived).unionByName(arrived)
-        clock, lowest, highest = entries.agg(F.max(F.unix_micros("received_at")), F.min("order_id"), F.max("order_id")).first()
+        extent = entries.agg(F.max(F.unix_micros("received_at")), F.min("order_id"), F.max("order_id"))
+        clock, lowest, highest = extent.first()
         # Order ids rise with time, so this range lets the scans skip nearly all of the history.
         nearby = F.col("order_id").between(F.lit(lowest), F.lit(highest))
         closed = self.baskets.read_or_empty(_as_baskets(arrived)).where(nearby)
@@ -55,12 +57,13 @@ class OrderAssembly:
         deadlines = (
             entries.where(filled(*ENTRY))
             .groupBy("order_id")
-            .agg((F.min("received_at") + patience).alias("deadline"))
+            .agg(later_by(F.min("received_at"), patience).alias("deadline"))
             .join(closed, "order_id", "left_anti")
         )
         in_time = F.col("received_at") <= F.col("deadline")
         fate = F.when(in_time & (F.unix_micros("deadline") < F.lit(clock)), "basket").when(in_time, "open")
-        fated = materialize(lookup(unplaced, deadlines, "order_id", "left").select(*ENTRY, fate.otherwise("straggler").alias("fate")))
+        timed = lookup(unplaced, deadlines, "order_id", "left")
+        fated = materialize(timed.select(*ENTRY, fate.otherwise("straggler").alias("fate")))
 
         def having(wanted: str) -> DataFrame:
             return fated.where(F.col("fate") == wanted).drop("fate")

@@ -63,6 +63,8 @@ def test_plans_are_listed_and_run_by_name(spark, odd_warehouse, tmp_path, capsys
 
 def test_refusals_exit_with_one_and_write_nothing(tmp_path):
     missing, output = str(tmp_path / "missing"), str(tmp_path / "out")
-    for argv in (["advise", "item1000", missing, missing], ["pairs", missing, output], ["run", "nope", missing, output], ["pairs"]):
-        assert main(argv) == 1
+    assert main(["advise", "item1000", missing, missing]) == 1
+    assert main(["pairs", missing, output]) == 1
+    assert main(["run", "nope", missing, output]) == 1
+    assert main(["pairs"]) == 1
     assert list(tmp_path.iterdir()) == []

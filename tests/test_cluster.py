@@ -5,7 +5,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from basketweave.cluster import materialize_measuring, scratch_path, shared_folder
+from basketweave.cluster import materialize, materialize_measuring, scratch_path, shared_folder, temporary_scratch
+from basketweave.sources.folders import exists
 
 
 def cluster_session(setting):
@@ -30,3 +31,12 @@ def test_materialized_rows_come_from_the_shared_folder(spark):
     assert seen == {"total": 45}
     assert stored.count() == 10
     assert all(shared_folder(spark).removeprefix("file:") in name for name in stored.inputFiles())
+
+
+def test_temporary_scratch_removes_only_what_was_made_inside_it(spark):
+    kept = materialize(spark.range(3))
+    with temporary_scratch(spark):
+        passing = materialize(spark.range(3)).inputFiles()
+        assert all(exists(spark, name) for name in passing)
+    assert not any(exists(spark, name) for name in passing)
+    assert kept.count() == materialize(spark.range(3)).count() == 3

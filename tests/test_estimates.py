@@ -54,7 +54,8 @@ def test_pair_reach(spark, data_dir):
 def test_pair_lookup_is_never_low_and_seldom_high(spark, data_dir):
     exact = by_pair(sql_rows(data_dir, sql.TOGETHER_COUNTS))
     found = rows_of(plans.approx_pair_lookup(spark, data_dir))
-    assert [row[:2] for row in found] == sql_rows(data_dir, f"SELECT DISTINCT item_a, item_b FROM ({CANONICAL_PAIRS_SQL})")
+    asked = sql_rows(data_dir, f"SELECT DISTINCT item_a, item_b FROM ({CANONICAL_PAIRS_SQL})")
+    assert [row[:2] for row in found] == asked
     excess = [cnt - exact.get((a, b), 0) for a, b, cnt in found]
     assert min(excess) >= 0
     assert sum(n <= sum(exact.values()) / 100_000 for n in excess) >= 0.99 * len(excess)
@@ -84,7 +85,8 @@ def test_sampled_counts_scale_up_and_ignore_row_order(spark, data_dir):
 
 
 def test_similar_pairs_are_found_with_about_their_cosine(spark, data_dir):
-    cosines = f"SELECT item_a, item_b, cnt / sqrt(n_a * n_b) FROM ({sql.supported(sql.ORDER_ITEMS)}) WHERE least(n_a, n_b) >= 5"
+    cosines = f"""SELECT item_a, item_b, cnt / sqrt(n_a * n_b) FROM ({sql.supported(sql.ORDER_ITEMS)})
+                  WHERE least(n_a, n_b) >= 5"""
     exact, found = by_pair(sql_rows(data_dir, cosines)), by_pair(rows_of(plans.approx_similar_items(spark, data_dir)))
     assert found and {pair for pair, cosine in exact.items() if cosine >= 0.4} <= set(found)
     assert all(cosine >= 0.3 and abs(cosine - exact[pair]) <= 0.1 for pair, cosine in found.items())
@@ -94,7 +96,8 @@ def test_thinning_best_sellers_keeps_their_cosine(spark):
     def holds(item, share):
         return F.when(F.col("id") < share * 60_000, item)
 
-    orders = spark.range(60_000).select(F.col("id").alias("basket_id"), F.array(holds("bag", 1), holds("milk", 0.25)).alias("items"))
+    items = F.array(holds("bag", 1), holds("milk", 0.25))
+    orders = spark.range(60_000).select(F.col("id").alias("basket_id"), items.alias("items"))
     assert rows_of(estimates.similar_pairs(orders)) == [("bag", "milk", pytest.approx(0.5, abs=0.1))]
 
 
@@ -113,7 +116,7 @@ def test_quantiles_of_stored_counts(spark, data_dir):
 
 def test_quantiles_of_many_counts_too_large_for_a_double(spark):
     values = range(2**60 + 1, 2**60 + 2_000_001, 2)
-    counts = spark.range(values.start, values.stop, values.step).select(F.lit("f").alias("folder"), F.col("id").alias("cnt"))
+    counts = spark.range(values.start, values.stop, values.step).selectExpr("'f' AS folder", "id AS cnt")
     assert_quantiles_close(rows_of(estimates.count_quantiles(counts, "folder")), {"f": values})
 
 
@@ -124,7 +127,8 @@ def test_near_duplicates_of_every_size_equal_brute_force(spark, threshold):
     for size in [*range(5, 50), 61, 80, 100]:
         base = draw.sample(names, size)
         for _ in range(5):
-            sets.append(frozenset(draw.sample(base, size - draw.randrange(size // 4 + 1)) + draw.sample(names, draw.randrange(3))))
+            kept = draw.sample(base, size - draw.randrange(size // 4 + 1))
+            sets.append(frozenset(kept + draw.sample(names, draw.randrange(3))))
     first_ids = {items: sets.index(items) for items in sets if len(items) >= 5}
     expected = [
         (first_ids[a], first_ids[b], len(a & b) / len(a | b), sets.count(a), sets.count(b))

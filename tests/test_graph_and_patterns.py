@@ -8,7 +8,8 @@ from itertools import combinations, pairwise
 import pytest
 
 from basketweave.operators import graph, patterns
-from tests.helpers import baskets_of, counts_of, rows_of
+from basketweave.operators.top_pairs import top_pairs
+from tests.helpers import assert_same_rows, baskets_of, counts_of, rows_of
 
 
 def links_of(spark, edges):
@@ -33,6 +34,30 @@ def test_a_walk_reaches_as_far_as_it_has_steps(spark):
     assert sum(score for _, score, _ in walk) == pytest.approx(1)
 
 
+def test_a_graph_too_large_to_broadcast_gives_the_same_walk(spark, monkeypatch):
+    links = links_of(spark, [*pairwise("abcd"), "ac"])
+    broadcast = rows_of(graph.random_walk(links, "a", iterations=6))
+    monkeypatch.setattr(graph, "MAX_BROADCAST_NODES", 3)
+    assert_same_rows(rows_of(graph.random_walk(links, "a", iterations=6)), broadcast)
+
+
+def test_top_pairs_are_exact_when_best_sellers_do_not_hold_them(spark):
+    groups = {
+        "best sellers win": ["ab"] * 3 + ["cd", "ef"],
+        "best sellers sell alone": ["a", "b", "c"] * 5 + ["ab", "xy", "xy"],
+        "tie with an outsider": ["x", "y", "z"] * 5 + ["xy", "ab"],
+        "no pair among best sellers": ["a", "b", "c"] * 2 + ["xy"],
+        "no pair at all": ["a", "b", "c", "d"],
+    }
+    rows = [(name, list(items)) for name, lists in groups.items() for items in lists]
+    assert rows_of(top_pairs(spark.createDataFrame(rows, "name string, items array<string>"), ["name"], k=1)) == [
+        ("best sellers sell alone", 1, "x", "y", 2),
+        ("best sellers win", 1, "a", "b", 3),
+        ("no pair among best sellers", 1, "x", "y", 1),
+        ("tie with an outsider", 1, "a", "b", 1),
+    ]
+
+
 def test_itemsets_of_any_size_equal_brute_force(spark):
     draw = random.Random(2)
     lists = [draw.sample("abcdefghij", draw.randrange(8)) for _ in range(60)] + [list("stuvwxyz")] * 5

@@ -121,7 +121,8 @@ def test_categories_are_predicted_better_than_by_guessing(spark, data_dir, tmp_p
     known = [(category, predicted) for _, category, predicted, _ in found if category is not None]
     accuracy = np.mean([category == predicted for category, predicted in known])
     guessing = max(Counter(category for category, _ in known).values()) / len(known)
-    assert read_report(spark, str(tmp_path)) == pytest.approx({"accuracy": accuracy, "commonest_category_accuracy": guessing})
+    report = {"accuracy": accuracy, "commonest_category_accuracy": guessing}
+    assert read_report(spark, str(tmp_path)) == pytest.approx(report)
     assert accuracy > guessing
     if len(known) >= 1000:
         assert accuracy >= 2 * guessing
@@ -132,7 +133,8 @@ def test_an_items_own_category_does_not_inform_its_prediction(spark, tmp_path):
     for item in "ac":
         predictions = set()
         for own in ("dairy", "fruit"):
-            products = spark.createDataFrame([(item, own), ("b", "fruit"), ("z", "dairy")], "item string, category string")
+            filed = [(item, own), ("b", "fruit"), ("z", "dairy")]
+            products = spark.createDataFrame(filed, "item string, category string")
             found = predict_categories(baskets, products, f"{tmp_path}/{item}-{own}")
             predictions.add(found.where(F.col("item") == item).select("predicted", "confidence").first())
         assert len(predictions) == 1
@@ -146,7 +148,8 @@ def area_under_curve(scores, outcomes):
 def test_recurrence_is_predicted_at_least_as_well_as_by_the_count(spark, data_dir, tmp_path):
     found = rows_of(predict_recurrence(read_table(spark, data_dir, "baskets"), CUTOFF, str(tmp_path)))
     periods = sql.counts(f"SELECT *, {IS_PAST} AS past FROM ({sql.BASKET_ITEMS})", "n_baskets", "past")
-    exact = f"SELECT item_a, item_b, max(cnt) FILTER (past), bool_or(NOT past) FROM ({periods}) GROUP BY ALL HAVING bool_or(past)"
+    exact = f"""SELECT item_a, item_b, max(cnt) FILTER (past), bool_or(NOT past) FROM ({periods})
+                GROUP BY ALL HAVING bool_or(past)"""
     assert [row[:4] for row in found] == sql_rows(data_dir, exact)
     _, _, past_counts, recurs, probabilities = zip(*found)
     areas = {"model_auc": area_under_curve(probabilities, recurs), "count_auc": area_under_curve(past_counts, recurs)}

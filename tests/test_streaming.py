@@ -10,7 +10,16 @@ from basketweave.streaming import answers, conversion, counts, intake
 from basketweave.streaming.batches import read_arrivals
 from basketweave.streaming.daily_top import DailyTopPairs, start_daily_top_pairs
 from basketweave.streaming.orders import OrderAssembly, start_order_assembly
-from tests.helpers import as_counts, at, baskets_of, counts_of, rows_of, stopped_before_publishing, table_of, write_files
+from tests.helpers import (
+    as_counts,
+    at,
+    baskets_of,
+    counts_of,
+    rows_of,
+    stopped_before_publishing,
+    table_of,
+    write_files,
+)
 
 
 class Inbox:
@@ -118,7 +127,9 @@ def test_a_partner_returns_to_a_list_with_its_full_count(spark, tmp_path, folder
     assert rows_of(counts.list_table(spark, folder).last_added()) == [("d", 1, "a", 1)]
 
 
-def test_a_request_is_answered_once_however_late_it_repeats(spark, tmp_path, folder):
+@pytest.mark.parametrize("broadcast_limit", [answers.MAX_BROADCAST_BYTES, 0])
+def test_a_request_is_answered_once_however_late_it_repeats(spark, tmp_path, folder, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(answers, "MAX_BROADCAST_BYTES", broadcast_limit)
     requests = Inbox(spark, tmp_path, "advice_requests", "request_id", "item")
     prepared = answers.prepared_answers(counts_of(spark, ("item1", "b", 2), ("b", "item1", 9), ("a", "item1", 4)))
     for delivery in ([(1, "item1"), (1, "item1"), (2, "b")], [(3, "item01"), (1, "item1")]):
@@ -161,7 +172,8 @@ def test_counts_follow_corrections_that_come_out_of_order(spark, tmp_path, folde
 
     changes.deliver((1, 2, "delete", late), (2, 9, "delete", late))
     assert run() == {("a", "b"): 2}
-    changes.deliver((3, 2, "upsert", early, ["c", "d"]), (4, 9, "upsert", early, ["p", "q"]), (5, 1, "upsert", late, ["x", "y"]))
+    outdated = [(3, 2, "upsert", early, ["c", "d"]), (4, 9, "upsert", early, ["p", "q"])]
+    changes.deliver(*outdated, (5, 1, "upsert", late, ["x", "y"]))
     with stopped_before_publishing("job/counts"):
         run()
     assert run() == {("a", "b"): 1, ("x", "y"): 1}

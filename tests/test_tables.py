@@ -40,21 +40,35 @@ def test_a_step_is_taken_once(spark, tmp_path):
     assert rows_of(Table(spark, str(tmp_path)).read()) == [(0,), (1,)]
 
 
-def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_VERSIONS_TO_COMBINE", 3)
+@pytest.fixture
+def frequent_merges(monkeypatch):
+    monkeypatch.setattr(tables, "VERSIONS_PER_MERGE", 2)
+
+
+def test_small_additions_are_merged_and_the_first_load_is_left_alone(spark, tmp_path, frequent_merges):
+    table = Table(spark, str(tmp_path))
+    table.create(spark.range(1))
+    for n in range(1, 10):
+        table.append(spark.range(n, n + 1, numPartitions=1))
+    assert rows_of(table.read()) == [(n,) for n in range(10)]
+    assert len(table.live_versions()) == 3 and table.live_versions()[0] == 0
+
+
+def test_upserts_replace_all_rows_of_a_key_across_merges(spark, tmp_path, frequent_merges):
     expected = {}
     for change in ({"a": [1, 2], "b": [3]}, {"a": [4]}, {"a": [5, 6], "c": [7]}, {"b": [8]}, {"c": [9]}):
         table = KeyedTable(spark, str(tmp_path), "key")
-        table.upsert(spark.createDataFrame([(n, key) for key in change for n in change[key]], "n int, key string"))
+        table.append(spark.createDataFrame([(n, key) for key in change for n in change[key]], "n int, key string"))
         expected |= change
         assert rows_of(table.read()) == sorted((n, key) for key in expected for n in expected[key])
-    assert table.properties["base"] > 0
+    assert len(table.live_versions()) == 2
 
 
-def test_counts_add_up_and_vanish_at_zero_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_VERSIONS_TO_COMBINE", 2)
+def test_counts_add_up_and_vanish_at_zero_across_merges(spark, tmp_path, frequent_merges):
     table = CountTable(spark, str(tmp_path))
-    for rows in ([("a", "b", 2), ("a", "c", 4)], [("a", "b", -2)], [("a", "c", 2), ("b", "c", 2)]):
+    table.create(counts_of(spark, ("a", "b", 2), ("a", "c", 4)))
+    for rows in ([("a", "b", -2)], [("a", "c", 2)], [("b", "c", 2)]):
         table.add(counts_of(spark, *rows), Weighting.PAIRS)
     assert as_counts(table.read()) == {("a", "c"): 6, ("b", "c"): 2}
-    assert as_counts(table.read_versions([table.properties["base"]])) == {("a", "c"): 4}
+    table.compact()
+    assert as_counts(table.read_versions(table.live_versions())) == {("a", "c"): 6, ("b", "c"): 2}

@@ -148,7 +148,8 @@ def test_the_audit_finds_the_first_offender_of_a_file_read_in_splits(spark, tmp_
 
 
 def test_a_file_restored_in_pieces_reads_back_in_order(spark, tmp_path):
-    archive = spark.range(2000).orderBy(F.hash("id")).selectExpr("'007' file_name", "id line_no", "string(id) line_text")
+    shuffled = spark.range(2000).orderBy(F.hash("id"))
+    archive = shuffled.selectExpr("'007' AS file_name", "id AS line_no", "string(id) AS line_text")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         path = restore_files(archive, str(tmp_path / "files"))
     assert len(part_files(tmp_path / "files/file_name=007")) > 1

@@ -23,7 +23,9 @@ def entries_of(spark, *rows):
 
 
 def dated_baskets(spark, *rows):
-    records = [{"basket_id": n, "ordered_at": day and at(day), "items": list(items)} for n, (day, items) in enumerate(rows)]
+    records = [
+        {"basket_id": n, "ordered_at": day and at(day), "items": list(items)} for n, (day, items) in enumerate(rows)
+    ]
     return table_of(spark, "baskets", *records)
 
 
@@ -152,7 +154,8 @@ def test_corrections_apply_once_and_an_old_upsert_revives_nothing(spark, tmp_pat
 def test_counts_catch_up_after_a_stop_between_the_two_tables(spark, tmp_path):
     def run():
         feed = changes_of(spark, (1, 0, "upsert", at("2025-01-01"), ["a", "x"]), (2, 1, "delete", at("2025-01-01")))
-        return correct_counts(CountTable(spark, f"{tmp_path}/counts"), CorrectedBaskets(spark, f"{tmp_path}/baskets"), feed)
+        counts, baskets = CountTable(spark, f"{tmp_path}/counts"), CorrectedBaskets(spark, f"{tmp_path}/baskets")
+        return correct_counts(counts, baskets, feed)
 
     CorrectedBaskets(spark, f"{tmp_path}/baskets").load(baskets_of(spark, "ab", "cd", "ab"))
     with stopped_before_publishing("counts/version=0000000001"):
@@ -178,7 +181,8 @@ def test_the_serving_table_is_replaced_whole_or_not_at_all(spark, tmp_path):
     with stopped_before_publishing("version="):
         publish_lists(counts_of(spark, ("x", "y", 2)), str(tmp_path))
     assert rows_of(Table(spark, str(tmp_path)).read().select("item")) == [("a",), ("b",)]
-    assert rows_of(publish_lists(counts_of(spark, ("x", "y", 2)), str(tmp_path)).read().select("item")) == [("x",), ("y",)]
+    publish_lists(counts_of(spark, ("x", "y", 2)), str(tmp_path))
+    assert rows_of(Table(spark, str(tmp_path)).read().select("item")) == [("x",), ("y",)]
 
 
 def test_the_chain_resumes_without_redoing_finished_stages(spark, tmp_path):

@@ -98,7 +98,8 @@ class OddShop(random.Random):
         for basket_id, items in enumerate(lists):
             ordered = self.instant()
             store = self.maybe(self.choice([1, 1, 2, 3, 4, 999]))
-            rows.append((basket_id - 3, self.shopper(), store, self.maybe(ordered), ordered + self.choice(DELAYS), items))
+            shopper, times = self.shopper(), (self.maybe(ordered), ordered + self.choice(DELAYS))
+            rows.append((basket_id - 3, shopper, store, *times, items))
         return rows
 
     def basket_lines(self):
@@ -109,7 +110,8 @@ class OddShop(random.Random):
             texts.append("|".join([str(self.randrange(200)), *items]) + self.choice(["", "", "", "|", "||", " "]))
         names = ["big.txt", "big.txt", "big.txt1", "007", "a b=c%20[d].txt"]
         return [
-            (1000 - n, self.choice(names), n + 1, self.instant(), text) for n, text in enumerate(self.with_copies(texts))
+            (1000 - n, self.choice(names), n + 1, self.instant(), text)
+            for n, text in enumerate(self.with_copies(texts))
         ]
 
     def count_lines(self):
@@ -154,7 +156,8 @@ class OddShop(random.Random):
         for request_id in range(400):
             item = self.choice([self.item()] * 9 + ["item999", "item" + "0" * 30 + "5", "item" + "9" * 24, "item-1"])
             requested = self.choice([self.instant(), self.choice(EDGES)]) + self.choice(DELAYS)
-            rows.append((request_id, self.shopper(), item, self.maybe(self.item()), self.maybe(requested), self.instant()))
+            shopper, picked = self.shopper(), self.maybe(self.item())
+            rows.append((request_id, shopper, item, picked, self.maybe(requested), self.instant()))
         return self.with_copies(rows)
 
     def open_carts(self):
@@ -163,7 +166,8 @@ class OddShop(random.Random):
 
     def products(self):
         successors = {f"item{n}": f"item{n + 1}" for n in range(20, 31)}
-        successors |= {"item1": "item2", "item2": "item1", "item3": "item1", "item4": "item4", "item6": "gone", "": "item7"}
+        successors |= {"item1": "item2", "item2": "item1", "item3": "item1", "item4": "item4"}
+        successors |= {"item6": "gone", "": "item7"}
         return [
             (
                 item,
@@ -178,7 +182,12 @@ class OddShop(random.Random):
         ] + [("alone", None, "rarities", None, None, True, None)]
 
     def stores(self):
-        return [(1, "one", "north", "web"), (2, None, "north", None), (3, "three", None, "depot"), (4, "", "unknown", "")]
+        return [
+            (1, "one", "north", "web"),
+            (2, None, "north", None),
+            (3, "three", None, "depot"),
+            (4, "", "unknown", ""),
+        ]
 
     def lineitem(self):
         return self.with_copies([(self.randrange(60), self.maybe(self.randrange(22))) for _ in range(400)])

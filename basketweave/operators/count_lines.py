@@ -53,7 +53,8 @@ def reconcile_weightings(counts: DataFrame) -> DataFrame:
     def count_in(folder: Weighting) -> Column:
         return F.when(F.col("folder") == folder.value, F.col("cnt"))
 
-    sides = counts.groupBy(
+    compared = counts.where(F.col("folder").isin(Weighting.PAIRS.value, Weighting.STRIPES.value))
+    sides = compared.groupBy(
         F.least("item_a", "item_b").alias("item_a"), F.greatest("item_a", "item_b").alias("item_b")
     ).agg(
         F.count(count_in(Weighting.PAIRS)).alias("pairs_lines"),
@@ -71,10 +72,10 @@ def reconcile_weightings(counts: DataFrame) -> DataFrame:
         | (half < stripes_cnt)
     )
     status = (
-        F.when((pairs_lines > 0) & (stripes_lines == 0), "only_pairs")
-        .when((stripes_lines > 0) & (pairs_lines == 0), "only_stripes")
+        F.when(stripes_lines == 0, "only_pairs")
+        .when(pairs_lines == 0, "only_stripes")
         .when(F.greatest(pairs_lines, stripes_lines) > 1, "repeated")
-        .when((pairs_lines > 0) & impossible, "impossible")
+        .when(impossible, "impossible")
         .when(half > stripes_cnt, "excess")
     )
     return sides.select("item_a", "item_b", status.alias("status"), *sides.columns[2:]).where(filled("status"))

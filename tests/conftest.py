@@ -5,12 +5,13 @@ import os
 import pytest
 
 from basketweave.cluster import build_session
-from tests.warehouses import empty_tables, odd_tables, write_warehouse
+from tests.warehouses import empty_tables, odd_tables, sparse_tables, write_warehouse
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -37,6 +38,11 @@ def odd_warehouse(tmp_path_factory):
     return write_warehouse(tmp_path_factory.mktemp("odd"), odd_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def sparse_warehouse(tmp_path_factory):
+    return write_warehouse(tmp_path_factory.mktemp("sparse"), sparse_tables(seed=1))
+
+
 @pytest.fixture(scope="session")
 def empty_warehouse(tmp_path_factory):
     return write_warehouse(tmp_path_factory.mktemp("empty"), empty_tables())

@@ -104,10 +104,14 @@ def snapshot(folder):
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(frame):
     """The physical plan as adaptive execution ran it."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(frame).split("== Initial Plan ==")[0]
 
 
 @contextmanager

@@ -16,6 +16,7 @@ from basketweave.learning.reports import read_report
 from basketweave.learning.reranker import rerank_advice
 from basketweave.learning.tastes import shopper_advice
 from basketweave.plans import sql_parts as sql
+from basketweave.plans.learned import learned_item_neighbors
 from basketweave.plans.settings import CUTOFF
 from basketweave.sources.tables import Table
 from basketweave.sources.warehouse import read_table
@@ -61,7 +62,7 @@ def test_shoppers_get_new_items_about_as_good_as_best_sellers(spark, data_dir, t
     assert Table(spark, f"{tmp_path}/items").read().count() == len(chart)
 
 
-def assert_mostly_nearest(vectors, found, k=10):
+def assert_mostly_nearest(vectors, found, k=10, share=0.9):
     index = {item: n for n, (item, _) in enumerate(vectors)}
     matrix = np.array([vector for _, vector in vectors])
     assert np.allclose(np.linalg.norm(matrix, axis=1), 1)
@@ -70,7 +71,7 @@ def assert_mostly_nearest(vectors, found, k=10):
     kth_best = np.sort(cosines, axis=1)[:, -k]
     assert {item: len(neighbors) for item, neighbors in lists_of(found).items()} == dict.fromkeys(index, k)
     assert np.allclose([row[3] for row in found], [cosines[index[item], index[other]] for item, _, other, _ in found])
-    assert np.mean([similarity >= kth_best[index[item]] - 1e-9 for item, _, _, similarity in found]) >= 0.9
+    assert np.mean([similarity >= kth_best[index[item]] - 1e-9 for item, _, _, similarity in found]) >= share
 
 
 def test_nearest_vectors_are_items_bought_together(spark, data_dir):
@@ -84,6 +85,11 @@ def test_nearest_vectors_are_items_bought_together(spark, data_dir):
     assert np.mean([(min(a, b), max(a, b)) in together for a, _, b, _ in found]) >= chance**0.5
 
 
+def test_the_neighbors_plan_finds_most_of_the_truly_nearest(spark, medium_warehouse):
+    stored = rows_of(item_vectors(read_table(spark, medium_warehouse, "baskets")))
+    assert_mostly_nearest(stored, rows_of(learned_item_neighbors(spark, medium_warehouse)), share=0.85)
+
+
 def test_the_search_holds_up_on_unclustered_vectors_and_a_crowd_of_equal_ones(spark):
     matrix = np.random.default_rng(1).normal(size=(1500, 32))
     matrix[1000:] = matrix[0]

@@ -66,6 +66,7 @@ def test_append_needs_a_matching_table_and_adds_all_or_nothing(spark, tmp_path):
 
 
 def test_a_batch_merges_once_and_only_into_its_own_weighting(spark, tmp_path):
+    # The unsound lines are made up for this test.
     texts = ["a b\t2", "b a\t4", "a c\t2", "a a\t2", "a d\t0", "cut", ""]
     lines = spark.createDataFrame([("part-0", text) for text in texts], "file_name string, line_text string")
     table = load_counts(lines, str(tmp_path), Weighting.PAIRS)

@@ -60,6 +60,13 @@ def odd_tables(seed):
     return {name: getattr(shop, name)() for name in SCHEMAS}
 
 
+def sparse_tables(seed):
+    """The awkward catalogue with few sales, so that lists run short and many items are never sold."""
+    tables, draw = odd_tables(seed), random.Random(seed)
+    catalogue = ("products", "stores", "part")
+    return {name: rows if name in catalogue else draw.sample(rows, len(rows) // 8) for name, rows in tables.items()}
+
+
 class OddShop(random.Random):
     """Draws tables that are dense in nulls, ties, copies, boundary times and awkward names."""
 

@@ -110,3 +110,8 @@ def fills_cluster(rows: DataFrame) -> bool:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal ``rows`` out evenly, ahead of a step that makes far more rows than it reads."""
     return rows.repartition(task_count(rows.sparkSession))
+
+
+def spread_if_few_files(rows: DataFrame) -> DataFrame:
+    """``spread`` an input that would leave cores idle. A large table is left where it is."""
+    return rows if fills_cluster(rows) else spread(rows)

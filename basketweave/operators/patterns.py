@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.cluster import materialize, materialize_measuring, spread
+from basketweave.cluster import materialize, materialize_measuring, spread_if_few_files
 from basketweave.functions.items import item_set
 from basketweave.functions.nulls import filled
 from basketweave.operators.baskets import holdings, item_support, keep_items
@@ -103,19 +103,15 @@ def purchase_sequences(baskets: DataFrame, min_count: int = 5, min_share: Fracti
     def each_span(item: str) -> Column:
         return F.inline("spans").alias(item, f"{item}_from", f"{item}_until")
 
-    purchases = holdings(dated, "shopper_id", "ordered_at")
-    spans = purchases.groupBy("shopper_id", "item").agg(
-        F.min("ordered_at").alias("first"), F.max("ordered_at").alias("last")
-    )
-    spans = materialize(spans)
+    purchases = holdings(spread_if_few_files(dated), "shopper_id", "ordered_at")
+    first, last = F.min("ordered_at").alias("first"), F.max("ordered_at").alias("last")
+    spans = materialize(purchases.groupBy("shopper_id", "item").agg(first, last))
     histories = materialize(
-        spread(
-            lookup(spans, frequent(spans, "item"), "item", "left_semi")
-            .groupBy("shopper_id")
-            .agg(F.collect_list(F.struct("item", "first", "last")).alias("spans"))
-        )
+        lookup(spans, materialize(frequent(spans, "item")), "item", "left_semi")
+        .groupBy("shopper_id")
+        .agg(F.collect_list(F.struct("item", "first", "last")).alias("spans"))
     )
-    steps = histories.select("spans", each_span("first_item")).select("*", each_span("second_item"))
+    steps = spread_if_few_files(histories).select("*", each_span("first_item")).select("*", each_span("second_item"))
     twos = materialize(
         frequent(steps.where(F.col("first_item_from") < F.col("second_item_until")), "first_item", "second_item")
     )

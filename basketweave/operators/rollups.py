@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketweave.cluster import spread_if_few_files
 from basketweave.functions.nulls import filled
 from basketweave.operators.counts import PAIR, all_weightings
 from basketweave.operators.pairs import line_pairs
@@ -54,7 +55,8 @@ def territory_top_pairs(baskets: DataFrame, stores: DataFrame, k: int = LIST_LEN
         place("all", F.lit("all")),
     )
     where = ["scope", "area"]
-    located = lookup(baskets.select("store_id", "items"), stores.select("store_id", "territory"), "store_id", "left")
+    baskets = spread_if_few_files(baskets.select("store_id", "items"))
+    located = lookup(baskets, stores.select("store_id", "territory"), "store_id", "left")
     scoped = located.select(F.inline(places), "items")
     return top_pairs(scoped, where, k).join(scoped.groupBy(*where).count(), where).select(
         *where, "rank", *PAIR, "cnt", (F.col("cnt") / F.col("count")).alias("share")

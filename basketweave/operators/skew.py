@@ -11,6 +11,9 @@ from basketweave.cluster import materialize
 
 Order = Sequence[Column | str]
 
+# An ordered scan works on blocks of 2^10 rows.
+BLOCK_BITS = 10
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, where a key may be very common, to ``table``, which has few rows per key.
@@ -40,32 +43,33 @@ def top_k(rows: DataFrame, per: Sequence[str], order: Order, k: int) -> DataFram
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("long"))
 
 
-def _in_blocks(rows: DataFrame, order: Order) -> DataFrame:
-    """Cut rows into even, consecutive ranges: ``_block``. They are stored, as the cuts come from a sample."""
-    return materialize(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
-
-
 def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 0 along ``order``, which must have no ties, without gathering them in one task."""
-    blocks = _in_blocks(rows, order)
-    before = F.sum("count").over(Window.orderBy("_block")) - F.col("count")
-    starts = blocks.groupBy("_block").count().select("_block", before.alias("_start"))
-    within = F.row_number().over(Window.partitionBy("_block").orderBy(*order)) - 1
-    return blocks.join(starts, "_block").withColumn(name, F.col("_start") + within).drop("_block", "_start")
+    """Number all rows from 0 along ``order``, which must have no ties, without gathering them in one task.
+
+    Each range of the order is numbered by its own task and then shifted by the sizes of the ranges before it.
+    The ranges are stored, because they come from a sample and could fall differently a second time.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = materialize(ranges.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    sizes = ranges.groupBy("_range").agg(F.count("*").alias("size"), F.min(name).alias("first"))
+    shift = F.sum("size").over(Window.orderBy("_range")) - F.col("size") - F.col("first")
+    shifted = ranges.join(materialize(sizes.select("_range", shift.alias("_shift"))), "_range")
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_range", "_shift")
 
 
 def with_next(rows: DataFrame, per: str, order: Sequence[str], value: str, name: str) -> DataFrame:
-    """The rows that another follows in their group, each with that row's non-null ``value`` as ``name``.
+    """The rows that another follows in their group, each with that row's ``value`` as ``name``.
 
-    A long group is handled in blocks; only each block's first and last row meet to bridge the gaps.
+    The window runs over small blocks of consecutive rows, not over groups. A block's first row is also lent
+    to the block before it, so no step is lost at the seams.
     """
-    in_block = Window.partitionBy(per, "_block").orderBy(*order)
-    linked = _in_blocks(rows, [per, *order]).withColumns(
-        {name: F.lead(value).over(in_block), "_opens_block": F.row_number().over(in_block) == 1}
-    )
-    closes_block = F.col(name).isNull()
-    across_blocks = F.lead(value).over(Window.partitionBy(per).orderBy(*order))
-    bridges = linked.where(F.col("_opens_block") | closes_block).withColumn(
-        name, F.when(closes_block, across_blocks)
+    number = F.col("_number")
+    blocks = F.array_distinct(F.array(F.shiftright(number, BLOCK_BITS), F.shiftright(number - 1, BLOCK_BITS)))
+    in_block = Window.partitionBy("_block").orderBy(number)
+    return (
+        numbered(rows, [per, *order], "_number")
+        .withColumn("_block", F.explode(blocks))
+        .withColumns({name: F.lead(value).over(in_block), "_continues": F.lead(per).over(in_block) == F.col(per)})
+        .where("_continues")
+        .drop("_number", "_block", "_continues")
     )
-    return linked.unionByName(bridges).where(F.col(name).isNotNull()).drop("_block", "_opens_block")

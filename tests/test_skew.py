@@ -42,7 +42,7 @@ def test_numbering_runs_on_across_blocks(spark):
         assert rows_of(numbered(spark.range(500), [F.desc("id")], "n")) == [(i, 499 - i) for i in range(500)]
 
 
-@pytest.mark.parametrize("n", [40, 900])
+@pytest.mark.parametrize("n", [40, 900, 9000])
 def test_the_next_row_is_found_across_blocks(spark, n):
     rows = skewed(spark, n)
     keys = dict(rows.collect())

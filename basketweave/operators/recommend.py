@@ -52,7 +52,7 @@ def best_neighbors(
     """Each item's first ``k`` rows of ``item, neighbor``, by ``score`` descending and then by name."""
     score = F.col(score) if isinstance(score, str) else score
     leading = [*per, "item", "rank", "neighbor"]
-    ranked = top_k(neighbors, [*per, "item"], [score.desc(), "neighbor"], k)
+    ranked = top_k(neighbors, ["item", *per], [score.desc(), "neighbor"], k)
     return ranked.select(*leading, *(name for name in neighbors.columns if name not in leading))
 
 

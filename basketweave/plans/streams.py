@@ -22,14 +22,20 @@ from basketweave.streaming.orders import OrderAssembly, start_order_assembly
 from basketweave.streaming.replay import Replay, play
 
 
-def _replay(spark: SparkSession, data_dir: str, name: str, text_column: str | None = None) -> Replay:
-    arrival = "landed_at" if name == "basket_lines" else "received_at"
-    return Replay(read_table(spark, data_dir, name), arrival, scratch_path(spark, name), text_column=text_column)
+def _replay(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Replay:
+    """A table replayed by ``received_at``, whole or with only the given other columns."""
+    table = read_table(spark, data_dir, name)
+    return Replay(table.select(*columns, "received_at") if columns else table, "received_at", scratch_path(spark, name))
+
+
+def _replay_lines(spark: SparkSession, data_dir: str, text_column: str | None = None) -> Replay:
+    lines = read_table(spark, data_dir, "basket_lines")
+    return Replay(lines, "landed_at", scratch_path(spark, "lines"), text_column=text_column)
 
 
 def stream_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pair count table kept current from basket text files as they land."""
-    files, folder = _replay(spark, data_dir, "basket_lines", "line_text"), scratch_path(spark, "stream")
+    files, folder = _replay_lines(spark, data_dir, "line_text"), scratch_path(spark, "stream")
     play(lambda: counts.start_pair_counts(spark, files.inbox, folder), files)
     return counts.count_table(spark, folder).read()
 
@@ -39,7 +45,7 @@ STREAM_PAIR_COUNTS_SQL = sql.counts(sql.LINE_ITEMS, "pairs_cnt")
 
 def stream_ingest_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basket lines audited as they arrive: each is accepted, or quarantined with a reason."""
-    lines, folder = _replay(spark, data_dir, "basket_lines"), scratch_path(spark, "stream")
+    lines, folder = _replay_lines(spark, data_dir), scratch_path(spark, "stream")
     play(lambda: intake.start_line_intake(lines.stream(), folder), lines)
     accepted = intake.accepted_baskets(spark, folder).withColumn("status", F.lit("accepted"))
     judged = accepted.unionByName(intake.quarantined_lines(spark, folder).drop("line_text"))
@@ -56,7 +62,8 @@ STREAM_INGEST_BASKETS_SQL = f"""
 
 def stream_assemble_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order entries assembled into baskets as they arrive, with each order's number of stragglers."""
-    entries, folder = _replay(spark, data_dir, "order_entries"), scratch_path(spark, "stream")
+    entries = _replay(spark, data_dir, "order_entries", "entry_id", "order_id", "item")
+    folder = scratch_path(spark, "stream")
     play(lambda: start_order_assembly(entries.stream(), folder), entries)
     assembly = OrderAssembly(spark, folder)
     assembly.close_all()
@@ -133,7 +140,8 @@ STREAM_ANSWER_REQUESTS_SQL = f"""
 
 def stream_pick_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request stream matched with the order stream: which picks were ordered within the hour."""
-    requests, entries = _replay(spark, data_dir, "advice_requests"), _replay(spark, data_dir, "order_entries")
+    requests = _replay(spark, data_dir, "advice_requests")
+    entries = _replay(spark, data_dir, "order_entries", *conversion.PURCHASE)
     folder = scratch_path(spark, "stream")
     play(lambda: conversion.start_pick_conversion(requests.stream(), entries.stream(), folder), requests, entries)
     return conversion.outcomes(spark, folder)

@@ -46,7 +46,7 @@ class OrderAssembly:
         entries = self.open_entries.read_or_empty(arrived).unionByName(arrived)
         extent = entries.agg(F.max(F.unix_micros("received_at")), F.min("order_id"), F.max("order_id"))
         clock, lowest, highest = extent.first()
-        # Order ids rise with time, so this range lets the scans skip nearly all of the history.
+        # Where order ids rise with time, this range lets the scans skip nearly all of the history.
         nearby = F.col("order_id").between(F.lit(lowest), F.lit(highest))
         closed = self.baskets.read_or_empty(_as_baskets(arrived)).where(nearby)
         placed_ids = closed.select(F.explode("entry_ids").alias("entry_id")).unionByName(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.items import item_list
 from basketweave.operators.baskets import to_baskets
-from basketweave.sources.tables import Sides, Table
+from basketweave.sources.tables import Table
+from basketweave.sources.versions import Sides
 from basketweave.sources.warehouse import require_columns
 
 ID_TYPES = ("bigint", "int", "string")

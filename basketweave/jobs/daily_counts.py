@@ -12,19 +12,21 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.calendar import on_days, utc_day
 from basketweave.operators.counts import PAIR, count_pairs
-from basketweave.sources.tables import Table
+from basketweave.sources.versions import VersionedFolder
 
 SCHEMA = "order_day date, item_a string, item_b string, cnt bigint"
 UNDATED = "undated"
 DAYS_PER_VERSION = 31
 
 
-class DailyCounts(Table):
+class DailyCounts(VersionedFolder):
     """Counts in the pairs weighting, in one folder per UTC ``order_day``.
 
     The table's properties say, for each day, which version holds it and which baskets went into it.
     """
 
+    KIND = "daily pair counts"
+
     def live_versions(self) -> list[int]:
         """The versions that hold the current counts of some day."""
         return sorted({entry["version"] for entry in self.properties.get("days", {}).values()})

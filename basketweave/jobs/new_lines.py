@@ -24,6 +24,8 @@ LEDGER_KEY = ["file_name", "stretch"]
 class LandedCounts(CountTable):
     """Counts with ``first_landed_at`` and ``last_landed_at`` of their lines and the ``n_runs`` that added."""
 
+    KIND = "pair counts with landing times"
+
     def _add_up(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*PAIR).agg(
             exact_sum("cnt").alias("cnt"),

@@ -15,6 +15,8 @@ from basketweave.sources.tables import Table
 class PairSummary(Table):
     """The ``PairSketch`` summaries of any number of batches, merged on reading. The first fixes the shape."""
 
+    KIND = "pair summaries"
+
     def __init__(self, spark: SparkSession, path: str, **shape: int) -> None:
         super().__init__(spark, path)
         self.sketch = PairSketch(**{**self.properties.get("shape", {}), **shape})

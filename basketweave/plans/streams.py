@@ -122,7 +122,7 @@ def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = materialize(answers.prepared_answers(stored))
     requests, folder = _replay(spark, data_dir, "advice_requests"), scratch_path(spark, "stream")
     play(lambda: answers.start_answering(requests.stream(), prepared, folder), requests)
-    return answers.answers(spark, folder)
+    return answers.answer_table(spark, folder).read()
 
 
 _GREATEST_STORED_COUNTS = f"""

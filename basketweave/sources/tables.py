@@ -1,9 +1,4 @@
-"""Parquet tables that change all at once or not at all.
-
-A table is a folder of ``version=N`` folders, each published whole by ``folders.new_folder``. A version either
-replaces the table or adds to it, so a small change costs a small write. Versions are never altered or deleted:
-a DataFrame read earlier stays valid, and of two writers that race for one version, one fails.
-"""
+"""Tables whose versions either replace the rows or add to them, so that a small change costs a small write."""
 
 from __future__ import annotations
 
@@ -12,42 +7,25 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from basketweave.functions.weights import Weighting
 from basketweave.operators.counts import PAIR, merge_counts
 from basketweave.sources import folders
-
-Sides = Mapping[str, DataFrame]
+from basketweave.sources.versions import Sides, VersionedFolder
 
 # This many small additions are merged into one version, as many of those again, and so on. A stream thus
 # reads few folders and never has to rewrite its whole table.
 VERSIONS_PER_MERGE = 16
 
 
-class Table:
-    """A table as of the moment it was opened, plus the changes made through this object.
+class Table(VersionedFolder):
+    """A table that grows by appends.
 
-    A change can store ``sides``, further DataFrames that appear together with it, and set properties, which
-    later versions inherit. A change with a ``step``, such as a micro-batch id, is skipped if the table has
-    already taken that step or a later one.
+    A change whose properties include a ``step``, such as a micro-batch id, is skipped if that is the step
+    which the table took last. An earlier step is refused: it means that a stream has lost its checkpoint.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path
-        newest = folders.matching_names(spark, f"{path}/version=*", last_only=True)
-        self.version = int(newest[0].removeprefix("version=")) if newest else -1
-        self.properties: dict[str, Any] = self._properties_of(self.version) if newest else {}
-
-    @property
-    def exists(self) -> bool:
-        """Whether a first version has been published."""
-        return self.version >= 0
-
-    def require_exists(self) -> None:
-        """Refuse a table that has no version yet."""
-        if not self.exists:
-            raise FileNotFoundError(f"there is no table at {self.path}")
+    KIND = "appended rows"
 
     def live_versions(self) -> list[int]:
         """The versions that make up the current rows, oldest first."""
@@ -62,26 +40,6 @@ class Table:
         """The current rows, or none with the columns of ``like`` if the table does not exist yet."""
         return self.read() if self.exists else like.limit(0)
 
-    def read_versions(self, versions: Sequence[int]) -> DataFrame:
-        """The rows just as these versions wrote them, each with its ``version``."""
-        schema = StructType.fromJson(self.properties["schema"]).add("version", "long")
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))
-
-    def last_added(self) -> DataFrame:
-        """The rows that the newest version wrote."""
-        return self.read_versions([self.version]).drop("version")
-
-    def read_side(self, name: str, version: int | None = None) -> DataFrame:
-        """The side output of that name that was stored last, or last as of ``version``."""
-        side = (self.properties if version is None else self._properties_of(version))["sides"][name]
-        path = folders.side_path(self._folder(side["version"]), name)
-        return self.spark.read.schema(StructType.fromJson(side["schema"])).parquet(path)
-
-    def versions_with_side(self, name: str, after: int) -> list[int]:
-        """The versions later than ``after`` that stored a side output of that name."""
-        later = range(after + 1, self.version + 1)
-        return [v for v in later if self._properties_of(v)["sides"].get(name, {}).get("version") == v]
-
     def create(self, rows: DataFrame, sides: Sides | None = None, **properties: Any) -> None:
         """Write the first version. Fails if the table exists or its folder holds other data."""
         if folders.matching_names(self.spark, f"{self.path}/[!_.]*", last_only=True):
@@ -109,7 +67,7 @@ class Table:
         return self.read_versions(versions).drop("version")
 
     def _live(self) -> list[list[int]]:
-        """Each live version with the number of additions that it holds."""
+        """Each live version with the number of appends that it holds; 0 marks one that replaced the table."""
         return self.properties.get("live", [])
 
     def _merge_small_versions(self) -> None:
@@ -120,40 +78,24 @@ class Table:
             live = [*self._live()[:-VERSIONS_PER_MERGE], [self.version + 1, sum(sizes)]]
             self._publish(self._combined(versions), None, {"live": live})
 
-    def _publish(
-        self, rows: DataFrame, sides: Sides | None, changed: Mapping[str, Any], partition_by: str | None = None
-    ) -> None:
-        version, sides = self.version + 1, sides or {}
-        stored = {name: {"version": version, "schema": side.schema.jsonValue()} for name, side in sides.items()}
-        properties = {**self.properties, **changed, "schema": rows.schema.jsonValue()}
-        properties["sides"] = {**self.properties.get("sides", {}), **stored}
-        with folders.new_folder(self.spark, self._folder(version)) as draft:
-            rows.write.parquet(draft, partitionBy=partition_by)
-            for name, side in sides.items():
-                side.write.parquet(folders.side_path(draft, name))
-            folders.write_json(self.spark, f"{draft}/_properties.json", properties)
-        self.version, self.properties = version, properties
-
     def _is_repeat(self, changed: Mapping[str, Any]) -> bool:
-        return "step" in changed and changed["step"] <= self.properties.get("step", -1)
+        step, last = changed.get("step"), self.properties.get("step", -1)
+        if step is not None and step < last:
+            raise ValueError(f"{self.path} is at step {last} and cannot go back to step {step}")
+        return step == last
 
     def _require_columns_of_table(self, rows: DataFrame) -> None:
         if self.exists:
-            fields = StructType.fromJson(self.properties["schema"]).fields
-            stored = {field.name: field.dataType.simpleString() for field in fields}
+            stored = {field.name: field.dataType.simpleString() for field in self.schema}
             if dict(rows.dtypes) != stored:
                 raise ValueError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version:010d}"
-
-    def _properties_of(self, version: int) -> dict[str, Any]:
-        return folders.read_json(self.spark, f"{self._folder(version)}/_properties.json")
-
 
 class KeyedTable(Table):
     """A table in which appending is an upsert: the rows last written for a ``key`` hide its earlier ones."""
 
+    KIND = "upserted rows"
+
     def __init__(self, spark: SparkSession, path: str, key: str) -> None:
         super().__init__(spark, path)
         self.key = key
@@ -172,6 +114,8 @@ class KeyedTable(Table):
 class CountTable(Table):
     """Pair counts of one weighting. Each version holds differences; a pair whose sum is zero has no row."""
 
+    KIND = "pair counts"
+
     def add(self, counts: DataFrame, weighting: Weighting, sides: Sides | None = None, **properties: Any) -> None:
         """Add ``counts``, one non-zero row per pair, to the table. Refuses another weighting."""
         self.require_weighting(weighting)

@@ -9,11 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from basketweave.operators.counts import PAIR
 from basketweave.operators.pairs import canonical_pairs
 from basketweave.operators.recommend import LIST_LENGTH, in_rank_order, lists_of_valid_items, request_status
-from basketweave.streaming.batches import writer
-
-SCHEMA = "request_id bigint, status string, advice string, top_cnt bigint"
-MAX_BROADCAST_BYTES = 16 * 2**20
-N_SALTS = 64
+from basketweave.operators.skew import lookup
+from basketweave.sources.tables import Table
+from basketweave.streaming.batches import for_each_batch
 
 
 def prepared_answers(stored_counts: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -26,30 +24,28 @@ def prepared_answers(stored_counts: DataFrame, k: int = LIST_LENGTH) -> DataFram
     return lists_of_valid_items(counts, k).groupBy("item").agg(advice.alias("advice"), F.max("cnt").alias("top_cnt"))
 
 
-def _with_answers(requests: DataFrame, prepared: DataFrame) -> DataFrame:
-    """Left-join by item. A stateful stream runs without adaptive execution, so the choice is made here."""
-    size = prepared.agg(F.sum(F.octet_length("item") + F.octet_length("advice"))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
-        return requests.join(F.broadcast(prepared), "item", "left")
-    salted = requests.withColumn("salt", F.pmod(F.hash("request_id"), F.lit(N_SALTS)))
-    return salted.join(prepared.withColumn("salt", F.explode(F.lit(list(range(N_SALTS))))), ["item", "salt"], "left")
+def answer_table(spark: SparkSession, folder: str) -> Table:
+    """The answers under ``folder``: ``request_id, status, advice, top_cnt``."""
+    return Table(spark, f"{folder}/answers")
 
 
 def start_answering(
     requests: DataFrame, prepared: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append one answer per ``request_id`` to ``answers``, however late the request is delivered again.
+    """Append one answer per ``request_id`` to ``answer_table``, however late the request is delivered again.
 
-    ``prepared`` should be a stored table of ``prepared_answers``, since every batch reads it. The ids seen
-    stay in the state store, for which a busy stream wants RocksDB.
+    The table itself is the memory of what has been answered. ``prepared`` should be a stored table of
+    ``prepared_answers``, since every batch reads it.
     """
-    first_seen = requests.select("request_id", "item").dropDuplicates(["request_id"])
-    answered = _with_answers(first_seen, prepared).select(
-        "request_id", request_status(F.col("advice").isNotNull()).alias("status"), "advice", "top_cnt"
-    )
-    return writer(answered, folder, interval).format("parquet").start(f"{folder}/answers")
-
 
-def answers(spark: SparkSession, folder: str) -> DataFrame:
-    """The answer table: ``request_id, status, advice, top_cnt``."""
-    return spark.read.schema(SCHEMA).parquet(f"{folder}/answers")
+    def answer(batch: DataFrame, step: int) -> None:
+        table, asked = answer_table(batch.sparkSession, folder), batch.distinct()
+        if table.exists:
+            lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
+            answered = table.read().where(F.col("request_id").between(F.lit(lowest), F.lit(highest)))
+            asked = asked.join(answered, "request_id", "left_anti")
+        status = request_status(F.col("advice").isNotNull()).alias("status")
+        answers = lookup(asked, prepared, "item", "left").select("request_id", status, "advice", "top_cnt")
+        table.append(answers, step=step)
+
+    return for_each_batch(requests.select("request_id", "item"), folder, answer, interval)

@@ -1,10 +1,15 @@
 """The streaming jobs, delivery by delivery, including stops in the middle of a micro-batch."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 from itertools import count
 
 import pytest
 
+from basketweave.plans import streams
+from basketweave.plans.index import all_plans, sql_definition
+from basketweave.sources import tables
 from basketweave.sources.warehouse import SCHEMAS
 from basketweave.streaming import answers, conversion, counts, intake
 from basketweave.streaming.batches import read_arrivals
@@ -12,10 +17,12 @@ from basketweave.streaming.daily_top import DailyTopPairs, start_daily_top_pairs
 from basketweave.streaming.orders import OrderAssembly, start_order_assembly
 from tests.helpers import (
     as_counts,
+    assert_same_rows,
     at,
     baskets_of,
     counts_of,
     rows_of,
+    sql_rows,
     stopped_before_publishing,
     table_of,
     write_files,
@@ -127,15 +134,13 @@ def test_a_partner_returns_to_a_list_with_its_full_count(spark, tmp_path, folder
     assert rows_of(counts.list_table(spark, folder).last_added()) == [("d", 1, "a", 1)]
 
 
-@pytest.mark.parametrize("broadcast_limit", [answers.MAX_BROADCAST_BYTES, 0])
-def test_a_request_is_answered_once_however_late_it_repeats(spark, tmp_path, folder, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(answers, "MAX_BROADCAST_BYTES", broadcast_limit)
+def test_a_request_is_answered_once_however_late_it_repeats(spark, tmp_path, folder):
     requests = Inbox(spark, tmp_path, "advice_requests", "request_id", "item")
     prepared = answers.prepared_answers(counts_of(spark, ("item1", "b", 2), ("b", "item1", 9), ("a", "item1", 4)))
     for delivery in ([(1, "item1"), (1, "item1"), (2, "b")], [(3, "item01"), (1, "item1")]):
         requests.deliver(*delivery)
         answers.start_answering(requests.stream(), prepared, folder).awaitTermination()
-    assert rows_of(answers.answers(spark, folder)) == [
+    assert rows_of(answers.answer_table(spark, folder).read()) == [
         (1, "ok", "b a", 9),
         (2, "invalid", None, None),
         (3, "no_match", None, None),
@@ -177,3 +182,14 @@ def test_counts_follow_corrections_that_come_out_of_order(spark, tmp_path, folde
     with stopped_before_publishing("job/counts"):
         run()
     assert run() == {("a", "b"): 1, ("x", "y"): 1}
+
+
+@pytest.mark.parametrize("n_deliveries", [1, 7])
+def test_results_do_not_depend_on_how_the_stream_is_cut(spark, odd_warehouse, monkeypatch, n_deliveries):
+    monkeypatch.setattr(streams, "Replay", partial(streams.Replay, n_deliveries=n_deliveries))
+    monkeypatch.setattr(tables, "VERSIONS_PER_MERGE", 2)
+    plans = [plan for plan in all_plans().values() if plan.__module__ == streams.__name__]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(lambda plan: rows_of(plan(spark, odd_warehouse)), plans))
+    for plan, rows in zip(plans, results):
+        assert_same_rows(rows, sql_rows(odd_warehouse, sql_definition(plan)))

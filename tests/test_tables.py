@@ -34,9 +34,17 @@ def test_a_table_is_not_created_among_other_data(spark, tmp_path):
         Table(spark, write_files(tmp_path, {"part-0.parquet": ""})).create(spark.range(1))
 
 
+def test_a_table_is_not_read_as_another_kind(spark, tmp_path):
+    CountTable(spark, str(tmp_path)).add(counts_of(spark, ("a", "b", 2)), Weighting.PAIRS)
+    with pytest.raises(ValueError, match="holds pair counts"):
+        Table(spark, str(tmp_path))
+
+
 def test_a_step_is_taken_once(spark, tmp_path):
-    for step in (0, 0, 1, 0):
+    for step in (0, 0, 1, 1):
         Table(spark, str(tmp_path)).append(spark.range(step, step + 1), step=step)
+    with pytest.raises(ValueError, match="cannot go back"):
+        Table(spark, str(tmp_path)).append(spark.range(1), step=0)
     assert rows_of(Table(spark, str(tmp_path)).read()) == [(0,), (1,)]
 
 

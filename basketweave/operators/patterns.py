@@ -7,6 +7,7 @@ each level is an ordinary count, so no task holds a tree of candidates.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
@@ -20,6 +21,8 @@ from basketweave.operators.baskets import holdings, item_support, keep_items
 from basketweave.operators.pairs import with_later_elements
 from basketweave.operators.skew import lookup
 
+SEQUENCE = ("first_item", "second_item", "third_item")
+
 
 def _threshold(total: int, min_count: int, min_share: Fraction) -> int:
     return max(min_count, math.ceil(total * min_share))
@@ -96,39 +99,49 @@ def purchase_sequences(baskets: DataFrame, min_count: int = 5, min_share: Fracti
     dated = baskets.where(filled("shopper_id", "ordered_at")).where(F.size(item_set()) > 0)
     needed = _threshold(dated.select("shopper_id").distinct().count(), min_count, min_share)
 
-    def frequent(rows: DataFrame, *sequence: str) -> DataFrame:
-        counted = rows.groupBy(*sequence).agg(F.count("*").alias("n_shoppers"))
-        return counted.where(F.col("n_shoppers") >= needed)
+    purchases = holdings(spread_if_few_files(dated), "shopper_id", "ordered_at")
+    histories = _histories(purchases, needed)
+    steps = spread_if_few_files(histories).select("*", _each_span("first_item")).select("*", _each_span("second_item"))
+    in_order = steps.where(F.col("first_item_from") < F.col("second_item_until"))
+    twos = materialize(_frequent(in_order, SEQUENCE[:2], needed))
+    threes = _frequent(_third_steps(purchases, histories, twos), SEQUENCE, needed)
+    return threes.unionByName(twos, allowMissingColumns=True)
+
 
-    def each_span(item: str) -> Column:
-        return F.inline("spans").alias(item, f"{item}_from", f"{item}_until")
+def _frequent(rows: DataFrame, sequence: Sequence[str], needed: int) -> DataFrame:
+    """From one row per shopper and sequence, the sequences with enough shoppers."""
+    return rows.groupBy(*sequence).agg(F.count("*").alias("n_shoppers")).where(F.col("n_shoppers") >= needed)
 
-    purchases = holdings(spread_if_few_files(dated), "shopper_id", "ordered_at")
+
+def _histories(purchases: DataFrame, needed: int) -> DataFrame:
+    """``shopper_id, spans``: when the shopper first and last bought each frequent item."""
     first, last = F.min("ordered_at").alias("first"), F.max("ordered_at").alias("last")
     spans = materialize(purchases.groupBy("shopper_id", "item").agg(first, last))
-    histories = materialize(
-        lookup(spans, materialize(frequent(spans, "item")), "item", "left_semi")
+    return materialize(
+        lookup(spans, materialize(_frequent(spans, ["item"], needed)), "item", "left_semi")
         .groupBy("shopper_id")
         .agg(F.collect_list(F.struct("item", "first", "last")).alias("spans"))
     )
-    steps = spread_if_few_files(histories).select("*", each_span("first_item")).select("*", each_span("second_item"))
-    twos = materialize(
-        frequent(steps.where(F.col("first_item_from") < F.col("second_item_until")), "first_item", "second_item")
-    )
 
+
+def _each_span(item: str) -> Column:
+    return F.inline("spans").alias(item, f"{item}_from", f"{item}_until")
+
+
+def _third_steps(purchases: DataFrame, histories: DataFrame, twos: DataFrame) -> DataFrame:
+    """One row per shopper and sequence of three that they bought and that starts with one of ``twos``."""
     middles = purchases.withColumnRenamed("item", "second_item")
     middles = lookup(middles, twos.select("second_item").distinct(), "second_item", "left_semi")
     reached = (
         lookup(middles, histories, "shopper_id")
-        .select("shopper_id", "second_item", "ordered_at", each_span("first_item"))
+        .select("shopper_id", "second_item", "ordered_at", _each_span("first_item"))
         .where(F.col("first_item_from") < F.col("ordered_at"))
-        .groupBy("shopper_id", "first_item", "second_item")
+        .transform(lookup, twos, SEQUENCE[:2], "left_semi")
+        .groupBy("shopper_id", *SEQUENCE[:2])
         .agg(F.min("ordered_at").alias("reached_at"))
     )
-    onward = (
-        lookup(lookup(reached, twos, ["first_item", "second_item"], "left_semi"), histories, "shopper_id")
-        .select("first_item", "second_item", "reached_at", each_span("third_item"))
+    return (
+        lookup(reached, histories, "shopper_id")
+        .select(*SEQUENCE[:2], "reached_at", _each_span("third_item"))
         .where(F.col("reached_at") < F.col("third_item_until"))
     )
-    threes = frequent(onward, "first_item", "second_item", "third_item")
-    return threes.unionByName(twos, allowMissingColumns=True)

@@ -55,7 +55,7 @@ def line_status() -> Column:
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """Judge and repair each line (``line_id, line_text``).
+    """Assess and repair each line (``line_id, line_text``).
 
     ``clean_text`` is the line without its ``n_removed`` empty or repeated items. ``reason`` is null for a
     line to keep, ``resent`` for all but the first of ``n_copies`` equal lines, and ``no_items`` if none is left.

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from basketweave.cluster import temporary_scratch
 
+# By default Spark skips a file whose date is a week older than the newest seen, as a moved file's can be.
+MAX_FILE_AGE = "36500d"
+
 
 def read_arrivals(
     spark: SparkSession,
@@ -19,7 +22,8 @@ def read_arrivals(
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """The rows of the files that appear anywhere under ``inbox``, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).format(file_format).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).format(file_format)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.load(inbox)

@@ -1,7 +1,9 @@
 """The streaming jobs, delivery by delivery, including stops in the middle of a micro-batch."""
 
+import os
+import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from itertools import count
 
@@ -63,6 +65,26 @@ def test_pair_counts_take_each_file_once(spark, tmp_path, folder):
     assert run() == run() == {("a", "b"): 4, ("a", "c"): 4}
 
 
+def test_a_file_that_lands_with_an_old_date_still_counts(spark, tmp_path, folder):
+    for name, age in (("fresh", timedelta(0)), ("archived", timedelta(days=400))):
+        write_files(tmp_path / "in", {name: "1|a|b\n"})
+        written = time.time() - age.total_seconds()
+        os.utime(tmp_path / "in" / name, (written, written))
+        counts.start_pair_counts(spark, str(tmp_path / "in"), folder).awaitTermination()
+    assert as_counts(counts.count_table(spark, folder).read()) == {("a", "b"): 4}
+
+
+def test_a_job_with_an_interval_keeps_running(spark, tmp_path, folder):
+    inbox = write_files(tmp_path / "in", {"first": "1|a|b\n"})
+    query = counts.start_pair_counts(spark, inbox, folder, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert as_counts(counts.count_table(spark, folder).read()) == {("a", "b"): 2}
+
+
 def test_lines_are_accepted_or_quarantined_once(spark, tmp_path, folder):
     lines = Inbox(spark, tmp_path, "basket_lines", "line_id", "line_text")
     for delivery in ([(1, "7|a|b|"), (2, "|a|a")], [(3, "7|a|b|"), (4, "8|a|a")], []):

@@ -44,11 +44,10 @@ def basket_line(basket_id: Column, items: Column | str = "items") -> Column:
     return F.concat_ws(SEPARATOR, F.coalesce(basket_id.cast("string"), F.lit("")), items)
 
 
-def basket_line_fault(items: Column) -> Column:
-    """Why a line could not give these non-null items back unchanged, or null if it can."""
-    return F.when(F.array_join(items, "").rlike(rf"[{SEPARATOR}\r\n]"), "separator").when(
-        F.try_element_at(items, F.lit(-1)) == "", "empty_last"
-    )
+def basket_line_fault(basket_id: Column, items: Column) -> Column:
+    """Why a line could not give back this id and these non-null items unchanged, or null if it can."""
+    holds_separator = F.concat_ws("", basket_id.cast("string"), items).rlike(rf"[{SEPARATOR}\r\n]")
+    return F.when(holds_separator, "separator").when(F.try_element_at(items, F.lit(-1)) == "", "empty_last")
 
 
 def is_unsafe(item: Column) -> Column:

@@ -1,7 +1,7 @@
 """The whole chain as one restartable job: orders, basket files, audit, result folders, advice.
 
 Each stage publishes one folder under the work folder, whole or not at all, and reads only published ones. A
-second run skips the stages that are there.
+second run on the same source skips the stages that are complete and redoes any other.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ MODELS = (Weighting.PAIRS, Weighting.STRIPES)
 
 def orders_to_advice(spark: SparkSession, source: str, work_folder: str, k: int = LIST_LENGTH) -> DataFrame:
     """Run or resume the chain on the order entries at ``source``; return ``model, item, rank, neighbor, cnt``."""
+    settings = {"source": source, "k": k}
     entries = spark.read.parquet(source)
     require_order_lines(entries, "order_id", "item", "entry_id")
     item = F.col("item")
@@ -41,6 +42,7 @@ def orders_to_advice(spark: SparkSession, source: str, work_folder: str, k: int
         if folders.is_complete(spark, path):
             log.info("skipping the finished stage %s", name)
         else:
+            folders.make_way(spark, path)
             publish(path)
         return path
 
@@ -48,6 +50,14 @@ def orders_to_advice(spark: SparkSession, source: str, work_folder: str, k: int
         with folders.new_folder(spark, path) as draft:
             rows.write.parquet(draft)
 
+    def publish_settings(path: str) -> None:
+        with folders.new_folder(spark, path) as draft:
+            folders.write_json(spark, f"{draft}/settings.json", settings)
+
+    started_with = folders.read_json(spark, stage("settings", publish_settings) + "/settings.json")
+    if started_with != settings:
+        raise ValueError(f"{work_folder} belongs to a run with {started_with}")
+
     stage("rejected", partial(publish_table, entries.where(is_rejected).distinct()))
     baskets = to_baskets(entries.where(~is_rejected), "order_id", "item", "entry_id")
     basket_files = stage("baskets", partial(write_baskets, baskets))

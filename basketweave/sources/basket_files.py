@@ -25,7 +25,7 @@ def write_baskets(baskets: DataFrame, path: str, overwrite: bool = False) -> Non
     ``read_refused_baskets``. Fails if ``path`` exists, unless ``overwrite`` is set.
     """
     judged = baskets.select("basket_id", item_list().alias("items")).withColumn(
-        "reason", basket_line_fault(F.col("items"))
+        "reason", basket_line_fault(F.col("basket_id"), F.col("items"))
     )
     line = basket_line(F.col("basket_id"))
     write_lines(judged, path, line, F.col("reason").isNotNull(), REFUSED, overwrite=overwrite)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.lines import RESULT_FILE_PREFIX, count_line, is_unsafe
 from basketweave.operators.count_lines import parse_count_lines, usable_counts
+from basketweave.operators.counts import PAIR
 from basketweave.sources.text_files import read_lines, read_set_aside, write_lines
 
 QUARANTINE = "quarantine"
@@ -23,13 +24,12 @@ def write_counts(counts: DataFrame, path: str, num_files: int | None = None, ove
     not carry goes to a side output; see ``read_quarantined_pairs``. Fails if ``path`` exists, unless
     ``overwrite`` is set.
     """
-    pair = ["item_a", "item_b"]
-    counts = counts.select(*pair, "cnt")
+    counts = counts.select(*PAIR, "cnt")
     if num_files is not None:
-        counts = counts.repartitionByRange(num_files, *pair)
-    item_a, item_b = map(F.col, pair)
-    line = count_line(item_a, item_b, F.col("cnt"))
-    write_lines(counts, path, line, is_unsafe(item_a) | is_unsafe(item_b), QUARANTINE, pair, overwrite)
+        counts = counts.repartitionByRange(num_files, *PAIR)
+    item_a, item_b, cnt = map(F.col, counts.columns)
+    is_unwritable = is_unsafe(item_a) | is_unsafe(item_b) | cnt.isNull()
+    write_lines(counts, path, count_line(item_a, item_b, cnt), is_unwritable, QUARANTINE, PAIR, overwrite)
 
 
 def read_quarantined_pairs(spark: SparkSession, path: str) -> DataFrame:

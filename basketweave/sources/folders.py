@@ -95,6 +95,12 @@ def parent_of(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).getParent().toString().rstrip("/")
 
 
+def make_way(spark: SparkSession, path: str) -> None:
+    """Free ``path``. What was there is not deleted, but kept beside it, hidden, as ``.replaced-NAME-ID``."""
+    if exists(spark, path):
+        move(spark, path, f"{parent_of(spark, path)}/.replaced-{PurePosixPath(path).name}-{uuid.uuid4().hex}")
+
+
 @contextmanager
 def workspace(spark: SparkSession, parent: str) -> Iterator[str]:
     """Yield a hidden path of a new, random name under ``parent``, and remove that path afterwards.
@@ -114,17 +120,16 @@ def new_folder(spark: SparkSession, path: str, overwrite: bool = False) -> Itera
     """Yield an unused path to fill, then mark it complete and publish it as ``path``.
 
     If ``path`` exists, this fails before any work is done. With ``overwrite``, the earlier folder stays in
-    place until the new one is whole. It is never deleted, but kept beside it as ``_replaced-NAME-ID``.
+    place until the new one is whole, and is then kept by ``make_way``.
     """
     if not overwrite:
         require_absent(spark, path)
-    parent = parent_of(spark, path)
-    with workspace(spark, parent) as draft:
+    with workspace(spark, parent_of(spark, path)) as draft:
         yield draft
         file_system, marker = _locate(spark, f"{draft}/{SUCCESS_MARKER}")
         file_system.createNewFile(marker)
-        if overwrite and exists(spark, path):
-            move(spark, path, f"{parent}/_replaced-{PurePosixPath(path).name}-{uuid.uuid4().hex}")
+        if overwrite:
+            make_way(spark, path)
         move(spark, draft, path)
     # A rename onto a folder that another writer has just published lands inside it, where readers skip it.
     if exists(spark, f"{path}/{PurePosixPath(draft).name}"):

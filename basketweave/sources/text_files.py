@@ -51,12 +51,12 @@ def write_lines(
 ) -> None:
     """Publish a folder of ``part-*`` files that hold ``line`` for each row, each file sorted by ``order``.
 
-    Rows for which ``set_aside`` holds go whole, as JSON lines, to the side output ``side_name``. Both outputs
-    come from one pass over ``rows`` and appear together.
+    Rows for which ``set_aside`` is true or null go whole, as JSON lines, to the side output ``side_name``. Both
+    outputs come from one pass over ``rows`` and appear together.
     """
     spark = rows.sparkSession
     text = F.when(F.col("set_aside"), F.to_json(F.struct(*rows.columns))).otherwise(line)
-    routed = rows.withColumn("set_aside", set_aside).sortWithinPartitions("set_aside", *order)
+    routed = rows.withColumn("set_aside", F.coalesce(set_aside, F.lit(True))).sortWithinPartitions("set_aside", *order)
     parent = folders.parent_of(spark, path)
     with folders.new_folder(spark, path, overwrite) as draft, folders.workspace(spark, parent) as work:
         routed.select("set_aside", text.alias("value")).write.partitionBy("set_aside").text(work)

@@ -46,13 +46,23 @@ def test_written_baskets_come_back_unchanged_and_others_are_refused(spark, tmp_p
     ]
 
 
+def test_an_id_that_would_split_its_line_is_refused(spark, tmp_path):
+    write_baskets(baskets_of(spark, "a").withColumn("basket_id", F.lit("7|8")), str(tmp_path / "out"))
+    assert rows_of(read_refused_baskets(spark, str(tmp_path / "out"))) == [("7|8", ["a"], "separator")]
+
+
+def test_counts_with_nulls_are_quarantined_not_lost(spark, tmp_path):
+    write_counts(counts_of(spark, ("a", None, 2), ("a", "b", None)), str(tmp_path / "out"))
+    assert rows_of(read_quarantined_pairs(spark, str(tmp_path / "out"))) == [("a", "b", None), ("a", None, 2)]
+
+
 def test_overwriting_must_be_asked_for_and_keeps_the_old_folder(spark, tmp_path):
     path = str(tmp_path / "out")
     write_baskets(baskets_of(spark, "a"), path)
     with pytest.raises(FileExistsError):
         write_baskets(baskets_of(spark, "b"), path)
     write_baskets(baskets_of(spark, "c"), path, overwrite=True)
-    (replaced,) = tmp_path.glob("_replaced-out-*")
+    (replaced,) = tmp_path.glob(".replaced-out-*")
     assert (part_files(path), part_files(replaced)) == ([["0|c"]], [["0|a"]])
 
 

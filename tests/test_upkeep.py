@@ -15,7 +15,17 @@ from basketweave.jobs.daily_counts import DailyCounts
 from basketweave.jobs.new_lines import LandedCounts, count_new_lines
 from basketweave.jobs.orders_to_advice import orders_to_advice
 from basketweave.sources.tables import CountTable, Table
-from tests.helpers import as_counts, at, baskets_of, counts_of, rows_of, snapshot, stopped_before_publishing, table_of
+from tests.helpers import (
+    as_counts,
+    at,
+    baskets_of,
+    counts_of,
+    rows_of,
+    snapshot,
+    stopped_before_publishing,
+    table_of,
+    write_files,
+)
 
 
 def entries_of(spark, *rows):
@@ -191,8 +201,12 @@ def test_the_chain_resumes_without_redoing_finished_stages(spark, tmp_path):
     entries_of(spark, (1, 7, "a"), (2, 7, "a"), (3, 7, "b"), (4, 7, "b c"), (5, None, "a")).write.parquet(source)
     with stopped_before_publishing("work/stripes"):
         orders_to_advice(spark, source, str(work))
-    assert sorted(path.name for path in work.iterdir()) == ["audit", "baskets", "pairs", "rejected"]
+    assert sorted(path.name for path in work.iterdir()) == ["audit", "baskets", "pairs", "rejected", "settings"]
     finished = snapshot(work)
+    with pytest.raises(ValueError, match="belongs to a run"):
+        orders_to_advice(spark, source, str(work), k=3)
+    # A made-up remnant, as a store without atomic renames could leave one.
+    write_files(work / "stripes", {"part-0": "a b\t999\n"})
     assert rows_of(orders_to_advice(spark, source, str(work))) == [
         ("pairs", "a", 1, "b", 4),
         ("pairs", "b", 1, "a", 4),

@@ -37,16 +37,15 @@ def _features() -> dict[str, Column]:
         "same_category": same("category"),
         "same_brand": same("brand"),
         "partner_on_sale": F.col("active_b").cast("double"),
-        "price_gap": F.abs(F.log("unit_price_a") - F.log("unit_price_b")),
+        "price_gap": F.abs(F.col("log_price_a") - F.col("log_price_b")),
     }
-    return {name: F.coalesce(value, F.lit(0.0)) for name, value in values.items()}
+    return {name: F.coalesce(value, F.lit(0.0)).cast("float") for name, value in values.items()}
 
 
 def candidates(counts: DataFrame, supports: DataFrame, products: DataFrame) -> DataFrame:
     """``item, neighbor, cnt`` and the features, for all partners of every item."""
-    details = ["category", "brand", "unit_price", "active"]
-    items = supports.withColumnRenamed("support", "n").join(products.select("item", *details), "item", "left")
-    items = materialize(items)
+    details = products.select("item", "category", "brand", "active", F.log("unit_price").alias("log_price"))
+    items = materialize(supports.withColumnRenamed("support", "n").join(details, "item", "left"))
     rows = both_ways(counts)
     for key, suffix in (("item", "a"), ("neighbor", "b")):
         rows = lookup(rows, items.toDF(key, *(f"{name}_{suffix}" for name in items.columns[1:])), key)

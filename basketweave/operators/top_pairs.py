@@ -13,20 +13,22 @@ from basketweave.operators.counts import PAIR, count_together
 from basketweave.operators.recommend import LIST_LENGTH
 from basketweave.operators.skew import lookup, top_k
 
+PLACE = ["rank", *PAIR, "cnt"]
 LEADERS_PER_PLACE = 3
 
 
+def top_pairs_by_full_count(baskets: DataFrame, per: Sequence[str], k: int = LIST_LENGTH) -> DataFrame:
+    """``rank, item_a, item_b, cnt``: the ``k`` pairs in most baskets, for each value of the columns ``per``."""
+    return top_k(count_together(baskets, per), per, [F.desc("cnt"), *PAIR], k).select(*per, *PLACE)
+
+
 def top_pairs(baskets: DataFrame, per: Sequence[str], k: int = LIST_LENGTH) -> DataFrame:
-    """``rank, item_a, item_b, cnt``: the ``k`` pairs in most baskets, for each non-null value of ``per``.
+    """The rows of ``top_pairs_by_full_count`` from two scans with small shuffles. ``per`` must not be null.
 
     A pair is in no more baskets than its rarer item. So only a group's best sellers are paired at first, and
     their list is final if its last pair beats the next best seller. The other groups are counted in full.
     """
-
-    def ranked_pairs(rows: DataFrame) -> DataFrame:
-        return top_k(count_together(rows, per), per, [F.desc("cnt"), *PAIR], k)
-
-    n_leaders, place = LEADERS_PER_PLACE * k, ["rank", *PAIR, "cnt"]
+    n_leaders = LEADERS_PER_PLACE * k
     leads = F.col("rank") <= n_leaders
     charts = materialize(
         top_k(item_support(baskets, *per), per, [F.desc("support"), "item"], n_leaders + 1)
@@ -37,8 +39,8 @@ def top_pairs(baskets: DataFrame, per: Sequence[str], k: int = LIST_LENGTH) -> D
         )
     )
     among_leaders = lookup(baskets, charts, per).withColumn("items", F.array_intersect("leaders", "items"))
-    drafts = ranked_pairs(among_leaders).groupBy(*per).agg(
-        F.collect_list(F.struct(*place)).alias("places"),
+    drafts = top_pairs_by_full_count(among_leaders, per, k).groupBy(*per).agg(
+        F.collect_list(F.struct(*PLACE)).alias("places"),
         F.max(F.when(F.col("rank") == k, F.col("cnt"))).alias("last_cnt"),
     )
     is_final = F.col("next_support").isNull() | (F.coalesce("last_cnt", F.lit(0)) > F.col("next_support"))
@@ -47,4 +49,5 @@ def top_pairs(baskets: DataFrame, per: Sequence[str], k: int = LIST_LENGTH) -> D
     final = drafts.where(is_final).select(*per, F.inline("places"))
     if not seen["n_open"]:
         return final
-    return final.unionByName(ranked_pairs(lookup(baskets, drafts.where(~is_final), per, "left_semi")))
+    undecided = lookup(baskets, drafts.where(~is_final), per, "left_semi")
+    return final.unionByName(top_pairs_by_full_count(undecided, per, k))

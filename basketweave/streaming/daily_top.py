@@ -15,13 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketweave.functions.calendar import micros, utc_day, whole_spans
 from basketweave.operators.recommend import LIST_LENGTH
-from basketweave.operators.top_pairs import top_pairs
+from basketweave.operators.top_pairs import top_pairs, top_pairs_by_full_count
 from basketweave.sources.tables import Table
 from basketweave.streaming.batches import for_each_batch
 
 PATIENCE = timedelta(days=1)
 # Days are kept in properties as days since 1970; this one precedes every date.
 NO_DAY = -(2**31)
+# Below this, the extra jobs that pruning takes cost more than counting every pair.
+MIN_BASKETS_TO_PRUNE = 250_000
 
 
 def _order_day() -> Column:
@@ -64,7 +66,8 @@ class DailyTopPairs:
         is_final = _order_day() < open_from
         if self.lists.properties.get("open_from") != open_from:
             final = baskets.where(is_final).withColumn("order_day", utc_day("ordered_at"))
-            self.lists.append(top_pairs(final, ["order_day"], self.k), open_from=open_from)
+            rank = top_pairs if final.count() >= MIN_BASKETS_TO_PRUNE else top_pairs_by_full_count
+            self.lists.append(rank(final, ["order_day"], self.k), open_from=open_from)
         self.waiting.replace(baskets.where(~is_final), open_from=open_from, **properties)
 
 

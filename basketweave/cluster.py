@@ -104,7 +104,7 @@ def task_count(spark: SparkSession) -> int:
 def fills_cluster(rows: DataFrame) -> bool:
     """Whether ``rows`` come from enough files to give every core one without a shuffle."""
     # The JVM-side list is only measured; fetching its names one by one would take minutes on a large table.
-    return len(rows._jdf.inputFiles()) >= task_count(rows.sparkSession)
+    return len(rows._jdf.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -48,9 +48,9 @@ class DailyTopPairs:
         was_open_from = self.waiting.properties.get("open_from", NO_DAY)
         open_from = batch.agg(F.greatest(F.max(open_on_arrival), F.lit(was_open_from))).first()[0]
 
-        counts = F.coalesce(_order_day() >= F.greatest(open_on_arrival, F.lit(was_open_from)), F.lit(False))
-        self.set_aside.append(batch.where(~counts), step=step)
-        arrived = batch.where(counts).select("ordered_at", "items")
+        in_time = F.coalesce(_order_day() >= F.greatest(open_on_arrival, F.lit(was_open_from)), F.lit(False))
+        self.set_aside.append(batch.where(~in_time), step=step)
+        arrived = batch.where(in_time).select("ordered_at", "items")
         if open_from == was_open_from:
             self.waiting.append(arrived, step=step)
         else:
@@ -64,8 +64,10 @@ class DailyTopPairs:
 
     def _publish(self, baskets: DataFrame, open_from: int, **properties: int) -> None:
         is_final = _order_day() < open_from
-        if self.lists.properties.get("open_from") != open_from:
-            final = baskets.where(is_final).withColumn("order_day", utc_day("ordered_at"))
+        unpublished_from = self.lists.properties.get("open_from", NO_DAY)
+        if unpublished_from < open_from or not self.lists.exists:
+            final = baskets.where(is_final & (_order_day() >= unpublished_from))
+            final = final.withColumn("order_day", utc_day("ordered_at"))
             rank = top_pairs if final.count() >= MIN_BASKETS_TO_PRUNE else top_pairs_by_full_count
             self.lists.append(rank(final, ["order_day"], self.k), open_from=open_from)
         self.waiting.replace(baskets.where(~is_final), open_from=open_from, **properties)

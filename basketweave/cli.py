@@ -9,6 +9,7 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from basketweave.functions.items import MAX_ITEM_ID, require_valid_item
 from basketweave.functions.weights import Weighting
 from basketweave.jobs import basket_files, basket_table, result_folders
 from basketweave.jobs.catalogue import publish_lists
+from basketweave.jobs.corrections import CorrectedBaskets, follow_baskets
+from basketweave.jobs.count_window import DayRange, move_window, start_window
 from basketweave.jobs.daily_counts import DailyCounts
 from basketweave.jobs.new_lines import LandedCounts, count_new_lines
 from basketweave.jobs.orders_to_advice import orders_to_advice
@@ -25,7 +28,7 @@ from basketweave.plans.index import all_plans
 from basketweave.sources import folders
 from basketweave.sources.basket_files import read_baskets, write_baskets
 from basketweave.sources.count_files import read_counts
-from basketweave.sources.tables import read_parquet_or_table
+from basketweave.sources.tables import CountTable, read_parquet_or_table
 from basketweave.streaming.counts import start_pair_counts
 
 log = logging.getLogger("basketweave")
@@ -51,6 +54,12 @@ def _audit(args: Namespace) -> None:
     _print_rows(basket_files.audit_files(_session(), args.input).orderBy("file_name"))
 
 
+def _clean(args: Namespace) -> None:
+    """Write a line archive (Parquet) as basket files without re-sent lines, repeats or empty fields."""
+    with temporary_scratch(_session()):
+        basket_files.clean_files(_session().read.parquet(args.lines), args.output)
+
+
 def _pairs(args: Namespace) -> None:
     """Count basket files into a new result folder, in the pairs weighting."""
     basket_files.count_files(_session(), args.input, args.output, Weighting.PAIRS, args.files)
@@ -113,6 +122,28 @@ def _refresh_days(args: Namespace) -> None:
     print(json.dumps({"recounted": days}))
 
 
+def _move_window(args: Namespace) -> None:
+    """Start a table of pair counts over a range of order days, or move it to that range."""
+    table, baskets = CountTable(_session(), args.table), _session().read.parquet(args.baskets)
+    days = DayRange(date.fromisoformat(args.first_day), date.fromisoformat(args.last_day))
+    with temporary_scratch(_session()):
+        if table.exists:
+            move_window(table, baskets, days)
+        else:
+            start_window(baskets, args.table, days)
+
+
+def _apply_changes(args: Namespace) -> None:
+    """Apply corrections (Parquet) to a work folder's baskets and pair counts, loading the baskets at first."""
+    corrected = CorrectedBaskets(_session(), f"{args.work_folder}/baskets")
+    if not corrected.exists:
+        corrected.load(_session().read.parquet(args.baskets))
+    with temporary_scratch(_session()):
+        n_changed = corrected.apply(_session().read.parquet(args.changes))
+    follow_baskets(CountTable(_session(), f"{args.work_folder}/counts"), corrected, Weighting.PAIRS)
+    print(json.dumps({"changed_baskets": n_changed}))
+
+
 def _stream_counts(args: Namespace) -> None:
     """Keep a count table current from the basket files that land in a folder."""
     start_pair_counts(_session(), args.inbox, args.work_folder, args.weighting, args.interval).awaitTermination()
@@ -155,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     for flag, default in shape.items():
         generate.add_argument(flag, type=int, default=default, help="default: %(default)s")
     command("audit", _audit, "input")
+    command("clean", _clean, "lines", "output")
     for name, run in (("pairs", _pairs), ("stripes", _stripes)):
         command(name, run, "input", "output").add_argument(
             "--files", type=int, help="write this many files, sorted as a whole"
@@ -170,6 +202,8 @@ def _parser() -> argparse.ArgumentParser:
     command("orders-to-advice", _orders_to_advice, "entries", "work_folder")
     command("count-new-lines", _count_new_lines, "lines", "table")
     command("refresh-days", _refresh_days, "baskets", "table")
+    command("move-window", _move_window, "baskets", "table", "first_day", "last_day")
+    command("apply-changes", _apply_changes, "baskets", "changes", "work_folder")
     stream = command("stream-counts", _stream_counts, "inbox", "work_folder")
     stream.add_argument("--weighting", type=Weighting, choices=list(Weighting), default=Weighting.PAIRS)
     stream.add_argument("--interval", help='keep running and look for files this often, such as "1 minute"')

@@ -5,9 +5,12 @@ import json
 import pytest
 
 from basketweave.cli import main
-from basketweave.sources.tables import Table
+from basketweave.plans import sql_parts as sql
+from basketweave.plans.files import CLEAN_BASKET_FILES_SQL
+from basketweave.plans.upkeep import SLIDE_COUNT_WINDOW_SQL
+from basketweave.sources.tables import CountTable, Table
 from basketweave.streaming.counts import count_table
-from tests.helpers import as_counts, brute_counts, part_files, write_files
+from tests.helpers import as_counts, brute_counts, part_files, rows_of, sql_rows, write_files
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -55,6 +58,29 @@ def test_upkeep_commands_have_nothing_to_do_the_second_time(odd_warehouse, tmp_p
     assert second_time == [{"new_lines": 0}, {"recounted": []}]
 
 
+def test_clean_writes_the_repaired_lines(odd_warehouse, tmp_path):
+    assert main(["clean", f"{odd_warehouse}/basket_lines.parquet", f"{tmp_path}/out"]) == 0
+    expected = sql_rows(odd_warehouse, f"SELECT clean_text FROM ({CLEAN_BASKET_FILES_SQL})")
+    assert sorted((line,) for lines in part_files(tmp_path / "out") for line in lines) == expected
+
+
+def test_a_window_is_started_and_then_moved(spark, odd_warehouse, tmp_path):
+    for days in (("2025-03-03", "2025-03-30"), ("2025-03-10", "2025-04-06")):
+        assert main(["move-window", f"{odd_warehouse}/baskets.parquet", str(tmp_path), *days]) == 0
+    moved = f"SELECT item_a, item_b, new_cnt FROM ({SLIDE_COUNT_WINDOW_SQL}) WHERE new_cnt > 0"
+    assert rows_of(CountTable(spark, str(tmp_path)).read()) == sql_rows(odd_warehouse, moved)
+
+
+def test_applied_changes_leave_the_counts_of_a_recount(spark, odd_warehouse, tmp_path, capsys):
+    inputs = [f"{odd_warehouse}/{name}.parquet" for name in ("baskets", "basket_changes")]
+    for _ in range(2):
+        assert main(["apply-changes", *inputs, str(tmp_path)]) == 0
+    first, second = (run["changed_baskets"] for run in printed(capsys))
+    assert first > 0 == second
+    recount = sql_rows(odd_warehouse, sql.counts(sql.CORRECTED_ITEMS, "pairs_cnt"))
+    assert rows_of(CountTable(spark, f"{tmp_path}/counts").read()) == recount
+
+
 def test_plans_are_listed_and_run_by_name(spark, odd_warehouse, tmp_path, capsys):
     assert main(["plans"]) == 0 and "parts_ordered_together" in capsys.readouterr().out
     assert main(["run", "parts_ordered_together", odd_warehouse, f"{tmp_path}/out"]) == 0

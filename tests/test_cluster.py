@@ -1,5 +1,6 @@
 """The shared scratch space."""
 
+import tempfile
 from unittest.mock import Mock
 
 import pytest
@@ -26,6 +27,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster_session(None))
 
 
+def test_a_single_machine_without_the_setting_gets_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    session = cluster_session(None)
+    session.sparkContext.master = "local[2]"
+    folder = shared_folder(session)
+    assert folder.startswith(str(tmp_path))
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
 def test_materialized_rows_come_from_the_shared_folder(spark):
     stored, seen = materialize_measuring(spark.range(10), total=F.sum("id"))
     assert seen == {"total": 45}

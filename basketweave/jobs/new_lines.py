@@ -26,7 +26,7 @@ class LandedCounts(CountTable):
 
     KIND = "pair counts with landing times"
 
-    def _add_up(self, rows: DataFrame) -> DataFrame:
+    def _resolve(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*PAIR).agg(
             exact_sum("cnt").alias("cnt"),
             F.min("first_landed_at").alias("first_landed_at"),

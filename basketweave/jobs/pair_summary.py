@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import asdict
 from typing import Any
 
@@ -31,6 +30,5 @@ class PairSummary(Table):
         """``item_a, item_b, est_cnt`` for each different pair, never below its true count."""
         return self.sketch.estimate(self.read(), pairs)
 
-    def _combined(self, versions: Sequence[int]) -> DataFrame:
-        rows = super()._combined(versions)
-        return rows if len(versions) == 1 else self.sketch.merge(rows)
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        return self.sketch.merge(rows)

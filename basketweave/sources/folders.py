@@ -89,6 +89,12 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` from the root of its file system, with that system's scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def parent_of(spark: SparkSession, path: str) -> str:
     """The full path of the folder that holds ``path``."""
     file_system, location = _locate(spark, path)

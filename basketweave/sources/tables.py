@@ -36,6 +36,16 @@ class Table(VersionedFolder):
         """The current rows."""
         return self._combined(self.live_versions())
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows of a bucketed table whose bucket columns occur in ``keys``.
+
+        Only ``keys`` is shuffled or broadcast. The stored rows stream past it, and all others are dropped before
+        the versions are combined.
+        """
+        on = self.properties["bucket_by"]
+        wanted = keys.select(*on).hint("shuffle_hash")
+        return self._resolve(self.read_versions(self.live_versions()).join(wanted, on, "left_semi"))
+
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The current rows, or none with the columns of ``like`` if the table does not exist yet."""
         return self.read() if self.exists else like.limit(0)
@@ -63,8 +73,12 @@ class Table(VersionedFolder):
         self.replace(self.read())
 
     def _combined(self, versions: Sequence[int]) -> DataFrame:
-        """What consecutive live versions amount to together."""
-        return self.read_versions(versions).drop("version")
+        rows = self.read_versions(versions)
+        return rows.drop("version") if len(versions) == 1 else self._resolve(rows)
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        """What rows of consecutive live versions, each with its ``version``, amount to together."""
+        return rows.drop("version")
 
     def _live(self) -> list[list[int]]:
         """Each live version with the number of appends that it holds; 0 marks one that replaced the table."""
@@ -96,19 +110,15 @@ class KeyedTable(Table):
 
     KIND = "upserted rows"
 
-    def __init__(self, spark: SparkSession, path: str, key: str) -> None:
-        super().__init__(spark, path)
-        self.key = key
+    def __init__(self, spark: SparkSession, path: str, key: str | None = None) -> None:
+        super().__init__(spark, path, bucket_by=[key] if key else [])
+        if not self.properties["bucket_by"]:
+            raise ValueError("a new table needs a key")
+        (self.key,) = self.properties["bucket_by"]
 
-    def _combined(self, versions: Sequence[int]) -> DataFrame:
-        oldest = super()._combined(versions[:1])
-        if len(versions) == 1:
-            return oldest
-        # The oldest version is usually by far the largest, so it is only filtered, not ranked.
-        later = self.read_versions(versions[1:])
-        age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("version")))
-        newest = later.withColumn("age", age).where(F.col("age") == 1).drop("version", "age")
-        return newest.unionByName(oldest.join(later.select(self.key), self.key, "left_anti"))
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        newest = F.max("version").over(Window.partitionBy(self.key))
+        return rows.withColumn("_newest", newest).where("version = _newest").drop("version", "_newest")
 
 
 class CountTable(Table):
@@ -116,6 +126,9 @@ class CountTable(Table):
 
     KIND = "pair counts"
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, bucket_by=PAIR)
+
     def add(self, counts: DataFrame, weighting: Weighting, sides: Sides | None = None, **properties: Any) -> None:
         """Add ``counts``, one non-zero row per pair, to the table. Refuses another weighting."""
         self.require_weighting(weighting)
@@ -127,15 +140,7 @@ class CountTable(Table):
         if stored != weighting:
             raise ValueError(f"{self.path} holds {stored} counts, which do not add to {weighting} counts")
 
-    def read_pairs(self, pairs: DataFrame) -> DataFrame:
-        """The current counts of the given pairs only. Other pairs are dropped before any are added up."""
-        return self._add_up(self.read_versions(self.live_versions()).join(pairs.select(*PAIR), PAIR, "left_semi"))
-
-    def _combined(self, versions: Sequence[int]) -> DataFrame:
-        rows = super()._combined(versions)
-        return rows if len(versions) == 1 else self._add_up(rows)
-
-    def _add_up(self, rows: DataFrame) -> DataFrame:
+    def _resolve(self, rows: DataFrame) -> DataFrame:
         return merge_counts(rows).where(F.col("cnt") != 0)
 
 

@@ -1,37 +1,59 @@
 """A folder of numbered versions: what lets a job change stored data all at once or not at all.
 
 Each ``version=N`` folder is published whole by ``folders.new_folder`` and is never altered or deleted. So a
-DataFrame read earlier stays valid, and of two writers that race for one version, one fails.
+DataFrame read earlier stays valid, and of two writers that race for one version, one fails. The versions lie
+under ``_versions``, which plain Parquet readers skip: they would mix current rows with replaced ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketweave.sources import folders
+from basketweave.sources.buckets import read_bucketed, write_bucketed
 
 Sides = Mapping[str, DataFrame]
 
+VERSIONS = "_versions"
+
+
+def _version_folder(path: str, version: int) -> str:
+    return f"{path}/{VERSIONS}/version={version:010d}"
+
+
+def newest_version(spark: SparkSession, path: str) -> tuple[int, dict[str, Any]]:
+    """The number and properties of the last version at ``path``; -1 and none if there is no version."""
+    newest = folders.matching_names(spark, f"{path}/{VERSIONS}/version=*", last_only=True)
+    if not newest:
+        return -1, {}
+    version = int(newest[0].removeprefix("version="))
+    return version, folders.read_json(spark, f"{_version_folder(path, version)}/_properties.json")
+
 
 class VersionedFolder:
     """The versions that existed when it was opened, plus those published through this object.
 
     A version holds Parquet rows, any ``sides``, which are further named DataFrames, and small ``properties``,
     which later versions inherit. ``KIND`` names how the versions combine, so that none is read the wrong way.
+
+    With ``bucket_by``, a new folder hashes its rows by those columns into as many buckets as the session has
+    shuffle partitions. Every later version keeps that layout.
     """
 
     KIND = "versions"
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, bucket_by: Sequence[str] = ()) -> None:
         self.spark, self.path = spark, path
-        newest = folders.matching_names(spark, f"{path}/version=*", last_only=True)
-        self.version = int(newest[0].removeprefix("version=")) if newest else -1
-        self.properties: dict[str, Any] = self._properties_of(self.version) if newest else {"kind": self.KIND}
-        if self.properties["kind"] != self.KIND:
+        self.version, self.properties = newest_version(spark, path)
+        if not self.exists:
+            self.properties = {"kind": self.KIND, "bucket_by": list(bucket_by), "n_buckets": self._session_buckets()}
+        elif self.properties["kind"] != self.KIND:
             raise ValueError(f"{path} holds {self.properties['kind']}, not {self.KIND}")
 
     @property
@@ -52,12 +74,12 @@ class VersionedFolder:
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows just as these versions wrote them, each with its ``version``."""
-        reader = self.spark.read.schema(self.schema.add("version", "long")).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, versions))
+        parts = (self._read_version(v).withColumn("version", F.lit(v).cast("long")) for v in versions)
+        return reduce(DataFrame.unionByName, parts)
 
     def last_added(self) -> DataFrame:
         """The rows that the newest version wrote."""
-        return self.read_versions([self.version]).drop("version")
+        return self._read_version(self.version)
 
     def read_side(self, name: str, version: int | None = None) -> DataFrame:
         """The side output of that name that was stored last, or last as of ``version``."""
@@ -78,14 +100,26 @@ class VersionedFolder:
         properties = {**self.properties, **changed, "schema": rows.schema.jsonValue()}
         properties["sides"] = {**self.properties.get("sides", {}), **stored}
         with folders.new_folder(self.spark, self._folder(version)) as draft:
-            rows.write.parquet(draft, partitionBy=partition_by)
+            if properties["bucket_by"]:
+                write_bucketed(rows, draft, properties["bucket_by"], properties["n_buckets"])
+            else:
+                rows.write.parquet(draft, partitionBy=partition_by)
             for name, side in sides.items():
                 side.write.parquet(folders.side_path(draft, name))
             folders.write_json(self.spark, f"{draft}/_properties.json", properties)
         self.version, self.properties = version, properties
 
+    def _read_version(self, version: int) -> DataFrame:
+        folder = folders.full_path(self.spark, self._folder(version))
+        if keys := self.properties["bucket_by"]:
+            return read_bucketed(self.spark, folder, self.schema, keys, self.properties["n_buckets"])
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def _session_buckets(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version:010d}"
+        return _version_folder(self.path, version)
 
     def _properties_of(self, version: int) -> dict[str, Any]:
         return folders.read_json(self.spark, f"{self._folder(version)}/_properties.json")

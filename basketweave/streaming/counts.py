@@ -103,7 +103,7 @@ def start_advice_table(
         counts.add(count_weighted(batch, weighting), weighting, step=step)
         if lists.exists:
             touched = lists.read().join(holdings(batch).distinct(), "item", "left_semi")
-            lists.append(changed_lists(touched, counts.read_pairs(counts.last_added()), k), step=step)
+            lists.append(changed_lists(touched, counts.read_matching(counts.last_added()), k), step=step)
         else:
             lists.append(best_neighbors(both_ways(counts.read()), k=k), step=step)
 

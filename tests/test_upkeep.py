@@ -169,7 +169,7 @@ def test_counts_catch_up_after_a_stop_between_the_two_tables(spark, tmp_path):
         return correct_counts(counts, baskets, feed)
 
     CorrectedBaskets(spark, f"{tmp_path}/baskets").load(baskets_of(spark, "ab", "cd", "ab"))
-    with stopped_before_publishing("counts/version=0000000001"):
+    with stopped_before_publishing("counts/_versions/version=0000000001"):
         run()
     run()
     before = snapshot(tmp_path)

@@ -39,4 +39,6 @@ def read_bucketed(spark: SparkSession, path: str, schema: StructType, keys: Sequ
             f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
             f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {n_buckets} BUCKETS LOCATION '{location}'"
         )
-        return spark.table(name)
+        # Spark 4.1 takes a union of bare columnar scans to be bucketed but does not line their buckets up, which
+        # gives wrong sums and joins. Any filter makes it use the row-wise union, which does.
+        return spark.table(name).where(f"`{keys[0]}` IS NULL OR `{keys[0]}` IS NOT NULL")

@@ -1,9 +1,9 @@
 """A text classifier of Naive Bayes support vectors (Wang and Manning, 2012).
 
-A text is the set of its hashed token unigrams and bigrams. Each indicator is scaled by the log of the ratio of its
-counts in the two classes, the vector is brought to unit length, and a linear hinge-loss model is fitted to those
-vectors by dual coordinate descent (Hsieh et al., 2008). A sigmoid, fitted on rows set aside, turns margins into
-probabilities.
+A text is the set of the hashed unigrams and bigrams of its tokens and of their shapes. Each indicator is scaled by
+the log of the ratio of its counts in the two classes, the vector is brought to unit length, and a linear hinge-loss
+model is fitted to those vectors by dual coordinate descent (Hsieh et al., 2008). A sigmoid, fitted on rows set
+aside, turns margins into probabilities.
 
 The counts and the sigmoid use all their rows. Only the descent, which is sequential, runs on a bounded sample.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from string import punctuation
+from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ FEATURE_BITS = 18
 N_FEATURES = 1 << FEATURE_BITS
 # About 5,000 web pages, or 20 MB, for each class.
 SAMPLE_INDICATORS = 5_000_000
+# Occurrences added to each feature, shared between the classes by their size.
+SMOOTHING = 10
 CALIBRATION_SHARE = 0.1
 MAX_EPOCHS = 50
 TOLERANCE = 0.05
@@ -39,14 +41,22 @@ PRIOR_SIGMOID = (4.0, 0.0)
 MARGIN_RANGE = 10.0
 
 SPACE, LETTER, MARK = range(3)
-BYTE_KINDS = np.array(
-    [SPACE if char in WHITESPACE else MARK if char in punctuation else LETTER for char in map(chr, range(256))], np.uint8
-)
+BYTE_KINDS = np.full(256, LETTER, np.uint8)
+BYTE_KINDS[list(WHITESPACE.encode())], BYTE_KINDS[list(punctuation.encode())] = SPACE, MARK
+# In a token's shape, punctuation stands for itself, "A" for capitals, "0" for digits and "a" for all else.
+BYTE_SHAPES = np.where(BYTE_KINDS == MARK, np.arange(256), ord("a"))
+BYTE_SHAPES[list(ascii_uppercase.encode())], BYTE_SHAPES[list(digits.encode())] = ord("A"), ord("0")
+LONGEST_SHAPE = 16
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def indicators(texts: pa.Array) -> pa.ListArray:
-    """Each text's different features. A token is a run of ASCII punctuation or of other visible characters."""
+    """Each text's different features.
+
+    A token is a run of ASCII punctuation or of other visible characters. Its shape is its length and the classes
+    of its first and last byte or, if it echoes the token before, the number of echoes so far. Shapes show layout,
+    shouting and stuffing even among words that were never seen.
+    """
     data, offsets = flat_bytes(texts)
     kinds = BYTE_KINDS[data]
     is_edge = np.ones(len(data) + 1, bool)
@@ -55,15 +65,19 @@ def indicators(texts: pa.Array) -> pa.ListArray:
     edges = np.flatnonzero(is_edge)
     runs = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
     is_token = kinds[edges[:-1]] != SPACE
-    tokens = runs.filter(is_token).dictionary_encode()
-    owners = np.searchsorted(offsets, edges[:-1][is_token], side="right") - 1
+    tokens, starts, ends = runs.filter(is_token).dictionary_encode(), edges[:-1][is_token], edges[1:][is_token]
+    owners = np.searchsorted(offsets, starts, side="right") - 1
 
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    unigrams = hashes[tokens.indices.to_numpy()]
+    shapes = BYTE_SHAPES[data[starts]] << 16 | BYTE_SHAPES[data[ends - 1]] << 8 | (ends - starts).clip(0, LONGEST_SHAPE)
+    codes, places = tokens.indices.to_numpy(), np.arange(len(owners))
+    is_new = (np.diff(codes, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0)
+    echoes = (places - np.maximum.accumulate(places * is_new)).clip(0, LONGEST_SHAPE)
+    unigrams = np.stack([hashes[codes], np.where(is_new, shapes, echoes).astype(np.uint64) * ODD_MULTIPLIER])
     adjacent = np.flatnonzero(owners[1:] == owners[:-1])
-    grams = np.concatenate([unigrams, unigrams[adjacent] * ODD_MULTIPLIER + unigrams[adjacent + 1]])
-    features = (grams >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
-    cells = np.sort(np.concatenate([owners, owners[adjacent]]) * N_FEATURES + features)
+    grams = np.hstack([unigrams, unigrams[:, adjacent] * ODD_MULTIPLIER + unigrams[:, adjacent + 1]])
+    features = (grams >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+    cells = np.sort(np.concatenate([owners, owners[adjacent]]) * N_FEATURES + features, axis=None)
     cells = cells[np.diff(cells, prepend=-1) > 0]
     return lists_by_owner(pa.array(cells & (N_FEATURES - 1), pa.int32()), cells >> FEATURE_BITS, len(texts))
 
@@ -136,6 +150,12 @@ def _class_counts(examples: DataFrame) -> np.ndarray:
     return counts
 
 
+def _log_count_ratios(counts: np.ndarray) -> np.ndarray:
+    """Both classes' frequencies get the same smoothing, so an unseen feature is neutral however unequal they are."""
+    positive, negative = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1) + SMOOTHING / max(counts.sum(), 1)
+    return np.log(positive / negative).astype(np.float32)
+
+
 def _fit_weights(sample: DataFrame, ratios: np.ndarray, cost: float) -> np.ndarray:
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors, signs = [], []
@@ -186,9 +206,7 @@ def train_quality_model(
     examples = _examples(docs, labels, label)
     is_for_fitting = F.col("draw") < 1 - CALIBRATION_SHARE
     counts = _class_counts(examples.where(is_for_fitting))
-    positive, negative = (counts + 1) / (counts + 1).sum(axis=1, keepdims=True)
-    ratios = np.where(counts.any(axis=0), np.log(positive / negative), 0.0).astype(np.float32)
-
+    ratios = _log_count_ratios(counts)
     shares = (1 - CALIBRATION_SHARE) * sample_indicators / np.maximum(counts.sum(axis=1), sample_indicators)
     sample = examples.where(F.col("draw") < F.when(F.col("sign") > 0, float(shares[0])).otherwise(float(shares[1])))
     weights = _fit_weights(sample, ratios, cost)

@@ -101,17 +101,6 @@ def task_count(spark: SparkSession) -> int:
     return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def fills_cluster(rows: DataFrame) -> bool:
-    """Whether ``rows`` come from enough files to give every core one without a shuffle."""
-    # The JVM-side list is only measured; fetching its names one by one would take minutes on a large table.
-    return len(rows._jdf.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal ``rows`` out evenly, ahead of a step that makes far more rows than it reads."""
     return rows.repartition(task_count(rows.sparkSession))
-
-
-def spread_if_few_files(rows: DataFrame) -> DataFrame:
-    """``spread`` an input that would leave cores idle. A large table is left where it is."""
-    return rows if fills_cluster(rows) else spread(rows)

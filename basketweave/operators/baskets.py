@@ -65,6 +65,13 @@ def keep_items(baskets: DataFrame, wanted: DataFrame) -> DataFrame:
     return kept.groupBy("basket_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
 
 
+def basket_fingerprint(chosen: Column | None = None) -> Column:
+    """An aggregate that changes when one of the ``chosen`` baskets, by default all, comes, goes or is amended."""
+    code = F.xxhash64("basket_id", "items").cast("decimal(38, 0)")
+    code = code if chosen is None else F.when(chosen, code)
+    return F.concat_ws(":", F.count(code), F.sum(code))
+
+
 def flatten_baskets(baskets: DataFrame, *keep: str) -> DataFrame:
     """Baskets in flat columns, for reports: the columns to ``keep``, ``n_items``, and ``items`` as text."""
     return baskets.select(*keep, length_of(item_list()).alias("n_items"), joined(item_list()).alias("items"))

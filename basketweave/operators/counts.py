@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.weights import Weighting, exact_sum
-from basketweave.operators.pairs import item_pairs, tallied_pairs, tallied_pairs_with
+from basketweave.operators.baskets import parse_baskets
+from basketweave.operators.pairs import is_long_line, item_pairs, tallied_pairs, tallied_pairs_with
 
 PAIR = ["item_a", "item_b"]
 
@@ -19,10 +20,17 @@ def sum_pairs(pairs: DataFrame, weighting: Weighting, per: Sequence[str] = ()) -
     return pairs.groupBy(*per, *PAIR).agg(Weighting(weighting).total().alias("cnt"))
 
 
-def count_weighted(baskets: DataFrame, weighting: Weighting, per: Sequence[str] = ()) -> DataFrame:
+def count_weighted(
+    baskets: DataFrame, weighting: Weighting, per: Sequence[str] = (), is_long: Column | None = None
+) -> DataFrame:
     """The counts of ``baskets`` in any weighting, separately for each value of the columns ``per``."""
     expand = item_pairs if weighting == Weighting.BASKETS else tallied_pairs
-    return sum_pairs(expand(baskets.select(*per, "items")), weighting, per)
+    return sum_pairs(expand(baskets, is_long), weighting, per)
+
+
+def count_text(lines: DataFrame, weighting: Weighting, col: str = "line_text") -> DataFrame:
+    """The counts of baskets that are still text lines."""
+    return count_weighted(parse_baskets(lines, col), weighting, is_long=is_long_line(col))
 
 
 def count_pairs(baskets: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -16,7 +16,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.cluster import materialize, spread_if_few_files
+from basketweave.cluster import materialize, spread
 from basketweave.functions.items import item_set
 from basketweave.operators.skew import lookup
 
@@ -97,4 +97,4 @@ def _signatures(sets: DataFrame, min_jaccard: Fraction, as_larger: bool) -> Data
         F.coalesce(F.get(by_size, size), singles),
         lambda positions: F.xxhash64(F.transform(positions, lambda position: F.col("items")[position])),
     )
-    return spread_if_few_files(sets).select("basket_id", size.alias("size"), F.explode(signatures).alias("signature"))
+    return spread(sets).select("basket_id", size.alias("size"), F.explode(signatures).alias("signature"))

@@ -1,10 +1,13 @@
 """Finding the items that occur together in a basket.
 
 Pairs are formed inside the basket's row, never by a self-join, so a best seller is not a hot key. Repeats are
-tallied first, so a basket costs one row per pair that it really adds to. A long basket is cut into strips of
-``STRIP_WIDTH`` items, which different tasks pair with the items after them. Nothing is capped.
+tallied first, so a basket costs one row per pair that it really adds to. Ordinary baskets are paired where they
+lie. A long one is cut into strips of ``STRIP_WIDTH`` items, which different tasks pair with the items after them.
+Nothing is capped.
 
-Each function carries the basket's other columns along; those that go unused are pruned from the scan.
+Each function carries the basket's other columns along; those that go unused are pruned from the scan. Where one
+takes ``is_long``, that is a cheaper way to tell the long baskets than measuring ``items``, such as the length of
+an unsplit line or a partition column. It decides only where a basket is paired, never what comes out.
 """
 
 from __future__ import annotations
@@ -14,38 +17,46 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.cluster import fills_cluster, materialize, spread
+from basketweave.cluster import materialize, spread
 from basketweave.functions.items import item_set, tally
 from basketweave.functions.nulls import filled
 from basketweave.functions.weights import POSITION_PAIR_WEIGHT
 from basketweave.operators.skew import lookup
 
 STRIP_WIDTH = 128
+# A longer basket makes over 500 pairs, beside which moving it costs nothing.
+LONG_BASKET_ITEMS = 32
+LONG_LINE_BYTES = 320
 
 
-def _in_strips(baskets: DataFrame, elements: Column) -> DataFrame:
-    """Repeat each basket once per strip of its ``elements``, which derive from ``items``, adding ``_start``.
+def is_long_line(line: str = "line_text") -> Column:
+    """An ``is_long`` for parsed text lines. Each line is then split once, by the side that pairs it."""
+    return F.octet_length(line) > LONG_LINE_BYTES
 
-    The strips of long baskets are dealt out to different tasks. Ordinary baskets stay where they are, unless
-    the input has too few files to keep the cluster busy.
+
+def _in_strips(baskets: DataFrame, elements: Column, is_long: Column | None = None) -> DataFrame:
+    """Repeat each basket once per strip of its ``elements``, which derive from ``items``.
+
+    A strip is ``_width`` elements from ``_start``. An ordinary basket is one strip and is not shuffled.
     """
-    is_long = F.size("items") > STRIP_WIDTH
-    last_start = F.greatest(F.when(is_long, F.size(elements)), F.lit(1))
-    starts = F.explode(F.sequence(F.lit(1), last_start, F.lit(STRIP_WIDTH)))
-    if not fills_cluster(baskets):
-        return spread(baskets.withColumn("_start", starts))
-    ordinary = baskets.where(~is_long).withColumn("_start", F.lit(1))
-    return ordinary.unionByName(spread(baskets.where(is_long).withColumn("_start", starts)))
+    is_long = F.size("items") > LONG_BASKET_ITEMS if is_long is None else is_long.eqNullSafe(True)
+    starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size(elements), F.lit(1)), F.lit(STRIP_WIDTH)))
+    whole = baskets.where(~is_long).withColumns({"_start": F.lit(1), "_width": F.size("items")})
+    strips = spread(baskets.where(is_long).withColumn("_start", starts))
+    return whole.unionByName(strips.withColumn("_width", F.lit(STRIP_WIDTH)))
 
 
 def with_each_item(baskets: DataFrame) -> DataFrame:
     """Repeat each whole basket once per ``item`` in it. A long basket's rows are made by several tasks."""
-    item = F.explode(F.slice("items", F.col("_start"), STRIP_WIDTH))
-    return _in_strips(baskets, F.col("items")).withColumn("item", item).drop("_start")
+    item = F.explode(F.slice("items", "_start", "_width"))
+    return _in_strips(baskets, F.col("items")).withColumn("item", item).drop("_start", "_width")
 
 
 def with_later_elements(
-    baskets: DataFrame, elements: Column, select: Callable[[Column, Column], list[Column]]
+    baskets: DataFrame,
+    elements: Column,
+    select: Callable[[Column, Column], list[Column]],
+    is_long: Column | None = None,
 ) -> DataFrame:
     """Take each of the ``elements`` of every basket of two or more items together with those after it.
 
@@ -54,23 +65,25 @@ def with_later_elements(
     """
     others = [name for name in baskets.columns if name != "items"]
     return (
-        _in_strips(baskets.where("size(items) >= 2"), elements)
-        .select(*others, F.slice(elements, F.col("_start"), F.size("items")).alias("_rest"))
-        .selectExpr("*", f"posexplode(slice(_rest, 1, {STRIP_WIDTH})) AS (_index, _element)")
+        _in_strips(baskets.where("size(items) >= 2"), elements, is_long)
+        .select(*others, "_width", F.slice(elements, F.col("_start"), F.size("items")).alias("_rest"))
+        .selectExpr("*", "posexplode(slice(_rest, 1, _width)) AS (_index, _element)")
         .select(*others, *select(F.col("_element"), F.expr("slice(_rest, _index + 2, size(_rest))")))
     )
 
 
-def item_pairs(baskets: DataFrame) -> DataFrame:
+def item_pairs(baskets: DataFrame, is_long: Column | None = None) -> DataFrame:
     """One row per basket and two different items in it: ``item_a < item_b``."""
-    return with_later_elements(
-        baskets, F.sort_array(item_set()), lambda item, later: [item.alias("item_a"), F.explode(later).alias("item_b")]
-    )
+
+    def pair(item: Column, later: Column) -> list[Column]:
+        return [item.alias("item_a"), F.explode(later).alias("item_b")]
+
+    return with_later_elements(baskets, F.sort_array(item_set()), pair, is_long)
 
 
-def tallied_pairs(baskets: DataFrame) -> DataFrame:
+def tallied_pairs(baskets: DataFrame, is_long: Column | None = None) -> DataFrame:
     """``item_pairs`` with ``m_a`` and ``m_b``, the two items' occurrences in the basket."""
-    return with_later_elements(baskets, tally(), _pair_tallies)
+    return with_later_elements(baskets, tally(), _pair_tallies, is_long)
 
 
 def line_pairs(lines: DataFrame, amount: Column | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.cluster import materialize, materialize_measuring, spread_if_few_files
+from basketweave.cluster import materialize, materialize_measuring, spread
 from basketweave.functions.items import item_set
 from basketweave.functions.nulls import filled
 from basketweave.operators.baskets import holdings, item_support, keep_items
@@ -99,9 +99,9 @@ def purchase_sequences(baskets: DataFrame, min_count: int = 5, min_share: Fracti
     dated = baskets.where(filled("shopper_id", "ordered_at")).where(F.size(item_set()) > 0)
     needed = _threshold(dated.select("shopper_id").distinct().count(), min_count, min_share)
 
-    purchases = holdings(spread_if_few_files(dated), "shopper_id", "ordered_at")
+    purchases = holdings(dated, "shopper_id", "ordered_at")
     histories = _histories(purchases, needed)
-    steps = spread_if_few_files(histories).select("*", _each_span("first_item")).select("*", _each_span("second_item"))
+    steps = spread(histories).select("*", _each_span("first_item")).select("*", _each_span("second_item"))
     in_order = steps.where(F.col("first_item_from") < F.col("second_item_until"))
     twos = materialize(_frequent(in_order, SEQUENCE[:2], needed))
     threes = _frequent(_third_steps(purchases, histories, twos), SEQUENCE, needed)

@@ -1,4 +1,4 @@
-"""Stripes: an item's row of the co-occurrence matrix, as a map from each greater item to a count."""
+"""Stripes: an item's row of the co-occurrence matrix, which gives a count for each greater item."""
 
 from __future__ import annotations
 
@@ -11,8 +11,6 @@ from basketweave.operators.baskets import filter_baskets
 from basketweave.operators.pairs import with_later_elements
 from basketweave.operators.skew import lookup
 
-PARTNERS_PER_MAP = 10_000
-
 
 def basket_stripes(baskets: DataFrame) -> DataFrame:
     """``basket_id, item, stripe`` for each different item of every basket with two or more items.
@@ -31,32 +29,22 @@ def stripe_entries(stripes: DataFrame) -> DataFrame:
     return stripes.select("*", F.explode_outer("stripe").alias("partner", "cnt")).drop("stripe")
 
 
-def merged_stripe_entries(stripes: DataFrame) -> DataFrame:
-    """Each item's stripes added up entry by entry: ``item, partner, cnt, n_partners``.
-
-    An item whose stripes are all empty keeps one row, with null ``partner`` and ``cnt``.
-    """
-    sums = materialize(stripe_entries(stripes).groupBy("item", "partner").agg(F.sum("cnt").alias("cnt")))
-    sizes = sums.groupBy("item").agg(F.count("partner").alias("n_partners"))
-    return lookup(sums, sizes, "item").where(F.col("partner").isNotNull() | (F.col("n_partners") == 0))
+def sum_stripes(stripes: DataFrame) -> DataFrame:
+    """The ``stripe_entries`` of all baskets, added up to one ``item, partner, cnt`` row each."""
+    return stripe_entries(stripes).groupBy("item", "partner").agg(F.sum("cnt").alias("cnt"))
 
 
-def merge_stripes(stripes: DataFrame, partners_per_map: int = PARTNERS_PER_MAP) -> DataFrame:
-    """Each item's stripes added up into ``item, stripe``.
+def merge_stripes(stripes: DataFrame) -> DataFrame:
+    """Each item's one whole stripe, as a row per entry: ``item, partner, cnt, n_partners``.
 
-    A best seller's stripe spans the catalogue, so one with more than ``partners_per_map`` entries comes as
-    several rows of about that size. Their maps share no key and together hold the whole stripe.
+    A best seller's stripe spans the catalogue, so it is never gathered into a map. An item whose stripes are all
+    empty keeps one row, with null ``partner`` and ``cnt``.
     """
-    n_maps = F.greatest(F.ceil(F.col("n_partners") / partners_per_map), F.lit(1))
-    entry = F.when(F.col("partner").isNotNull(), F.struct("partner", "cnt"))
-    return (
-        merged_stripe_entries(stripes)
-        .groupBy("item", F.pmod(F.xxhash64("partner"), n_maps))
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("stripe"))
-        .select("item", "stripe")
-    )
+    sums = materialize(sum_stripes(stripes))
+    sizes = sums.groupBy("item").agg(F.count("partner").alias("n_partners"))
+    return lookup(sums, sizes, "item").where(F.col("partner").isNotNull() | (F.col("n_partners") == 0))
 
 
-def flatten_stripes(stripes: DataFrame) -> DataFrame:
-    """Merged stripes as counts. Empty stripes give no row."""
-    return stripes.select(F.col("item").alias("item_a"), F.explode("stripe").alias("item_b", "cnt"))
+def flatten_stripes(entries: DataFrame) -> DataFrame:
+    """The rows of ``merge_stripes`` or ``sum_stripes`` as counts. Empty stripes give no row."""
+    return entries.where(F.col("partner").isNotNull()).select("item", "partner", "cnt").toDF("item_a", "item_b", "cnt")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketweave.cluster import materialize_measuring, spread_if_few_files
+from basketweave.cluster import materialize_measuring
 from basketweave.functions.items import tally
 from basketweave.functions.nulls import filled
 from basketweave.functions.weights import Weighting
@@ -46,7 +46,7 @@ def count_renamed(baskets: DataFrame, names: DataFrame, weighting: Weighting = W
 
     Items are renamed before they are paired, which joins far fewer rows than renaming the pairs would.
     """
-    lines = spread_if_few_files(baskets).select("basket_id", F.inline(tally()))
+    lines = baskets.select("basket_id", F.inline(tally()))
     named = lookup(lines, names.select("item", "final_name"), "item", "left")
     renamed = named.withColumn("item", F.coalesce("final_name", "item"))
     return sum_pairs(line_pairs(renamed, F.col("n")), weighting)

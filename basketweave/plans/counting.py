@@ -104,7 +104,7 @@ BASKET_STRIPES_SQL = f"""
 
 def merge_stripes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's stripe over all baskets, one row per entry, with the stripe's length."""
-    return stripes.merged_stripe_entries(stripes.basket_stripes(read_table(spark, data_dir, "baskets")))
+    return stripes.merge_stripes(stripes.basket_stripes(read_table(spark, data_dir, "baskets")))
 
 
 MERGE_STRIPES_SQL = f"""
@@ -113,9 +113,8 @@ MERGE_STRIPES_SQL = f"""
 
 
 def flatten_stripes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged stripes, built as maps, unnested into the count table of the stripes weighting."""
-    merged = stripes.merge_stripes(stripes.basket_stripes(read_table(spark, data_dir, "baskets")))
-    return stripes.flatten_stripes(merged)
+    """The baskets' stripes, added up and unnested into the count table of the stripes weighting."""
+    return stripes.flatten_stripes(stripes.sum_stripes(stripes.basket_stripes(read_table(spark, data_dir, "baskets"))))
 
 
 FLATTEN_STRIPES_SQL = sql.STRIPES_COUNTS

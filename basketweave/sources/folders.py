@@ -34,11 +34,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the job that wrote ``folder`` finished."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The length of all files under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Refuse an output path that is taken."""
     if exists(spark, path):

@@ -1,43 +1,79 @@
 """Text files as tables of lines, and back.
 
-A file is either a plain file or, when it is too large for one task to write, a folder ``file_name=NAME`` of
-pieces whose names sort in reading order. ``read_lines`` treats both alike.
+A file is either a plain file or, when it may be too large for one task to write, a folder ``file_name=NAME`` of
+numbered pieces ``piece=N``. ``read_lines`` treats both alike.
+
+Readers take U+FEFF at the start of a file or piece for a byte-order mark. The writers here therefore put a mark in
+front of a first line that really begins with that character.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketweave.sources import folders
 
+BYTE_ORDER_MARK = "\ufeff"
+PIECE_BITS = 20
 
-def read_lines(spark: SparkSession, path: str, name_prefix: str = "") -> DataFrame:
-    """The lines of a file, folder or glob: ``file_name, position, line_text``.
 
-    ``position`` sorts the lines of a file in file order, however many splits it is read in. Files whose name
-    does not start with ``name_prefix`` are never opened.
-    """
-    piece = F.col("_metadata.file_name")
+def _scan(spark: SparkSession, path: str, file_format: str, schema: str, **options: str) -> DataFrame:
+    """Rows of ``schema`` with their ``file_name``, which is relative to the folder searched, and their ``piece``."""
+    reader = spark.read.format(file_format).options(**options)
     if folders.matching_names(spark, f"{path}/file_name=*", last_only=True):
-        lines = spark.read.schema("value string, file_name string").text(path)
-        file_name = F.col("file_name")
-    else:
-        lines = spark.read.text(path)
-        # Spark gives the name as it stands in a URI, where, unlike in a form, a plus is not a space.
-        file_name = F.url_decode(F.replace(piece, F.lit("+"), F.lit("%2B")))
+        return reader.schema(f"{schema}, file_name string, piece bigint").load(path)
+    fixed_part, *pattern = re.split(r"(?<!\\)[*?\[{]", folders.full_path(spark, path), maxsplit=1)
+    n_outer = len(re.findall("/+", fixed_part)) + (not pattern and folders.is_folder(spark, path))
+    relative = F.regexp_replace("_metadata.file_path", f"^(?:[^/]*/++){{{n_outer}}}", "")
+    # Spark gives the path as a URI, where, unlike in a form, a plus is not a space.
+    file_name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    return reader.schema(schema).load(path).withColumns({"file_name": file_name, "piece": F.lit(0).cast("long")})
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, n_bytes, modified_at`` without opening any file. The time is that of a file's oldest piece."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    pieces = _scan(spark, path, "binaryFile", schema).groupBy("file_name")
+    return pieces.agg(F.sum("length").alias("n_bytes"), F.min("modificationTime").alias("modified_at"))
+
+
+def read_lines(
+    spark: SparkSession, path: str, name_prefix: str = "", modified_since: Column | None = None, **options: str
+) -> DataFrame:
+    """The lines of a file, folder or glob: ``file_name, position, line_text``, and their piece's ``piece_bytes``.
+
+    ``file_name`` is the path from the folder, or from where the glob starts, so namesakes stay apart. ``position``
+    sorts the lines of a file in file order, however many splits it is read in. Files whose bare name does not start
+    with ``name_prefix``, or that were last written before ``modified_since``, are never opened.
+    """
+    lines = _scan(spark, path, "text", "value string", **options)
+    if name_prefix:
+        lines = lines.where(F.substring_index("file_name", "/", -1).startswith(name_prefix))
+    if modified_since is not None:
+        lines = lines.where(F.col("_metadata.file_modification_time") >= modified_since)
     position = F.struct(
-        F.length(piece).alias("piece_name_length"),
-        piece.alias("piece"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    return lines.where(file_name.startswith(name_prefix)).select(
-        file_name.alias("file_name"), position.alias("position"), F.col("value").alias("line_text")
+        "piece", F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row")
     )
+    piece_bytes = F.col("_metadata.file_size").alias("piece_bytes")
+    return lines.select("file_name", position.alias("position"), F.col("value").alias("line_text"), piece_bytes)
+
+
+def _marked(line: Column, is_first: Column) -> Column:
+    return F.when(is_first & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+
+
+def _is_first_of_task() -> Column:
+    return F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+
+
+def _write_text(rows: DataFrame, path: str, levels: Sequence[str] = ()) -> None:
+    """Write one file per task and value of ``levels``, so that it is known which lines come first."""
+    rows.write.option("maxRecordsPerFile", 0).partitionBy(*levels).text(path)
 
 
 def write_lines(
@@ -59,7 +95,8 @@ def write_lines(
     routed = rows.withColumn("set_aside", F.coalesce(set_aside, F.lit(True))).sortWithinPartitions("set_aside", *order)
     parent = folders.parent_of(spark, path)
     with folders.new_folder(spark, path, overwrite) as draft, folders.workspace(spark, parent) as work:
-        routed.select("set_aside", text.alias("value")).write.partitionBy("set_aside").text(work)
+        texts = routed.select("set_aside", text.alias("value"))
+        _write_text(texts.withColumn("value", _marked(F.col("value"), _is_first_of_task())), work, ["set_aside"])
         for route, target in (("false", draft), ("true", folders.side_path(draft, side_name))):
             folders.make_folder(spark, f"{work}/set_aside={route}")
             folders.move(spark, f"{work}/set_aside={route}", target)
@@ -72,18 +109,20 @@ def read_set_aside(spark: SparkSession, path: str, side_name: str, schema: str)
 
 def unpack_lines(lines: DataFrame, path: str) -> str:
     """Write an archive of lines as text files at ``path``, for jobs to which files and order don't matter."""
-    lines.select("line_text").write.text(path)
+    _write_text(lines.select(_marked(F.col("line_text"), _is_first_of_task()).alias("value")), path)
     return path
 
 
 def restore_files(lines: DataFrame, path: str, levels: Sequence[str] = ("file_name",)) -> str:
     """Write an archive of lines (``file_name, line_no, line_text``) back to its files, under ``path``.
 
-    A long file is written by many tasks, each adding one piece.
+    A long file is written by many tasks, each adding pieces of up to ``2 ** PIECE_BITS`` lines.
     """
-    order = [*levels, "line_no"]
-    pieces = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    pieces.select(*levels, "line_text").write.partitionBy(*levels).text(path)
+    levels = [*levels, "piece"]
+    is_first = F.row_number().over(Window.partitionBy(*levels).orderBy("line_no")) == 1
+    pieces = lines.withColumn("piece", F.shiftright("line_no", PIECE_BITS))
+    texts = pieces.withColumn("value", _marked(F.col("line_text"), is_first)).sortWithinPartitions(*levels, "line_no")
+    _write_text(texts.select(*levels, "value"), path, levels)
     return path
 
 

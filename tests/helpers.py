@@ -12,7 +12,7 @@ import duckdb
 import pytest
 
 from basketweave.sources import folders
-from basketweave.sources.warehouse import SCHEMAS, table_path
+from basketweave.sources.warehouse import SCHEMAS
 
 
 def at(text):
@@ -68,8 +68,8 @@ def brute_counts(item_lists, weighting="pairs"):
 
 def run_sql(data_dir, query):
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
+        for file in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(file)).create_view(file.stem)
         return database.sql(query).to_arrow_table()
 
 
@@ -114,6 +114,29 @@ def final_plan(frame):
     return physical_plan(frame).split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_plans(spark):
+    """Yield a list that, when the block ends, holds the physical plan of every statement that ran in it."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def last_id():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        n_known = history.executionsCount()
+        return history.executionsList(n_known - 1, 1).head().executionId() if n_known else -1
+
+    plans, before = [], last_id()
+    yield plans
+    runs = (history.execution(number) for number in range(before + 1, last_id() + 1))
+    plans += [run.get().physicalPlanDescription() for run in runs if run.isDefined()]
+
+
+def shuffled_bytes(spark):
+    """All bytes that the session has written to shuffles so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 @contextmanager
 def configured(spark, settings):
     before = {key: spark.conf.get(key) for key in settings}

@@ -12,11 +12,24 @@ from basketweave.jobs import basket_files as jobs
 from basketweave.jobs.result_folders import advise, import_counts
 from basketweave.operators.counts import count_pairs, count_stripes
 from basketweave.operators.recommend import recommend, recommend_per_group
+from basketweave.plans.index import all_plans, sql_definition
+from basketweave.sources import text_files
 from basketweave.sources.basket_files import read_baskets, read_refused_baskets, write_baskets
 from basketweave.sources.count_files import read_counts, read_quarantined_pairs, write_counts
 from basketweave.sources.generator import generate_baskets
 from basketweave.sources.text_files import read_lines, restore_files
-from tests.helpers import as_counts, baskets_of, configured, counts_of, part_files, rows_of, snapshot, write_files
+from tests.helpers import (
+    as_counts,
+    baskets_of,
+    configured,
+    counts_of,
+    part_files,
+    rows_of,
+    snapshot,
+    sql_rows,
+    write_files,
+)
+from tests.warehouses import empty_tables, write_warehouse
 
 RESULT_FILES = {
     "part-r-00000": "item1 item2\t6\nitem1 item4\t4\nitem1 item3\t4\nitem10 item2\t20\n",
@@ -157,12 +170,12 @@ def test_the_audit_finds_the_first_offender_of_a_file_read_in_splits(spark, tmp_
     assert rows_of(jobs.audit_duplicates(spark, str(tmp_path / "clean"))) == [(False, 0, None)]
 
 
-def test_a_file_restored_in_pieces_reads_back_in_order(spark, tmp_path):
+def test_a_file_restored_in_pieces_reads_back_in_order(spark, tmp_path, monkeypatch):
     shuffled = spark.range(2000).orderBy(F.hash("id"))
     archive = shuffled.selectExpr("'007' AS file_name", "id AS line_no", "string(id) AS line_text")
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        path = restore_files(archive, str(tmp_path / "files"))
-    assert len(part_files(tmp_path / "files/file_name=007")) > 1
+    monkeypatch.setattr(text_files, "PIECE_BITS", 7)
+    path = restore_files(archive, str(tmp_path / "files"))
+    assert len(list(tmp_path.glob("files/file_name=007/*/part-*"))) == 16
     lines = read_lines(spark, path).orderBy("position").select("file_name", "line_text")
     assert lines.collect() == [("007", str(n)) for n in range(2000)]
 
@@ -209,3 +222,29 @@ def test_generated_baskets_can_exhaust_a_small_vocabulary(spark):
 def test_generated_baskets_depend_only_on_seed_and_id(spark):
     first = rows_of(generate_baskets(spark, 50))
     assert rows_of(generate_baskets(spark, 500))[:50] == first != rows_of(generate_baskets(spark, 50, seed=1))
+
+
+def test_files_of_one_name_get_separate_audit_rows(spark, tmp_path):
+    write_files(tmp_path, {"d1/orders.txt": "1|a|b\n", "d2/orders.txt": "1|a|a\n"})
+    for pattern in ("d*/orders.txt", "{d1,d2}"):
+        audit = jobs.audit_files(spark, f"{tmp_path}/{pattern}").select("file_name", "has_duplicates")
+        assert rows_of(audit) == [("d1/orders.txt", False), ("d2/orders.txt", True)]
+    assert jobs.audit_files(spark, f"{tmp_path}/d1/orders.txt").first().file_name == "orders.txt"
+
+
+@pytest.mark.parametrize("name", ["read_counts", "advisor_job", "duplicate_audit_job", "append_baskets", "read_baskets"])
+def test_a_line_that_begins_like_a_byte_order_mark_survives_being_first(spark, tmp_path, name):
+    tables = {
+        "basket_lines": [(n, f"file{n // 2}", n % 2 + 1, None, "\ufeff7|a|a") for n in range(6)],
+        "count_lines": [(n, "pairs", f"part-{n // 2}", n % 2 + 1, f"\ufeffx{n} item5\t2") for n in range(6)],
+    }
+    data_dir, plan = write_warehouse(tmp_path, empty_tables() | tables), all_plans()[name]
+    rows = rows_of(plan(spark, data_dir))
+    assert rows == sql_rows(data_dir, sql_definition(plan))
+    assert rows and all("".join(map(str, row)).count("\ufeff") == 1 for row in rows)
+
+
+def test_exports_keep_a_first_item_that_begins_like_a_byte_order_mark(spark, tmp_path):
+    rows = [("\ufeffa", "\ufeffb", 1), ("\ufeffa", "\ufeffc", 2)]
+    write_counts(counts_of(spark, *rows), str(tmp_path / "out"), num_files=1)
+    assert rows_of(read_counts(spark, str(tmp_path / "out"))) == rows

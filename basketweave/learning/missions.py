@@ -3,30 +3,39 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from basketweave.cluster import materialize, spread
+from basketweave.cluster import materialize, scratch_path, spread
 from basketweave.functions.items import tally
 from basketweave.functions.nulls import filled
 from basketweave.operators.baskets import holdings
-from basketweave.operators.skew import lookup
+from basketweave.operators.skew import lookup, numbered
 from basketweave.sources.tables import Table
 
-# Every task holds each mission's centre, one number per category.
-MAX_CATEGORIES = 100_000
 
+def _as_vectors(mixes: DataFrame, n_categories: int) -> DataFrame:
+    """Store rows of category ``numbers`` with ``features``: each category's share of the row, as a sparse vector.
 
-def _cluster(mixes: DataFrame, n_missions: int, seed: int) -> DataFrame:
-    """Add ``mission`` to rows of ``categories``, by k-means on each category's share of the row."""
-    found = mixes.select(F.explode("categories")).distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"cannot cluster on more than {MAX_CATEGORIES} categories")
-    if not found:
-        return mixes.withColumn("mission", F.lit(0))
-    counter = CountVectorizerModel.from_vocabulary(sorted(row[0] for row in found), "categories", "counts")
-    profiles = Normalizer(p=1.0, inputCol="counts", outputCol="features").transform(counter.transform(mixes))
+    The vectors are written as the plain struct in which Spark ML stores them, so no row passes through Python.
+    """
+    spark, entries = mixes.sparkSession, F.col("entries")
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(n_categories).alias("size"),
+        entries["item"].alias("indices"),
+        F.transform(entries["n"], lambda n: n / F.size("numbers")).alias("values"),
+    )
+    path = scratch_path(spark, "profiles")
+    mixes.withColumn("entries", tally("numbers")).select(*mixes.columns, sparse.alias("features")).write.parquet(path)
+    return spark.read.schema(StructType([*mixes.schema, StructField("features", VectorUDT())])).parquet(path)
+
+
+def _cluster(profiles: DataFrame, n_missions: int, seed: int) -> DataFrame:
+    if profiles.isEmpty():
+        return profiles.withColumn("mission", F.lit(0))
     model = KMeans(k=n_missions, seed=seed, maxIter=30, tol=1e-3, predictionCol="mission").fit(profiles)
     return model.transform(profiles)
 
@@ -40,16 +49,18 @@ def basket_missions(
     in ``folder`` keeps each mission's ``n_baskets`` and that ``profile``, a map from category to share.
     """
     filed = products.where(filled("category")).select("item", "category")
+    categories = materialize(numbered(filed.select("category").distinct(), ["category"], "number"))
+    numbers = F.collect_list(F.col("number").cast("int")).alias("numbers")
     mixes = (
-        lookup(holdings(baskets, "basket_id"), filed, "item")
+        lookup(holdings(baskets, "basket_id"), lookup(filed, categories, "category"), "item")
         .groupBy("basket_id")
-        .agg(F.sort_array(F.collect_list("category")).alias("categories"))
+        .agg(F.sort_array(F.collect_list("category")).alias("categories"), numbers)
     )
     shares = F.transform(
         tally("categories"),
         lambda entry: F.struct(entry["item"].alias("category"), (entry["n"] / F.size("categories")).alias("share")),
     )
-    clustered = _cluster(materialize(spread(mixes)), n_missions, seed)
+    clustered = _cluster(_as_vectors(spread(mixes), categories.count()), n_missions, seed)
     assigned = materialize(clustered.select("basket_id", F.col("mission").cast("long"), shares.alias("shares")))
 
     sizes = assigned.groupBy("mission").agg(F.count("*").alias("n_baskets"))

@@ -41,8 +41,9 @@ def lists_of(rows):
     return lists
 
 
-def test_shoppers_get_new_items_about_as_good_as_best_sellers(spark, data_dir, tmp_path):
-    advice = lists_of(rows_of(shopper_advice(read_table(spark, data_dir, "order_entries"), CUTOFF, str(tmp_path))))
+def test_shoppers_get_the_models_true_top_ten_and_it_is_about_as_good_as_best_sellers(spark, data_dir, tmp_path):
+    rows = rows_of(shopper_advice(read_table(spark, data_dir, "order_entries"), CUTOFF, str(tmp_path)))
+    advice = lists_of(rows)
     before, after = defaultdict(set), defaultdict(set)
     purchases = f"SELECT shopper_id, item, {IS_PAST} FROM order_entries WHERE order_id NOTNULL"
     for shopper, item, is_past in (row for row in sql_rows(data_dir, purchases) if None not in row):
@@ -59,7 +60,15 @@ def test_shoppers_get_new_items_about_as_good_as_best_sellers(spark, data_dir, t
     report = {"model_hit_share": hit_share(advice), "popular_hit_share": hit_share(popular)}
     assert read_report(spark, str(tmp_path)) == pytest.approx(report)
     assert hit_share(advice) >= 0.7 * hit_share(popular)
-    assert Table(spark, f"{tmp_path}/items").read().count() == len(chart)
+
+    features = dict(rows_of(Table(spark, f"{tmp_path}/items").read().select("item", "features")))
+    assert set(features) == set(chart)
+    matrix, appeal = np.array([features[item] for item in chart]), np.array([buyers[item] for item in chart])
+    best_scores = []
+    for shopper, taste in rows_of(Table(spark, f"{tmp_path}/shoppers").read().select("shopper_id", "features")):
+        scores = (appeal / len(before) + matrix @ taste)[[item not in before[shopper] for item in chart]]
+        best_scores += sorted(scores, reverse=True)[:10]
+    assert [row[3] for row in rows] == pytest.approx(best_scores, abs=1e-9)
 
 
 def assert_mostly_nearest(vectors, found, k=10, share=0.9):
@@ -96,6 +105,7 @@ def test_the_search_holds_up_on_unclustered_vectors_and_a_crowd_of_equal_ones(sp
     vectors = [(f"v{n:04}", (row / np.linalg.norm(row)).tolist()) for n, row in enumerate(matrix)]
     table = spark.createDataFrame(vectors, "item string, vector array<double>")
     assert_mostly_nearest(vectors, rows_of(nearest_items(table, tile_size=300)))
+    assert_mostly_nearest(vectors, rows_of(nearest_items(table, tile_size=300, cell_size=4)))
     assert_mostly_nearest(vectors[:3], rows_of(nearest_items(table.where("item < 'v0003'"))), k=2)
 
 

@@ -20,15 +20,21 @@ from basketweave.functions.weights import Weighting
 from basketweave.jobs import basket_files, basket_table, result_folders
 from basketweave.jobs.catalogue import publish_lists
 from basketweave.jobs.corrections import CorrectedBaskets, follow_baskets
+from basketweave.jobs.count_merge import merge_batch
 from basketweave.jobs.count_window import DayRange, move_window, start_window
 from basketweave.jobs.daily_counts import DailyCounts
+from basketweave.jobs.growing_files import follow_files
+from basketweave.jobs.maintained_advice import maintain_advice
 from basketweave.jobs.new_lines import LandedCounts, count_new_lines
 from basketweave.jobs.orders_to_advice import orders_to_advice
+from basketweave.jobs.stored import open_table, read_rows, read_totals
+from basketweave.operators.counts import count_text, count_weighted
+from basketweave.operators.recommend import recommend
 from basketweave.plans.index import all_plans
 from basketweave.sources import folders
 from basketweave.sources.basket_files import read_baskets, write_baskets
-from basketweave.sources.count_files import read_counts
-from basketweave.sources.tables import CountTable, read_parquet_or_table
+from basketweave.sources.count_files import write_counts
+from basketweave.sources.tables import CountTable
 from basketweave.streaming.counts import start_pair_counts
 
 log = logging.getLogger("basketweave")
@@ -38,6 +44,10 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _rows(path: str) -> DataFrame:
+    return read_rows(_session(), path)
+
+
 def _print_rows(rows: DataFrame) -> None:
     for row in rows.toLocalIterator():
         print(json.dumps(row.asDict(), ensure_ascii=False))
@@ -57,7 +67,7 @@ def _audit(args: Namespace) -> None:
 def _clean(args: Namespace) -> None:
     """Write a line archive (Parquet) as basket files without re-sent lines, repeats or empty fields."""
     with temporary_scratch(_session()):
-        basket_files.clean_files(_session().read.parquet(args.lines), args.output)
+        basket_files.clean_files(_rows(args.lines), args.output)
 
 
 def _pairs(args: Namespace) -> None:
@@ -81,7 +91,7 @@ def _advise(args: Namespace) -> None:
 
 def _ingest(args: Namespace) -> None:
     """Load order entries (Parquet) into a new basket table."""
-    basket_table.ingest_baskets(_session().read.parquet(args.entries), args.table)
+    basket_table.ingest_baskets(_rows(args.entries), args.table)
 
 
 def _append(args: Namespace) -> None:
@@ -91,7 +101,7 @@ def _append(args: Namespace) -> None:
 
 def _export(args: Namespace) -> None:
     """Write a basket table (Parquet) as basket files."""
-    write_baskets(read_parquet_or_table(_session(), args.table), args.output, args.overwrite)
+    write_baskets(_rows(args.table), args.output, args.overwrite)
 
 
 def _import_counts(args: Namespace) -> None:
@@ -101,8 +111,42 @@ def _import_counts(args: Namespace) -> None:
 
 
 def _publish_lists(args: Namespace) -> None:
-    """Replace the serving table with every item's top ten from a result folder."""
-    publish_lists(read_counts(_session(), args.results), args.table)
+    """Replace the serving table with every item's top ten from any count table or result folder."""
+    publish_lists(read_totals(_session(), args.counts), args.table)
+
+
+def _ask(args: Namespace) -> None:
+    """Print an item's ten strongest pairs from any count table or result folder."""
+    _print_rows(recommend(read_totals(_session(), args.counts), args.item).orderBy("rank"))
+
+
+def _export_counts(args: Namespace) -> None:
+    """Write the totals of any count table as a result folder."""
+    write_counts(read_totals(_session(), args.counts), args.output, args.files, args.overwrite)
+
+
+def _merge_baskets(args: Namespace) -> None:
+    """Count a named batch of baskets into an existing count table, unless it holds that batch already."""
+    table = CountTable(_session(), args.table)
+    table.require_exists()
+    weighting = Weighting(table.properties["weighting"])
+    if args.parquet:
+        counts = count_weighted(_rows(args.input), weighting)
+    else:
+        counts = count_text(_session().read.text(args.input), weighting, "value")
+    merge_batch(table, counts, weighting, args.batch_name)
+
+
+def _follow_files(args: Namespace) -> None:
+    """Count what new and growing basket files have gained into a count table, and publish its lists."""
+    with temporary_scratch(_session()):
+        follow_files(_session(), args.folder, args.counts, args.lists)
+
+
+def _maintain_advice(args: Namespace) -> None:
+    """Carry corrections (Parquet) into a work folder's daily counts, text totals and serving lists."""
+    with temporary_scratch(_session()):
+        maintain_advice(_rows(args.baskets), _rows(args.changes), args.work_folder)
 
 
 def _orders_to_advice(args: Namespace) -> None:
@@ -112,19 +156,21 @@ def _orders_to_advice(args: Namespace) -> None:
 
 def _count_new_lines(args: Namespace) -> None:
     """Add the uncounted lines of a line archive (Parquet) to a count table."""
-    n_new = count_new_lines(LandedCounts(_session(), args.table), _session().read.parquet(args.lines))
+    with temporary_scratch(_session()):
+        n_new = count_new_lines(LandedCounts(_session(), args.table), _rows(args.lines))
     print(json.dumps({"new_lines": n_new}))
 
 
 def _refresh_days(args: Namespace) -> None:
     """Recount the order days whose baskets (Parquet) have changed."""
-    days = DailyCounts(_session(), args.table).refresh(_session().read.parquet(args.baskets))
+    all_days = args.all_days or isinstance(open_table(_session(), args.baskets), CorrectedBaskets)
+    days = DailyCounts(_session(), args.table).refresh(_rows(args.baskets), all_days=all_days)
     print(json.dumps({"recounted": days}))
 
 
 def _move_window(args: Namespace) -> None:
     """Start a table of pair counts over a range of order days, or move it to that range."""
-    table, baskets = CountTable(_session(), args.table), _session().read.parquet(args.baskets)
+    table, baskets = CountTable(_session(), args.table), _rows(args.baskets)
     days = DayRange(date.fromisoformat(args.first_day), date.fromisoformat(args.last_day))
     with temporary_scratch(_session()):
         if table.exists:
@@ -137,9 +183,9 @@ def _apply_changes(args: Namespace) -> None:
     """Apply corrections (Parquet) to a work folder's baskets and pair counts, loading the baskets at first."""
     corrected = CorrectedBaskets(_session(), f"{args.work_folder}/baskets")
     if not corrected.exists:
-        corrected.load(_session().read.parquet(args.baskets))
+        corrected.load(_rows(args.baskets))
     with temporary_scratch(_session()):
-        n_changed = corrected.apply(_session().read.parquet(args.changes))
+        n_changed = corrected.apply(_rows(args.changes))
     follow_baskets(CountTable(_session(), f"{args.work_folder}/counts"), corrected, Weighting.PAIRS)
     print(json.dumps({"changed_baskets": n_changed}))
 
@@ -198,10 +244,20 @@ def _parser() -> argparse.ArgumentParser:
     command("append", _append, "input", "table")
     command("export", _export, "table", "output").add_argument("--overwrite", action="store_true")
     command("import-counts", _import_counts, "pairs_folder", "stripes_folder", "table")
-    command("publish-lists", _publish_lists, "results", "table")
+    command("publish-lists", _publish_lists, "counts", "table")
+    command("ask", _ask, "item", "counts")
+    export = command("export-counts", _export_counts, "counts", "output")
+    export.add_argument("--files", type=int, help="write this many files, sorted as a whole")
+    export.add_argument("--overwrite", action="store_true")
+    merge = command("merge-baskets", _merge_baskets, "input", "table", "batch_name")
+    merge.add_argument("--parquet", action="store_true", help="the input is a basket table, not text files")
+    command("follow-files", _follow_files, "folder", "counts", "lists")
+    command("maintain-advice", _maintain_advice, "baskets", "changes", "work_folder")
     command("orders-to-advice", _orders_to_advice, "entries", "work_folder")
     command("count-new-lines", _count_new_lines, "lines", "table")
-    command("refresh-days", _refresh_days, "baskets", "table")
+    command("refresh-days", _refresh_days, "baskets", "table").add_argument(
+        "--all-days", action="store_true", help="the input is the whole history: empty the days that it lacks"
+    )
     command("move-window", _move_window, "baskets", "table", "first_day", "last_day")
     command("apply-changes", _apply_changes, "baskets", "changes", "work_folder")
     stream = command("stream-counts", _stream_counts, "inbox", "work_folder")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketweave.cluster import materialize_measuring
 from basketweave.functions.weights import Weighting
-from basketweave.operators.changes import count_differences, effective_changes
+from basketweave.operators.changes import count_differences, effective_changes, winning_changes
 from basketweave.operators.counts import PAIR, count_weighted
 from basketweave.sources.tables import CountTable, KeyedTable
 
@@ -24,6 +24,8 @@ class CorrectedBaskets(KeyedTable):
     A deleted basket stays as a marked row, so that an older upsert arriving later cannot revive it.
     """
 
+    KIND = "corrected baskets"
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, key="basket_id")
 
@@ -39,8 +41,9 @@ class CorrectedBaskets(KeyedTable):
 
     def apply(self, changes: DataFrame) -> int:
         """Merge a feed in one step and return how many baskets it changed. Applying it again changes none."""
-        current = self.read()
-        edits, seen = materialize_measuring(effective_changes(current, changes), n_edits=F.count("*"))
+        winners = winning_changes(changes)
+        current = self.read_matching(winners)
+        edits, seen = materialize_measuring(effective_changes(current, winners), n_edits=F.count("*"))
         if seen["n_edits"]:
             was_loaded = F.col("old.action") != "inserted"
             edits = edits.withColumn("action", F.when(was_loaded, "updated").otherwise("inserted"))

@@ -1,4 +1,4 @@
-"""Pair counts over a moving range of days, updated from only the days that enter and leave it."""
+"""Pair counts over a moving range of days, updated from only the baskets that enter and leave it."""
 
 from __future__ import annotations
 
@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from basketweave.cluster import materialize
 from basketweave.functions.calendar import on_days
 from basketweave.functions.weights import Weighting
+from basketweave.operators.baskets import basket_fingerprint
 from basketweave.operators.counts import PAIR, count_weighted
 from basketweave.operators.pairs import tallied_pairs
 from basketweave.sources.tables import CountTable
 
+# The arrival, in microseconds, that stands in where there is none.
+BEFORE_ALL = -(2**63)
+
 
 class DayRange(NamedTuple):
     """UTC dates from ``first`` to ``last``, both included."""
@@ -31,38 +35,51 @@ class DayRange(NamedTuple):
         return on_days("ordered_at", self.first, self.last)
 
 
+def _arrival() -> Column:
+    return F.coalesce(F.unix_micros("received_at"), F.lit(BEFORE_ALL))
+
+
+def _coverage(days: DayRange) -> list[Column]:
+    """The aggregates that say which baskets a count of ``days`` takes in."""
+    latest = F.coalesce(F.max(F.when(days.holds_order(), _arrival())), F.lit(BEFORE_ALL))
+    return [latest.alias("counted_until"), basket_fingerprint(days.holds_order()).alias("baskets")]
+
+
 def start_window(
     baskets: DataFrame, table_path: str, days: DayRange, weighting: Weighting = Weighting.PAIRS
 ) -> CountTable:
-    """Store the counts of ``days`` in a new table, which remembers that range."""
-    table = CountTable(baskets.sparkSession, table_path)
-    counts = count_weighted(baskets.where(days.holds_order()), weighting)
-    table.create(counts, weighting=weighting, days=[day.isoformat() for day in days])
+    """Store the counts of ``days`` in a new table, which remembers that range and the last arrival counted."""
+    table, inside = CountTable(baskets.sparkSession, table_path), baskets.where(days.holds_order())
+    coverage = inside.agg(*_coverage(days)).first().asDict()
+    table.create(count_weighted(inside, weighting), weighting=weighting, days=list(map(str, days)), **coverage)
     return table
 
 
 def move_window(table: CountTable, baskets: DataFrame, days: DayRange) -> DataFrame:
-    """Move the stored counts to ``days`` in one step. Moving to the range they cover changes nothing.
+    """Make the stored counts equal a recount of ``days``, in one step. If they do already, nothing is written.
 
-    Returns ``old_cnt, added, retired, new_cnt`` for each pair of either range. The baskets of the retired
-    days must still be those that were counted; a count that would fall below zero fails the move.
+    Returns ``old_cnt, added, retired, new_cnt`` for each pair of either range. Only baskets that had arrived by
+    the last count are retired, and later arrivals are added on whichever of ``days`` they fall. If the earlier
+    baskets are no longer those that were counted, as after corrections, all is retired and counted afresh.
     """
-    stored = table.read().withColumnRenamed("cnt", "old_cnt")
     stored_days = DayRange(*map(date.fromisoformat, table.properties["days"]))
-    weight = Weighting(table.properties["weighting"]).weight()
-    enters = days.holds_order() & ~stored_days.holds_order()
-    leaves = stored_days.holds_order() & ~days.holds_order()
+    was_counted = stored_days.holds_order() & (_arrival() <= table.properties["counted_until"])
+    involved = baskets.where(days.holds_order() | stored_days.holds_order())
+    coverage = involved.agg(basket_fingerprint(was_counted).alias("earlier"), *_coverage(days)).first().asDict()
+    stored = table.read().withColumnRenamed("cnt", "old_cnt")
+    if coverage.pop("earlier") != table.properties["baskets"]:
+        stored, was_counted = stored.withColumn("retired", F.col("old_cnt")), F.lit(False)
 
-    moving = tallied_pairs(baskets.where(enters | leaves).select(enters.alias("enters"), "items")).select(
-        *PAIR, F.when(F.col("enters"), weight).alias("added"), F.when(~F.col("enters"), weight).alias("retired")
+    weight, enters = Weighting(table.properties["weighting"]).weight(), F.col("enters")
+    crossing = involved.where(days.holds_order() != was_counted).select(days.holds_order().alias("enters"), "items")
+    moving = tallied_pairs(crossing).select(
+        *PAIR, F.when(enters, weight).alias("added"), F.when(~enters, weight).alias("retired")
     )
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("old_cnt", "added", "retired")]
     moves = stored.unionByName(moving, allowMissingColumns=True).groupBy(*PAIR).agg(*sums)
-    new_cnt = F.col("old_cnt") + F.col("added") - F.col("retired")
-    never_counted = F.raise_error(F.lit("the retired days hold baskets that were never counted"))
-    moves = moves.withColumn("new_cnt", F.when(new_cnt >= 0, new_cnt).otherwise(never_counted))
-    if days != stored_days:
+    moves = moves.withColumn("new_cnt", F.col("old_cnt") + F.col("added") - F.col("retired"))
+    if days != stored_days or coverage["baskets"] != table.properties["baskets"]:
         moves = materialize(moves)
         remaining = moves.where(F.col("new_cnt") > 0).select(*PAIR, F.col("new_cnt").alias("cnt"))
-        table.replace(remaining, days=[day.isoformat() for day in days])
+        table.replace(remaining, days=list(map(str, days)), **coverage)
     return moves

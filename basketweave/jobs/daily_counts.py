@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.calendar import on_days, utc_day
+from basketweave.functions.weights import exact_sum
+from basketweave.operators.baskets import basket_fingerprint
 from basketweave.operators.counts import PAIR, count_pairs
 from basketweave.sources.versions import VersionedFolder
 
 SCHEMA = "order_day date, item_a string, item_b string, cnt bigint"
 UNDATED = "undated"
+NO_BASKETS = "none"
 DAYS_PER_VERSION = 31
 
 
@@ -41,18 +44,25 @@ class DailyCounts(VersionedFolder):
         rows = reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], SCHEMA)
         return rows.select("order_day", *PAIR, "cnt")
 
-    def refresh(self, baskets: DataFrame, days_per_version: int = DAYS_PER_VERSION) -> list[str]:
+    def totals(self) -> DataFrame:
+        """The counts of all days together, each with the ``n_days`` on which its pair was bought."""
+        return self.read().groupBy(*PAIR).agg(exact_sum("cnt").alias("cnt"), F.count("*").alias("n_days"))
+
+    def refresh(
+        self, baskets: DataFrame, days_per_version: int = DAYS_PER_VERSION, all_days: bool = False
+    ) -> list[str]:
         """Recount the days whose baskets differ from those counted, and return those days.
 
-        ``baskets`` have unique ids and are all that are known of their days; other days stay as they are. Days
-        are published in groups, so after a stop only the unfinished groups are redone. Baskets without a time
-        go to the side output ``undated``.
+        ``baskets`` are all that are known of their days. Other days stay as they are or, with ``all_days``, are
+        emptied. Days are published in groups, so after a stop only the unfinished groups are redone. Baskets
+        without a time go to the side output ``undated``.
         """
         day = F.coalesce(utc_day("ordered_at").cast("string"), F.lit(UNDATED))
-        fingerprint = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64("basket_id")))
-        # One row per calendar day.
-        found = dict(baskets.groupBy(day).agg(fingerprint).collect())
         counted = self.properties.get("days", {})
+        # One row per calendar day.
+        found = dict(baskets.groupBy(day).agg(basket_fingerprint()).collect())
+        if all_days:
+            found = dict.fromkeys(counted, NO_BASKETS) | found
         stale = sorted(name for name in found if counted.get(name, {}).get("baskets") != found[name])
         for start in range(0, len(stale), days_per_version):
             self._replace_days(baskets, {name: found[name] for name in stale[start : start + days_per_version]})

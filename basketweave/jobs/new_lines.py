@@ -1,7 +1,7 @@
 """Counting only the basket lines that no earlier run has counted.
 
-Files land late and get appended to, so neither a file's name nor a time says what is new. The table keeps a
-ledger with one bit per counted line, and stores each run's counts and ledger in the same version.
+Files land late and get appended to, so neither a file's name nor a time says what is new. Each run stores
+its counts and the lines that it counted in one version, and a ledger of all counted lines follows those versions.
 """
 
 from __future__ import annotations
@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketweave.cluster import materialize_measuring
 from basketweave.functions.weights import Weighting, exact_sum
 from basketweave.operators.baskets import parse_baskets
 from basketweave.operators.counts import PAIR
-from basketweave.operators.pairs import tallied_pairs
-from basketweave.sources.tables import CountTable
+from basketweave.operators.pairs import is_long_line, tallied_pairs
+from basketweave.sources.tables import CountTable, Table
 
 SCHEMA = "item_a string, item_b string, cnt bigint, first_landed_at timestamp, last_landed_at timestamp, n_runs bigint"
-LEDGER = "ledger"
+COUNTED = "counted"
 # A ledger row covers 64 consecutive lines of a file, so that a long file is not a hot key.
 LEDGER_KEY = ["file_name", "stretch"]
 
@@ -35,26 +36,58 @@ class LandedCounts(CountTable):
         )
 
 
+class LineLedger(Table):
+    """``file_name, stretch, counted``: a bit for each counted line. Versions hold only the bits that they add."""
+
+    KIND = "counted lines"
+    FOLDS = True
+
+    def __init__(self, counts: LandedCounts) -> None:
+        super().__init__(counts.spark, f"{counts.path}/_ledger", bucket_by=LEDGER_KEY)
+        self.counts = counts
+
+    def catch_up(self) -> None:
+        """Enter the lines of the runs that the count table has taken since the last call."""
+        for version in self.counts.versions_with_side(COUNTED, after=self.properties.get("step", -1)):
+            self.append(self.counts.read_side(COUNTED, version), step=version)
+
+    def uncounted(self, offered: DataFrame) -> DataFrame:
+        """The stretches ``offered`` with only the ``bits`` that are not yet entered, where any are left."""
+        if not self.exists:
+            return offered
+        bits = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("counted", F.lit(0))))
+        return offered.join(self.read_matching(offered), LEDGER_KEY, "left").withColumn("bits", bits).where("bits != 0")
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*LEDGER_KEY).agg(F.bit_or("counted").alias("counted"))
+
+
 def count_new_lines(table: LandedCounts, lines: DataFrame, weighting: Weighting = Weighting.STRIPES) -> int:
-    """Add those of ``lines`` (``file_name, line_no, landed_at, line_text``) that are new; return how many."""
+    """Add those of ``lines`` (``file_name, line_no, landed_at, line_text``) that are new; return how many.
+
+    ``lines`` may be the whole archive or any part of it. The first look reads no text and reduces them to one
+    bitmap per stretch; only the stretches that gain lines are then parsed and recorded.
+    """
+    ledger = LineLedger(table)
+    ledger.catch_up()
     placed = lines.withColumns(
         {"stretch": F.shiftright("line_no", 6), "bit": F.expr("shiftleft(1L, int(line_no & 63))")}
     )
-    marks = [*LEDGER_KEY, F.col("bit").alias("counted")]
-    ledger = table.read_side(LEDGER) if table.exists else placed.select(*marks).limit(0)
-    fresh = placed.join(ledger, LEDGER_KEY, "left").where(F.coalesce("counted", F.lit(0)).bitwiseAND(F.col("bit")) == 0)
-
-    # This first look reads no text. Its result lets the scans below skip the older part of the archive.
-    n_new, oldest = fresh.agg(F.count("*"), F.min(F.unix_micros("landed_at"))).first()
-    if n_new:
-        fresh = fresh.where(F.col("landed_at") >= F.timestamp_micros(F.lit(oldest)))
-        pairs = tallied_pairs(parse_baskets(fresh).select("landed_at", "items"))
-        counts = pairs.groupBy(*PAIR).agg(
-            weighting.total().alias("cnt"),
-            F.min("landed_at").alias("first_landed_at"),
-            F.max("landed_at").alias("last_landed_at"),
-            F.lit(1).cast("long").alias("n_runs"),
-        )
-        ledger = ledger.unionByName(fresh.select(*marks)).groupBy(*LEDGER_KEY).agg(F.bit_or("counted").alias("counted"))
-        table.add(counts, weighting, {LEDGER: ledger})
-    return n_new
+    offered = placed.groupBy(*LEDGER_KEY).agg(F.bit_or("bit").alias("bits"), F.min("landed_at").alias("since"))
+    gains, seen = materialize_measuring(
+        ledger.uncounted(offered), n_new=F.sum(F.bit_count("bits")), since=F.min(F.unix_micros("since"))
+    )
+    if not seen["n_new"]:
+        return 0
+    gains = gains.select(*LEDGER_KEY, F.col("bits").alias("counted"))
+    recent = placed.where(F.col("landed_at") >= F.timestamp_micros(F.lit(seen["since"])))
+    fresh = recent.join(gains, LEDGER_KEY).where(F.col("counted").bitwiseAND(F.col("bit")) != 0)
+    counts = tallied_pairs(parse_baskets(fresh), is_long_line()).groupBy(*PAIR).agg(
+        weighting.total().alias("cnt"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+        F.lit(1).cast("long").alias("n_runs"),
+    )
+    table.add(counts, weighting, {COUNTED: gains})
+    ledger.catch_up()
+    return seen["n_new"]

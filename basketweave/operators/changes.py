@@ -32,15 +32,13 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def effective_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """The winning changes that are newer than what ``current`` holds for their basket.
+def effective_changes(current: DataFrame, winners: DataFrame) -> DataFrame:
+    """The ``winning_changes`` that are newer than what ``current`` holds for their basket.
 
     Each comes with ``old``, the row of ``current`` that it replaces, or null. A repeated or outdated change
     is not returned, so feeds can arrive in any order and any number of times.
     """
-    winners = winning_changes(changes)
-    touched = current.join(winners.select("basket_id"), "basket_id", "left_semi")
-    before = touched.select("basket_id", F.struct(*current.drop("basket_id").columns).alias("old"))
+    before = current.select("basket_id", F.struct(*current.drop("basket_id").columns).alias("old"))
     is_newer = F.struct("changed_at", "change_id") > F.struct("old.changed_at", "old.change_id")
     return winners.join(before, "basket_id", "left").where(F.col("old.change_id").isNull() | is_newer)
 

@@ -14,6 +14,8 @@ from basketweave.jobs.corrections import CorrectedBaskets, correct_counts
 from basketweave.jobs.count_merge import load_counts, merge_batch
 from basketweave.jobs.count_window import DayRange, move_window, start_window
 from basketweave.jobs.daily_counts import DailyCounts
+from basketweave.jobs.growing_files import follow_files
+from basketweave.jobs.maintained_advice import maintain_advice
 from basketweave.operators.baskets import flatten_baskets
 from basketweave.operators.count_lines import result_file_lines
 from basketweave.operators.counts import count_pairs
@@ -21,7 +23,7 @@ from basketweave.plans import sql_parts as sql
 from basketweave.plans.settings import CUTOFF, WINDOW_FIRST_DAY, WINDOW_LAST_DAY, WINDOW_STEP
 from basketweave.sources.basket_files import read_baskets
 from basketweave.sources.tables import CountTable
-from basketweave.sources.text_files import unpack_lines
+from basketweave.sources.text_files import restore_files, unpack_lines
 from basketweave.sources.warehouse import read_table, table_path
 
 
@@ -85,6 +87,28 @@ COUNT_NEW_LINES_SQL = f"""
     FROM ({sql.counts(sql.LINE_ITEMS, "stripes_cnt", "landed_at")}) GROUP BY item_a, item_b"""
 
 
+def growing_files_to_advice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the basket text files as they stood at each month's end, and show the lists served after each run."""
+    lines, work = read_table(spark, data_dir, "basket_lines"), scratch_path(spark, "growing-files")
+    served = spark.createDataFrame([], "month_start date, item string, rank bigint, neighbor string, cnt bigint")
+    for month in sorted(lines.agg(F.collect_set(utc_month("landed_at"))).first()[0]):
+        files = restore_files(lines.where(utc_month("landed_at") <= month), f"{work}/files-{month}")
+        lists = follow_files(spark, files, f"{work}/counts", f"{work}/lists")
+        served = served.unionByName(lists.read().withColumn("month_start", F.lit(month)))
+    return served
+
+
+_MONTHLY_ITEMS = f"""SELECT *, date_trunc('month', {sql.utc("landed_at")})::DATE AS landed_in FROM ({sql.LINE_ITEMS})"""
+
+_COUNTS_BY_MONTH_END = f"""
+    SELECT month_start, item_a, item_b, sum(cnt)::BIGINT AS cnt
+    FROM (SELECT DISTINCT date_trunc('month', {sql.utc("landed_at")})::DATE AS month_start FROM basket_lines)
+    JOIN ({sql.counts(_MONTHLY_ITEMS, "pairs_cnt", "landed_in")}) ON landed_in <= month_start GROUP BY ALL"""
+
+GROWING_FILES_TO_ADVICE_JOB_SQL = f"""
+    SELECT month_start, item, rank, neighbor, cnt FROM ({sql.lists(_COUNTS_BY_MONTH_END, "month_start")})"""
+
+
 def daily_counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build pair counts per order day, then repair just the days that later arrivals touch."""
     baskets = read_table(spark, data_dir, "baskets")
@@ -146,6 +170,23 @@ CORRECT_COUNTS_AFTER_CHANGES_SQL = f"""
     WHERE delta <> 0"""
 
 
+def maintained_counts_to_advice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry order corrections into stored daily counts, then export them and publish every item's top ten."""
+    baskets, changes = read_table(spark, data_dir, "baskets"), read_table(spark, data_dir, "basket_changes")
+    return maintain_advice(baskets, changes, scratch_path(spark, "maintained")).read()
+
+
+_CORRECTED_DAILY_ITEMS = f"""
+    SELECT c.*, {sql.utc("ordered_at")}::DATE AS order_day
+    FROM ({sql.CORRECTED_ITEMS}) c JOIN baskets USING (basket_id)"""
+
+_CORRECTED_TOTALS = f"""
+    SELECT item_a, item_b, sum(cnt)::BIGINT AS cnt, count(*) AS n_days
+    FROM ({sql.counts(_CORRECTED_DAILY_ITEMS, "pairs_cnt", "order_day")}) GROUP BY ALL"""
+
+MAINTAINED_COUNTS_TO_ADVICE_JOB_SQL = f"SELECT item, rank, neighbor, cnt, n_days FROM ({sql.lists(_CORRECTED_TOTALS)})"
+
+
 def rekey_counts_to_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recount all pairs with each replaced item under the name of its final successor."""
     baskets, products = read_table(spark, data_dir, "baskets"), read_table(spark, data_dir, "products")

@@ -16,6 +16,9 @@ from basketweave.sources.versions import Sides, VersionedFolder
 # This many small additions are merged into one version, as many of those again, and so on. A stream thus
 # reads few folders and never has to rewrite its whole table.
 VERSIONS_PER_MERGE = 16
+# Where later rows cancel or hide earlier ones, they are folded into the oldest version once they have this share
+# of its size. Each rewrite is thus paid for by as much new data, and readers skip a bounded share of dead rows.
+FOLD_SHARE = 0.5
 
 
 class Table(VersionedFolder):
@@ -26,6 +29,7 @@ class Table(VersionedFolder):
     """
 
     KIND = "appended rows"
+    FOLDS = False
 
     def live_versions(self) -> list[int]:
         """The versions that make up the current rows, oldest first."""
@@ -39,8 +43,8 @@ class Table(VersionedFolder):
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The current rows of a bucketed table whose bucket columns occur in ``keys``.
 
-        Only ``keys`` is shuffled or broadcast. The stored rows stream past it, and all others are dropped before
-        the versions are combined.
+        Only ``keys``, which should hold each key once, is shuffled. The stored rows stream past it bucket by
+        bucket, and all others are dropped before the versions are combined.
         """
         on = self.properties["bucket_by"]
         wanted = keys.select(*on).hint("shuffle_hash")
@@ -52,24 +56,27 @@ class Table(VersionedFolder):
 
     def create(self, rows: DataFrame, sides: Sides | None = None, **properties: Any) -> None:
         """Write the first version. Fails if the table exists or its folder holds other data."""
-        if folders.matching_names(self.spark, f"{self.path}/[!_.]*", last_only=True):
+        if self.exists or folders.matching_names(self.spark, f"{self.path}/[!_.]*", last_only=True):
             raise FileExistsError(f"{self.path} already exists")
         self.replace(rows, sides, **properties)
 
     def replace(self, rows: DataFrame, sides: Sides | None = None, **properties: Any) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table. A bucketed one gets more buckets if the session has more partitions."""
         if not self._is_repeat(properties):
-            self._publish(rows, sides, {**properties, "live": [[self.version + 1, 0]]})
+            n_buckets = max(self.properties["n_buckets"], self._session_buckets())
+            self._publish(rows, sides, {**properties, "live": [[self.version + 1, 0]], "n_buckets": n_buckets})
 
     def append(self, rows: DataFrame, sides: Sides | None = None, **properties: Any) -> None:
         """Add ``rows``, which must have the table's columns. The first append starts the table."""
         self._require_columns_of_table(rows)
         if not self._is_repeat(properties):
+            if self._is_due_for_folding():
+                self.compact()
             self._merge_small_versions()
             self._publish(rows, sides, {**properties, "live": [*self._live(), [self.version + 1, 1]]})
 
     def compact(self) -> None:
-        """Rewrite the current rows as one version, which any Parquet reader can use as it is."""
+        """Rewrite the current rows as one version."""
         self.replace(self.read())
 
     def _combined(self, versions: Sequence[int]) -> DataFrame:
@@ -84,6 +91,12 @@ class Table(VersionedFolder):
         """Each live version with the number of appends that it holds; 0 marks one that replaced the table."""
         return self.properties.get("live", [])
 
+    def _is_due_for_folding(self) -> bool:
+        if not self.FOLDS or len(self._live()) < 2:
+            return False
+        oldest, *later = (folders.size_in_bytes(self.spark, self._folder(v)) for v in self.live_versions())
+        return sum(later) >= FOLD_SHARE * oldest
+
     def _merge_small_versions(self) -> None:
         while len(self._live()) >= VERSIONS_PER_MERGE:
             versions, sizes = zip(*self._live()[-VERSIONS_PER_MERGE:], strict=True)
@@ -109,6 +122,7 @@ class KeyedTable(Table):
     """A table in which appending is an upsert: the rows last written for a ``key`` hide its earlier ones."""
 
     KIND = "upserted rows"
+    FOLDS = True
 
     def __init__(self, spark: SparkSession, path: str, key: str | None = None) -> None:
         super().__init__(spark, path, bucket_by=[key] if key else [])
@@ -125,6 +139,7 @@ class CountTable(Table):
     """Pair counts of one weighting. Each version holds differences; a pair whose sum is zero has no row."""
 
     KIND = "pair counts"
+    FOLDS = True
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, bucket_by=PAIR)
@@ -142,9 +157,3 @@ class CountTable(Table):
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return merge_counts(rows).where(F.col("cnt") != 0)
-
-
-def read_parquet_or_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of the ``Table`` at ``path`` or, if it is not one, the Parquet files there."""
-    table = Table(spark, path)
-    return table.read() if table.exists else spark.read.parquet(path)

@@ -43,7 +43,7 @@ class VersionedFolder:
     which later versions inherit. ``KIND`` names how the versions combine, so that none is read the wrong way.
 
     With ``bucket_by``, a new folder hashes its rows by those columns into as many buckets as the session has
-    shuffle partitions. Every later version keeps that layout.
+    shuffle partitions. Versions that are read together must keep that number.
     """
 
     KIND = "versions"

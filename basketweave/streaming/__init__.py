@@ -5,5 +5,6 @@ an ``interval`` it works off what has arrived and stops; with one it keeps runni
 
 Most results here must stay exact however late a row is, which rules out state that a watermark expires. That
 state lives in Parquet tables instead. A table takes each micro-batch once, and a job writes the tables that
-it also reads last, so a batch that is repeated after a stop sees what it saw the first time.
+it also reads last, so a batch that is repeated after a stop sees what it saw the first time. Tables that
+a batch looks keys up in are bucketed by those keys, so that only the batch is shuffled.
 """

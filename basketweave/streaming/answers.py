@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +28,19 @@ def prepared_answers(stored_counts: DataFrame, k: int = LIST_LENGTH) -> DataFram
 
 def answer_table(spark: SparkSession, folder: str) -> Table:
     """The answers under ``folder``: ``request_id, status, advice, top_cnt``."""
-    return Table(spark, f"{folder}/answers")
+    return Table(spark, f"{folder}/answers", bucket_by=["request_id"])
+
+
+def answer_batch(batch: DataFrame, step: int, folder: str, prepared: DataFrame) -> None:
+    """Answer those requests of one micro-batch that have no answer yet."""
+    table, asked = answer_table(batch.sparkSession, folder), batch.distinct()
+    if table.exists:
+        # Where ids rise with time, this range also lets the scan skip nearly all of the history.
+        lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
+        answered = table.read_matching(asked).where(F.col("request_id").between(F.lit(lowest), F.lit(highest)))
+        asked = asked.join(answered, "request_id", "left_anti")
+    status = request_status(F.col("advice").isNotNull()).alias("status")
+    table.append(lookup(asked, prepared, "item", "left").select("request_id", status, "advice", "top_cnt"), step=step)
 
 
 def start_answering(
@@ -37,15 +51,5 @@ def start_answering(
     The table itself is the memory of what has been answered. ``prepared`` should be a stored table of
     ``prepared_answers``, since every batch reads it.
     """
-
-    def answer(batch: DataFrame, step: int) -> None:
-        table, asked = answer_table(batch.sparkSession, folder), batch.distinct()
-        if table.exists:
-            lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
-            answered = table.read().where(F.col("request_id").between(F.lit(lowest), F.lit(highest)))
-            asked = asked.join(answered, "request_id", "left_anti")
-        status = request_status(F.col("advice").isNotNull()).alias("status")
-        answers = lookup(asked, prepared, "item", "left").select("request_id", status, "advice", "top_cnt")
-        table.append(answers, step=step)
-
+    answer = partial(answer_batch, folder=folder, prepared=prepared)
     return for_each_batch(requests.select("request_id", "item"), folder, answer, interval)

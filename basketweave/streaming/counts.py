@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from basketweave.functions.reuse import once
 from basketweave.functions.weights import Weighting
 from basketweave.jobs.corrections import CorrectedBaskets, follow_baskets
-from basketweave.operators.baskets import holdings, parse_baskets
-from basketweave.operators.counts import count_weighted
+from basketweave.operators.baskets import holdings
+from basketweave.operators.counts import count_text, count_weighted
 from basketweave.operators.pairs import both_ways
 from basketweave.operators.recommend import LIST_LENGTH, best_neighbors
 from basketweave.sources.tables import CountTable, KeyedTable
@@ -37,11 +39,11 @@ def start_pair_counts(
 ) -> StreamingQuery:
     """Add the basket text files that land in ``inbox`` to ``count_table``, each line once."""
 
-    def add(baskets: DataFrame, step: int) -> None:
-        count_table(baskets.sparkSession, folder).add(count_weighted(baskets, weighting), weighting, step=step)
+    def add(batch: DataFrame, step: int) -> None:
+        count_table(batch.sparkSession, folder).add(count_text(batch, weighting, "value"), weighting, step=step)
 
     lines = read_arrivals(spark, inbox, "value string", "text", max_files_per_batch)
-    return for_each_batch(parse_baskets(lines, "value").select("items"), folder, add, interval)
+    return for_each_batch(lines, folder, add, interval)
 
 
 def start_change_counts(
@@ -86,6 +88,19 @@ def changed_lists(lists: DataFrame, grown: DataFrame, k: int = LIST_LENGTH) -> D
     )
 
 
+def update_advice(
+    batch: DataFrame, step: int, folder: str, weighting: Weighting = Weighting.STRIPES, k: int = LIST_LENGTH
+) -> None:
+    """Add one micro-batch of baskets to the counts and rewrite the lists that it changes."""
+    counts, lists = count_table(batch.sparkSession, folder), list_table(batch.sparkSession, folder)
+    counts.add(count_weighted(batch, weighting), weighting, step=step)
+    if lists.exists:
+        touched = lists.read_matching(holdings(batch).distinct())
+        lists.append(changed_lists(touched, counts.read_matching(counts.last_added()), k), step=step)
+    else:
+        lists.append(best_neighbors(both_ways(counts.read()), k=k), step=step)
+
+
 def start_advice_table(
     baskets: DataFrame,
     folder: str,
@@ -97,14 +112,5 @@ def start_advice_table(
 
     All counts are kept, in ``count_table``, so a partner that left a list returns with its full count.
     """
-
-    def update(batch: DataFrame, step: int) -> None:
-        counts, lists = count_table(batch.sparkSession, folder), list_table(batch.sparkSession, folder)
-        counts.add(count_weighted(batch, weighting), weighting, step=step)
-        if lists.exists:
-            touched = lists.read().join(holdings(batch).distinct(), "item", "left_semi")
-            lists.append(changed_lists(touched, counts.read_matching(counts.last_added()), k), step=step)
-        else:
-            lists.append(best_neighbors(both_ways(counts.read()), k=k), step=step)
-
+    update = partial(update_advice, folder=folder, weighting=weighting, k=k)
     return for_each_batch(baskets.select("items"), folder, update, interval)

@@ -28,16 +28,16 @@ def _as_baskets(entries: DataFrame) -> DataFrame:
     return entries.groupBy("order_id").agg(
         F.min("received_at").alias("opened_at"),
         F.sort_array(F.collect_list("item")).alias("items"),
-        F.sort_array(F.collect_list("entry_id")).alias("entry_ids"),
     )
 
 
 class OrderAssembly:
-    """The tables under one folder: closed ``baskets``, ``stragglers``, and the ``open_entries``."""
+    """One folder's tables: closed ``baskets``, ``stragglers``, the ids ``placed`` in either, ``open_entries``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.baskets = Table(spark, f"{folder}/baskets")
+        self.baskets = Table(spark, f"{folder}/baskets", bucket_by=["order_id"])
         self.stragglers = Table(spark, f"{folder}/stragglers")
+        self.placed = Table(spark, f"{folder}/placed", bucket_by=["entry_id"])
         self.open_entries = Table(spark, f"{folder}/open_entries")
 
     def take(self, batch: DataFrame, step: int, patience: timedelta = PATIENCE) -> None:
@@ -46,20 +46,16 @@ class OrderAssembly:
         entries = self.open_entries.read_or_empty(arrived).unionByName(arrived)
         extent = entries.agg(F.max(F.unix_micros("received_at")), F.min("order_id"), F.max("order_id"))
         clock, lowest, highest = extent.first()
-        # Where order ids rise with time, this range lets the scans skip nearly all of the history.
+        # Where order ids rise with time, this range also lets the scans skip nearly all of the history.
         nearby = F.col("order_id").between(F.lit(lowest), F.lit(highest))
-        closed = self.baskets.read_or_empty(_as_baskets(arrived)).where(nearby)
-        placed_ids = closed.select(F.explode("entry_ids").alias("entry_id")).unionByName(
-            self.stragglers.read_or_empty(arrived).where(nearby).select("entry_id")
-        )
-
-        unplaced = entries.where(filled(*ENTRY)).distinct().join(placed_ids, "entry_id", "left_anti")
-        deadlines = (
-            entries.where(filled(*ENTRY))
-            .groupBy("order_id")
-            .agg(later_by(F.min("received_at"), patience).alias("deadline"))
-            .join(closed, "order_id", "left_anti")
-        )
+
+        def not_in(table: Table, rows: DataFrame, key: str) -> DataFrame:
+            return rows.join(table.read_matching(rows).where(nearby), key, "left_anti") if table.exists else rows
+
+        complete = entries.where(filled(*ENTRY))
+        unplaced = not_in(self.placed, complete.distinct(), "entry_id")
+        deadlines = complete.groupBy("order_id").agg(later_by(F.min("received_at"), patience).alias("deadline"))
+        deadlines = not_in(self.baskets, deadlines, "order_id")
         in_time = F.col("received_at") <= F.col("deadline")
         fate = F.when(in_time & (F.unix_micros("deadline") < F.lit(clock)), "basket").when(in_time, "open")
         timed = lookup(unplaced, deadlines, "order_id", "left")
@@ -70,12 +66,14 @@ class OrderAssembly:
 
         self.stragglers.append(having("straggler"), step=step)
         self.baskets.append(_as_baskets(having("basket")), step=step)
+        self.placed.append(fated.where(F.col("fate") != "open").select("entry_id", "order_id"), step=step)
         self.open_entries.replace(having("open"), step=step)
 
     def close_all(self) -> None:
         """Close the orders that are still open, once the stream has ended. Repeating this changes nothing."""
         still_open = self.open_entries.read()
-        self.baskets.append(_as_baskets(still_open).join(self.baskets.read(), "order_id", "left_anti"))
+        closed = self.baskets.read_matching(still_open.select("order_id").distinct())
+        self.baskets.append(_as_baskets(still_open).join(closed, "order_id", "left_anti"))
         self.open_entries.replace(still_open.limit(0))
 
 

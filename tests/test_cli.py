@@ -7,7 +7,7 @@ import pytest
 from basketweave.cli import main
 from basketweave.plans import sql_parts as sql
 from basketweave.plans.files import CLEAN_BASKET_FILES_SQL
-from basketweave.plans.upkeep import SLIDE_COUNT_WINDOW_SQL
+from basketweave.plans.upkeep import MAINTAINED_COUNTS_TO_ADVICE_JOB_SQL, SLIDE_COUNT_WINDOW_SQL
 from basketweave.sources.tables import CountTable, Table
 from basketweave.streaming.counts import count_table
 from tests.helpers import as_counts, brute_counts, part_files, rows_of, sql_rows, write_files
@@ -81,6 +81,33 @@ def test_applied_changes_leave_the_counts_of_a_recount(spark, odd_warehouse, tmp
     assert rows_of(CountTable(spark, f"{tmp_path}/counts").read()) == recount
 
 
+def test_corrected_baskets_feed_daily_counts_that_can_be_published_asked_and_exported(
+    spark, odd_warehouse, tmp_path, capsys
+):
+    inputs = [f"{odd_warehouse}/{name}.parquet" for name in ("baskets", "basket_changes")]
+    work, days, lists, text = (str(tmp_path / name) for name in ("work", "days", "lists", "text"))
+    assert main(["refresh-days", inputs[0], days]) == main(["apply-changes", *inputs, work]) == 0
+    assert main(["refresh-days", f"{work}/baskets", days]) == main(["publish-lists", days, lists]) == 0
+    expected = [row[:4] for row in sql_rows(odd_warehouse, MAINTAINED_COUNTS_TO_ADVICE_JOB_SQL)]
+    assert rows_of(Table(spark, lists).read()) == expected
+    assert main(["export-counts", days, text]) == 0
+    printed(capsys)
+    for counts in (days, text):
+        assert main(["ask", "item20", counts]) == 0
+        assert [row["cnt"] for row in printed(capsys)] == [cnt for item, *_, cnt in expected if item == "item20"]
+
+
+def test_followed_files_and_merged_batches_share_a_count_table(spark, tmp_path, capsys):
+    inbox, batch = write_files(tmp_path / "in", {"f": "1|a|b\n"}), write_files(tmp_path / "batch", {"f": "2|a|a|b\n"})
+    counts, lists = str(tmp_path / "counts"), str(tmp_path / "lists")
+    assert main(["merge-baskets", batch, counts, "monday"]) == 1
+    assert main(["follow-files", inbox, counts, lists]) == 0
+    assert main(["merge-baskets", batch, counts, "monday"]) == main(["merge-baskets", batch, counts, "monday"]) == 0
+    assert main(["follow-files", inbox, counts, lists]) == main(["ask", "a", counts]) == 0
+    assert printed(capsys) == [{"rank": 1, "item_a": "a", "item_b": "b", "cnt": 6}]
+    assert rows_of(Table(spark, lists).read()) == [("a", 1, "b", 6), ("b", 1, "a", 6)]
+
+
 def test_plans_are_listed_and_run_by_name(spark, odd_warehouse, tmp_path, capsys):
     assert main(["plans"]) == 0 and "parts_ordered_together" in capsys.readouterr().out
     assert main(["run", "parts_ordered_together", odd_warehouse, f"{tmp_path}/out"]) == 0

@@ -13,7 +13,7 @@ from basketweave.plans import streams
 from basketweave.plans.index import all_plans, sql_definition
 from basketweave.sources import tables
 from basketweave.sources.warehouse import SCHEMAS
-from basketweave.streaming import answers, conversion, counts, daily_top, intake
+from basketweave.streaming import answers, conversion, counts, intake
 from basketweave.streaming.batches import read_arrivals
 from basketweave.streaming.daily_top import DailyTopPairs, start_daily_top_pairs
 from basketweave.streaming.orders import OrderAssembly, start_order_assembly
@@ -209,9 +209,8 @@ def test_counts_follow_corrections_that_come_out_of_order(spark, tmp_path, folde
 @pytest.mark.parametrize("n_deliveries", [1, 7])
 def test_results_do_not_depend_on_how_the_stream_is_cut(spark, odd_warehouse, monkeypatch, n_deliveries):
     monkeypatch.setattr(streams, "Replay", partial(streams.Replay, n_deliveries=n_deliveries))
-    # These two make a small stream take the paths of a large one.
+    # This makes a short stream merge its versions as a long one does.
     monkeypatch.setattr(tables, "VERSIONS_PER_MERGE", 2)
-    monkeypatch.setattr(daily_top, "MIN_BASKETS_TO_PRUNE", 0)
     plans = [plan for plan in all_plans().values() if plan.__module__ == streams.__name__]
     with ThreadPoolExecutor(max_workers=4) as pool:
         results = list(pool.map(lambda plan: rows_of(plan(spark, odd_warehouse)), plans))

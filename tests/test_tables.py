@@ -3,6 +3,7 @@
 import pytest
 
 from basketweave.functions.weights import Weighting
+from basketweave.jobs.stored import read_rows, read_totals
 from basketweave.sources import tables
 from basketweave.sources.tables import CountTable, KeyedTable, Table
 from tests.helpers import as_counts, counts_of, rows_of, snapshot, stopped_before_publishing, write_files
@@ -80,3 +81,27 @@ def test_counts_add_up_and_vanish_at_zero_across_merges(spark, tmp_path, frequen
     assert as_counts(table.read()) == {("a", "c"): 6, ("b", "c"): 2}
     table.compact()
     assert as_counts(table.read_versions(table.live_versions())) == {("a", "c"): 6, ("b", "c"): 2}
+
+
+def test_upkeep_folds_differences_in_once_they_weigh_half_the_table(spark, tmp_path):
+    def pairs(n, cnt):
+        return spark.range(n).selectExpr("md5(string(id)) AS item_a", "'z' AS item_b", f"{cnt}L AS cnt")
+
+    table = CountTable(spark, str(tmp_path))
+    for n, cnt in ((20_000, 2), (1, 2), (1, 2), (19_000, -2)):
+        table.add(pairs(n, cnt), Weighting.PAIRS)
+    assert table.live_versions() == [0, 1, 2, 3]
+    table.add(pairs(1, 2), Weighting.PAIRS)
+    assert (table.read_versions(table.live_versions()).count(), table.read().count()) == (1002, 1001)
+
+
+def test_no_reader_sees_replaced_rows(spark, tmp_path):
+    path = str(tmp_path / "it's 100% a table")
+    for n in (1, 2):
+        KeyedTable(spark, path, "id").replace(spark.range(n, n + 1))
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(path)
+    assert rows_of(spark.read.schema("id bigint").option("recursiveFileLookup", True).parquet(path)) == []
+    assert rows_of(read_rows(spark, path)) == [(2,)]
+    with pytest.raises(ValueError, match="not counts"):
+        read_totals(spark, path)

@@ -14,6 +14,7 @@ from basketweave.jobs.count_window import DayRange, move_window, start_window
 from basketweave.jobs.daily_counts import DailyCounts
 from basketweave.jobs.new_lines import LandedCounts, count_new_lines
 from basketweave.jobs.orders_to_advice import orders_to_advice
+from basketweave.jobs.stored import read_rows
 from basketweave.sources.tables import CountTable, Table
 from tests.helpers import (
     as_counts,
@@ -72,7 +73,7 @@ def test_append_needs_a_matching_table_and_adds_all_or_nothing(spark, tmp_path):
         append_baskets(batch, path)
     assert rows_of(append_baskets(batch, path).read()) == [("0", ["a", "b"])] * 2
     assert before.items() <= snapshot(tmp_path).items()
-    assert spark.read.parquet(path).count() == 2
+    assert read_rows(spark, path).count() == 2
 
 
 def test_a_batch_merges_once_and_only_into_its_own_weighting(spark, tmp_path):
@@ -134,8 +135,6 @@ def test_a_window_moves_once_and_drops_pairs_that_reach_zero(spark, tmp_path):
     days = DayRange(date(2025, 1, 1), date(2025, 1, 2))
     target = days.shifted(timedelta(days=1))
     table = start_window(baskets, str(tmp_path), days)
-    with pytest.raises(Exception, match="never counted"):
-        move_window(table, baskets.union(dated_baskets(spark, ("2025-01-01", "pq"))), target)
     with stopped_before_publishing("version="):
         move_window(table, baskets, target)
     move_window(table, baskets, target)
@@ -145,6 +144,23 @@ def test_a_window_moves_once_and_drops_pairs_that_reach_zero(spark, tmp_path):
     assert as_counts(table.read()) == {("a", "b"): 2, ("x", "y"): 2}
 
 
+@pytest.mark.parametrize("arrival", ["2025-01-09", "2025-01-01", None])
+def test_a_moved_window_equals_a_recount_whenever_late_baskets_claim_to_have_arrived(spark, tmp_path, arrival):
+    def arrived(when, *rows):
+        return dated_baskets(spark, *rows).withColumn("received_at", F.lit(when and at(when)).cast("timestamp"))
+
+    known = arrived("2025-01-03", ("2025-01-01", "ab"), ("2025-01-02", "ab"), ("2025-01-03", "ab"))
+    late = arrived(arrival, ("2025-01-01", "ab"), ("2025-01-01", "pq"), ("2025-01-02", "xy"))
+    days = DayRange(date(2025, 1, 1), date(2025, 1, 2))
+    table, target = start_window(known, str(tmp_path), days), days.shifted(timedelta(days=1))
+    moves = move_window(table, known.union(late), target)
+    assert as_counts(table.read()) == {("a", "b"): 4, ("x", "y"): 2}
+    if arrival == "2025-01-09":
+        assert rows_of(moves) == [("a", "b", 4, 2, 2, 4), ("x", "y", 0, 2, 0, 2)]
+    move_window(table, known.union(late).union(arrived("2025-01-10", ("2025-01-02", "xy"))), target)
+    assert as_counts(table.read()) == {("a", "b"): 4, ("x", "y"): 4}
+
+
 def test_corrections_apply_once_and_an_old_upsert_revives_nothing(spark, tmp_path):
     table = CorrectedBaskets(spark, str(tmp_path))
     table.load(baskets_of(spark, "ab", "cd", "ef").withColumn("store_id", F.lit(5)))

@@ -13,6 +13,9 @@ def spark():
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # The tests read back the plan of every statement.
+        "spark.sql.ui.retainedExecutions": "5000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Results are defined in UTC, so the tests run in a zone far from it.

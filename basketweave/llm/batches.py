@@ -8,12 +8,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.llm.columns import whole_text
 
 CHUNK_BYTES = 1 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A task sums its counts whenever it holds this many rows, and hands them to Spark if over half remain.
 MAX_PENDING_COUNTS = 1 << 20
 
@@ -21,6 +22,15 @@ MAX_PENDING_COUNTS = 1 << 20
 Extractor = Callable[[pa.Array], Iterable[tuple[pa.Array, np.ndarray]]]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few chunks at a time, unless the session has chosen a batch size of its own.
+
+    The default of 64 MB is held several times over, outside the heap, for each core.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 4 * CHUNK_BYTES)
+
+
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts, each of about ``CHUNK_BYTES`` plus its last text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
@@ -35,6 +45,7 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Colu
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(chunk) for chunk in chunks(texts)])
 
+    use_small_batches(SparkSession.active())
     # The results are repeatable; the mark only stops the optimizer from copying the call into each filter on it.
     return F.arrow_udf(apply, result_type).asNondeterministic()(whole_text())
 
@@ -110,6 +121,7 @@ def count_units(docs: DataFrame, extract: Extractor, unit_type: str, per: Sequen
         if pending:
             yield from summed(pending).to_batches()
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(*per, whole_text().alias("text"))
     columns = [*(f"{name} {kind}" for name, kind in texts.dtypes[:-1]), f"unit {unit_type}", "n bigint"]
     return texts.mapInArrow(count, ", ".join(columns)).groupBy(*keys).agg(F.sum("n").alias("n"))

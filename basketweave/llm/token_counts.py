@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.cluster import materialize, materialize_measuring
+from basketweave.llm.batches import use_small_batches
 from basketweave.llm.columns import whole_text
 from basketweave.llm.content import digest_of, with_one_text
 from basketweave.llm.joins import attach
@@ -83,6 +84,7 @@ class TokenizerFile:
 
     def n_tokens(self, spark: SparkSession, text: Column) -> Column:
         """The number of tokens of ``text``, which must not be null."""
+        use_small_batches(spark)
         shipped = spark.sparkContext.broadcast((self.library, self.definition))
 
         def count_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.cluster import materialize, materialize_measuring
-from basketweave.llm.columns import document_key, spare_name, whole_text
-from basketweave.llm.joins import attach, likely_members, stored_for_join
+from basketweave.llm.columns import document_key, whole_text
+from basketweave.llm.joins import attach, likely_members, stored_for_join, without_documents
 from basketweave.operators.skew import lookup
 
 WINDOW = 8
@@ -181,6 +181,4 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows that ``flag_contamination`` finds clean, with exactly the columns and values that they came with."""
-    key = spare_name(docs)
-    leaking = _contaminated(docs, benchmark).select(F.col("document").alias(key))
-    return docs.join(leaking, document_key() == F.col(key), "left_anti")
+    return without_documents(docs, _contaminated(docs, benchmark))

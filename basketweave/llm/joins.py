@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.cluster import materialize_measuring
-from basketweave.llm.columns import spare_name
+from basketweave.llm.columns import document_key, spare_name
 
 MAX_BROADCAST_BYTES = 32 << 20
 # A Bloom filter of 2^20 words of 64 bits lets through about 1% of strangers at five million members.
@@ -34,6 +34,12 @@ def attach(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
     return rows.withColumn(name, key).drop(*added).join(facts.toDF(name, *added), name, "left").drop(name)
 
 
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``document_key`` is no ``document`` of the stored table ``unwanted``."""
+    name = spare_name(docs)
+    return docs.join(unwanted.select(F.col("document").alias(name)), document_key() == F.col(name), "left_anti")
+
+
 def likely_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """All ``rows`` whose ``key`` is in ``members``, and a few others, found without shuffling ``rows``.
 

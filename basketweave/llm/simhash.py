@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from basketweave.cluster import materialize
 from basketweave.llm.batches import flat_bytes, per_text, split_words
 from basketweave.llm.columns import document_key, quoted
-from basketweave.llm.joins import stored_for_join
+from basketweave.llm.joins import likely_members, stored_for_join, without_documents
 from basketweave.operators.graph import connected_components
 from basketweave.operators.skew import lookup
 
@@ -156,12 +156,18 @@ def drop_near_duplicates(
 
     Rows that tie on the id are ordered by a hash of their text, and then by their other columns.
     """
-    _, leaders = _with_leaders(docs, shingle_words, max_distance)
-    staying = stored_for_join(leaders.select(F.col("leader").alias("document")).distinct())
+    prints, leaders = _with_leaders(docs, shingle_words, max_distance)
+    tallied = lookup(prints.groupBy("document", "fingerprint").count(), leaders, "fingerprint")
+    leads = F.col("document") == F.col("leader")
+    contested = stored_for_join(tallied.where(~leads | (F.col("count") > 1)).select("document", leads.alias("leads")))
+    kept, repeated_leaders = without_documents(docs, contested), contested.where("leads")
+    if repeated_leaders.isEmpty():
+        return kept
     rows = docs.select(
         document_key().alias("document"),
         F.struct(*map(quoted, docs.columns)).alias("row"),
         F.to_json(F.struct(*map(quoted, docs.drop("text").columns))).alias("details"),
     )
-    tied = rows.join(staying, "document").groupBy("document")
-    return tied.agg(F.min_by("row", "details").alias("row")).select("row.*")
+    tied = likely_members(rows, repeated_leaders, "document").groupBy("document")
+    chosen = tied.agg(F.min_by("row", "details").alias("row")).join(repeated_leaders, "document")
+    return kept.union(chosen.select("row.*"))

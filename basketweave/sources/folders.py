@@ -121,10 +121,7 @@ def make_way(spark: SparkSession, path: str) -> None:
 
 @contextmanager
 def workspace(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Yield a hidden path of a new, random name under ``parent``, and remove that path afterwards.
-
-    This is the only place where the library deletes anything.
-    """
+    """Yield a hidden path of a new, random name under ``parent``, and remove that path afterwards."""
     path = f"{parent}/_work-{uuid.uuid4().hex}"
     try:
         yield path

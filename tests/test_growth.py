@@ -88,7 +88,7 @@ def test_growing_files_count_each_whole_line_once(spark, tmp_path):
         served = follow_files(spark, str(inbox), str(counts), str(lists)).read()
         return rows_of(served.where("item = 'a'").select("neighbor", "cnt"))
 
-    write_files(inbox, {"one": "﻿1|a|b\r\n2|a|c", "empty": ""})
+    write_files(inbox, {"one": "\ufeff1|a|b\r\n2|a|c", "empty": ""})
     assert run() == [("b", 2)]
     append(inbox / "one", "ake\n3|a|b\n")
     write_files(inbox, {"two": "1|a|b\n"})
@@ -113,8 +113,10 @@ def test_lines_are_numbered_across_the_splits_of_a_long_file(spark, tmp_path):
 
 
 def test_corrections_replace_only_their_days_and_reach_export_and_lists(spark, tmp_path):
-    days = [("2025-01-01", "ab"), ("2025-01-02", "ac"), ("2025-01-03", "xy"), ("2025-01-04", ["p", "q r"]), (None, "ab")]
-    changes = changes_of(spark, (1, 1, "upsert", None, ["a", "b"]), (2, 2, "delete"), (3, 9, "upsert", None, ["a", "b"]))
+    days = [(f"2025-01-0{day}", items) for day, items in enumerate(["ab", "ac", "xy", ["p", "q r"]], 1)]
+    days.append((None, "ab"))
+    upsert = "upsert", at("2025-02-01"), ["a", "b"]
+    changes = changes_of(spark, (1, 1, *upsert), (2, 2, "delete", at("2025-02-01")), (3, 9, *upsert))
 
     def run():
         return rows_of(maintain_advice(dated_baskets(spark, *days), changes, str(tmp_path)).read())

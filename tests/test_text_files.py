@@ -232,7 +232,9 @@ def test_files_of_one_name_get_separate_audit_rows(spark, tmp_path):
     assert jobs.audit_files(spark, f"{tmp_path}/d1/orders.txt").first().file_name == "orders.txt"
 
 
-@pytest.mark.parametrize("name", ["read_counts", "advisor_job", "duplicate_audit_job", "append_baskets", "read_baskets"])
+@pytest.mark.parametrize(
+    "name", ["read_counts", "advisor_job", "duplicate_audit_job", "append_baskets", "read_baskets"]
+)
 def test_a_line_that_begins_like_a_byte_order_mark_survives_being_first(spark, tmp_path, name):
     tables = {
         "basket_lines": [(n, f"file{n // 2}", n % 2 + 1, None, "\ufeff7|a|a") for n in range(6)],

@@ -88,11 +88,11 @@ COUNT_NEW_LINES_SQL = f"""
 
 
 def growing_files_to_advice_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the basket text files as they stood at each month's end, and show the lists served after each run."""
+    """Follow the basket text files as they grow month by month, and show the lists served after each run."""
     lines, work = read_table(spark, data_dir, "basket_lines"), scratch_path(spark, "growing-files")
     served = spark.createDataFrame([], "month_start date, item string, rank bigint, neighbor string, cnt bigint")
-    for month in sorted(lines.agg(F.collect_set(utc_month("landed_at"))).first()[0]):
-        files = restore_files(lines.where(utc_month("landed_at") <= month), f"{work}/files-{month}")
+    for n, month in enumerate(sorted(lines.agg(F.collect_set(utc_month("landed_at"))).first()[0])):
+        files = restore_files(lines.where(utc_month("landed_at") == month), f"{work}/files", instalment=n)
         lists = follow_files(spark, files, f"{work}/counts", f"{work}/lists")
         served = served.unionByName(lists.read().withColumn("month_start", F.lit(month)))
     return served

@@ -71,9 +71,9 @@ def _is_first_of_task() -> Column:
     return F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
 
 
-def _write_text(rows: DataFrame, path: str, levels: Sequence[str] = ()) -> None:
+def _write_text(rows: DataFrame, path: str, levels: Sequence[str] = (), mode: str = "error") -> None:
     """Write one file per task and value of ``levels``, so that it is known which lines come first."""
-    rows.write.option("maxRecordsPerFile", 0).partitionBy(*levels).text(path)
+    rows.write.mode(mode).option("maxRecordsPerFile", 0).partitionBy(*levels).text(path)
 
 
 def write_lines(
@@ -113,16 +113,17 @@ def unpack_lines(lines: DataFrame, path: str) -> str:
     return path
 
 
-def restore_files(lines: DataFrame, path: str, levels: Sequence[str] = ("file_name",)) -> str:
+def restore_files(lines: DataFrame, path: str, levels: Sequence[str] = ("file_name",), instalment: int = 0) -> str:
     """Write an archive of lines (``file_name, line_no, line_text``) back to its files, under ``path``.
 
-    A long file is written by many tasks, each adding pieces of up to ``2 ** PIECE_BITS`` lines.
+    A long file is written by many tasks, each adding pieces of up to ``2 ** PIECE_BITS`` lines. A later
+    ``instalment`` appends its lines to the files of the earlier ones.
     """
     levels = [*levels, "piece"]
     is_first = F.row_number().over(Window.partitionBy(*levels).orderBy("line_no")) == 1
-    pieces = lines.withColumn("piece", F.shiftright("line_no", PIECE_BITS))
+    pieces = lines.withColumn("piece", F.shiftright("line_no", PIECE_BITS) + (instalment << 64 - PIECE_BITS))
     texts = pieces.withColumn("value", _marked(F.col("line_text"), is_first)).sortWithinPartitions(*levels, "line_no")
-    _write_text(texts.select(*levels, "value"), path, levels)
+    _write_text(texts.select(*levels, "value"), path, levels, "append" if instalment else "error")
     return path
 
 

@@ -21,6 +21,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The rows of a hot key compress well, so by bytes its partition seldom reaches the default of five medians.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # A basket makes dozens of pairs, so even a small split is worth a task.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
 }

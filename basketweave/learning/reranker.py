@@ -77,7 +77,7 @@ def rerank_advice(
     """
     spark = baskets.sparkSession
     counts = materialize(count_together(baskets))
-    offered = candidates(counts, item_support(baskets), products)
+    offered = materialize(candidates(counts, item_support(baskets), products))
     chosen = picks(requests).withColumnRenamed("picked_item", "neighbor")
     is_held_out = uniform_draw("request_id") < HELD_OUT_SHARE
 

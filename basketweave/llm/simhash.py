@@ -70,20 +70,23 @@ def _segment(packed: str, shift: int | Column, width: int) -> Column:
     return F.call_function("shiftrightunsigned", F.col(packed), F.lit(shift)).bitwiseAND(2**width - 1)
 
 
-def _embedding(width: int) -> Column:
-    """The count vector in one number: each segment of ``fingerprint`` is replaced by its number of set bits."""
-    counts = ((F.bit_count(_segment("fingerprint", shift, width)).cast("long"), shift) for shift in range(0, 64, width))
-    return sum(F.shiftleft(count, shift) for count, shift in counts)
+def _embedding(column: str, width: int) -> list[Column]:
+    """The number of set bits in each segment, from the lowest."""
+    return [F.bit_count(_segment(column, shift, width)).cast("long") for shift in range(0, 64, width)]
 
 
 def _cells_around(points: DataFrame, n_steps: int, directions: Sequence[int], width: int) -> DataFrame:
-    """Each point with every ``cell`` that up to ``n_steps`` unit ``steps`` in the given directions lead to."""
+    """Each ``fingerprint`` with every ``cell`` that up to ``n_steps`` unit ``steps`` in those directions lead to.
+
+    A cell is a count vector in one number: each count stands in the bits of its own segment.
+    """
     moves = [(0, 0), *((shift, direction) for shift in range(0, 64, width) for direction in directions)]
     choices = F.array(*(F.struct(F.lit(shift).alias("shift"), F.lit(by).alias("by")) for shift, by in moves))
     count = _segment("cell", F.col("shift"), width)
     moved = count + F.col("by")
     cell = F.col("cell").bitwiseXOR(F.call_function("shiftleft", count.bitwiseXOR(moved), F.col("shift")))
-    cells = points.withColumns({"cell": F.col("point"), "steps": F.lit(0), "last_move": F.lit(0)})
+    home = sum(F.shiftleft(n_set, n * width) for n, n_set in enumerate(_embedding("fingerprint", width)))
+    cells = points.select("fingerprint").withColumns({"cell": home, "steps": F.lit(0), "last_move": F.lit(0)})
     for _ in range(n_steps):
         cells = (
             cells.select("*", F.posexplode(choices).alias("move", "choice"))
@@ -92,7 +95,7 @@ def _cells_around(points: DataFrame, n_steps: int, directions: Sequence[int], wi
             .withColumns({"cell": cell, "steps": F.col("steps") + F.abs("by"), "last_move": F.col("move")})
             .select(cells.columns)
         )
-    return cells.select("cell", "fingerprint", "point", "steps")
+    return cells.select("cell", "fingerprint", "steps")
 
 
 def close_fingerprints(
@@ -105,15 +108,12 @@ def close_fingerprints(
     """
     if segment_bits not in (2, 4, 8, 16) or max_distance < 0:
         raise ValueError("segments have 2, 4, 8 or 16 bits, and the distance is not negative")
-    points = fingerprints.select("fingerprint", _embedding(segment_bits).alias("point"))
-    heavier = _cells_around(points, max_distance // 2, [-1], segment_bits)
-    lighter = _cells_around(points, max_distance - max_distance // 2, [-1, 1], segment_bits)
-    meetings = heavier.join(lighter.toDF("cell", "other", "other_point", "other_steps"), "cell")
-
-    manhattan = sum(
-        F.abs(_segment("point", shift, segment_bits) - _segment("other_point", shift, segment_bits))
-        for shift in range(0, 64, segment_bits)
-    )
+    heavier = _cells_around(fingerprints, max_distance // 2, [-1], segment_bits)
+    lighter = _cells_around(fingerprints, max_distance - max_distance // 2, [-1, 1], segment_bits)
+    meetings = heavier.join(lighter.toDF("cell", "other", "other_steps"), "cell")
+
+    axes = zip(_embedding("fingerprint", segment_bits), _embedding("other", segment_bits))
+    manhattan = sum(F.abs(here - there) for here, there in axes)
     own, other = F.col("fingerprint"), F.col("other")
     candidates = meetings.where((own != other) & (manhattan == F.col("steps") + F.col("other_steps")))
     verified = candidates.where(F.bit_count(own.bitwiseXOR(other)) <= max_distance)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.cluster import materialize, materialize_measuring
+from basketweave.llm.batches import use_small_batches
 from basketweave.llm.columns import whole_text
 from basketweave.llm.content import digest_of, with_one_text
 from basketweave.llm.joins import attach, stored_for_join
@@ -85,6 +86,7 @@ def scan_for_secrets(versions: DataFrame, ledger: BlobLedger, rules: Sequence[Ru
     blobs = places.select("digest").distinct()
     unseen, seen = materialize_measuring(ledger.unseen(blobs, rules), n_blobs=F.count("*"))
     if seen["n_blobs"] or not ledger.exists:
+        use_small_batches(versions.sparkSession)
         texts = with_one_text(unseen, versions, whole_text())
         ledger.append(texts.select("digest", "rules", _matches(rules).alias("matches")))
     reported = attach(places, F.col("digest"), stored_for_join(ledger.findings(blobs, rules)))

@@ -11,7 +11,6 @@ import hashlib
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from importlib import metadata
 from pathlib import Path
 
@@ -30,7 +29,8 @@ from basketweave.sources.tables import Table
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 MAX_TOKENIZER_BYTES = 128 << 20
-REMEMBERED_PIECES = 1 << 18
+# A task remembers the counts of this many pieces of up to this length, in under 100 MB.
+REMEMBERED_PIECES, LONGEST_REMEMBERED = 400_000, 32
 # Places at which byte-level pre-tokenization always cuts: a space after a visible character, and a full stop or
 # comma after a letter. No token spans them.
 PIECE_EDGE = re.compile(r"(?=[ .,])(?:(?<=[A-Za-z])|(?= )(?<=[^\s\u180e]))")
@@ -49,6 +49,19 @@ def _counts_add_up(tokenizer: tokenizers.Tokenizer) -> bool:
     )
 
 
+class _PieceCounts(dict):
+    """The count of any piece. Common pieces come early in any text, so it is the first ones that are remembered."""
+
+    def __init__(self, count: Callable[[str], int]) -> None:
+        self.count = count
+
+    def __missing__(self, piece: str) -> int:
+        n_tokens = self.count(piece)
+        if len(self) < REMEMBERED_PIECES and len(piece) <= LONGEST_REMEMBERED:
+            self[piece] = n_tokens
+        return n_tokens
+
+
 def load_counter(library: str, definition: bytes) -> Callable[[str], int]:
     """A function from a text to its number of tokens, without added special tokens, truncation or padding."""
     if library == "sentencepiece":
@@ -63,8 +76,8 @@ def load_counter(library: str, definition: bytes) -> Callable[[str], int]:
 
     if not _counts_add_up(tokenizer):
         return count
-    count_piece = lru_cache(REMEMBERED_PIECES)(count)
-    return lambda text: sum(map(count_piece, PIECE_EDGE.split(text)))
+    pieces = _PieceCounts(count)
+    return lambda text: sum(map(pieces.__getitem__, PIECE_EDGE.split(text)))
 
 
 class TokenizerFile:

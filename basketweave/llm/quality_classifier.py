@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from basketweave.cluster import materialize
 from basketweave.llm.batches import flat_bytes, lists_by_owner, per_text
 from basketweave.llm.columns import WHITESPACE, uniform_draw, whole_text
-from basketweave.llm.joins import stored_for_join
+from basketweave.llm.joins import likely_members
 
 FEATURE_BITS = 18
 N_FEATURES = 1 << FEATURE_BITS
@@ -134,9 +134,10 @@ class QualityModel:
 
 def _examples(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """``sign, draw, features`` of each labelled row. The draw depends on the text alone, so copies stay together."""
-    votes = labels.where(F.col(label).cast("int").isin(0, 1)).groupBy("doc_id")
-    signs = votes.agg(F.signum(F.avg(F.col(label).cast("int")) - 0.5).cast("int").alias("sign")).where("sign != 0")
-    labelled = docs.select("doc_id", "text").join(stored_for_join(signs), "doc_id")
+    doc_id, vote = F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("double")
+    signs = labels.where(vote.isin(0, 1)).groupBy(doc_id).agg(F.signum(F.avg(vote) - 0.5).cast("int").alias("sign"))
+    signs = materialize(signs.where(F.col("sign") != 0))
+    labelled = likely_members(docs.select(doc_id, "text"), signs, "doc_id").join(signs, "doc_id")
     features = per_text(indicators, "array<int>")
     return materialize(labelled.select("sign", uniform_draw(whole_text()).alias("draw"), features.alias("features")))
 

@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from tests.helpers import rows_of
 from tests.llm.corpora import LEAKED_ITEM, awkward_documents, write_corpus
 
 
@@ -20,3 +23,22 @@ def empty_corpus(tmp_path_factory):
 @pytest.fixture(params=["awkward_corpus", "empty_corpus", "small_warehouse"])
 def corpus(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def finished_reports(spark, request):
+    """The selected reports, run a few at a time: on small tables one alone leaves most cores idle."""
+
+    def run(report, folder):
+        return rows_of(report(spark, folder))
+
+    tests = [test for test in request.session.items if "reported" in test.fixturenames]
+    cases = [(test.module.REPORT, test.callspec.params["corpus"]) for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {(report, name): pool.submit(run, report, request.getfixturevalue(name)) for report, name in cases}
+
+
+@pytest.fixture
+def reported(finished_reports, corpus, request):
+    """The sorted rows that the test module's ``REPORT`` gives for ``corpus``."""
+    return finished_reports[request.module.REPORT, request.node.callspec.params["corpus"]].result()

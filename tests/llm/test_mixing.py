@@ -11,6 +11,8 @@ from basketweave.llm.mixing import cyclic_weights, fixed_weights, mix_sources
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import DOCUMENTS, frame, in_order, read_rows, with_clashes, words
 
+REPORT = queries.source_mixing
+
 
 def brute_targets(sizes):
     weights = {name: 1 + n % 3 for n, name in enumerate(sorted(sizes, key=lambda name: (name is None, name)))}
@@ -28,15 +30,14 @@ def sources(spark, **n_documents):
     return frame(spark, DOCUMENTS, *((n, "word " * 10, None, name) for n, name in enumerate(names)))
 
 
-def test_report_has_exact_targets_and_takes_each_document_by_its_rate(spark, corpus):
+def test_report_has_exact_targets_and_takes_each_document_by_its_rate(corpus, reported):
     docs, sizes = read_rows(corpus), Counter()
     for doc in docs:
         sizes[doc["source"]] += len(words(doc["text"]))
     targets = brute_targets(sizes)
     expected = [(d["doc_id"], len(words(d["text"])), sizes[d["source"]], float(targets[d["source"]])) for d in docs]
-    rows = rows_of(queries.source_mixing(spark, corpus))
-    assert_same_rows([row[:4] for row in rows], in_order(expected))
-    for _, size, source_size, target, taken in rows:
+    assert_same_rows([row[:4] for row in reported], in_order(expected))
+    for _, size, source_size, target, taken in reported:
         rate = target / max(source_size, 1)
         assert taken in (size * floor(rate), size * ceil(rate)) and taken <= 3 * size
 

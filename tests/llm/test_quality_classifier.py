@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from basketweave.llm import queries
 from basketweave.llm.quality_classifier import dual_coordinate_descent, indicators, score_quality, train_quality_model
@@ -20,6 +19,8 @@ from tests.llm.corpora import (
     write_corpus,
 )
 
+REPORT = queries.quality_classifier
+
 
 def labelled_texts(n):
     """Invented prose, of which every third text is deliberately spoiled."""
@@ -27,10 +28,10 @@ def labelled_texts(n):
     return texts, [(seed, int(seed % 3 > 0)) for seed in range(n)]
 
 
-def test_report_scores_every_row(spark, corpus):
-    rows = rows_of(queries.quality_classifier(spark, corpus))
-    assert [row[:2] for row in rows] == in_order((d["doc_id"], in_fold(d["doc_id"], 5, 0)) for d in read_rows(corpus))
-    assert all(0 <= score <= 1 and predicted == (score >= 0.3) for _, _, score, predicted in rows)
+def test_report_scores_every_row(corpus, reported):
+    folds = ((doc["doc_id"], in_fold(doc["doc_id"], 5, 0)) for doc in read_rows(corpus))
+    assert [row[:2] for row in reported] == in_order(folds)
+    assert all(0 <= score <= 1 and predicted == (score >= 0.3) for _, _, score, predicted in reported)
 
 
 def test_held_out_accuracy_in_both_classes(spark, medium_warehouse):

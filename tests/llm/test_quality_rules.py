@@ -10,9 +10,11 @@ from hypothesis import strategies as st
 
 from basketweave.llm import queries
 from basketweave.llm.quality_rules import Limits, common_prefixes, drop_low_quality, judge_quality, suffix_array
-from tests.helpers import assert_same_rows, physical_plan, rows_of
+from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpora import by_id, documents, in_order, read_rows, with_clashes, words
 
+REPORT = queries.quality_rules
+
 
 def in_repeated_windows(tokens, width):
     windows = [tuple(tokens[start : start + width]) for start in range(len(tokens) - width + 1)]
@@ -38,8 +40,8 @@ def numbers(start, count):
     return " ".join(f"w{n:04d}" for n in range(start, start + count))
 
 
-def test_report_equals_brute_force(spark, corpus):
-    assert_same_rows(rows_of(queries.quality_rules(spark, corpus)), in_order(map(brute_force, read_rows(corpus))))
+def test_report_equals_brute_force(corpus, reported):
+    assert_same_rows(reported, in_order(map(brute_force, read_rows(corpus))))
 
 
 @settings(database=None, deadline=None, max_examples=300)

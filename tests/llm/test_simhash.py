@@ -12,6 +12,8 @@ from basketweave.llm.simhash import close_fingerprints, drop_near_duplicates, ne
 from tests.helpers import rows_of
 from tests.llm.corpora import DOCUMENTS, ascii_lower, documents, frame, in_order, prose, read_rows, with_clashes, words
 
+REPORT = queries.simhash_dedup
+
 
 def simhash(text):
     tokens = words(ascii_lower(text))
@@ -34,10 +36,10 @@ def brute_force(ids, texts):
     ]
 
 
-def test_report_equals_brute_force(spark, corpus):
+def test_report_equals_brute_force(corpus, reported):
     docs = read_rows(corpus)
     expected = brute_force([doc["doc_id"] for doc in docs], [doc["text"] for doc in docs])
-    assert rows_of(queries.simhash_dedup(spark, corpus)) == in_order(expected)
+    assert reported == in_order(expected)
 
 
 @pytest.mark.parametrize(("max_distance", "segment_bits"), [(0, 2), (1, 2), (2, 2), (2, 8), (3, 4), (4, 16)])

@@ -11,9 +11,9 @@ from tokenizers import Tokenizer
 
 from basketweave.llm import queries
 from basketweave.llm.token_counts import TokenCache, TokenizerFile, count_tokens, load_counter
-from tests.helpers import rows_of
 from tests.llm.corpora import by_id, documents, in_order, read_rows, with_clashes
 
+REPORT = queries.token_counts
 BLANKS = " \n\t\r\x1c\x85\xa0᠎ ​﻿"
 FRAGMENTS = [*BLANKS, *".,'́éZa1😀", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 
@@ -27,10 +27,10 @@ def library_counter(name):
     return lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-def test_report_equals_the_library(spark, corpus):
+def test_report_equals_the_library(corpus, reported):
     count = library_counter(queries.TOKENIZER)
     sizes = [(d["doc_id"], len((d["text"] or "").encode()), count(d["text"] or "")) for d in read_rows(corpus)]
-    assert rows_of(queries.token_counts(spark, corpus)) == in_order((*row, row[2] > 512) for row in sizes)
+    assert reported == in_order((*row, row[2] > 512) for row in sizes)
 
 
 def test_counting_by_pieces_equals_encoding_the_whole_text():

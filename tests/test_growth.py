@@ -17,6 +17,7 @@ from basketweave.streaming.counts import update_advice
 from basketweave.streaming.orders import OrderAssembly
 from tests.helpers import (
     as_counts,
+    at,
     configured,
     counts_of,
     rows_of,

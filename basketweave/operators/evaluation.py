@@ -11,11 +11,11 @@ from basketweave.cluster import materialize
 from basketweave.functions.calendar import utc_month
 from basketweave.functions.items import item_set, length_of
 from basketweave.functions.nulls import filled
-from basketweave.operators.baskets import item_support
+from basketweave.operators.baskets import holdings, item_support
 from basketweave.operators.counts import count_together
 from basketweave.operators.pairs import both_ways, with_each_item
 from basketweave.operators.recommend import LIST_LENGTH, best_neighbors, in_rank_order, recommend_batch
-from basketweave.operators.skew import lookup, top_k
+from basketweave.operators.skew import hot_keys, lookup, top_k
 
 
 def support_and_exposure(baskets: DataFrame, products: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -49,7 +49,8 @@ def holdout_hit_rate(baskets: DataFrame, cutoff: datetime, k: int = LIST_LENGTH)
     chart = top_k(item_support(train), [], [F.desc("support"), "item"], k + 1).agg(in_rank_order("item"))
 
     test = baskets.where(F.col("ordered_at") >= cutoff).select(item_set().alias("items"))
-    trials = lookup(with_each_item(test.where(F.size("items") >= 2)), lists, "item", "left")
+    test = test.where(F.size("items") >= 2)
+    trials = lookup(with_each_item(test), lists, "item", "left", hot_keys(holdings(test), "item"))
     trials = trials.withColumn("popular", F.array_remove(chart.scalar(), F.col("item")))
 
     methods = ("together", "popular")

@@ -19,7 +19,7 @@ from basketweave.functions.items import item_set
 from basketweave.functions.nulls import filled
 from basketweave.operators.baskets import holdings, item_support, keep_items
 from basketweave.operators.pairs import with_later_elements
-from basketweave.operators.skew import lookup
+from basketweave.operators.skew import hot_keys, lookup
 
 SEQUENCE = ("first_item", "second_item", "third_item")
 
@@ -132,8 +132,9 @@ def _third_steps(purchases: DataFrame, histories: DataFrame, twos: DataFrame) ->
     """One row per shopper and sequence of three that they bought and that starts with one of ``twos``."""
     middles = purchases.withColumnRenamed("item", "second_item")
     middles = lookup(middles, twos.select("second_item").distinct(), "second_item", "left_semi")
+    # A shared card has any number of purchases, but after the grouping no more rows than there are ``twos``.
     reached = (
-        lookup(middles, histories, "shopper_id")
+        lookup(middles, histories, "shopper_id", hot=hot_keys(purchases, "shopper_id"))
         .select("shopper_id", "second_item", "ordered_at", _each_span("first_item"))
         .where(F.col("first_item_from") < F.col("ordered_at"))
         .transform(lookup, twos, SEQUENCE[:2], "left_semi")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketweave.cluster import materialize
+from basketweave.cluster import materialize, materialize_measuring
 
 Order = Sequence[Column | str]
 
@@ -15,19 +15,55 @@ Order = Sequence[Column | str]
 BLOCK_BITS = 10
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _route(on: str | Sequence[str]) -> Column:
+    return F.xxhash64(*_names(on)).alias("_route")
+
+
+def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """For ``lookup``: the hash of each key that has more rows than a shuffle partition should, and how many it fills.
+
+    Fewer keys than there are partitions can exceed an even share, which bounds this table of 16-byte rows.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes, seen = materialize_measuring(rows.groupBy(_route(on)).count(), n_rows=F.sum("count"))
+    n_salts = F.ceil(F.col("count") / ((seen["n_rows"] or 1) / n_partitions)).alias("_n_salts")
+    return sizes.select("_route", n_salts).where(F.col("_n_salts") > 1)
+
+
+def _salted(routed: DataFrame, hot: DataFrame, salt: Column) -> DataFrame:
+    with_salts = routed.join(F.broadcast(hot), "_route", "left").fillna({"_n_salts": 1})
+    return with_salts.withColumn("_salt", salt).drop("_n_salts")
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", hot: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, where a key may be very common, to ``table``, which has few rows per key.
 
     Adaptive execution broadcasts ``table`` if it measures small and otherwise splits the partitions of hot
     keys. But it only splits a join that owns both its shuffles and whose partitioning nothing reuses, which
     rules out a join to an aggregate on the same key. Also joining on a hash of the key guarantees both.
+
+    It also judges by compressed bytes, and so overlooks a key whose rows are alike or are multiplied afterwards.
+    Given the ``hot_keys``, their rows are instead salted by their content, and their rows of ``table`` are
+    repeated for each salt. ``hot`` decides only where rows meet, so it may be measured on a cheaper stand-in.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _names(on)
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(row_types[key] != table_types[key] for key in keys):
         raise TypeError(f"the keys {keys} must have the same types on both sides")
-    route = F.xxhash64(*keys).alias("_route")
-    return rows.select("*", route).join(table.select("*", route), ["_route", *keys], how).drop("_route")
+    rows, table = rows.select("*", _route(on)), table.select("*", _route(on))
+    if hot is not None:
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how} join cannot be salted, as it would repeat the unmatched rows of the table")
+        rows = _salted(rows, hot, F.pmod(F.xxhash64(*rows.columns), "_n_salts"))
+        table = _salted(table, hot, F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)))
+        keys.append("_salt")
+    return rows.join(table, ["_route", *keys], how).drop("_route", "_salt")
 
 
 def top_k(rows: DataFrame, per: Sequence[str], order: Order, k: int) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from basketweave.operators.skew import lookup, numbered, with_next
+from basketweave.operators.skew import hot_keys, lookup, numbered, with_next
 from tests.helpers import configured, final_plan, rows_of
 
 # Thresholds scaled down, so that a few megabytes behave as terabytes would.
@@ -32,6 +32,28 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, how):
         assert totals.first()[0] == 210_000
 
 
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark):
+    rows = skewed(spark, 96_000)
+    with configured(spark, {**AT_SCALE, "spark.sql.adaptive.enabled": "false"}):
+        hot = hot_keys(rows, "key")
+        joined = lookup(rows, rows.select("key").distinct(), "key", hot=hot)
+        per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert hot.count() == 1
+    assert sum(per_task) == 96_000 and max(per_task) < 96_000 / 8
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_row(spark, how):
+    rows = spark.createDataFrame([(n % 50, [0, 0, None, 1, n][n % 5]) for n in range(100)], "id int, key int")
+    table = spark.createDataFrame([(0, "a"), (0, "b"), (None, "c"), (9, "d"), (-1, "e")], "key int, fact string")
+    assert rows_of(lookup(rows, table, "key", how, hot_keys(rows, "key"))) == rows_of(rows.join(table, "key", how))
+
+
+def test_a_join_that_keeps_the_unmatched_rows_of_the_table_is_not_salted(spark):
+    with pytest.raises(ValueError, match="cannot be salted"):
+        lookup(spark.range(1), spark.range(1), "id", "full", hot_keys(spark.range(0), "id"))
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError):
         lookup(spark.range(1), spark.range(1).select(F.col("id").cast("int")), "id")

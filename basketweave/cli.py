@@ -23,6 +23,7 @@ from basketweave.jobs.corrections import CorrectedBaskets, follow_baskets
 from basketweave.jobs.count_merge import merge_batch
 from basketweave.jobs.count_window import DayRange, move_window, start_window
 from basketweave.jobs.daily_counts import DailyCounts
+from basketweave.jobs.erasure import Generation, erase_shoppers
 from basketweave.jobs.growing_files import follow_files
 from basketweave.jobs.maintained_advice import maintain_advice
 from basketweave.jobs.new_lines import LandedCounts, count_new_lines
@@ -190,6 +191,18 @@ def _apply_changes(args: Namespace) -> None:
     print(json.dumps({"changed_baskets": n_changed}))
 
 
+def _store_advice(args: Namespace) -> None:
+    """Store baskets (Parquet) with their pair counts and serving lists in a folder that erase-shoppers can read."""
+    Generation(_session(), args.folder).load(_rows(args.baskets))
+
+
+def _erase_shoppers(args: Namespace) -> None:
+    """Write a folder's baskets, counts and lists to a new folder, without the shoppers of the requests (Parquet)."""
+    old = Generation(_session(), args.folder)
+    erase_shoppers(old, _rows(args.requests), Generation(_session(), args.new_folder))
+    print(json.dumps({"still_to_delete": old.folder}))
+
+
 def _stream_counts(args: Namespace) -> None:
     """Keep a count table current from the basket files that land in a folder."""
     start_pair_counts(_session(), args.inbox, args.work_folder, args.weighting, args.interval).awaitTermination()
@@ -260,6 +273,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("move-window", _move_window, "baskets", "table", "first_day", "last_day")
     command("apply-changes", _apply_changes, "baskets", "changes", "work_folder")
+    command("store-advice", _store_advice, "baskets", "folder")
+    command("erase-shoppers", _erase_shoppers, "folder", "requests", "new_folder")
     stream = command("stream-counts", _stream_counts, "inbox", "work_folder")
     stream.add_argument("--weighting", type=Weighting, choices=list(Weighting), default=Weighting.PAIRS)
     stream.add_argument("--interval", help='keep running and look for files this often, such as "1 minute"')

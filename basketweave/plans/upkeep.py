@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketweave.cluster import scratch_path
+from basketweave.cluster import scratch_path, temporary_scratch
 from basketweave.functions.calendar import start_of, utc_month
 from basketweave.functions.weights import Weighting
 from basketweave.jobs import basket_table, new_lines
@@ -14,6 +14,7 @@ from basketweave.jobs.corrections import CorrectedBaskets, correct_counts
 from basketweave.jobs.count_merge import load_counts, merge_batch
 from basketweave.jobs.count_window import DayRange, move_window, start_window
 from basketweave.jobs.daily_counts import DailyCounts
+from basketweave.jobs.erasure import Generation, erase_shoppers
 from basketweave.jobs.growing_files import follow_files
 from basketweave.jobs.maintained_advice import maintain_advice
 from basketweave.operators.baskets import flatten_baskets
@@ -187,6 +188,28 @@ _CORRECTED_TOTALS = f"""
 MAINTAINED_COUNTS_TO_ADVICE_JOB_SQL = f"SELECT item, rank, neighbor, cnt, n_days FROM ({sql.lists(_CORRECTED_TOTALS)})"
 
 
+def rebuild_counts_after_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the shoppers who asked to be forgotten out of stored baskets, counts and lists, and show the lists."""
+    after = Generation(spark, scratch_path(spark, "after-erasure"))
+    # The tables from before the erasure are made inside this block, so they go when it ends.
+    with temporary_scratch(spark):
+        before = Generation(spark, scratch_path(spark, "before-erasure"))
+        before.load(read_table(spark, data_dir, "baskets"))
+        erase_shoppers(before, read_table(spark, data_dir, "erasure_requests"), after)
+    return after.lists.read()
+
+
+_REMAINING_ITEMS = f"SELECT * FROM ({sql.BASKET_ITEMS}) ANTI JOIN erasure_requests USING (shopper_id)"
+
+_REMAINING_PARTNERS = f"""
+    SELECT *, count(*) OVER (PARTITION BY item) AS n_partners
+    FROM ({sql.both_ways(sql.counts(_REMAINING_ITEMS, "pairs_cnt"))})"""
+
+REBUILD_COUNTS_AFTER_ERASURE_SQL = f"""
+    SELECT item, rank, neighbor, cnt, n_partners
+    FROM ({sql.top_ten(_REMAINING_PARTNERS, "item", "cnt DESC, neighbor")})"""
+
+
 def rekey_counts_to_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recount all pairs with each replaced item under the name of its final successor."""
     baskets, products = read_table(spark, data_dir, "baskets"), read_table(spark, data_dir, "products")

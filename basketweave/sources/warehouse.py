@@ -16,6 +16,7 @@ SCHEMAS = {
     "baskets": "basket_id bigint, shopper_id bigint, store_id bigint, ordered_at timestamp, "
     "received_at timestamp, items array<string>",
     "count_lines": "line_id bigint, folder string, file_name string, line_no bigint, line_text string",
+    "erasure_requests": "shopper_id bigint",
     "events": "user_id bigint, event_type string",
     "lineitem": "l_orderkey bigint, l_partkey bigint",
     "open_carts": "cart_id bigint, shopper_id bigint, items array<string>",

@@ -167,6 +167,9 @@ class OddShop(random.Random):
             rows.append((request_id, shopper, item, picked, self.maybe(requested), self.instant()))
         return self.with_copies(rows)
 
+    def erasure_requests(self):
+        return [(shopper,) for shopper in (1, 3, 3, 7, None, 9999)]
+
     def open_carts(self):
         lists = [self.maybe(self.items()) for _ in range(40)] + [PLAIN_ITEMS[3:]]
         return [(cart_id, self.shopper(), items) for cart_id, items in enumerate(lists)]

@@ -27,7 +27,9 @@ MIN_ITEM_TOKENS = 5
 LEAK_TOKENS = 13
 LEAK_SHARE = 0.8
 
-TOKEN = r"[\p{L}\p{M}]+|[0-9][0-9.,]*[0-9]|[0-9$€£¥%°]"
+# Kana and Han ideographs. They are written without spaces, so each is a token of its own.
+UNSPACED_LETTERS = r"぀-ヿ㐀-鿿"
+TOKEN = rf"[\pL\pM&&[^{UNSPACED_LETTERS}]]+|[0-9][0-9.,]*[0-9]|[0-9$€£¥%°\pL]"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 # Spelled-out English numbers.
 NUMBER_WORDS = """
@@ -67,17 +69,19 @@ def templates(texts: DataFrame, *carried: Column | str) -> DataFrame:
 
 
 def _windows(templated: DataFrame) -> DataFrame:
-    """A row per window of ``width`` tokens: its ``start``, its ``window`` hash, and its part of both arrays.
+    """A row per window of ``width`` tokens and ``window`` hash, with its ``start`` and its part of both arrays.
 
-    A window that is mostly slots would match any table of figures, so it is hashed by its words instead.
+    Capitals turn words into names, so a window is hashed by its words too: a copy then matches in any case.
+    One that is mostly slots would match any table of figures, so it is hashed by its words alone.
     """
     start, width = F.col("start"), F.col("width")
     last_start = F.size("template") - width
     placed = templated.withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
     parts = {name: F.slice(name, start + 1, width) for name in ("words", "template")}
     n_slots = sum(((width > n) & _is_slot(F.get("template", start + n))).cast("int") for n in range(WINDOW))
-    window = F.when(2 * n_slots <= width, F.xxhash64(parts["template"])).otherwise(F.xxhash64(parts["words"]))
-    return placed.withColumns({"window": window, **parts})
+    hashes = F.array(F.xxhash64("words"), F.when((2 * F.col("n_slots")).between(1, width), F.xxhash64("template")))
+    hashed = placed.withColumns({"n_slots": n_slots, **parts}).withColumn("window", F.explode(hashes))
+    return hashed.where(F.col("window").isNotNull()).drop("n_slots")
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:

@@ -23,6 +23,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The rows of a hot key compress well, so by bytes its partition seldom reaches the default of five medians.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # A task meets far more pairs than the small first-level hash map holds, so probing that map only costs time.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Noting the call site of each column expression slows the building of plans, which streams do in every batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A basket makes dozens of pairs, so even a small split is worth a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

@@ -40,6 +40,16 @@ def has_repeat(items: Column | str = "items") -> Column:
 def tally(items: str = "items") -> Column:
     """The different non-null items, ascending, each with its occurrences: ``array<struct<item, n>>``.
 
+    Most lists have neither repeats nor nulls, and so need no lambdas, which Spark can only interpret.
+    """
+    ones = F.array_repeat(F.lit(1).cast("long"), F.size(items))
+    each_once = F.arrays_zip(F.sort_array(items).alias("item"), ones.alias("n"))
+    return F.when(F.size(item_set(items)) == F.size(items), each_once).otherwise(_runs(items))
+
+
+def _runs(items: str) -> Column:
+    """The ``tally`` of any list.
+
     The sorted list is cut at the positions where it changes. Nulls sort first and equal the null found beyond
     either end, so they start no run. The one-element arrays bind a value that is then computed only once.
     """

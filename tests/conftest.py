@@ -17,7 +17,6 @@ def spark():
         "spark.sql.ui.retainedExecutions": "5000",
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Results are defined in UTC, so the tests run in a zone far from it.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

@@ -29,7 +29,8 @@ LEAK_SHARE = 0.8
 
 # Kana and Han ideographs. They are written without spaces, so each is a token of its own.
 UNSPACED_LETTERS = r"぀-ヿ㐀-鿿"
-TOKEN = rf"[\pL\pM&&[^{UNSPACED_LETTERS}]]+|[0-9][0-9.,]*[0-9]|[0-9$€£¥%°\pL]"
+# Naming a to z first spares most characters the slower tests.
+TOKEN = rf"[a-z[\pL\pM&&[^{UNSPACED_LETTERS}]]]+|[0-9][0-9.,]*[0-9]|[0-9$€£¥%°{UNSPACED_LETTERS}]"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 # Spelled-out English numbers.
 NUMBER_WORDS = """

@@ -1,9 +1,10 @@
 """Finding benchmark items in documents, also where their numbers, names or units were changed.
 
 Texts are canonicalised into templates: case and punctuation go, and numbers, names and units become typed
-placeholders. Windows of the templates are hash-joined. Matching windows at one offset form an alignment, which
-binds each slot of the item to a value of the document. If those bindings are consistent, the document restates
-the item with other parameters.
+placeholders, however many words they have. Windows of the templates are hash-joined. Matching windows at one
+offset form an alignment, which binds each slot of the item to a value of the document. If those bindings are
+consistent, the document restates the item with other parameters. Capitals turn words into names, so windows of the
+bare tokens are joined as well: a copy then matches in any case.
 
 Everything is a DataFrame expression. A Bloom filter of fixed size screens the corpus where it lies, so only
 windows that are likely to match are shuffled, and a passage that many documents share is aligned once.
@@ -30,8 +31,9 @@ LEAK_SHARE = 0.8
 # Kana and Han ideographs. They are written without spaces, so each is a token of its own.
 UNSPACED_LETTERS = r"぀-ヿ㐀-鿿"
 # Naming a to z first spares most characters the slower tests.
-TOKEN = rf"[a-z[\pL\pM&&[^{UNSPACED_LETTERS}]]]+|[0-9][0-9.,]*[0-9]|[0-9$€£¥%°{UNSPACED_LETTERS}]"
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+LETTER = rf"[a-z[\pL\pM&&[^{UNSPACED_LETTERS}]]]"
+# The placeholders. Any other part of a template is the 64-bit hash of its word.
+NUMBER, NAME, UNIT = 1, 2, 3
 # Spelled-out English numbers.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -48,100 +50,142 @@ UNIT_WORDS = """
     second seconds minute minutes hour hours day days week weeks month months year years
 """.split()
 
+DIGITS = r"[0-9](?:[0-9.,]*[0-9])?"
+# Testing the initial first spares most positions the list of words.
+NUMBER_INITIALS = "".join(sorted({word[0] for word in NUMBER_WORDS}))
+SPELLED = rf"(?i:(?=[{NUMBER_INITIALS}])(?:{'|'.join(NUMBER_WORDS)}))(?!{LETTER})"
+CAPITALISED = rf"\p{{Lu}}\p{{Ll}}{LETTER}*+"
+# Possessive loops need no stack, so a phrase can have any length.
+NUMBER_PHRASE = rf"(?:{DIGITS}(?:[/:]{DIGITS})*+|{SPELLED})(?:(?:[ -]|(?<=hundred|thousand) and ){SPELLED})*+"
+NAME_PHRASE = rf"{CAPITALISED}(?:[ -]{CAPITALISED})*+"
+PHRASE = rf"(?! )(?:{NUMBER_PHRASE}|{NAME_PHRASE}|{LETTER}+|[$€£¥%°{UNSPACED_LETTERS}])"
 
-def _placeholder(token: Column, word: Column) -> Column:
-    is_number = F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS)
-    is_capitalised = (token != word) & (token != F.upper(token))
-    return F.when(is_number, NUMBER).when(word.isin(UNIT_WORDS), UNIT).when(is_capitalised, NAME).otherwise(word)
+
+def _placeholder(phrase: Column, value: Column) -> Column:
+    is_long_number = (value.contains(" ") | value.contains("-")) & value.rlike(f"^{SPELLED}")
+    starts_with_digit = (value < ":") & (value >= "0")
+    is_number = starts_with_digit | value.isin(NUMBER_WORDS) | is_long_number
+    is_capitalised = (phrase != value) & (phrase != F.upper(phrase))
+    slot = F.when(is_number, NUMBER).when(value.isin(UNIT_WORDS), UNIT).when(is_capitalised, NAME)
+    return slot.otherwise(F.xxhash64(value))
 
 
 def _is_slot(part: Column) -> Column:
-    return part.startswith("<")
+    return part.between(NUMBER, UNIT)
+
 
+def _tokens(values: Column | str) -> Column:
+    return F.split(F.array_join(values, " "), "[ /:-]")
 
-def templates(texts: DataFrame, *carried: Column | str) -> DataFrame:
-    """The ``carried`` columns, each text's lower-cased ``words``, and its ``template`` of the same length.
 
-    Any word in mixed case counts as a name, also at the start of a sentence.
+def readings(texts: DataFrame, key: str) -> DataFrame:
+    """``key, templated, parts, values``: two rows per text, each with two lists of one length.
+
+    The plain reading's values are the lower-cased tokens, and its parts their hashes. In the ``templated`` one, a
+    name or number of several words is one value, and its part is a placeholder. Any word in mixed case counts as a
+    name, also at the start of a sentence.
     """
-    tokenised = texts.select(*carried, F.regexp_extract_all(whole_text(), F.lit(TOKEN), 0).alias("tokens"))
-    lowered = tokenised.withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-    return lowered.withColumn("template", F.zip_with("tokens", "words", _placeholder)).drop("tokens")
 
+    def reading(templated: bool, parts: str, values: str) -> Column:
+        return F.struct(F.lit(templated).alias("templated"), F.col(parts).alias("parts"), F.col(values).alias("values"))
 
-def _windows(templated: DataFrame) -> DataFrame:
-    """A row per window of ``width`` tokens and ``window`` hash, with its ``start`` and its part of both arrays.
+    phrased = texts.select(key, F.regexp_extract_all(whole_text(), F.lit(PHRASE), 0).alias("phrases"))
+    lowered = phrased.withColumn("values", F.split(F.lower(F.array_join("phrases", "\n")), "\n"))
+    parts = {
+        "hashes": F.transform("tokens", lambda token: F.xxhash64(token)),
+        "template": F.zip_with("phrases", "values", _placeholder),
+    }
+    both = F.array(reading(False, "hashes", "tokens"), reading(True, "template", "values"))
+    return lowered.withColumn("tokens", _tokens("values")).withColumns(parts).select(key, F.inline(both))
 
-    Capitals turn words into names, so a window is hashed by its words too: a copy then matches in any case.
-    One that is mostly slots would match any table of figures, so it is hashed by its words alone.
+
+def _windows(read: DataFrame) -> DataFrame:
+    """A row per window of ``width`` parts, with its ``start``, its stretch of both lists and its ``window`` hash.
+
+    A template window without slots adds nothing to the plain reading, and one that is mostly slots would match any
+    table of figures. Both are left to the plain reading.
     """
     start, width = F.col("start"), F.col("width")
-    last_start = F.size("template") - width
-    placed = templated.withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
-    parts = {name: F.slice(name, start + 1, width) for name in ("words", "template")}
-    n_slots = sum(((width > n) & _is_slot(F.get("template", start + n))).cast("int") for n in range(WINDOW))
-    hashes = F.array(F.xxhash64("words"), F.when((2 * F.col("n_slots")).between(1, width), F.xxhash64("template")))
-    hashed = placed.withColumns({"n_slots": n_slots, **parts}).withColumn("window", F.explode(hashes))
-    return hashed.where(F.col("window").isNotNull()).drop("n_slots")
+    last_start = F.size("parts") - width
+    placed = read.withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
+    n_slots = sum(((width > n) & _is_slot(F.get("parts", start + n))).cast("int") for n in range(WINDOW))
+    telling = placed.where(~F.col("templated") | (2 * n_slots).between(1, width))
+    stretches = {name: F.slice(name, start + 1, width) for name in ("parts", "values")}
+    return telling.withColumns(stretches).withColumn("window", F.xxhash64("parts"))
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
-    """The windows of each different item, both as written and lower-cased, in which form it has no names."""
+    """The windows of each different item, with the ``positions`` of the item's tokens that they span.
+
+    An item is read both as written and lower-cased, in which form it has no names.
+    """
     spellings = benchmark.select("item_id", F.explode(F.array(whole_text(), F.lower(whole_text()))).alias("text"))
-    n_tokens = F.size("words")
-    items = templates(spellings, "item_id").groupBy("words", "template").agg(F.min("item_id").alias("item_id"))
+    items = readings(spellings, "item_id").groupBy("templated", "parts", "values")
     facts = {
-        "item": F.xxhash64("words"),
-        "needed": F.least(F.lit(LEAK_TOKENS), F.ceil(n_tokens * LEAK_SHARE)),
-        "width": F.least(F.lit(WINDOW), n_tokens),
+        "item": F.xxhash64(_tokens("values")),
+        "reading": F.xxhash64("templated", "parts", "values"),
+        "needed": F.least(F.lit(LEAK_TOKENS), F.ceil(F.size(_tokens("values")) * LEAK_SHARE)),
+        "width": F.least(F.lit(WINDOW), F.size("parts")),
     }
-    return _windows(items.where(n_tokens >= MIN_ITEM_TOKENS).withColumns(facts))
+    items = items.agg(F.min("item_id").alias("item_id")).where(F.size("parts") >= MIN_ITEM_TOKENS).withColumns(facts)
+
+    n_tokens = F.size(_tokens(F.array("value")))
+    first = F.sum(n_tokens).over(Window.partitionBy("reading").orderBy("start")) - n_tokens
+    firsts = items.select("reading", F.posexplode("values").alias("start", "value")).withColumn("first", first)
+    positions = F.sequence("first", F.col("first") + F.size(_tokens("values")) - 1)
+    windows = _windows(items).join(firsts, ["reading", "start"])
+    return windows.withColumn("positions", positions).drop("reading", "value", "first")
 
 
 def _excerpts(docs: DataFrame, item_windows: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The windows of each document that may match. Documents with just the same ones share an ``excerpt``."""
-    templated = templates(docs, document_key().alias("document"))
-    windows = _windows(templated.withColumn("width", F.explode(F.lit(list(widths)))))
-    hits = likely_members(windows.select("document", "start", "window", "words"), item_windows, "window").distinct()
-    in_document = Window.partitionBy("document")
-    hits = hits.withColumn("start", F.col("start") - F.min("start").over(in_document))
-    return hits.withColumn("excerpt", F.bit_xor(F.xxhash64("start", "window", "words")).over(in_document))
+    read = readings(docs.select(document_key().alias("document"), "text"), "document")
+    windows = _windows(read.withColumn("width", F.explode(F.lit(list(widths))))).drop("parts", "width")
+    hits = likely_members(windows, item_windows, "window").distinct()
+    in_document, start, templated = Window.partitionBy("document"), F.col("start"), F.col("templated")
+    origins = (F.when(alike, F.min(F.when(alike, start)).over(in_document)) for alike in (templated, ~templated))
+    hits = hits.withColumn("start", start - F.coalesce(*origins))
+    return hits.withColumn("excerpt", F.bit_xor(F.xxhash64("start", "window", "values")).over(in_document))
 
 
 def _is_consistent(bindings: Column) -> Column:
-    """Whether each value of the item has one counterpart, and no two of its names or units share theirs."""
-    named = F.filter(bindings, lambda binding: binding["kind"] != NUMBER)
+    """Whether each value of the item has one counterpart, and no two of its names or units share theirs.
 
-    def is_unique(entries: Column, side: str) -> Column:
-        return F.size(F.array_distinct(entries[side])) == F.size(entries)
+    Counterparts that are names agree if their last words do, since a title or a sentence's first word may lead one.
+    """
 
-    return is_unique(bindings, "original") & is_unique(named, "found")
+    def determines(entries: Column, side: str, other: str) -> Column:
+        def link(entry: Column) -> Column:
+            last_name = F.when(entry["kind"] == NAME, F.substring_index(entry[other], " ", -1))
+            return F.array(entry[side], F.coalesce(last_name, entry[other]))
+
+        return F.size(F.array_distinct(entries[side])) == F.size(F.array_distinct(F.transform(entries, link)))
+
+    named = F.filter(bindings, lambda binding: binding["kind"] != NUMBER)
+    return determines(bindings, "original", "found") & determines(named, "found", "original")
 
 
 def _leaks(excerpts: DataFrame, item_windows: DataFrame) -> DataFrame:
     """``excerpt, item_id, n_tokens, reparameterised`` per item leaked. No group outgrows the item it is about."""
-    found = excerpts.select("excerpt", "window", F.col("start").alias("found_at"), F.col("words").alias("found_words"))
-    matches = lookup(found.distinct(), item_windows, "window")
-    tokens = matches.select("*", F.posexplode("template").alias("n", "kind"))
-    n, kind = F.col("n"), F.col("kind")
-    position = F.col("start") + n
-    binding = F.struct(kind, F.col("words")[n].alias("original"), F.col("found_words")[n].alias("found"))
-    alignments = tokens.groupBy("excerpt", "item", "needed", F.col("found_at") - F.col("start")).agg(
+    found = excerpts.select("excerpt", "window", F.col("start").alias("found_at"), F.col("values").alias("found"))
+    templated, kind = F.col("templated"), F.get("parts", "n")
+    matches = lookup(found.distinct(), item_windows, "window").where(templated | (F.col("values") == F.col("found")))
+    tokens = matches.select("*", F.posexplode("positions").alias("n", "position"))
+    binding = F.struct(kind.alias("kind"), F.get("values", "n").alias("original"), F.get("found", "n").alias("found"))
+    alignments = tokens.groupBy("excerpt", "item", "needed", "templated", F.col("found_at") - F.col("start")).agg(
         F.min("item_id").alias("item_id"),
-        F.collect_set(position).alias("aligned"),
-        F.collect_set(F.when(F.col("words") == F.col("found_words"), position)).alias("verbatim"),
+        F.collect_set("position").alias("aligned"),
         F.collect_set(F.when(_is_slot(kind), binding)).alias("bindings"),
     )
-    # Windows that were copied word for word count even where the slots around them contradict each other.
-    evidence = F.when(_is_consistent(F.col("bindings")), F.col("aligned")).otherwise(F.col("verbatim"))
-    weighed = alignments.withColumn("evidence", evidence).withColumn("changed", F.size("evidence") > F.size("verbatim"))
+    # Plain alignments bind nothing, so copied windows count even where the slots around them contradict each other.
+    evidence = alignments.where(_is_consistent(F.col("bindings"))).withColumn("position", F.explode("aligned"))
+    n_tokens, n_copied = (F.size(F.collect_set(at)) for at in ("position", F.when(~templated, F.col("position"))))
     return (
-        weighed.withColumn("position", F.explode("evidence"))
-        .groupBy("excerpt", "item", "needed")
+        evidence.groupBy("excerpt", "item", "needed")
         .agg(
             F.min("item_id").alias("item_id"),
-            F.size(F.collect_set("position")).cast("long").alias("n_tokens"),
-            F.bool_or("changed").alias("reparameterised"),
+            n_tokens.cast("long").alias("n_tokens"),
+            (n_tokens > n_copied).alias("reparameterised"),
         )
         .where(F.col("n_tokens") >= F.col("needed"))
     )

@@ -23,8 +23,8 @@ def item_list(items: Column | str = "items") -> Column:
 
 
 def item_set(items: Column | str = "items") -> Column:
-    """The different non-null items, in order of first occurrence. A null list is empty."""
-    return F.coalesce(F.array_except(items, F.array(F.lit(None).cast("string"))), no_items())
+    """The different non-null items, of any type, in order of first occurrence. A null list is empty."""
+    return F.coalesce(F.array_except(items, F.array(F.lit(None))), F.array())
 
 
 def length_of(items: Column | str = "items") -> Column:

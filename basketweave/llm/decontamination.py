@@ -3,8 +3,8 @@
 Texts are canonicalised into templates: case and punctuation go, and numbers, names and units become typed
 placeholders, however many words they have. Windows of the templates are hash-joined. Matching windows at one
 offset form an alignment, which binds each slot of the item to a value of the document. If those bindings are
-consistent, the document restates the item with other parameters. Capitals turn words into names, so windows of the
-bare tokens are joined as well: a copy then matches in any case.
+consistent and a few words agree, the document restates the item with other parameters. Capitals turn words into
+names, so windows of the bare tokens are joined as well: a copy then matches in any case.
 
 Everything is a DataFrame expression. A Bloom filter of fixed size screens the corpus where it lies, so only
 windows that are likely to match are shuffled, and a passage that many documents share is aligned once.
@@ -27,6 +27,9 @@ MIN_ITEM_TOKENS = 5
 # A leak covers this many tokens of an item, or this share of a shorter one.
 LEAK_TOKENS = 13
 LEAK_SHARE = 0.8
+# Slots alone fit any table of figures, so an alignment must also match words: fewer if it spans the whole item.
+MIN_WORDS_IN_PART = 3
+MIN_WORDS_IN_WHOLE = 2
 
 # Kana and Han ideographs. They are written without spaces, so each is a token of its own.
 UNSPACED_LETTERS = r"぀-ヿ㐀-鿿"
@@ -102,14 +105,13 @@ def readings(texts: DataFrame, key: str) -> DataFrame:
 def _windows(read: DataFrame) -> DataFrame:
     """A row per window of ``width`` parts, with its ``start``, its stretch of both lists and its ``window`` hash.
 
-    A template window without slots adds nothing to the plain reading, and one that is mostly slots would match any
-    table of figures. Both are left to the plain reading.
+    A template window without slots is left out, since the plain reading has the same one.
     """
     start, width = F.col("start"), F.col("width")
     last_start = F.size("parts") - width
     placed = read.withColumn("start", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
     n_slots = sum(((width > n) & _is_slot(F.get("parts", start + n))).cast("int") for n in range(WINDOW))
-    telling = placed.where(~F.col("templated") | (2 * n_slots).between(1, width))
+    telling = placed.where(~F.col("templated") | (n_slots > 0))
     stretches = {name: F.slice(name, start + 1, width) for name in ("parts", "values")}
     return telling.withColumns(stretches).withColumn("window", F.xxhash64("parts"))
 
@@ -124,6 +126,7 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     facts = {
         "item": F.xxhash64(_tokens("values")),
         "reading": F.xxhash64("templated", "parts", "values"),
+        "length": F.size(_tokens("values")),
         "needed": F.least(F.lit(LEAK_TOKENS), F.ceil(F.size(_tokens("values")) * LEAK_SHARE)),
         "width": F.least(F.lit(WINDOW), F.size("parts")),
     }
@@ -165,20 +168,38 @@ def _is_consistent(bindings: Column) -> Column:
     return determines(bindings, "original", "found") & determines(named, "found", "original")
 
 
+def _matches(found: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The pairs of equal windows, with the ``offset`` from the item's to the excerpt's.
+
+    A window of nothing but slots is sought at the offsets where a window with a word matched. It so extends every
+    such alignment, without pairing all runs of figures in the corpus with all those in the items.
+    """
+    is_bare, start = F.forall("parts", _is_slot), F.col("start")
+    worded = lookup(found, item_windows.where(~is_bare), "window").withColumn("offset", F.col("found_at") - start)
+    anchors = worded.where("templated").select("excerpt", "item", "offset").distinct()
+    sought = lookup(anchors, item_windows.where(is_bare), "item").withColumn("found_at", start + F.col("offset"))
+    return worded.unionByName(sought.join(found, ["excerpt", "window", "found_at"]))
+
+
 def _leaks(excerpts: DataFrame, item_windows: DataFrame) -> DataFrame:
     """``excerpt, item_id, n_tokens, reparameterised`` per item leaked. No group outgrows the item it is about."""
     found = excerpts.select("excerpt", "window", F.col("start").alias("found_at"), F.col("values").alias("found"))
     templated, kind = F.col("templated"), F.get("parts", "n")
-    matches = lookup(found.distinct(), item_windows, "window").where(templated | (F.col("values") == F.col("found")))
+    matches = _matches(found.distinct(), item_windows).where(templated | (F.col("values") == F.col("found")))
     tokens = matches.select("*", F.posexplode("positions").alias("n", "position"))
     binding = F.struct(kind.alias("kind"), F.get("values", "n").alias("original"), F.get("found", "n").alias("found"))
-    alignments = tokens.groupBy("excerpt", "item", "needed", "templated", F.col("found_at") - F.col("start")).agg(
+    # A name that stays counts as a word, as it is often just the first word of a sentence.
+    is_word = ~_is_slot(kind) | ((kind == NAME) & (binding["original"] == binding["found"]))
+    alignments = tokens.groupBy("excerpt", "item", "length", "needed", "templated", "offset").agg(
         F.min("item_id").alias("item_id"),
         F.collect_set("position").alias("aligned"),
         F.collect_set(F.when(_is_slot(kind), binding)).alias("bindings"),
+        F.size(F.collect_set(F.when(is_word, F.col("found_at") + F.col("n")))).alias("n_words"),
     )
+    min_words = F.when(F.size("aligned") == F.col("length"), MIN_WORDS_IN_WHOLE).otherwise(MIN_WORDS_IN_PART)
     # Plain alignments bind nothing, so copied windows count even where the slots around them contradict each other.
-    evidence = alignments.where(_is_consistent(F.col("bindings"))).withColumn("position", F.explode("aligned"))
+    is_evidence = (F.col("n_words") >= min_words) & _is_consistent(F.col("bindings"))
+    evidence = alignments.where(is_evidence).withColumn("position", F.explode("aligned"))
     n_tokens, n_copied = (F.size(F.collect_set(at)) for at in ("position", F.when(~templated, F.col("position"))))
     return (
         evidence.groupBy("excerpt", "item", "needed")
@@ -214,6 +235,9 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``item_id``, ``n_leaked_tokens`` and whether it was ``reparameterised``. Ties go to a verbatim leak and then
     to the smallest id. A clean document has false, zeros and a null ``item_id``.
 
+    An alignment may hold any share of slots. To tell it from a table of figures, it must match ``MIN_WORDS_IN_PART``
+    words, or ``MIN_WORDS_IN_WHOLE`` if it spans the item. Unchanged names may stand for all of these words but one.
+
     Null and empty texts are clean, and long ones are searched whole. Items with the same words count as one.
     Items that are null or under ``MIN_ITEM_TOKENS`` tokens are too vague to match. Each row gives one row, whatever
     its id; an empty benchmark leaves all clean. Other columns pass through unless they have a result's name.

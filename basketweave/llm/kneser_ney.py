@@ -2,7 +2,8 @@
 
 Spark counts the n-grams of all texts and derives the continuation counts of the lower orders. A model then has,
 for each order, the sorted hashes of its n-grams with their discounted shares, and the sorted hashes of their
-contexts with the weight that each leaves to the order below.
+contexts with the weight that each leaves to the order below. Models too large for that stay in a table of the same
+shares and weights, to which n-grams are joined.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.llm.batches import flat_bytes, stretches
+from basketweave.operators.skew import lookup
 
 # Four symbols of 16 bits fill one number, the newest in the lowest bits.
 ORDER = 4
@@ -64,10 +66,11 @@ def character_grams(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
 
 
 def discounted_shares(counts: DataFrame, per: Sequence[str]) -> DataFrame:
-    """``order, gram, n, share`` at every order, from the ``unit, n`` counts of each model named by ``per``.
+    """``order, gram, n, share, weight`` at every order, from the ``unit, n`` counts of each model named by ``per``.
 
     ``n`` is the number of occurrences. The shares of the highest order rest on it, and those of a lower order on the
-    number of different symbols that precede the n-gram. A context has at most 65,536 n-grams.
+    number of different symbols that precede the n-gram. A context has at most 65,536 n-grams, and leaves ``weight``
+    to the order below.
     """
     order, unit = F.col("order"), F.col("unit")
     spare_bits = 64 - order * SYMBOL_BITS
@@ -81,7 +84,43 @@ def discounted_shares(counts: DataFrame, per: Sequence[str]) -> DataFrame:
     evidence = F.when(order == ORDER, F.col("n")).otherwise(F.col("n_continued"))
     in_context = Window.partitionBy(*per, order, F.shiftrightunsigned("gram", SYMBOL_BITS))
     share = (evidence - DISCOUNT) / F.sum(evidence).over(in_context)
-    return grams.select(*per, order, "gram", "n", share.alias("share"))
+    weight = DISCOUNT * F.count("*").over(in_context) / F.sum(evidence).over(in_context)
+    return grams.select(*per, order, "gram", "n", share.alias("share"), weight.alias("weight"))
+
+
+def _term_keys(order: Column, gram: Column) -> tuple[list[Column], list[Column]]:
+    """The ``term, key`` of an n-gram's share and of its context's weight, whose term is the negated order."""
+    context = F.shiftrightunsigned(gram, SYMBOL_BITS)
+    return [order.alias("term"), gram.alias("key")], [(-order).alias("term"), context.alias("key")]
+
+
+def term_table(shares: DataFrame, per: str) -> DataFrame:
+    """``term, key, by_model``: each share and weight of ``discounted_shares``, as a map from the model's name."""
+    of_share, of_weight = _term_keys(F.col("order"), F.col("gram"))
+    weights = shares.select(per, *of_weight, F.col("weight").alias("value")).distinct()
+    terms = shares.select(per, *of_share, F.col("share").alias("value")).unionByName(weights)
+    by_model = F.map_from_entries(F.collect_list(F.struct(per, "value")))
+    return terms.groupBy("term", "key").agg(by_model.alias("by_model"))
+
+
+def code_lengths(units: DataFrame, terms: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``unit, bits``: what each of some different n-grams costs under each named model of a ``term_table``."""
+    orders, keys = range(1, ORDER + 1), []
+    for order in orders:
+        spare_bits = 64 - order * SYMBOL_BITS
+        keys += _term_keys(F.lit(order), F.shiftrightunsigned(F.shiftleft("unit", spare_bits), spare_bits))
+    asked = units.select("unit", F.inline(F.array(*map(F.struct, keys))))
+    by_term = F.map_from_entries(F.collect_list(F.struct("term", "by_model")))
+    found = lookup(asked, terms, ["term", "key"], "left").groupBy("unit").agg(by_term.alias("by_term"))
+
+    def cost(name: Column) -> Column:
+        probability = F.lit(2.0**-SYMBOL_BITS)
+        for order in orders:
+            share, weight = (F.try_element_at(F.col("by_term")[term], name) for term in (order, -order))
+            probability = F.coalesce(share, F.lit(0.0)) + F.coalesce(weight, F.lit(1.0)) * probability
+        return -F.log2(probability)
+
+    return found.select("unit", F.transform(F.lit(list(names)), cost).alias("bits"))
 
 
 def _hash_array(keys: np.ndarray, values: np.ndarray) -> HashArray:

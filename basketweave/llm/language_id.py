@@ -4,6 +4,9 @@ Rejection is calibrated on a share of the training texts, scored by trial models
 gives each language's usual cross-entropy and its spread, and the temperature at which differences in code length
 are honest odds. A text is rejected if it fits even its best language far worse than usual, or if that language is
 no likelier than the others together.
+
+Models that are small enough are broadcast. Of larger ones only the costs of the most frequent n-grams are, and the
+other n-grams are joined to the stored models. Both ways give an n-gram the same cost, so nothing is pruned.
 """
 
 from __future__ import annotations
@@ -21,9 +24,10 @@ from pyspark.sql import functions as F
 
 from basketweave.cluster import materialize
 from basketweave.llm import kneser_ney
-from basketweave.llm.batches import count_units, per_text, record
+from basketweave.llm.batches import count_units, lists_by_owner, per_text, record
 from basketweave.llm.columns import spare_name, uniform_draw, whole_text
-from basketweave.llm.joins import collect_heaviest
+from basketweave.llm.content import digest_of
+from basketweave.llm.joins import attach, collect_heaviest, stored_for_join
 from basketweave.operators.skew import lookup
 
 UNDETERMINED = "und"
@@ -41,13 +45,26 @@ FALSE_REJECTION_RATE = 0.001
 MIN_CONFIDENCE = 0.5
 
 
+@dataclass(frozen=True)
+class StoredModels:
+    """Whole models as a table of ``terms``, and the ``costs`` of their ``frequent`` n-grams, a row per language."""
+
+    terms: DataFrame
+    frequent: np.ndarray
+    costs: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The ``models`` in order of language, the ``usual`` mean and spread of cross-entropy, and the ``temperature``."""
+    """The ``models`` in order of language, the ``usual`` mean and spread of cross-entropy, and the ``temperature``.
+
+    If the models outgrow memory, ``models`` has just their most frequent n-grams and texts are judged by ``stored``.
+    """
 
     models: Mapping[str, kneser_ney.Model]
     usual: Mapping[str, tuple[float, float]]
     temperature: float
+    stored: StoredModels | None = None
 
 
 def _fit(spark: SparkSession, models: Mapping[str, kneser_ney.Model]) -> Column:
@@ -71,6 +88,54 @@ def _fit(spark: SparkSession, models: Mapping[str, kneser_ney.Model]) -> Column:
     return per_text(measure, "n_symbols bigint, bits array<double>")
 
 
+def _fit_frequent(stored: StoredModels) -> Column:
+    """Per text: its ``n_symbols``, the ``bits`` of its frequent n-grams, and the ``rare`` ones with their ``times``."""
+    # An n-gram that is not found has the position -1, which is the appended zero.
+    table = pd.Index(stored.frequent), np.pad(stored.costs, ((0, 0), (0, 1)))
+    shipped = stored.terms.sparkSession.sparkContext.broadcast(table)
+
+    def measure(texts: pa.Array) -> pa.StructArray:
+        index, costs = shipped.value
+        n_symbols, bits, leftovers = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(costs))), []
+        for grams, owners in kneser_ney.character_grams(texts):
+            coded = grams.dictionary_encode()
+            positions = index.get_indexer(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+            firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+            n_symbols[owners[firsts]] += np.diff(firsts, append=len(owners))
+            for model, cost in enumerate(costs):
+                bits[owners[firsts], model] += np.add.reduceat(cost[positions], firsts)
+            missing = np.flatnonzero(positions < 0)
+            leftovers.append(pa.table({"owner": owners[missing], "unit": grams.take(missing)}))
+        rare = pa.concat_tables(leftovers).group_by(["owner", "unit"], use_threads=False).aggregate([([], "count_all")])
+        rare = rare.sort_by("owner")
+        owner, unit, times = (rare[name].combine_chunks() for name in ("owner", "unit", "count_all"))
+        return record(
+            n_symbols=n_symbols,
+            bits=pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(costs), bits.ravel()),
+            rare=lists_by_owner(record(unit=unit, times=times), owner.to_numpy(), len(texts)),
+        )
+
+    return per_text(measure, "n_symbols bigint, bits array<double>, rare array<struct<unit: bigint, times: bigint>>")
+
+
+def _with_fit(
+    docs: DataFrame, name: str, models: Mapping[str, kneser_ney.Model], stored: StoredModels | None
+) -> DataFrame:
+    """``docs`` with each text's ``n_symbols`` and ``bits`` under the whole models, as the struct ``name``."""
+    if stored is None:
+        return docs.withColumn(name, _fit(docs.sparkSession, models))
+    digest = digest_of(whole_text())
+    partial_sums = docs.select(digest.alias("digest"), _fit_frequent(stored).alias("fit")).select("digest", "fit.*")
+    partial_sums = materialize(partial_sums.dropDuplicates(["digest"]))
+    rare = partial_sums.select("digest", F.inline("rare"))
+    costs = kneser_ney.code_lengths(rare.select("unit").distinct(), stored.terms, list(models))
+    frequent = partial_sums.select("digest", "n_symbols", "bits", F.lit(1).alias("times"))
+    summands = frequent.unionByName(lookup(rare, costs, "unit"), allowMissingColumns=True)
+    bits = F.array(*(F.sum(F.col("times") * F.col("bits")[n]) for n in range(len(models))))
+    fit = F.struct(F.sum("n_symbols").alias("n_symbols"), bits.alias("bits"))
+    return attach(docs, digest, stored_for_join(summands.groupBy("digest").agg(fit.alias(name))))
+
+
 def _posterior(own_bits: Column, all_bits: Column, temperature: float) -> Column:
     odds = F.aggregate(all_bits, F.lit(0.0), lambda total, bits: total + F.pow(2.0, (own_bits - bits) / temperature))
     return F.try_divide(F.lit(1.0), odds)
@@ -81,12 +146,14 @@ def _precision(n_symbols: Column) -> Column:
     return n_symbols / (n_symbols + STEADY_SYMBOLS)
 
 
-def _calibrate(docs: DataFrame, models: Mapping[str, kneser_ney.Model]) -> tuple[dict[str, tuple[float, float]], float]:
+def _calibrate(
+    docs: DataFrame, models: Mapping[str, kneser_ney.Model], stored: StoredModels | None
+) -> tuple[dict[str, tuple[float, float]], float]:
     """Each language's mean and spread of cross-entropy, and the temperature of least log loss. Copies count once."""
     if not models:
         return {}, TEMPERATURES[0]
     known = docs.where(F.col("lang").isin(list(models)))
-    fits = known.select("lang", _fit(docs.sparkSession, models).alias("fit")).select("lang", "fit.*")
+    fits = _with_fit(known, "fit", models, stored).select("lang", "fit.*")
     own_bits = F.element_at("bits", F.array_position(F.lit(list(models)), F.col("lang")).cast("int"))
     entropy, weight = own_bits / F.col("n_symbols"), _precision(F.col("n_symbols"))
     chances = (F.greatest(_posterior(own_bits, F.col("bits"), t), F.lit(2**-MAX_LOSS_BITS)) for t in TEMPERATURES)
@@ -104,11 +171,29 @@ def _calibrate(docs: DataFrame, models: Mapping[str, kneser_ney.Model]) -> tuple
     return usual, TEMPERATURES[losses.argmin()]
 
 
+def _models(
+    shares: DataFrame, languages: list[str], n_grams: int, max_grams: int
+) -> tuple[dict[str, kneser_ney.Model], StoredModels | None]:
+    """Models of up to ``max_grams`` of the ``n_grams`` ``shares``, and the whole models if that leaves any out."""
+    kept = collect_heaviest(shares.drop("weight"), "frequency", max_grams).to_pandas()
+    rows_of = kept.groupby("lang").indices
+    models = {lang: kneser_ney.build_model(kept.take(rows_of.get(lang, []))) for lang in languages}
+    if n_grams <= max_grams:
+        return models, None
+    terms = materialize(kneser_ney.term_table(shares, "lang"))
+    longest = shares.where(F.col("order") == kneser_ney.ORDER).groupBy(F.col("gram").alias("unit"))
+    units = materialize(longest.agg(F.sum("frequency").alias("frequency")))
+    frequent = shares.sparkSession.createDataFrame(collect_heaviest(units, "frequency", max_grams // len(languages)))
+    priced = kneser_ney.code_lengths(frequent, terms, languages).toArrow()
+    costs = priced["bits"].combine_chunks().flatten().to_numpy().reshape(-1, len(languages))
+    return models, StoredModels(terms, priced["unit"].to_numpy(), np.ascontiguousarray(costs.T))
+
+
 def train_identifier(docs: DataFrame, max_grams: int = MAX_GRAMS) -> LanguageIdentifier:
     """Learn a model per ``lang`` from the counts of all of ``docs``, and calibrate rejection.
 
-    ``max_grams`` bounds the size of the models together. If the corpus has more n-grams, those that are rarest
-    within their language are left to the lower orders.
+    ``max_grams`` bounds what is broadcast at once and changes no result. Models with more n-grams than that stay in
+    the shared folder, and can be used as long as its scratch data lasts.
 
     Rows with a null ``lang`` or without letters teach nothing, and repeated rows count each time. A language with
     under ``MIN_CALIBRATION_TEXTS`` texts to calibrate on rejects no text for fitting badly.
@@ -120,15 +205,18 @@ def train_identifier(docs: DataFrame, max_grams: int = MAX_GRAMS) -> LanguageIde
     model = ["lang", "is_trial"]
     shares = materialize(kneser_ney.discounted_shares(counts.withColumn("is_trial", F.explode(uses)), model))
 
-    sizes = shares.where(F.col("order") == 1).groupBy(*model).agg(F.sum("n").alias("n_symbols"))
+    n_symbols = F.sum(F.when(F.col("order") == 1, F.col("n")))
+    sizes = materialize(shares.groupBy(*model).agg(n_symbols.alias("n_symbols"), F.count("*").alias("n_grams")))
     weighed = lookup(shares, sizes, model).withColumn("frequency", F.col("n") / F.col("n_symbols"))
-    kept = collect_heaviest(weighed.drop("n", "n_symbols"), "frequency", max_grams).to_pandas()
 
-    def models_of(rows: pd.DataFrame) -> dict[str, kneser_ney.Model]:
-        return {lang: kneser_ney.build_model(own) for lang, own in rows.groupby("lang")}
+    def models_of(wanted: Column) -> tuple[dict[str, kneser_ney.Model], StoredModels | None]:
+        n_grams = dict(sizes.where(wanted).select("lang", "n_grams").collect())
+        own = weighed.where(wanted).drop("is_trial", "n", "n_symbols", "n_grams")
+        return _models(own, sorted(n_grams), sum(n_grams.values()), max_grams)
 
-    calibration = _calibrate(labelled.where("is_reserved"), models_of(kept[kept["is_trial"]]))
-    return LanguageIdentifier(models_of(kept[~kept["is_trial"]]), *calibration)
+    calibration = _calibrate(labelled.where("is_reserved"), *models_of(F.col("is_trial")))
+    models, stored = models_of(~F.col("is_trial"))
+    return LanguageIdentifier(models, *calibration, stored)
 
 
 def identify_languages(
@@ -144,12 +232,14 @@ def identify_languages(
     about ``false_rejection_rate`` of the texts that are like the training texts.
 
     A null text or one without letters is ``und`` in both, with confidence 0 and no cross-entropy; so is every text
-    if no language was learned. Each row is judged where it lies, so repeated rows agree and an empty table gives
-    none. Other columns pass through unless they have a result's name.
+    if no language was learned. Each row gives one row, repeated rows agree and an empty table gives none.
+    Other columns pass through unless they have a result's name.
     """
-    name, languages = spare_name(docs), list(identifier.models)
+    name, languages = spare_name(docs, "_fit"), list(identifier.models)
     bits, n_symbols = F.col(name)["bits"], F.col(name)["n_symbols"]
-    is_judged = whole_text().rlike(r"\p{L}") & F.lit(bool(languages))
+    # Looking for letters ahead of any join keeps the texts out of it, unless the caller selects them.
+    flag = spare_name(docs, "_judged")
+    flagged, is_judged = docs.withColumn(flag, whole_text().rlike(r"\p{L}") & F.lit(bool(languages))), F.col(flag)
 
     def of_nearest(values: list, kind: str) -> Column:
         return F.get(F.lit(values).cast(f"array<{kind}>"), F.array_position(bits, F.array_min(bits)).cast("int") - 1)
@@ -168,4 +258,4 @@ def identify_languages(
         "cross_entropy": F.when(is_judged, entropy),
         "rejected": ~is_accepted,
     }
-    return docs.withColumn(name, _fit(docs.sparkSession, identifier.models)).withColumns(verdicts).drop(name)
+    return _with_fit(flagged, name, identifier.models, identifier.stored).withColumns(verdicts).drop(name, flag)

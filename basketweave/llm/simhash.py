@@ -110,7 +110,8 @@ def close_fingerprints(
         raise ValueError("segments have 2, 4, 8 or 16 bits, and the distance is not negative")
     heavier = _cells_around(fingerprints, max_distance // 2, [-1], segment_bits)
     lighter = _cells_around(fingerprints, max_distance - max_distance // 2, [-1, 1], segment_bits)
-    meetings = heavier.join(lighter.toDF("cell", "other", "other_steps"), "cell")
+    # The optimizer sizes each side by the stored fingerprints, not by their dozens of cells, and would broadcast it.
+    meetings = heavier.join(lighter.toDF("cell", "other", "other_steps").hint("merge"), "cell")
 
     axes = zip(_embedding("fingerprint", segment_bits), _embedding("other", segment_bits))
     manhattan = sum(F.abs(here - there) for here, there in axes)
@@ -129,7 +130,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> tup
 
     points = materialize(prints.groupBy("fingerprint").agg(first("document")))
     links = materialize(close_fingerprints(points, max_distance).toDF("item_a", "item_b"))
-    families = connected_components(links).toDF("fingerprint", "family")
+    families = connected_components(links).toDF("fingerprint", "family").hint("merge")
     linked = points.join(families, "fingerprint")
     led = lookup(families, linked.groupBy("family").agg(first("leader")), "family").drop("family")
     return prints, led.unionByName(points.join(families, "fingerprint", "left_anti"))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ import xxhash
 
 from basketweave.llm import queries
 from basketweave.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicate_groups
-from tests.helpers import rows_of
+from tests.helpers import recorded_plans, rows_of
 from tests.llm.corpora import DOCUMENTS, ascii_lower, documents, frame, in_order, prose, read_rows, with_clashes, words
 
 REPORT = queries.simhash_dedup
@@ -73,3 +74,9 @@ def test_exactly_one_unchanged_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     expected = [(3, one.upper(), "a"), (5, third, None), (8, None, None), (None, other, None)]
     assert rows_of(kept.select("doc_id", "text", "lang")) == expected
+
+
+def test_dropping_duplicates_never_broadcasts_the_cells(spark):
+    with recorded_plans(spark) as plans:
+        assert drop_near_duplicates(documents(spark, prose(1, 40), prose(1, 40), prose(2, 40))).count() == 2
+    assert set(re.findall(r"(\w+Join) \[cell#", "".join(plans))) == {"SortMergeJoin"}

@@ -147,7 +147,9 @@ def near_duplicate_groups(
     """
     prints, leaders = _with_leaders(docs, shingle_words, max_distance)
     component_id = F.col("leader.doc_id").alias("component_id")
-    return lookup(prints, leaders, "fingerprint").select("document.doc_id", "fingerprint", component_id)
+    # Copies compress so well that the fingerprints of millions of documents can pass for a table to broadcast.
+    grouped = lookup(prints, leaders.hint("merge"), "fingerprint")
+    return grouped.select("document.doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(

@@ -80,3 +80,10 @@ def test_dropping_duplicates_never_broadcasts_the_cells(spark):
     with recorded_plans(spark) as plans:
         assert drop_near_duplicates(documents(spark, prose(1, 40), prose(1, 40), prose(2, 40))).count() == 2
     assert set(re.findall(r"(\w+Join) \[cell#", "".join(plans))) == {"SortMergeJoin"}
+
+
+def test_grouping_never_broadcasts_a_row_per_document(spark):
+    groups = near_duplicate_groups(documents(spark, prose(1, 40), prose(1, 40), prose(2, 40)))
+    with recorded_plans(spark) as plans:
+        assert rows_of(groups.select("doc_id", "component_id")) == [(0, 0), (1, 0), (2, 2)]
+    assert plans and "Broadcast" not in "".join(plans)

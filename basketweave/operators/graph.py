@@ -2,18 +2,20 @@
 
 Every iteration is a join of the edges to one row per item, followed by an aggregate that each task starts on
 its own share. A few iterations run as one job, which shuffles the edges once for all of them; the state is
-then stored, so a lost executor costs at most that job.
+then stored, so a lost executor costs at most that job. Walks never shuffle their stored edges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.cluster import materialize, materialize_measuring
 from basketweave.operators.counts import PAIR
+from basketweave.operators.edge_grid import EdgeGrid
+from basketweave.operators.measures import with_both_items
 from basketweave.operators.pairs import both_ways
 from basketweave.operators.skew import lookup
 
@@ -23,10 +25,12 @@ DAMPING = 0.85
 MAX_BROADCAST_NODES = 1_000_000
 
 
-def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int) -> DataFrame:
+def _iterate(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int, per_job: int = ITERATIONS_PER_JOB
+) -> DataFrame:
     for done in range(1, iterations + 1):
         state = step(state)
-        if done % ITERATIONS_PER_JOB == 0 or done == iterations:
+        if done % per_job == 0 or done == iterations:
             state = materialize(state)
     return state
 
@@ -99,45 +103,50 @@ def communities(links: DataFrame, iterations: int = 10) -> DataFrame:
 
 
 class _Walk:
-    """Weighted edges (``item, neighbor, cnt``) stored for walking; every neighbor must also be an item.
+    """Weighted links from ``item_a`` to ``item_b``, and back if ``mutual``, stored for walking. None may be a dead end.
 
     ``items`` gives each item a ``node`` number, so that a state is a few numbers per item, however long the
-    names. Every node has an edge of share 0 to itself, which keeps it in the state when nothing reaches it.
+    names, and the ``total`` weight that leaves it. Every node has an edge of share 0 to itself, which keeps it in
+    the state when nothing reaches it.
     """
 
-    def __init__(self, edges: DataFrame) -> None:
-        totals = edges.groupBy("item").agg(F.sum("cnt").alias("total"))
+    def __init__(self, links: DataFrame, mutual: bool) -> None:
+        def directed(pairs: DataFrame) -> DataFrame:
+            return both_ways(pairs) if mutual else pairs.withColumnsRenamed({"item_a": "item", "item_b": "neighbor"})
+
+        links = materialize(links.select(*PAIR, "cnt"))
+        totals = directed(links).groupBy("item").agg(F.sum("cnt").alias("total"))
         self.items, seen = materialize_measuring(
             totals.withColumn("node", F.monotonically_increasing_id()), n_items=F.count("*")
         )
         self.n_items = seen["n_items"]
-        targets = self.items.select(F.col("item").alias("neighbor"), F.col("node").alias("target"))
-        shares = lookup(lookup(edges, self.items, "item"), targets, "neighbor").select(
-            "node", "target", (F.col("cnt") / F.col("total")).alias("share")
+        ways = (
+            F.expr(f"struct(node_{start} AS node, node_{end} AS target, cnt / total_{start} AS share)")
+            for start, end in (("ab", "ba") if mutual else ("ab",))
         )
         loops = self.items.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-        self._edges = materialize(shares.unionByName(loops))
-
-    def arrivals(self, state: DataFrame) -> GroupedData:
-        """The edges that leave the nodes of ``state``, with its columns, grouped by where they lead."""
-        if self.n_items <= MAX_BROADCAST_NODES:
-            leaving = self._edges.join(F.broadcast(state), "node")
-        else:
-            leaving = _along(self._edges, state, "node")
-        return leaving.groupBy(F.col("target").alias("node"))
-
-    def named(self, state: DataFrame) -> DataFrame:
-        """``state`` with each node's ``item`` in place of its number."""
+        edges = with_both_items(links, self.items).select(F.inline(F.array(*ways))).unionByName(loops)
+        is_small = self.n_items <= MAX_BROADCAST_NODES
+        self._edges = materialize(edges) if is_small else EdgeGrid(edges, "node", "target", self.n_items)
+
+    def run(self, state: DataFrame, iterations: int, *aggregates: Column) -> DataFrame:
+        """The last state by ``item``. Each is the ``aggregates`` of the edges that arrive from the one before."""
+        on_grid = isinstance(self._edges, EdgeGrid)
+
+        def step(before: DataFrame) -> DataFrame:
+            leaving = self._edges.leaving(before) if on_grid else self._edges.join(F.broadcast(before), "node")
+            return leaving.groupBy(F.col("target").alias("node")).agg(*aggregates)
+
+        state = _iterate(state, step, iterations, 1 if on_grid else ITERATIONS_PER_JOB)
         return self.items.join(state, "node").drop("node", "total")
 
 
 def pagerank(lists: DataFrame, iterations: int = 20, damping: float = DAMPING) -> DataFrame:
     """``item, score``: the attention that items collect when shoppers keep following their lists."""
-    walk = _Walk(materialize(lists.select("item", "neighbor", "cnt")))
+    walk = _Walk(lists.select("item", "neighbor", "cnt").toDF(*PAIR, "cnt"), mutual=False)
     uniform = 1.0 / max(walk.n_items, 1)
     score = ((1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
-    start = walk.items.select("node", F.lit(uniform).alias("score"))
-    return walk.named(_iterate(start, lambda state: walk.arrivals(state).agg(score), iterations))
+    return walk.run(walk.items.select("node", F.lit(uniform).alias("score")), iterations, score)
 
 
 def random_walk(counts: DataFrame, start: str, iterations: int = 20, damping: float = DAMPING) -> DataFrame:
@@ -145,9 +154,9 @@ def random_walk(counts: DataFrame, start: str, iterations: int = 20, damping: fl
 
     Only the items that the walk reaches are returned; ``hops`` is the fewest steps to each.
     """
-    walk = _Walk(both_ways(materialize(counts.select(*PAIR, "cnt"))))
+    walk = _Walk(counts, mutual=True)
     hops = F.min(F.col("hops") + (F.col("share") > 0).cast("long"))
     restart = F.when(hops == 0, 1 - damping).otherwise(0.0)
     columns = (damping * F.sum(F.col("score") * F.col("share")) + restart).alias("score"), hops.alias("hops")
     origin = walk.items.where(F.col("item") == start).selectExpr("node", "1D AS score", "0L AS hops")
-    return walk.named(_iterate(origin, lambda state: walk.arrivals(state).agg(*columns), iterations))
+    return walk.run(origin, iterations, *columns)

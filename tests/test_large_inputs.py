@@ -63,3 +63,67 @@ def test_a_walk_over_a_large_graph_leaves_its_edges_in_place(spark, small_grid):
         found = rows_of(graph.random_walk(links, "a", iterations=2, damping=0.5))
     assert_same_rows(found, [("a", 23 / 32, 0), ("b", 6 / 32, 1), ("c", 2 / 32, 1), ("d", 1 / 32, 2)])
     assert_edges_stay_in_place(plans)
+
+
+def test_vectors_are_not_shuffled_once_per_task_that_holds_a_partner(spark):
+    with recorded_plans(spark) as plans:
+        assert item_vectors(baskets_of(spark, *["abc"] * 5), iterations=1).count() == 3
+    scans = re.findall(r"FileScan[^\n]*weight#[^\n]*", "".join(plans))
+    assert scans and all("Bucketed: true" in scan for scan in scans)
+
+
+def scattered_vectors(spark, n_items, size=32):
+    matrix = np.random.default_rng(1).normal(size=(n_items, size))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(zip(map(str, range(n_items)), matrix.tolist())), ["item", "vector"])
+    nearest = np.argsort(-matrix @ matrix.T, axis=1)[:, 1:11]
+    return table, {(str(item), str(other)) for item, others in enumerate(nearest) for other in others}
+
+
+def test_a_wide_beam_does_not_copy_a_vector_for_each_cell(spark):
+    table, exact = scattered_vectors(spark, 1000)
+    found, n_bytes = with_shuffled_bytes(spark, lambda: nearest_items(table, tile_size=300))
+    assert len({(item, other) for item, _, other, _ in found} & exact) >= 0.9 * len(exact)
+    assert n_bytes < 30 * 1000 * 32 * 8
+
+
+def test_the_search_descends_several_levels_of_several_shelves(spark):
+    table, exact = scattered_vectors(spark, 600, size=3)
+    found = rows_of(nearest_items(table, tile_size=50, cell_size=4, shelf_size=100))
+    assert Counter(item for item, *_ in found) == dict.fromkeys(map(str, range(600)), 10)
+    assert len({(item, other) for item, _, other, _ in found} & exact) >= 0.9 * len(exact)
+
+
+def test_reranking_stores_no_features_per_direction(spark, odd_warehouse, tmp_path):
+    tables = (read_table(spark, odd_warehouse, name) for name in ("advice_requests", "baskets", "products"))
+    with recorded_plans(spark) as plans:
+        assert rows_of(rerank_advice(*tables, str(tmp_path)))
+    assert plans and not re.search(r"FileScan[^\n]*jaccard#", "".join(plans))
+
+
+def test_rare_pairs_are_not_sketched(spark):
+    lists = [NAMES, *[["x", "y"]] * 10]
+    rows = [{"shopper_id": n, "ordered_at": at("2025-01-05"), "items": items} for n, items in enumerate(lists)]
+    found, n_bytes = with_shuffled_bytes(spark, lambda: estimates.pair_reach(table_of(spark, "baskets", *rows)))
+    assert found == [("2025-01", "x", "y", 10, 10), ("all", "x", "y", 10, 10)]
+    assert n_bytes < 20 * len(list(combinations(NAMES, 2)))
+
+
+@pytest.fixture
+def assert_runs_in_portions(spark, odd_warehouse, monkeypatch):
+    def check(name, table, *exchanges, stored_as=lambda rows: rows):
+        cores = spark.sparkContext.defaultParallelism
+        n_bytes = cluster._input_bytes(stored_as(read_table(spark, odd_warehouse, table)))
+        monkeypatch.setattr(cluster, "PORTION_BYTES", n_bytes / cores / 6)
+        plans = plans_of_a_right_run(spark, odd_warehouse, name)
+        for exchange in (r"RoundRobinPartitioning\(", *exchanges):
+            assert max(map(int, re.findall(rf"{exchange}(\d+)\), REPARTITION_BY_NUM", plans)), default=0) > cores
+
+    return check
+
+
+def test_fallback_lists_pair_their_orders_in_portions(assert_runs_in_portions):
+    def orders(entries):
+        return cluster.materialize(order_sets(entries))
+
+    assert_runs_in_portions("advice_with_fallback", "order_entries", stored_as=orders)

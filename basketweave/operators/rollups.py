@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketweave.cluster import in_portions
 from basketweave.functions.nulls import filled
 from basketweave.operators.counts import PAIR, all_weightings
 from basketweave.operators.pairs import line_pairs
@@ -19,7 +20,8 @@ def _sales(entries: DataFrame) -> DataFrame:
     """Each entry that sells something, once: ``basket_id, item, quantity``. A null quantity is one unit."""
     quantity = F.coalesce(F.col("quantity").cast("long"), F.lit(1))
     sold = entries.where(filled("order_id", "item")).where(quantity >= 1)
-    return sold.select("entry_id", F.col("order_id").alias("basket_id"), "item", quantity.alias("quantity")).distinct()
+    sales = sold.select("entry_id", F.col("order_id").alias("basket_id"), "item", quantity.alias("quantity"))
+    return in_portions(sales, "basket_id", "item").distinct()
 
 
 def quantity_weighted_pairs(entries: DataFrame) -> DataFrame:

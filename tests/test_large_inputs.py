@@ -127,3 +127,10 @@ def test_fallback_lists_pair_their_orders_in_portions(assert_runs_in_portions):
         return cluster.materialize(order_sets(entries))
 
     assert_runs_in_portions("advice_with_fallback", "order_entries", stored_as=orders)
+
+
+BY_LINE = r"hashpartitioning\(basket_id#\w+, item#\w+, "
+
+
+def test_quantities_are_summed_in_portions(assert_runs_in_portions):
+    assert_runs_in_portions("quantity_weighted_pairs", "order_entries", BY_LINE)

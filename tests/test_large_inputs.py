@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketweave import cluster
+from basketweave.learning import nearest
 from basketweave.learning.item_vectors import item_vectors
 from basketweave.learning.nearest import nearest_items
 from basketweave.learning.recurrence import pair_history
@@ -76,15 +77,18 @@ def scattered_vectors(spark, n_items, size=32):
     matrix = np.random.default_rng(1).normal(size=(n_items, size))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     table = spark.createDataFrame(list(zip(map(str, range(n_items)), matrix.tolist())), ["item", "vector"])
-    nearest = np.argsort(-matrix @ matrix.T, axis=1)[:, 1:11]
-    return table, {(str(item), str(other)) for item, others in enumerate(nearest) for other in others}
+    closest = np.argsort(-matrix @ matrix.T, axis=1)[:, 1:11]
+    return table, {(str(item), str(other)) for item, others in enumerate(closest) for other in others}
 
 
-def test_a_wide_beam_does_not_copy_a_vector_for_each_cell(spark):
+def test_a_wide_beam_does_not_copy_a_vector_for_each_cell(spark, monkeypatch):
+    beams, descend = [], nearest._descend
+    monkeypatch.setattr(nearest, "_descend", lambda *given: beams.append(given[-1]) or descend(*given))
     table, exact = scattered_vectors(spark, 1000)
     found, n_bytes = with_shuffled_bytes(spark, lambda: nearest_items(table, tile_size=300))
     assert len({(item, other) for item, _, other, _ in found} & exact) >= 0.9 * len(exact)
-    assert n_bytes < 30 * 1000 * 32 * 8
+    # With a beam of 44 or more, one copy per probed cell would alone take this much.
+    assert max(beams) >= 44 and n_bytes < 44 * 1000 * 32 * 8
 
 
 def test_the_search_descends_several_levels_of_several_shelves(spark):

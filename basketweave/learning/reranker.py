@@ -11,54 +11,77 @@ from basketweave.cluster import materialize
 from basketweave.learning.logistic import fit_logistic
 from basketweave.learning.reports import write_report
 from basketweave.operators.baskets import item_support
-from basketweave.operators.counts import count_together
+from basketweave.operators.counts import PAIR, count_together
 from basketweave.operators.estimates import uniform_draw
 from basketweave.operators.evaluation import picks
-from basketweave.operators.measures import jaccard
-from basketweave.operators.pairs import both_ways
+from basketweave.operators.measures import jaccard, with_both_items
+from basketweave.operators.pairs import canonical_pairs
 from basketweave.operators.recommend import LIST_LENGTH, best_neighbors, recommend_batch
 from basketweave.operators.skew import lookup
 from basketweave.sources import folders
 
 HELD_OUT_SHARE = 0.2
+# What a pair stores once for each of its items.
+SIDED = ("item", "n", "active", "n_asked", "n_taken")
 
 
 def _features() -> dict[str, Column]:
     """What the model sees of an item (``_a``) and a partner (``_b``)."""
-
-    def same(name: str) -> Column:
-        return (F.col(f"{name}_a") == F.col(f"{name}_b")).cast("double")
-
     values = {
         "log_count": F.log("cnt"),
         "log_item_support": F.log("n_a"),
         "log_partner_support": F.log("n_b"),
         "jaccard": jaccard(),
-        "same_category": same("category"),
-        "same_brand": same("brand"),
+        "same_category": F.col("same_category").cast("double"),
+        "same_brand": F.col("same_brand").cast("double"),
         "partner_on_sale": F.col("active_b").cast("double"),
-        "price_gap": F.abs(F.col("log_price_a") - F.col("log_price_b")),
+        "price_gap": F.col("price_gap"),
     }
     return {name: F.coalesce(value, F.lit(0.0)).cast("float") for name, value in values.items()}
 
 
-def candidates(counts: DataFrame, supports: DataFrame, products: DataFrame) -> DataFrame:
-    """``item, neighbor, cnt`` and the features, for all partners of every item."""
+def described_pairs(counts: DataFrame, supports: DataFrame, products: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Each pair once, with all that its features and labels need in either direction.
+
+    Pairs far outnumber items and picks, so each is shuffled only to meet its two items, and is never sorted.
+    """
     details = products.select("item", "category", "brand", "active", F.log("unit_price").alias("log_price"))
-    items = materialize(supports.withColumnRenamed("support", "n").join(details, "item", "left"))
-    rows = both_ways(counts)
-    for key, suffix in (("item", "a"), ("neighbor", "b")):
-        rows = lookup(rows, items.toDF(key, *(f"{name}_{suffix}" for name in items.columns[1:])), key)
-    return rows.select("item", "neighbor", "cnt", *(value.alias(name) for name, value in _features().items()))
+    asked = chosen.groupBy("item").agg(F.count("*").alias("n_asked"))
+    sold = supports.withColumnRenamed("support", "n")
+    items = materialize(sold.join(details, "item", "left").join(asked, "item", "left"))
+    taken = canonical_pairs(chosen, "item", "neighbor").groupBy(*PAIR).agg(
+        F.count_if(~F.col("swapped")).alias("n_taken_a"), F.count_if("swapped").alias("n_taken_b")
+    )
+    return with_both_items(counts.join(taken.hint("shuffle_hash"), PAIR, "left"), items).select(
+        *(f"{name}_{side}" for name in SIDED for side in "ab"),
+        "cnt",
+        *((F.col(f"{name}_a") == F.col(f"{name}_b")).alias(f"same_{name}") for name in ("category", "brand")),
+        F.abs(F.col("log_price_a") - F.col("log_price_b")).cast("float").alias("price_gap"),
+    )
+
+
+def candidates(pairs: DataFrame) -> DataFrame:
+    """``item, neighbor, cnt, n_asked, n_taken`` and the features, for both directions of ``described_pairs``."""
+    turned = {
+        f"{name}_{own}": F.when(F.col("is_turned"), F.col(f"{name}_{other}")).otherwise(F.col(f"{name}_{own}"))
+        for name in SIDED
+        for own, other in ("ab", "ba")
+    }
+    return pairs.withColumn("is_turned", F.explode(F.lit([False, True]))).withColumns(turned).select(
+        F.col("item_a").alias("item"),
+        F.col("item_b").alias("neighbor"),
+        "cnt",
+        F.col("n_asked_a").alias("n_asked"),
+        F.coalesce("n_taken_a", F.lit(0)).alias("n_taken"),
+        *(value.alias(name) for name, value in _features().items()),
+    )
 
 
-def _examples(offered: DataFrame, chosen: DataFrame) -> DataFrame:
+def _examples(offered: DataFrame) -> DataFrame:
     """Each partner of an asked item, weighted by the times that it was picked and that it was passed over."""
-    asked = chosen.groupBy("item").agg(F.count("*").alias("n_asked"))
-    taken = chosen.groupBy("item", "neighbor").agg(F.count("*").alias("n_taken"))
-    n_taken = F.coalesce("n_taken", F.lit(0))
-    outcomes = F.stack(F.lit(2), F.lit(True), n_taken, F.lit(False), F.col("n_asked") - n_taken)
-    rows = lookup(offered, asked, "item").join(taken, ["item", "neighbor"], "left")
+    n_asked, n_taken = F.col("n_asked"), F.col("n_taken")
+    outcomes = F.stack(F.lit(2), F.lit(True), n_taken, F.lit(False), n_asked - n_taken)
+    rows = offered.where(n_asked.isNotNull())
     return rows.select(*_features(), outcomes.alias("label", "weight")).where(F.col("weight") > 0)
 
 
@@ -76,12 +99,13 @@ def rerank_advice(
     with the mean reciprocal rank that it and the plain count reach on picks held out from fitting.
     """
     spark = baskets.sparkSession
-    counts = materialize(count_together(baskets))
-    offered = materialize(candidates(counts, item_support(baskets), products))
     chosen = picks(requests).withColumnRenamed("picked_item", "neighbor")
     is_held_out = uniform_draw("request_id") < HELD_OUT_SHARE
+    seen = chosen.where(~is_held_out)
+    pairs = materialize(described_pairs(count_together(baskets), item_support(baskets), products, seen))
+    offered = candidates(pairs)
 
-    model = fit_logistic(materialize(_examples(offered, chosen.where(~is_held_out))), list(_features()))
+    model = fit_logistic(_examples(offered), list(_features()))
     folders.write_json(spark, f"{folder}/model.json", asdict(model))
     scored = offered.select("item", "neighbor", "cnt", model.probability().alias("score"))
     lists = materialize(best_neighbors(scored, "score", k))
@@ -91,6 +115,6 @@ def rerank_advice(
         spark,
         folder,
         model_reciprocal_rank=_mean_reciprocal_rank(lists, held_out),
-        count_reciprocal_rank=_mean_reciprocal_rank(recommend_batch(counts, held_out, k), held_out),
+        count_reciprocal_rank=_mean_reciprocal_rank(recommend_batch(pairs, held_out, k), held_out),
     )
     return lists

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.cluster import materialize_measuring
 from basketweave.llm.columns import document_key, spare_name
+from basketweave.operators.bloom import likely_members as likely_members
 
 MAX_BROADCAST_BYTES = 32 << 20
-# A Bloom filter of 2^20 words of 64 bits lets through about 1% of strangers at five million members.
-BLOOM_WORD_BITS = 20
-BLOOM_PROBES = 4
 LEVELS_PER_DOUBLING = 8
 
 
@@ -40,21 +36,6 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(unwanted.select(F.col("document").alias(name)), document_key() == F.col(name), "left_anti")
 
 
-def likely_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """All ``rows`` whose ``key`` is in ``members``, and a few others, found without shuffling ``rows``.
-
-    The members form a blocked Bloom filter, a table of at most ``2 ** BLOOM_WORD_BITS`` rows. More members only
-    make it let more strangers through, so an exact join must follow.
-    """
-    code = F.xxhash64(key).alias("_code")
-    word = F.shiftrightunsigned("_code", 64 - BLOOM_WORD_BITS)
-    probes = (F.expr(f"shiftleft(1L, int(shiftright(_code, {6 * n}) & 63))") for n in range(BLOOM_PROBES))
-    bits = reduce(lambda some, more: some.bitwiseOR(more), probes)
-    bloom = members.select(code).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.select("*", code).join(F.broadcast(bloom), passes).drop("_code", "_word", "_bits")
-
-
 def collect_heaviest(rows: DataFrame, weight: str, max_rows: int) -> pa.Table:
     """At most ``max_rows`` rows, those of greatest positive ``weight``, from a table that is stored.
 

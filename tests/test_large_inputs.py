@@ -138,3 +138,14 @@ BY_LINE = r"hashpartitioning\(basket_id#\w+, item#\w+, "
 
 def test_quantities_are_summed_in_portions(assert_runs_in_portions):
     assert_runs_in_portions("quantity_weighted_pairs", "order_entries", BY_LINE)
+
+
+def test_shoppers_get_the_same_advice_from_one_task_as_from_many(spark, monkeypatch):
+    draw, items = random.Random(3), NAMES[:20]
+    bought = [{"shopper_id": n % 6, "items": draw.sample(items, 1 + n % 6)} for n in range(12)]
+    offers = [(item, other, draw.randint(1, 4)) for item in items for other in draw.sample(items, 3)]
+    tables = table_of(spark, "baskets", *bought), spark.createDataFrame(offers, ["item", "neighbor", "cnt"])
+    gathered = merchandising.recommend_for_shoppers(*tables)
+    assert physical_plan(gathered).count("Exchange hashpartitioning(shopper_id") == 1
+    monkeypatch.setattr(merchandising, "MAX_GATHERED_ITEMS", 5)
+    assert rows_of(merchandising.recommend_for_shoppers(*tables)) == rows_of(gathered)

@@ -14,7 +14,7 @@ from basketweave.learning.logistic import area_under_roc, fit_logistic
 from basketweave.learning.reports import write_report
 from basketweave.operators.baskets import item_support
 from basketweave.operators.counts import PAIR
-from basketweave.operators.measures import with_supports
+from basketweave.operators.measures import with_both_items
 from basketweave.operators.pairs import item_pairs
 from basketweave.sources import folders
 
@@ -41,7 +41,8 @@ def pair_history(baskets: DataFrame, is_past: Column) -> DataFrame:
         F.sum(F.when(past, 1 / F.col("size"))).alias("closeness"),
         F.bool_or(~past).alias("recurs"),
     )
-    return with_supports(pairs.where(F.col("cnt") > 0), item_support(marked.where(past))).select(
+    supports = materialize(item_support(marked.where(past)).withColumnRenamed("support", "n"))
+    return with_both_items(pairs.where(F.col("cnt") > 0), supports).select(
         *PAIR,
         F.col("cnt").alias("past_cnt"),
         "recurs",

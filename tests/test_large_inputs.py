@@ -155,3 +155,7 @@ def test_pairs_meet_their_supports_without_being_sorted_or_a_broadcast(spark):
     history = pair_history(baskets_of(spark, "ab", "abc", "bc"), F.col("basket_id") < 2)
     assert re.findall(r"\w+Join", physical_plan(history)) == ["ShuffledHashJoin"] * 2
     assert [row[:4] for row in rows_of(history)] == [("a", "b", 2, False), ("a", "c", 1, False), ("b", "c", 1, True)]
+
+
+def test_weightings_are_compared_in_portions(assert_runs_in_portions):
+    assert_runs_in_portions("compare_weightings", "baskets")

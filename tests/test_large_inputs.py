@@ -159,3 +159,7 @@ def test_pairs_meet_their_supports_without_being_sorted_or_a_broadcast(spark):
 
 def test_weightings_are_compared_in_portions(assert_runs_in_portions):
     assert_runs_in_portions("compare_weightings", "baskets")
+
+
+def test_partners_are_thinned_before_they_are_ranked_by_channel(spark, odd_warehouse):
+    assert "bit_or(" in plans_of_a_right_run(spark, odd_warehouse, "advice_by_channel")

@@ -34,7 +34,7 @@ def category_pairs(entries: DataFrame, products: DataFrame) -> DataFrame:
     """For two categories, the orders holding both and what those orders spent on the two."""
     prices = products.where(filled("category")).select("item", "category", "unit_price")
     amount = F.col("quantity").cast("decimal(10,0)") * F.coalesce("unit_price", F.lit(0))
-    lines = lookup(_sales(entries), prices, "item").select(
+    lines = lookup(_sales(entries), prices.hint("shuffle_hash"), "item").select(
         "basket_id", F.col("category").alias("item"), amount.alias("amount")
     )
     return (

@@ -163,3 +163,7 @@ def test_weightings_are_compared_in_portions(assert_runs_in_portions):
 
 def test_partners_are_thinned_before_they_are_ranked_by_channel(spark, odd_warehouse):
     assert "bit_or(" in plans_of_a_right_run(spark, odd_warehouse, "advice_by_channel")
+
+
+def test_categories_are_summed_in_portions(assert_runs_in_portions):
+    assert_runs_in_portions("category_pairs", "order_entries", BY_LINE)

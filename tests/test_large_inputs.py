@@ -167,3 +167,7 @@ def test_partners_are_thinned_before_they_are_ranked_by_channel(spark, odd_wareh
 
 def test_categories_are_summed_in_portions(assert_runs_in_portions):
     assert_runs_in_portions("category_pairs", "order_entries", BY_LINE)
+
+
+def test_renamed_items_are_summed_in_portions(assert_runs_in_portions):
+    assert_runs_in_portions("rekey_counts_to_successors", "baskets", BY_LINE)

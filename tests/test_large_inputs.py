@@ -171,3 +171,7 @@ def test_categories_are_summed_in_portions(assert_runs_in_portions):
 
 def test_renamed_items_are_summed_in_portions(assert_runs_in_portions):
     assert_runs_in_portions("rekey_counts_to_successors", "baskets", BY_LINE)
+
+
+def test_requests_are_answered_from_counts_made_in_portions(assert_runs_in_portions):
+    assert_runs_in_portions("answer_requests", "baskets")

@@ -175,3 +175,7 @@ def test_renamed_items_are_summed_in_portions(assert_runs_in_portions):
 
 def test_requests_are_answered_from_counts_made_in_portions(assert_runs_in_portions):
     assert_runs_in_portions("answer_requests", "baskets")
+
+
+def test_stripes_are_counted_in_portions(assert_runs_in_portions):
+    assert_runs_in_portions("count_stripes", "baskets")

@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketweave.cluster import materialize
+from basketweave.cluster import in_portions, materialize
 from basketweave.functions.calendar import utc_month
 from basketweave.functions.items import item_set, length_of
 from basketweave.functions.nulls import filled
 from basketweave.operators.baskets import holdings, item_support
-from basketweave.operators.counts import count_together
+from basketweave.operators.counts import PAIR, count_together
 from basketweave.operators.pairs import both_ways, with_each_item
 from basketweave.operators.recommend import LIST_LENGTH, best_neighbors, in_rank_order, recommend_batch
 from basketweave.operators.skew import hot_keys, lookup, top_k
@@ -26,11 +26,12 @@ def support_and_exposure(baskets: DataFrame, products: DataFrame, k: int = LIST_
         F.lit(1).alias("n_baskets"),
         (F.size("items") == 1).cast("int").alias("n_alone"),
     )
+    lists = recommend_batch(in_portions(counts, *PAIR), k=k)
     facts = products.select("item", F.lit(True).alias("listed"))
     for more in (
         sold,
         both_ways(counts).select("item", F.lit(1).alias("n_partners")),
-        recommend_batch(counts, k=k).select(F.col("neighbor").alias("item"), F.lit(1).alias("n_lists")),
+        lists.select(F.col("neighbor").alias("item"), F.lit(1).alias("n_lists")),
     ):
         facts = facts.unionByName(more, allowMissingColumns=True)
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in facts.columns[2:]]

@@ -179,3 +179,7 @@ def test_requests_are_answered_from_counts_made_in_portions(assert_runs_in_porti
 
 def test_stripes_are_counted_in_portions(assert_runs_in_portions):
     assert_runs_in_portions("count_stripes", "baskets")
+
+
+def test_exposure_is_counted_in_portions(assert_runs_in_portions):
+    assert_runs_in_portions("item_support_and_exposure", "baskets")

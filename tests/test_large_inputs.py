@@ -183,3 +183,11 @@ def test_stripes_are_counted_in_portions(assert_runs_in_portions):
 
 def test_exposure_is_counted_in_portions(assert_runs_in_portions):
     assert_runs_in_portions("item_support_and_exposure", "baskets")
+
+
+def test_pagerank_over_a_large_graph_leaves_its_edges_in_place(spark, small_grid):
+    lists = counts_of(spark, ("a", "b", 3), ("a", "c", 1), ("b", "a", 3), ("c", "a", 1), ("d", "a", 1))
+    with recorded_plans(spark) as plans:
+        found = rows_of(graph.pagerank(lists.toDF("item", "neighbor", "cnt"), iterations=1, damping=0.5))
+    assert_same_rows(found, [("a", 16 / 32), ("b", 7 / 32), ("c", 5 / 32), ("d", 4 / 32)])
+    assert_edges_stay_in_place(plans)

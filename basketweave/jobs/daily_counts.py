@@ -2,24 +2,54 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping
 from datetime import date
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketweave.cluster import in_portions
 from basketweave.functions.calendar import on_days, utc_day
-from basketweave.functions.weights import exact_sum
+from basketweave.functions.weights import Weighting, exact_sum
 from basketweave.operators.baskets import basket_fingerprint
-from basketweave.operators.counts import PAIR, count_pairs
+from basketweave.operators.counts import PAIR, count_pairs, sum_pairs
+from basketweave.operators.pairs import tallied_pairs_in_lanes
 from basketweave.sources.versions import VersionedFolder
 
 SCHEMA = "order_day date, item_a string, item_b string, cnt bigint"
 UNDATED = "undated"
 NO_BASKETS = "none"
 DAYS_PER_VERSION = 31
+# A task forms and sums about this many of a day's pairs.
+PAIRS_PER_LANE = 2_500_000
+# With more lanes, the copies of a day's baskets would outweigh its pairs, and a best seller would crowd its lane.
+MAX_LANES = 8
+
+
+def _count_days(baskets: DataFrame, n_pairs: Mapping[date, float]) -> DataFrame:
+    """Counts per ``order_day``, lying together by day. ``n_pairs`` says about how many pairs each day has.
+
+    The baskets of a day go to its few lanes, which pair and sum them without a further shuffle. A day too large for
+    that is summed by pair and then regrouped.
+    """
+    day = F.col("order_day")
+    needed = {name: math.ceil(n / PAIRS_PER_LANE) or 1 for name, n in n_pairs.items()}
+    lanes = {name: n for name, n in needed.items() if n <= MAX_LANES}
+    large = [name for name in needed if name not in lanes]
+    parts = []
+    if large or not lanes:
+        parts.append(count_pairs(baskets.where(day.isin(large)), per=["order_day"]).hint("rebalance", "order_day"))
+    if lanes:
+        *firsts, n_tasks = accumulate(lanes.values(), initial=0)
+        place = F.array_position(F.lit(list(lanes)), day).cast("int") - 1
+        first_lane, n_lanes = (F.get(F.lit(numbers), place) for numbers in (firsts, list(lanes.values())))
+        pairs = tallied_pairs_in_lanes(baskets.where(day.isin(list(lanes))), first_lane, n_lanes, n_tasks)
+        parts.append(sum_pairs(pairs, Weighting.PAIRS, per=["lane", "order_day"]).drop("lane"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 class DailyCounts(VersionedFolder):
@@ -46,7 +76,8 @@ class DailyCounts(VersionedFolder):
 
     def totals(self) -> DataFrame:
         """The counts of all days together, each with the ``n_days`` on which its pair was bought."""
-        return self.read().groupBy(*PAIR).agg(exact_sum("cnt").alias("cnt"), F.count("*").alias("n_days"))
+        daily = in_portions(self.read().drop("order_day"), *PAIR)
+        return daily.groupBy(*PAIR).agg(exact_sum("cnt").alias("cnt"), F.count("*").alias("n_days"))
 
     def refresh(
         self, baskets: DataFrame, days_per_version: int = DAYS_PER_VERSION, all_days: bool = False
@@ -60,19 +91,22 @@ class DailyCounts(VersionedFolder):
         day = F.coalesce(utc_day("ordered_at").cast("string"), F.lit(UNDATED))
         counted = self.properties.get("days", {})
         # One row per calendar day.
-        found = dict(baskets.groupBy(day).agg(basket_fingerprint()).collect())
+        seen = baskets.groupBy(day).agg(basket_fingerprint(), F.sum(F.size("items") ** 2 / 2)).collect()
+        found = {name: fingerprint for name, fingerprint, _ in seen}
+        n_pairs = {name: n or 0 for name, _, n in seen}
         if all_days:
             found = dict.fromkeys(counted, NO_BASKETS) | found
         stale = sorted(name for name in found if counted.get(name, {}).get("baskets") != found[name])
         for start in range(0, len(stale), days_per_version):
-            self._replace_days(baskets, {name: found[name] for name in stale[start : start + days_per_version]})
+            group = {name: found[name] for name in stale[start : start + days_per_version]}
+            self._replace_days(baskets, group, n_pairs)
         return stale
 
-    def _replace_days(self, baskets: DataFrame, fingerprints: Mapping[str, str]) -> None:
+    def _replace_days(self, baskets: DataFrame, fingerprints: Mapping[str, str], n_pairs: Mapping[str, float]) -> None:
         days = [date.fromisoformat(name) for name in fingerprints if name != UNDATED]
         in_span = baskets.where(on_days("ordered_at", min(days), max(days))) if days else baskets
         chosen = in_span.withColumn("order_day", utc_day("ordered_at")).where(F.col("order_day").isin(days))
-        counts = count_pairs(chosen, per=["order_day"]).hint("rebalance", "order_day")
+        counts = _count_days(chosen.select("order_day", "items"), {day: n_pairs.get(str(day), 0) for day in days})
         sides = {UNDATED: baskets.where(F.col("ordered_at").isNull())} if UNDATED in fingerprints else {}
         entries = {name: {"version": self.version + 1, "baskets": seen} for name, seen in fingerprints.items()}
         self._publish(counts, sides, {"days": {**self.properties.get("days", {}), **entries}}, "order_day")

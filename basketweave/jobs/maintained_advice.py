@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from basketweave.cluster import materialize
+from basketweave.cluster import materialize, materialize_in_portions
+from basketweave.functions.weights import Weighting
 from basketweave.jobs.corrections import CorrectedBaskets
 from basketweave.jobs.daily_counts import DailyCounts
 from basketweave.operators.pairs import both_ways
-from basketweave.operators.recommend import LIST_LENGTH, best_neighbors
+from basketweave.operators.recommend import LIST_LENGTH, best_neighbors, contenders
 from basketweave.sources.count_files import write_counts
 from basketweave.sources.tables import Table
 
@@ -26,11 +27,12 @@ def maintain_advice(baskets: DataFrame, changes: DataFrame, folder: str, k: int
         corrected.load(baskets)
         daily.refresh(corrected.surviving())
     corrected.apply(changes)
-    daily.refresh(corrected.surviving(), all_days=True)
+    daily.refresh(materialize(corrected.surviving()), all_days=True)
 
     lists = Table(spark, f"{folder}/lists")
     if lists.properties.get("counts_version") != daily.version:
-        totals = materialize(daily.totals())
+        totals = materialize_in_portions(daily.totals())
         write_counts(totals, f"{folder}/totals", overwrite=True)
-        lists.replace(best_neighbors(both_ways(totals), k=k), counts_version=daily.version)
+        partners = contenders(both_ways(totals), Weighting.PAIRS, k)
+        lists.replace(best_neighbors(partners, k=k), counts_version=daily.version)
     return lists

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from basketweave.cluster import materialize
 from basketweave.functions.weights import Weighting
-from basketweave.operators.counts import count_text
 from basketweave.operators.quality import audit_lines, clean_lines
+from basketweave.operators.text_stripes import count_text_in_stripes
 from basketweave.sources import folders
 from basketweave.sources.basket_files import write_baskets
 from basketweave.sources.count_files import write_counts
@@ -28,7 +28,7 @@ def count_files(
 ) -> None:
     """Count the baskets of a file, folder or glob into a new result folder."""
     folders.require_absent(spark, output_path)
-    write_counts(count_text(spark.read.text(input_path), weighting, "value"), output_path, num_files)
+    write_counts(count_text_in_stripes(spark.read.text(input_path), weighting, "value"), output_path, num_files)
 
 
 def audit_files(spark: SparkSession, path: str) -> DataFrame:

@@ -19,7 +19,7 @@ from basketweave.jobs.basket_files import audit_duplicates, count_files
 from basketweave.jobs.basket_table import require_order_lines
 from basketweave.operators.baskets import to_baskets
 from basketweave.operators.pairs import both_ways
-from basketweave.operators.recommend import LIST_LENGTH, best_neighbors
+from basketweave.operators.recommend import LIST_LENGTH, best_neighbors, contenders
 from basketweave.sources import folders
 from basketweave.sources.basket_files import write_baskets
 from basketweave.sources.count_files import read_counts
@@ -27,6 +27,7 @@ from basketweave.sources.count_files import read_counts
 log = logging.getLogger(__name__)
 
 MODELS = (Weighting.PAIRS, Weighting.STRIPES)
+SCHEMA = "model string, item string, rank bigint, neighbor string, cnt bigint"
 
 
 def orders_to_advice(spark: SparkSession, source: str, work_folder: str, k: int = LIST_LENGTH) -> DataFrame:
@@ -63,9 +64,13 @@ def orders_to_advice(spark: SparkSession, source: str, work_folder: str, k: int
     basket_files = stage("baskets", partial(write_baskets, baskets))
     stage("audit", partial(publish_table, audit_duplicates(spark, basket_files)))
 
-    counts = []
-    for model in MODELS:
-        results = stage(model, partial(count_files, spark, basket_files, weighting=model))
-        counts.append(read_counts(spark, results).withColumn("model", F.lit(model.value)))
-    advice = best_neighbors(both_ways(reduce(DataFrame.unionByName, counts)), k=k, per=["model"])
-    return spark.read.schema(advice.schema).parquet(stage("advice", partial(publish_table, advice)))
+    results = {model: stage(model, partial(count_files, spark, basket_files, weighting=model)) for model in MODELS}
+
+    def publish_advice(path: str) -> None:
+        partners = (
+            contenders(both_ways(read_counts(spark, folder)), model, k).withColumn("model", F.lit(model.value))
+            for model, folder in results.items()
+        )
+        publish_table(best_neighbors(reduce(DataFrame.unionByName, partners), k=k, per=["model"]), path)
+
+    return spark.read.schema(SCHEMA).parquet(stage("advice", publish_advice))

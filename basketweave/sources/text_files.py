@@ -22,11 +22,15 @@ BYTE_ORDER_MARK = "\ufeff"
 PIECE_BITS = 20
 
 
-def _scan(spark: SparkSession, path: str, file_format: str, schema: str, **options: str) -> DataFrame:
+def _scan(spark: SparkSession, path: str, file_format: str, schema: str, prefix: str = "", **options: str) -> DataFrame:
     """Rows of ``schema`` with their ``file_name``, which is relative to the folder searched, and their ``piece``."""
     reader = spark.read.format(file_format).options(**options)
     if folders.matching_names(spark, f"{path}/file_name=*", last_only=True):
-        return reader.schema(f"{schema}, file_name string, piece bigint").load(path)
+        pieces = reader.schema(f"{schema}, file_name string, piece bigint").load(path)
+        return pieces.where(F.substring_index("file_name", "/", -1).startswith(prefix)) if prefix else pieces
+    if prefix:
+        # A filter on the name would decode the file's path again for every row.
+        reader = reader.option("pathGlobFilter", re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", prefix) + "*")
     fixed_part, *pattern = re.split(r"(?<!\\)[*?\[{]", folders.full_path(spark, path), maxsplit=1)
     n_outer = len(re.findall("/+", fixed_part)) + (not pattern and folders.is_folder(spark, path))
     relative = F.regexp_replace("_metadata.file_path", f"^(?:[^/]*/++){{{n_outer}}}", "")
@@ -51,9 +55,7 @@ def read_lines(
     sorts the lines of a file in file order, however many splits it is read in. Files whose bare name does not start
     with ``name_prefix``, or that were last written before ``modified_since``, are never opened.
     """
-    lines = _scan(spark, path, "text", "value string", **options)
-    if name_prefix:
-        lines = lines.where(F.substring_index("file_name", "/", -1).startswith(name_prefix))
+    lines = _scan(spark, path, "text", "value string", name_prefix, **options)
     if modified_since is not None:
         lines = lines.where(F.col("_metadata.file_modification_time") >= modified_since)
     position = F.struct(

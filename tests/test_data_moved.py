@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from basketweave.functions.weights import Weighting
 from basketweave.jobs import daily_counts
 from basketweave.jobs.maintained_advice import maintain_advice
+from basketweave.jobs.orders_to_advice import orders_to_advice
+from basketweave.operators import text_stripes
 from basketweave.operators.counts import count_pairs
 from basketweave.operators.pairs import both_ways
 from basketweave.operators.recommend import best_neighbors, contenders, recommend_batch
@@ -64,3 +66,20 @@ def test_thinning_changes_no_list(spark, monkeypatch, max_floors, k):
     thinned = contenders(partners, Weighting.PAIRS, k)
     assert rows_of(best_neighbors(thinned, k=k)) == rows_of(best_neighbors(partners, k=k))
     assert thinned.count() < partners.count()
+
+
+def test_the_whole_chain_shuffles_less_than_the_pairs_of_its_two_models(spark, tmp_path, pair_bytes):
+    lines = [(order, item) for order, items in enumerate(ORDERS) for item in items]
+    entries = spark.createDataFrame([(n, *line) for n, line in enumerate(lines)], ["entry_id", "order_id", "item"])
+    entries.write.parquet(f"{tmp_path}/entries")
+    found, n_bytes = moved(spark, lambda: orders_to_advice(spark, f"{tmp_path}/entries", f"{tmp_path}/work"))
+    assert [row[1:] for row in found if row[0] == "pairs"] == recounted_lists(spark, ORDERS)
+    assert n_bytes < 1.5 * pair_bytes
+
+
+@pytest.mark.parametrize("weighting", list(Weighting))
+def test_stripes_of_text_keep_repeated_and_empty_items(spark, monkeypatch, weighting):
+    monkeypatch.setattr(text_stripes, "N_BEST_SELLERS", 2)
+    orders = [["", "z"], ["", "m", "m", "z", "z", "z"], ["a", "a", "", "", "m"], ["m"], [*NAMES[:150], "m", "n003"]]
+    lines = spark.createDataFrame([("|".join(["1", *items]),) for items in orders], ["line_text"])
+    assert as_counts(text_stripes.count_text_in_stripes(lines, weighting)) == brute_counts(orders, weighting)

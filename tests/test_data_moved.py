@@ -10,11 +10,25 @@ from basketweave.functions.weights import Weighting
 from basketweave.jobs import daily_counts
 from basketweave.jobs.maintained_advice import maintain_advice
 from basketweave.jobs.orders_to_advice import orders_to_advice
+from basketweave.learning import tastes
+from basketweave.learning.reports import read_report
 from basketweave.operators import text_stripes
 from basketweave.operators.counts import count_pairs
 from basketweave.operators.pairs import both_ways
 from basketweave.operators.recommend import best_neighbors, contenders, recommend_batch
-from tests.helpers import as_counts, at, baskets_of, brute_counts, configured, counts_of, rows_of, shuffled_bytes
+from tests.helpers import (
+    as_counts,
+    assert_same_rows,
+    at,
+    baskets_of,
+    brute_counts,
+    configured,
+    counts_of,
+    recorded_plans,
+    rows_of,
+    shuffled_bytes,
+    table_of,
+)
 from tests.test_upkeep import changes_of, dated_baskets
 
 NAMES = [f"n{n:03}" for n in range(600)]
@@ -83,3 +97,20 @@ def test_stripes_of_text_keep_repeated_and_empty_items(spark, monkeypatch, weigh
     orders = [["", "z"], ["", "m", "m", "z", "z", "z"], ["a", "a", "", "", "m"], ["m"], [*NAMES[:150], "m", "n003"]]
     lines = spark.createDataFrame([("|".join(["1", *items]),) for items in orders], ["line_text"])
     assert as_counts(text_stripes.count_text_in_stripes(lines, weighting)) == brute_counts(orders, weighting)
+
+
+def test_best_sellers_come_to_the_shoppers_and_their_number_changes_no_advice(spark, tmp_path, monkeypatch):
+    draw, days = random.Random(2), [at("2025-01-01")] * 4 + [at("2025-03-01")]
+    bought = ({"shopper_id": n % 12, "item": draw.choice(NAMES[:40]), "ordered_at": days[n % 5]} for n in range(150))
+    entries = table_of(spark, "order_entries", *({"entry_id": n, "order_id": n, **row} for n, row in enumerate(bought)))
+
+    def run(folder):
+        return rows_of(tastes.shopper_advice(entries, at("2025-02-01"), folder)), read_report(spark, folder)
+
+    with configured(spark, NO_BROADCASTS), recorded_plans(spark) as plans:
+        expected, report = run(f"{tmp_path}/all")
+    assert "BroadcastHashJoin [tier" in "".join(plans) and "BroadcastHashJoin [id" in "".join(plans)
+    monkeypatch.setattr(tastes, "N_BEST_SELLERS", 5)
+    found, other_report = run(f"{tmp_path}/few")
+    assert_same_rows(found, expected)
+    assert len(found) == 120 and other_report == pytest.approx(report)

@@ -9,6 +9,7 @@ from basketweave.functions.items import has_repeat, item_list, item_set, length_
 from basketweave.functions.lines import after_id, all_fields, audited_fields, basket_line, has_unsafe
 from basketweave.functions.reuse import once
 from basketweave.operators.baskets import parse_baskets
+from basketweave.operators.bloom import likely_members
 from basketweave.operators.counts import PAIR, all_weightings
 from basketweave.operators.pairs import tallied_pairs
 from basketweave.operators.skew import lookup
@@ -132,11 +133,17 @@ def size_profile(baskets: DataFrame) -> DataFrame:
 def weighting_disagreements(baskets: DataFrame) -> DataFrame:
     """The pairs whose pairs count is not twice the stripes count, and the baskets that cause it.
 
-    A basket is a cause if it repeats the pair's smaller item.
+    A basket is a cause if it repeats the pair's smaller item. Few pairs have one, so those are found first, from
+    the baskets with repeats, and hardly any other pair is summed.
     """
+
+    def pairs_of(chosen: DataFrame) -> DataFrame:
+        return tallied_pairs(chosen.select("basket_id", "items")).withColumn("pair", F.struct(*PAIR))
+
+    caused = pairs_of(baskets.where(has_repeat())).where(F.col("m_a") > 1)
     cause = F.when(F.col("m_a") > 1, F.col("basket_id"))
     counts = all_weightings(
-        tallied_pairs(baskets.select("basket_id", "items")),
+        likely_members(pairs_of(baskets), caused, "pair"),
         F.count(cause).alias("n_causes"),
         F.min(cause).alias("first_cause"),
     )

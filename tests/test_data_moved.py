@@ -15,6 +15,7 @@ from basketweave.learning.reports import read_report
 from basketweave.operators import text_stripes
 from basketweave.operators.counts import count_pairs
 from basketweave.operators.pairs import both_ways
+from basketweave.operators.quality import weighting_disagreements
 from basketweave.operators.recommend import best_neighbors, contenders, recommend_batch
 from tests.helpers import (
     as_counts,
@@ -114,3 +115,9 @@ def test_best_sellers_come_to_the_shoppers_and_their_number_changes_no_advice(sp
     found, other_report = run(f"{tmp_path}/few")
     assert_same_rows(found, expected)
     assert len(found) == 120 and other_report == pytest.approx(report)
+
+
+def test_pairs_without_a_cause_of_disagreement_are_not_summed(spark, pair_bytes):
+    baskets = baskets_of(spark, ["n000", "n000", "n599"], *ORDERS)
+    found, n_bytes = moved(spark, lambda: weighting_disagreements(baskets))
+    assert found == [("n000", "n599", 6, 2, 2, 1, 0)] and n_bytes < pair_bytes / 4

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from basketweave.cluster import materialize, temporary_scratch
 from basketweave.functions.weights import Weighting
 from basketweave.operators.baskets import holdings
+from basketweave.operators.bloom import likely_members
 from basketweave.operators.counts import PAIR, count_pairs
 from basketweave.operators.pairs import both_ways
-from basketweave.operators.recommend import best_neighbors
+from basketweave.operators.recommend import best_neighbors, contenders
 from basketweave.operators.skew import hot_keys, lookup
 from basketweave.sources import folders
 from basketweave.sources.tables import CountTable, KeyedTable
@@ -45,7 +46,8 @@ class Generation:
 
 
 def _ranked(partners: DataFrame) -> DataFrame:
-    return best_neighbors(partners).join(partners.groupBy("item").agg(F.count("*").alias("n_partners")), "item")
+    sizes = materialize(partners.groupBy("item").agg(F.count("*").alias("n_partners")))
+    return best_neighbors(contenders(partners, Weighting.PAIRS, items=sizes)).join(sizes, "item")
 
 
 def _requested(baskets: DataFrame, requests: DataFrame) -> DataFrame:
@@ -58,13 +60,13 @@ def _requested(baskets: DataFrame, requests: DataFrame) -> DataFrame:
 def _counts_without(counts: DataFrame, erased: DataFrame) -> DataFrame:
     lost = count_pairs(erased).withColumnRenamed("cnt", "lost")
     remainder = (F.col("cnt") - F.coalesce("lost", F.lit(0))).alias("cnt")
-    return counts.join(lost.hint("merge"), PAIR, "left").select(*PAIR, remainder).where(F.col("cnt") != 0)
+    return counts.join(lost.hint("shuffle_hash"), PAIR, "left").select(*PAIR, remainder).where(F.col("cnt") != 0)
 
 
 def _lists_without(lists: DataFrame, remaining_counts: DataFrame, erased: DataFrame) -> DataFrame:
     """Only the items of erased baskets are ranked again, from all their partners, as any of them can move up."""
     touched = materialize(holdings(erased).distinct())
-    renewed = _ranked(lookup(both_ways(remaining_counts), touched, "item", "left_semi"))
+    renewed = _ranked(likely_members(both_ways(remaining_counts), touched, "item")).join(touched, "item", "left_semi")
     return lists.join(touched, "item", "left_anti").unionByName(materialize(renewed))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketweave.functions.weights import Weighting
 from basketweave.jobs import daily_counts
+from basketweave.jobs.erasure import Generation, erase_shoppers
 from basketweave.jobs.maintained_advice import maintain_advice
 from basketweave.jobs.orders_to_advice import orders_to_advice
 from basketweave.learning import tastes
@@ -121,3 +122,16 @@ def test_pairs_without_a_cause_of_disagreement_are_not_summed(spark, pair_bytes)
     baskets = baskets_of(spark, ["n000", "n000", "n599"], *ORDERS)
     found, n_bytes = moved(spark, lambda: weighting_disagreements(baskets))
     assert found == [("n000", "n599", 6, 2, 2, 1, 0)] and n_bytes < pair_bytes / 4
+
+
+def test_an_erasure_that_touches_every_list_does_not_shuffle_the_counts(spark, tmp_path, pair_bytes):
+    old, new = Generation(spark, f"{tmp_path}/old"), Generation(spark, f"{tmp_path}/new")
+    old.load(baskets_of(spark, *ORDERS).withColumn("shopper_id", (F.col("basket_id") > len(FAMILIES)).cast("long")))
+
+    def erase():
+        erase_shoppers(old, table_of(spark, "erasure_requests", {"shopper_id": 1}), new)
+        return new.lists.read()
+
+    found, n_bytes = moved(spark, erase)
+    assert found == [(*row, len(NAMES) - 1) for row in recounted_lists(spark, [NAMES, *FAMILIES])]
+    assert n_bytes < pair_bytes

@@ -13,6 +13,8 @@ from basketweave.operators.counts import sum_pairs
 from basketweave.operators.pairs import line_pairs
 from basketweave.operators.skew import lookup
 
+MAX_BROADCAST_NAMES = 500_000
+
 
 def final_names(products: DataFrame) -> DataFrame:
     """``item, final_name, endless`` for every replaced item. One whose chain loops keeps its own name.
@@ -44,9 +46,11 @@ def final_names(products: DataFrame) -> DataFrame:
 def count_renamed(baskets: DataFrame, names: DataFrame, weighting: Weighting = Weighting.PAIRS) -> DataFrame:
     """Counts after giving each item its ``final_name``. ``basket_id`` must be unique.
 
-    Items are renamed before they are paired, which joins far fewer rows than renaming the pairs would.
+    Items are renamed before they are paired, which joins far fewer rows than renaming the pairs would. The names
+    are broadcast or hashed, so no task ever holds and sorts the lines of a best seller.
     """
     lines = baskets.select("basket_id", F.inline(tally()))
-    named = lookup(lines, names.select("item", "final_name"), "item", "left")
+    strategy = "broadcast" if names.count() <= MAX_BROADCAST_NAMES else "shuffle_hash"
+    named = lookup(lines, names.select("item", "final_name").hint(strategy), "item", "left")
     renamed = named.withColumn("item", F.coalesce("final_name", "item"))
     return sum_pairs(line_pairs(renamed, F.col("n")), weighting)

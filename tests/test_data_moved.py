@@ -1,6 +1,7 @@
 """How much data the jobs move, mostly against one shuffle of all pairs, and that moving less changes no row."""
 
 import random
+import re
 from importlib import import_module
 
 import pytest
@@ -13,7 +14,7 @@ from basketweave.jobs.maintained_advice import maintain_advice
 from basketweave.jobs.orders_to_advice import orders_to_advice
 from basketweave.learning import tastes
 from basketweave.learning.reports import read_report
-from basketweave.operators import text_stripes
+from basketweave.operators import successors, text_stripes
 from basketweave.operators.counts import count_pairs
 from basketweave.operators.pairs import both_ways
 from basketweave.operators.quality import weighting_disagreements
@@ -26,6 +27,7 @@ from tests.helpers import (
     brute_counts,
     configured,
     counts_of,
+    physical_plan,
     recorded_plans,
     rows_of,
     shuffled_bytes,
@@ -135,3 +137,13 @@ def test_an_erasure_that_touches_every_list_does_not_shuffle_the_counts(spark, t
     found, n_bytes = moved(spark, erase)
     assert found == [(*row, len(NAMES) - 1) for row in recounted_lists(spark, [NAMES, *FAMILIES])]
     assert n_bytes < pair_bytes
+
+
+@pytest.mark.parametrize(("max_names", "join"), [(1, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+def test_lines_are_renamed_without_being_sorted_by_item(spark, monkeypatch, max_names, join):
+    monkeypatch.setattr(successors, "MAX_BROADCAST_NAMES", max_names)
+    names = spark.createDataFrame([("a", "c")], ["item", "final_name"])
+    with configured(spark, NO_BROADCASTS):
+        counts = successors.count_renamed(baskets_of(spark, "ab", "abc"), names)
+        assert set(re.findall(r"\w+Join", physical_plan(counts))) == {join}
+        assert as_counts(counts) == {("b", "c"): 6}

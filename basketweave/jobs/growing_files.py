@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from basketweave.cluster import materialize, materialize_measuring
 from basketweave.functions.weights import Weighting
 from basketweave.operators.counts import count_text
-from basketweave.operators.recommend import LIST_LENGTH, recommend_batch
+from basketweave.operators.pairs import both_ways
+from basketweave.operators.recommend import LIST_LENGTH, best_neighbors, recommend_batch, within_reach
 from basketweave.sources.tables import CountTable, Table
 from basketweave.sources.text_files import BYTE_ORDER_MARK, list_files, read_lines
 
@@ -81,10 +82,26 @@ def count_appended_lines(table: CountTable, folder: str, weighting: Weighting =
     return seen["n_grown"]
 
 
+def _raised_lists(lists: DataFrame, grown: DataFrame, k: int) -> DataFrame:
+    """All ``lists`` once some pairs have ``grown`` to new totals. No other partner can get on a list."""
+    risen = best_neighbors(within_reach(both_ways(grown), lists, k), k=k)
+    entries = risen.unionByName(lists).drop("rank").repartition("item")
+    return best_neighbors(entries.groupBy("item", "neighbor").agg(F.max("cnt").alias("cnt")), k=k)
+
+
 def follow_files(spark: SparkSession, folder: str, counts_path: str, lists_path: str, k: int = LIST_LENGTH) -> Table:
-    """Count what is new in ``folder`` and bring the serving table, which is returned, in step with the counts."""
+    """Count what is new in ``folder`` and bring the serving table, which is returned, in step with the counts.
+
+    Lists that were in step before need only the stored totals of the pairs that this run adds to. Any others, such
+    as those that a stopped run or another writer of the counts left behind, are ranked from the whole table.
+    """
     counts, lists = CountTable(spark, counts_path), Table(spark, lists_path)
+    were_in_step = (lists.properties.get("counts_version"), lists.properties.get("k")) == (counts.version, k)
     count_appended_lines(counts, folder, counts.properties.get("weighting", Weighting.PAIRS))
     if lists.properties.get("counts_version") != counts.version:
-        lists.replace(recommend_batch(counts.read(), k=k), counts_version=counts.version)
+        if were_in_step:
+            ranked = _raised_lists(lists.read(), counts.last_totals(), k)
+        else:
+            ranked = recommend_batch(counts.read(), k=k)
+        lists.replace(ranked, counts_version=counts.version, k=k)
     return lists

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketweave.functions.weights import Weighting
 from basketweave.jobs import daily_counts
 from basketweave.jobs.erasure import Generation, erase_shoppers
+from basketweave.jobs.growing_files import follow_files
 from basketweave.jobs.maintained_advice import maintain_advice
 from basketweave.jobs.orders_to_advice import orders_to_advice
 from basketweave.learning import tastes
@@ -19,6 +20,8 @@ from basketweave.operators.counts import count_pairs
 from basketweave.operators.pairs import both_ways
 from basketweave.operators.quality import weighting_disagreements
 from basketweave.operators.recommend import best_neighbors, contenders, recommend_batch
+from basketweave.sources import tables
+from basketweave.sources.tables import CountTable
 from tests.helpers import (
     as_counts,
     assert_same_rows,
@@ -32,6 +35,7 @@ from tests.helpers import (
     rows_of,
     shuffled_bytes,
     table_of,
+    write_files,
 )
 from tests.test_upkeep import changes_of, dated_baskets
 
@@ -147,3 +151,26 @@ def test_lines_are_renamed_without_being_sorted_by_item(spark, monkeypatch, max_
         counts = successors.count_renamed(baskets_of(spark, "ab", "abc"), names)
         assert set(re.findall(r"\w+Join", physical_plan(counts))) == {join}
         assert as_counts(counts) == {("b", "c"): 6}
+
+
+def test_a_run_over_growing_files_ranks_only_the_pairs_that_grew(spark, tmp_path):
+    def run(name, orders, k=10):
+        inbox = write_files(tmp_path / "in", {name: "".join("|".join(["1", *items]) + "\n" for items in orders)})
+        return moved(spark, lambda: follow_files(spark, inbox, f"{tmp_path}/counts", f"{tmp_path}/lists", k).read())
+
+    later = [["n000", "n599"]] * 2 + [["n001", "n011", "new"]]
+    run("one", ORDERS)
+    found, n_bytes = run("two", later)
+    ranked, ranking_bytes = moved(spark, lambda: recommend_batch(CountTable(spark, f"{tmp_path}/counts").read()))
+    assert found == ranked == recounted_lists(spark, ORDERS + later) and n_bytes < ranking_bytes
+    assert run("three", ["ab"], k=12)[0] == recounted_lists(spark, [*ORDERS, *later, "ab"], k=12)
+
+
+@pytest.mark.parametrize(("partners", "n_versions"), [("xyz", 3), ("xxx", 2)])
+def test_a_large_count_table_is_folded_only_if_that_saves_rows(spark, tmp_path, monkeypatch, partners, n_versions):
+    monkeypatch.setattr(tables, "FOLD_SAMPLE_BYTES", 4000)
+    table = CountTable(spark, str(tmp_path))
+    for partner in partners:
+        table.add(counts_of(spark, *((name, partner, 2) for name in NAMES)), Weighting.PAIRS)
+    assert len(table.live_versions()) == n_versions
+    assert as_counts(table.read()) == brute_counts([name, partner] for name in NAMES for partner in partners)

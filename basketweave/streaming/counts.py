@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from basketweave.cluster import materialize
 from basketweave.functions.reuse import once
 from basketweave.functions.weights import Weighting
 from basketweave.jobs.corrections import CorrectedBaskets, follow_baskets
 from basketweave.operators.baskets import holdings
 from basketweave.operators.counts import count_text, count_weighted
 from basketweave.operators.pairs import both_ways
-from basketweave.operators.recommend import LIST_LENGTH, best_neighbors
+from basketweave.operators.recommend import LIST_LENGTH, best_neighbors, within_reach
 from basketweave.sources.tables import CountTable, KeyedTable
 from basketweave.streaming.batches import for_each_batch, read_arrivals
 
@@ -71,9 +72,9 @@ def changed_lists(lists: DataFrame, grown: DataFrame, k: int = LIST_LENGTH) -> D
     """The new form of the ``lists`` that change when some pairs have ``grown`` to new totals.
 
     A partner that was off a list and did not grow cannot get on it, so the new list is the best of the old
-    one and the grown pairs.
+    one and the grown pairs. Most of those still rank behind the old list, and are dropped where they lie.
     """
-    risen = best_neighbors(both_ways(grown), k=k).withColumn("has_grown", F.lit(True))
+    risen = best_neighbors(within_reach(both_ways(grown), lists, k), k=k).withColumn("has_grown", F.lit(True))
     listed = lists.withColumn("has_grown", F.lit(False))
     entries = risen.unionByName(listed).groupBy("item").agg(
         F.sort_array(F.collect_list(F.struct(-F.col("cnt"), "neighbor", "cnt", "has_grown"))).alias("entries")
@@ -95,8 +96,8 @@ def update_advice(
     counts, lists = count_table(batch.sparkSession, folder), list_table(batch.sparkSession, folder)
     counts.add(count_weighted(batch, weighting), weighting, step=step)
     if lists.exists:
-        touched = lists.read_matching(holdings(batch).distinct())
-        lists.append(changed_lists(touched, counts.read_matching(counts.last_added()), k), step=step)
+        touched = materialize(lists.read_matching(holdings(batch).distinct()))
+        lists.append(changed_lists(touched, counts.last_totals(), k), step=step)
     else:
         lists.append(best_neighbors(both_ways(counts.read()), k=k), step=step)
 

@@ -22,6 +22,7 @@ from basketweave.operators.quality import weighting_disagreements
 from basketweave.operators.recommend import best_neighbors, contenders, recommend_batch
 from basketweave.sources import tables
 from basketweave.sources.tables import CountTable
+from basketweave.streaming.counts import list_table, update_advice
 from tests.helpers import (
     as_counts,
     assert_same_rows,
@@ -174,3 +175,13 @@ def test_a_large_count_table_is_folded_only_if_that_saves_rows(spark, tmp_path,
         table.add(counts_of(spark, *((name, partner, 2) for name in NAMES)), Weighting.PAIRS)
     assert len(table.live_versions()) == n_versions
     assert as_counts(table.read()) == brute_counts([name, partner] for name in NAMES for partner in partners)
+
+
+def test_a_batch_shuffles_its_pairs_only_to_count_them(spark, tmp_path, pair_bytes):
+    def take(step, orders):
+        update_advice(baskets_of(spark, *orders).select("items"), step, str(tmp_path), Weighting.PAIRS)
+        return list_table(spark, str(tmp_path)).read()
+
+    take(0, ORDERS[1:])
+    found, n_bytes = moved(spark, lambda: take(1, ORDERS[:1]))
+    assert found == recounted_lists(spark, ORDERS) and n_bytes < 1.3 * pair_bytes

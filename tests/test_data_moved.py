@@ -19,7 +19,7 @@ from basketweave.operators import successors, text_stripes
 from basketweave.operators.counts import count_pairs
 from basketweave.operators.pairs import both_ways
 from basketweave.operators.quality import weighting_disagreements
-from basketweave.operators.recommend import best_neighbors, contenders, recommend_batch
+from basketweave.operators.recommend import answer_requests, best_neighbors, contenders, recommend_batch
 from basketweave.sources import tables
 from basketweave.sources.tables import CountTable
 from basketweave.streaming.counts import list_table, update_advice
@@ -185,3 +185,10 @@ def test_a_batch_shuffles_its_pairs_only_to_count_them(spark, tmp_path, pair_byt
     take(0, ORDERS[1:])
     found, n_bytes = moved(spark, lambda: take(1, ORDERS[:1]))
     assert found == recounted_lists(spark, ORDERS) and n_bytes < 1.3 * pair_bytes
+
+
+def test_pairs_that_no_request_can_ask_for_are_not_summed(spark, pair_bytes):
+    requests = table_of(spark, "advice_requests", {"request_id": 1, "item": "item7"})
+    counts = count_pairs(baskets_of(spark, ["a", "item7", "n000"], *ORDERS))
+    found, n_bytes = moved(spark, lambda: answer_requests(requests, counts))
+    assert found == [(1, 1, "ok", "a", 2), (1, 2, "ok", "n000", 2)] and n_bytes < pair_bytes / 4

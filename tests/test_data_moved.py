@@ -7,6 +7,7 @@ from importlib import import_module
 import pytest
 from pyspark.sql import functions as F
 
+from basketweave import cluster
 from basketweave.functions.weights import Weighting
 from basketweave.jobs import daily_counts
 from basketweave.jobs.erasure import Generation, erase_shoppers
@@ -16,7 +17,7 @@ from basketweave.jobs.orders_to_advice import orders_to_advice
 from basketweave.learning import tastes
 from basketweave.learning.reports import read_report
 from basketweave.operators import successors, text_stripes
-from basketweave.operators.counts import count_pairs
+from basketweave.operators.counts import count_pairs, count_stripes
 from basketweave.operators.pairs import both_ways
 from basketweave.operators.quality import weighting_disagreements
 from basketweave.operators.recommend import answer_requests, best_neighbors, contenders, recommend_batch
@@ -192,3 +193,12 @@ def test_pairs_that_no_request_can_ask_for_are_not_summed(spark, pair_bytes):
     counts = count_pairs(baskets_of(spark, ["a", "item7", "n000"], *ORDERS))
     found, n_bytes = moved(spark, lambda: answer_requests(requests, counts))
     assert found == [(1, 1, "ok", "a", 2), (1, 2, "ok", "n000", 2)] and n_bytes < pair_bytes / 4
+
+
+def test_the_strips_of_long_baskets_get_more_tasks_as_the_table_grows(spark, monkeypatch):
+    orders, cores = [NAMES[:150], *FAMILIES], spark.sparkContext.defaultParallelism
+    baskets = cluster.materialize(baskets_of(spark, *orders))
+    monkeypatch.setattr(cluster, "PORTION_BYTES", cluster._input_bytes(baskets) / cores / 2.5)
+    counts = count_stripes(baskets)
+    assert re.findall(r"RoundRobinPartitioning\((\d+)\)", physical_plan(counts)) == [str(3 * cores)] * 2
+    assert as_counts(counts) == brute_counts(orders, "stripes")

@@ -25,12 +25,10 @@ DAMPING = 0.85
 MAX_BROADCAST_NODES = 1_000_000
 
 
-def _iterate(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int, per_job: int = ITERATIONS_PER_JOB
-) -> DataFrame:
+def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int) -> DataFrame:
     for done in range(1, iterations + 1):
         state = step(state)
-        if done % per_job == 0 or done == iterations:
+        if done % ITERATIONS_PER_JOB == 0 or done == iterations:
             state = materialize(state)
     return state
 
@@ -137,7 +135,11 @@ class _Walk:
             leaving = self._edges.leaving(before) if on_grid else self._edges.join(F.broadcast(before), "node")
             return leaving.groupBy(F.col("target").alias("node")).agg(*aggregates)
 
-        state = _iterate(state, step, iterations, 1 if on_grid else ITERATIONS_PER_JOB)
+        if on_grid:
+            for _ in range(iterations):
+                state = self._edges.store(step(state))
+        else:
+            state = _iterate(state, step, iterations)
         return self.items.join(state, "node").drop("node", "total")
 
 

@@ -57,7 +57,8 @@ ITEM_COMMUNITIES_SQL = f"""
 
 def item_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attention that each item collects when shoppers keep following top-ten lists."""
-    return graph.pagerank(recommend_batch(count_together(read_table(spark, data_dir, "baskets"))))
+    baskets = read_table(spark, data_dir, "baskets")
+    return graph.pagerank(recommend_batch(count_together(baskets), items=holdings(baskets)))
 
 
 ITEM_PAGERANK_SQL = f"""

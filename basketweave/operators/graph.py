@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.cluster import materialize, materialize_measuring
@@ -101,29 +101,15 @@ def communities(links: DataFrame, iterations: int = 10) -> DataFrame:
 
 
 class _Walk:
-    """Weighted links from ``item_a`` to ``item_b``, and back if ``mutual``, stored for walking. None may be a dead end.
+    """The ``n_items`` stored ``item, node`` and their ``node, target, share`` edges. No node may be a dead end.
 
-    ``items`` gives each item a ``node`` number, so that a state is a few numbers per item, however long the
-    names, and the ``total`` weight that leaves it. Every node has an edge of share 0 to itself, which keeps it in
-    the state when nothing reaches it.
+    Nodes are numbers, so that a state is a few numbers per item, however long the names. Every node also gets an
+    edge of share 0 to itself, which keeps it in the state when nothing reaches it.
     """
 
-    def __init__(self, links: DataFrame, mutual: bool) -> None:
-        def directed(pairs: DataFrame) -> DataFrame:
-            return both_ways(pairs) if mutual else pairs.withColumnsRenamed({"item_a": "item", "item_b": "neighbor"})
-
-        links = materialize(links.select(*PAIR, "cnt"))
-        totals = directed(links).groupBy("item").agg(F.sum("cnt").alias("total"))
-        self.items, seen = materialize_measuring(
-            totals.withColumn("node", F.monotonically_increasing_id()), n_items=F.count("*")
-        )
-        self.n_items = seen["n_items"]
-        ways = (
-            F.expr(f"struct(node_{start} AS node, node_{end} AS target, cnt / total_{start} AS share)")
-            for start, end in (("ab", "ba") if mutual else ("ab",))
-        )
-        loops = self.items.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-        edges = with_both_items(links, self.items).select(F.inline(F.array(*ways))).unionByName(loops)
+    def __init__(self, items: DataFrame, edges: DataFrame, n_items: int) -> None:
+        self.items, self.n_items = items, n_items
+        edges = edges.unionByName(items.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share")))
         is_small = self.n_items <= MAX_BROADCAST_NODES
         self._edges = materialize(edges) if is_small else EdgeGrid(edges, "node", "target", self.n_items)
 
@@ -140,12 +126,45 @@ class _Walk:
                 state = self._edges.store(step(state))
         else:
             state = _iterate(state, step, iterations)
-        return self.items.join(state, "node").drop("node", "total")
+        return self.items.join(state, "node").drop("node")
+
+
+def _walk_over_pairs(counts: DataFrame) -> _Walk:
+    """A walk that follows each pair in both directions."""
+    links = materialize(counts.select(*PAIR, "cnt"))
+    totals = both_ways(links).groupBy("item").agg(F.sum("cnt").alias("total"))
+    numbered = totals.withColumn("node", F.monotonically_increasing_id())
+    items, seen = materialize_measuring(numbered, n_items=F.count("*"))
+    ways = (
+        F.expr(f"struct(node_{start} AS node, node_{end} AS target, cnt / total_{start} AS share)")
+        for start, end in ("ab", "ba")
+    )
+    edges = with_both_items(links, items).select(F.inline(F.array(*ways)))
+    return _Walk(items.drop("total"), edges, seen["n_items"])
+
+
+def _walk_over_lists(lists: DataFrame) -> _Walk:
+    """A walk from each item to those on its list.
+
+    A ranking leaves each list in one task, where it is summed and numbered. Only its neighbors need a join.
+    """
+    whole_list = Window.partitionBy("item")
+    # Numbers are given after any shuffle that the sum needs, so a retried task cannot give two lists the same one.
+    entries = (
+        lists.select("item", "neighbor", "cnt", F.sum("cnt").over(whole_list).alias("total"))
+        .withColumn("entry", F.monotonically_increasing_id())
+        .withColumn("node", F.min("entry").over(whole_list))
+        .withColumn("is_first", F.col("entry") == F.col("node"))
+    )
+    entries, seen = materialize_measuring(entries.drop("entry"), n_items=F.count_if("is_first"))
+    items = entries.where("is_first").select("item", "node")
+    links = entries.dropna(subset="item").join(items.toDF("neighbor", "target").hint("shuffle_hash"), "neighbor")
+    return _Walk(items, links.selectExpr("node", "target", "cnt / total AS share"), seen["n_items"])
 
 
 def pagerank(lists: DataFrame, iterations: int = 20, damping: float = DAMPING) -> DataFrame:
     """``item, score``: the attention that items collect when shoppers keep following their lists."""
-    walk = _Walk(lists.select("item", "neighbor", "cnt").toDF(*PAIR, "cnt"), mutual=False)
+    walk = _walk_over_lists(lists)
     uniform = 1.0 / max(walk.n_items, 1)
     score = ((1 - damping) * uniform + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
     return walk.run(walk.items.select("node", F.lit(uniform).alias("score")), iterations, score)
@@ -156,7 +175,7 @@ def random_walk(counts: DataFrame, start: str, iterations: int = 20, damping: fl
 
     Only the items that the walk reaches are returned; ``hops`` is the fewest steps to each.
     """
-    walk = _Walk(counts, mutual=True)
+    walk = _walk_over_pairs(counts)
     hops = F.min(F.col("hops") + (F.col("share") > 0).cast("long"))
     restart = F.when(hops == 0, 1 - damping).otherwise(0.0)
     columns = (damping * F.sum(F.col("score") * F.col("share")) + restart).alias("score"), hops.alias("hops")

@@ -16,13 +16,15 @@ from basketweave.jobs.maintained_advice import maintain_advice
 from basketweave.jobs.orders_to_advice import orders_to_advice
 from basketweave.learning import tastes
 from basketweave.learning.reports import read_report
-from basketweave.operators import successors, text_stripes
-from basketweave.operators.counts import count_pairs, count_stripes
+from basketweave.operators import graph, successors, text_stripes
+from basketweave.operators.counts import PARTNER_SEPARATOR, count_pairs, count_stripes, count_together
 from basketweave.operators.pairs import both_ways
 from basketweave.operators.quality import weighting_disagreements
 from basketweave.operators.recommend import answer_requests, best_neighbors, contenders, recommend_batch
+from basketweave.plans.graph import ITEM_PAGERANK_SQL, item_pagerank
 from basketweave.sources import tables
 from basketweave.sources.tables import CountTable
+from basketweave.sources.warehouse import read_table
 from basketweave.streaming.counts import list_table, update_advice
 from tests.helpers import (
     as_counts,
@@ -36,6 +38,7 @@ from tests.helpers import (
     recorded_plans,
     rows_of,
     shuffled_bytes,
+    sql_rows,
     table_of,
     write_files,
 )
@@ -202,3 +205,62 @@ def test_the_strips_of_long_baskets_get_more_tasks_as_the_table_grows(spark, mon
     counts = count_stripes(baskets)
     assert re.findall(r"RoundRobinPartitioning\((\d+)\)", physical_plan(counts)) == [str(3 * cores)] * 2
     assert as_counts(counts) == brute_counts(orders, "stripes")
+
+
+@pytest.fixture
+def treat_as_large(spark, monkeypatch):
+    """Give stored baskets two portions per core, so that their pairs are counted by owner."""
+
+    def lower_bound(baskets):
+        cores = spark.sparkContext.defaultParallelism
+        monkeypatch.setattr(cluster, "PORTION_BYTES", int(cluster._input_bytes(baskets) / cores / 1.5))
+
+    return lower_bound
+
+
+def test_partners_reach_their_owner_in_fewer_bytes_than_as_arrays(spark, treat_as_large):
+    draw, catalogue = random.Random(1), [f"item{n}" for n in range(100_000, 200_000)]
+    orders = [sorted(draw.sample(catalogue, 12)) for _ in range(3000)]
+    baskets = cluster.materialize(baskets_of(spark, *orders))
+    treat_as_large(baskets)
+    owners = baskets.selectExpr("items", "posexplode(items) AS (place, owner)")
+    stripes = owners.selectExpr("owner", "slice(items, place + 2, 12) AS partners").where("size(partners) > 0")
+    _, array_bytes = moved(spark, lambda: stripes.repartition(4 * cluster.portion_count(baskets), "owner"))
+    # The best sellers are found here, in a shuffle of their own.
+    counts = count_together(baskets)
+    found, n_bytes = moved(spark, lambda: counts)
+    assert found == sorted((*pair, cnt) for pair, cnt in brute_counts(orders, "baskets").items())
+    assert n_bytes < 0.9 * array_bytes
+
+
+def test_any_name_reaches_its_owner_unchanged(spark, treat_as_large):
+    # Names made up for the test: empty, holding the separator, not ASCII, and not even valid UTF-8.
+    separator = PARTNER_SEPARATOR.encode()
+    odd = [b"", separator, b"x" + separator + b"y", b"x" + separator, "\u00e9".encode(), b"\xfe", b"\xff", None]
+    best_sellers = [name.encode() for name in NAMES]
+    orders = [(best_sellers,), *(([b"a", b"b", name],) for name in odd)]
+    raw = spark.createDataFrame(orders, "items array<binary>")
+    baskets = cluster.materialize(raw.select(F.col("items").cast("array<string>")))
+
+    def counted():
+        return rows_of(count_together(baskets).selectExpr("hex(item_a) AS a", "hex(item_b) AS b", "cnt"))
+
+    expected = counted()
+    treat_as_large(baskets)
+    assert counted() == expected
+
+
+def test_pagerank_over_a_large_table_matches_its_sql(spark, small_warehouse, treat_as_large, monkeypatch):
+    monkeypatch.setattr("basketweave.operators.counts.MIN_BEST_SELLERS", 1)
+    treat_as_large(read_table(spark, small_warehouse, "baskets"))
+    assert_same_rows(rows_of(item_pagerank(spark, small_warehouse)), sql_rows(small_warehouse, ITEM_PAGERANK_SQL))
+
+
+def test_pagerank_shuffles_ranked_lists_only_to_number_their_neighbors(spark):
+    neighbors = spark.range(100_000).selectExpr(
+        "md5(string(id % 10000)) AS item", "md5(string(pmod(hash(id), 10000))) AS neighbor", "1 + id % 7 AS cnt"
+    )
+    _, ranking_bytes = moved(spark, lambda: best_neighbors(neighbors))
+    found, n_bytes = moved(spark, lambda: graph.pagerank(best_neighbors(neighbors), iterations=1))
+    assert len(found) == 10_000 and sum(score for _, score in found) == pytest.approx(1)
+    assert n_bytes < 2.5 * ranking_bytes
